@@ -1,0 +1,62 @@
+"""Quantile bins for the trainers that work on histograms.
+
+Every value is counted in a fixed logarithmic grid around its feature's median, fine to 1% of its distance from it.
+Unlike a sample or an adaptive sketch, such counts are exact sums, so the bins are the same on every run.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from evenlend.models.blocks import Block
+from evenlend.models.preprocessing import Preprocessor
+from evenlend.models.training_set import TrainingSet
+
+_FINEST = 1e-6
+_CELLS_PER_LOG = 128
+_MIDDLE = 4096
+
+
+class Distribution(NamedTuple):
+    """The occupied grid cells of one feature: where each begins, and how many rows it holds."""
+
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def edges(self, max_bins: int) -> np.ndarray:
+        """The inclusive lower edges of all bins but the first. Halving ``max_bins`` only ever removes edges."""
+        if len(self.counts) <= max_bins:
+            return self.starts[1:]
+        middle_rank = 2 * np.cumsum(self.counts) - self.counts
+        return self.starts[1:][np.diff(middle_rank * max_bins // (2 * self.counts.sum())) > 0]
+
+
+def _medians(preprocessor: Preprocessor) -> list[float]:
+    numeric = [each.scaled_fill for each in preprocessor.numeric]
+    return numeric + [0.0] * (len(preprocessor.features) - len(numeric))
+
+
+def distributions(training: TrainingSet) -> list[list[Distribution]]:
+    """For each part, the distribution of each of its features, from one scan."""
+    medians = [_medians(preprocessor) for preprocessor in training.preprocessors]
+
+    def count_cells(block: Block):
+        for slot, (values, median) in enumerate(zip(block.x, medians[block.part])):
+            cells = np.rint(np.arcsinh((values - median) / _FINEST) * _CELLS_PER_LOG).clip(-_MIDDLE, _MIDDLE)
+            yield (block.part, slot), np.bincount(cells.astype(np.intp) + _MIDDLE, minlength=2 * _MIDDLE + 1)
+
+    def occupied(key: tuple[int, int], counts: np.ndarray):
+        cells = np.flatnonzero(counts)
+        return medians[key[0]][key[1]] + np.sinh((cells - _MIDDLE - 0.5) / _CELLS_PER_LOG) * _FINEST, counts[cells]
+
+    found = training.blocks.sum(count_cells, occupied)
+    return [[Distribution(*found[part, slot]) for slot in range(len(own))] for part, own in enumerate(medians)]
+
+
+def bin_numbers(x: np.ndarray, edges: Sequence[np.ndarray], kind: type) -> np.ndarray:
+    """The bin of each value of the first ``len(edges)`` features."""
+    numbers = [np.searchsorted(own, values, "right") for own, values in zip(edges, x)]
+    return np.array(numbers, kind).reshape(len(edges), x.shape[1])

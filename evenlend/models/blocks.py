@@ -1,0 +1,142 @@
+"""Training rows in numpy blocks, and the one step that every trainer repeats: scan, sum by key, decide.
+
+All trainers here are data-parallel. A scan turns each block into sums (gradients, histograms) for *all* models in
+training, Spark shuffles those sums by key, and only the decisions made from them are collected. No task sees more
+than its own blocks, and the cost of a search grows with its longest fit, not with the number of its fits.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from types import SimpleNamespace
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evenlend.models.matrices import as_matrix, chunks
+from evenlend.runtime import materialize
+
+# Named arrays whose last axis runs over the same rows, and the number ``part`` of the subset that those belong to.
+Block = SimpleNamespace
+Key = tuple[int, ...]
+
+ROWS_PER_TASK = 1_000_000
+
+# With more tasks than this, sums are added up in two levels so that no task has to read one from every other.
+MAX_FAN_IN = 256
+BYTES_PER_BATCH = 8 * 2**20
+
+_SUMS = "key array<int>, payload binary"
+
+
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """The nearest multiples of 2**-14.
+
+    Sums of such numbers are exact, so they don't depend on how rows are cut into blocks or in which order tasks end.
+    A model that makes discrete choices from them is therefore the same on every run and for every layout.
+    """
+    return np.rint(values * 2.0**14) * 2.0**-14
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A checkpointed DataFrame with one serialized block per row."""
+
+    frame: DataFrame
+    n_rows: int
+
+    @classmethod
+    def pack(cls, rows: DataFrame, n_rows: int) -> Blocks:
+        """Make blocks of the columns ``part``, ``keys``, ``labels`` and the vectors ``weights`` and ``x``."""
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for chunk in chunks(batches):
+                parts = chunk["part"].to_numpy()
+                for part in np.unique(parts).tolist():
+                    own = chunk.filter(parts == part)
+                    scalars = {name: own[name].to_numpy() for name in ("keys", "labels")}
+                    yield Block(part=part, **scalars, weights=as_matrix(own["weights"]), x=as_matrix(own["x"]))
+
+        return cls(materialize(rows.mapInArrow(lambda batches: _write(to_blocks(batches)), "block binary")), n_rows)
+
+    def map(self, change: Callable[[Block], Block]) -> Blocks:
+        """New blocks, computed once and checkpointed."""
+        changed = self.frame.mapInArrow(lambda batches: _write(map(change, _read(batches))), "block binary")
+        return Blocks(materialize(changed), self.n_rows)
+
+    def sum(
+        self,
+        measure: Callable[[Block], Iterable[tuple[Key, np.ndarray]]],
+        decide: Callable[[Key, np.ndarray], Any] = lambda key, total: total,
+    ) -> dict[Key, Any]:
+        """Add up by key the arrays that ``measure`` makes of each block, and collect what ``decide`` makes of each.
+
+        The keys and the results' sizes must depend on the models only, never on the number of rows.
+        """
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _send(_totals(pair for block in _read(batches) for pair in measure(block)), _shrink)
+
+        def add_and(then: Callable[[Key, np.ndarray], Any]):
+            return lambda batches: _send(_totals(_receive(batches)), then)
+
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        sums = self.frame.mapInArrow(scan, _SUMS)
+        groups = math.ceil(max(cores, self.n_rows / ROWS_PER_TASK) / MAX_FAN_IN)
+        if groups > 1:
+            grouped = sums.withColumn("group", F.spark_partition_id() % groups).repartition(cores, "key", "group")
+            sums = grouped.mapInArrow(add_and(_shrink), _SUMS)
+        decisions = sums.repartition(cores, "key").mapInArrow(add_and(decide), _SUMS)
+        return {tuple(key): pickle.loads(payload) for key, payload in decisions.collect()}
+
+
+def _write(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]}) for block in blocks)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+
+def _totals(pairs: Iterable[tuple[Key, np.ndarray]]) -> dict[Key, np.ndarray]:
+    totals: dict[Key, np.ndarray] = {}
+    for key, amounts in pairs:
+        if key in totals:
+            totals[key] += amounts
+        else:
+            totals[key] = amounts
+    return totals
+
+
+def _shrink(key: Key, total: np.ndarray) -> tuple:
+    """Leave out the zeros, which fill most of a deep tree's histograms, and halve the precision if nothing is lost."""
+    filled = total != 0
+    values = total[filled]
+    halved = values.astype(np.complex64 if values.dtype.kind == "c" else np.float32)
+    return total.shape, total.dtype.char, np.packbits(filled), halved if np.array_equal(halved, values) else values
+
+
+def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
+    for batch in batches:
+        for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
+            shape, kind, filled, values = pickle.loads(payload.as_buffer())
+            amounts = np.zeros(math.prod(shape), kind)
+            amounts[np.unpackbits(filled, count=len(amounts)).view(bool)] = values
+            yield tuple(key), amounts.reshape(shape)
+
+
+def _send(totals: dict[Key, np.ndarray], convert: Callable[[Key, np.ndarray], Any]) -> Iterator[pa.RecordBatch]:
+    while totals:
+        keys, payloads, size = [], [], 0
+        while totals and size < BYTES_PER_BATCH:
+            key, total = totals.popitem()
+            keys.append(key)
+            payloads.append(pickle.dumps(convert(key, total), pickle.HIGHEST_PROTOCOL))
+            size += len(payloads[-1])
+        yield pa.record_batch({"key": pa.array(keys, pa.list_(pa.int32())), "payload": payloads})

@@ -1,0 +1,108 @@
+"""The four model families: how each is trained and weighted, and where its settings are searched for."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+
+from evenlend.models.additive import AdditiveModel, AdditiveSettings, train_additive
+from evenlend.models.growing import BoostingSettings, ForestSettings, train_trees
+from evenlend.models.linear import LinearModel, LinearSettings, train_linear
+from evenlend.models.training_set import Fit, TrainingSet
+from evenlend.models.trees import Forest, TreeEnsemble
+from evenlend.operators.weights import ClassBalance
+
+
+class Budget(NamedTuple):
+    """How much a search may spend."""
+
+    n_trials: int
+    n_folds: int
+
+
+@dataclass(frozen=True)
+class Family:
+    """``settings()`` are the baseline settings, and ``space`` lists the values that a search may give each."""
+
+    name: str
+    settings: type
+    model: type
+    train: Callable[[TrainingSet, Sequence[Fit]], list]
+    class_weights: Callable[[ClassBalance], tuple[float, float]]
+    space: Mapping[str, Sequence]
+    budgets: Mapping[str, Budget]
+
+    def fit_of(self, training: TrainingSet, settings: Any = None, weighting: str | None = None, part: int = 0) -> Fit:
+        """Describe a fit. The class weights are multiplied by the dataset's column ``weighting``, if one is named."""
+        position = None if weighting is None else training.dataset.weightings.index(weighting)
+        return Fit(settings or self.settings(), part, self.class_weights(training.classes[part]), position)
+
+    def budget(self, name: str) -> Budget:
+        if name not in self.budgets:
+            raise ValueError(f"the budget must be one of {', '.join(self.budgets)}, not {name!r}")
+        return self.budgets[name]
+
+
+def _evenly(low: float, high: float, count: int = 41) -> list[float]:
+    return np.linspace(low, high, count).round(6).tolist()
+
+
+def _by_factors(low: float, high: float, count: int = 50) -> list[float]:
+    return np.geomspace(low, high, count).tolist()
+
+
+_TREE_SPACE = {"n_trees": range(150, 601, 50), "max_depth": range(3, 10)}
+
+LOGISTIC = Family(
+    "logistic",
+    LinearSettings,
+    LinearModel,
+    train_linear,
+    ClassBalance.balanced,
+    space={"c_value": _by_factors(0.001, 100)},
+    budgets={"quick": Budget(4, 3), "full": Budget(15, 5)},
+)
+BOOSTED = Family(
+    "boosted",
+    BoostingSettings,
+    TreeEnsemble,
+    train_trees,
+    ClassBalance.positives_raised,
+    space={
+        **_TREE_SPACE,
+        "learning_rate": _by_factors(0.01, 0.3),
+        "row_share": _evenly(0.6, 1),
+        "feature_share": _evenly(0.6, 1),
+        "min_leaf_weight": range(1, 11),
+        "min_gain": _evenly(0, 5),
+    },
+    budgets={"quick": Budget(5, 3), "full": Budget(25, 5)},
+)
+ENSEMBLE = Family(
+    "ensemble",
+    ForestSettings,
+    Forest,
+    train_trees,
+    ClassBalance.balanced,
+    space={**_TREE_SPACE, "row_share": _evenly(0.6, 1)},
+    budgets={"quick": Budget(4, 3), "full": Budget(20, 5)},
+)
+ADDITIVE = Family(
+    "additive",
+    AdditiveSettings,
+    AdditiveModel,
+    train_additive,
+    ClassBalance.balanced,
+    space={
+        "max_bins": (128, 256, 512),
+        "max_leaves": range(2, 5),
+        "learning_rate": _by_factors(0.01, 0.1),
+        "n_bags": range(2, 5),
+    },
+    budgets={"quick": Budget(3, 2), "full": Budget(6, 2)},
+)
+
+FAMILIES = {family.name: family for family in (LOGISTIC, BOOSTED, ENSEMBLE, ADDITIVE)}

@@ -1,0 +1,322 @@
+"""Growing tree ensembles from histograms that Spark sums over all training rows.
+
+Trees grow a level per scan, as in PLANET (Panda et al. 2009). One tree at a time, 400 trees of depth 4 would take
+2,000 scans. So trees start in cohorts, a new cohort with every scan, and each scan advances all unfinished trees of
+all fits: that model then takes 20 scans. A tree's last scan sets its leaves from the gradients of that moment.
+
+Histograms are complex numbers, with the loss's gradient as real and its curvature as imaginary part, so that one
+pass over the rows accumulates both.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache, partial
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+from evenlend.models.binning import Distribution, bin_numbers, distributions
+from evenlend.models.blocks import Block, Key, on_grid
+from evenlend.models.matrices import sigmoid
+from evenlend.models.preprocessing import Preprocessor
+from evenlend.models.training_set import Fit, TrainingSet
+from evenlend.models.trees import Forest, TreeEnsemble
+from evenlend.operators.resampling import draws, kept, poisson_table
+
+BINS = 32
+MIN_COHORTS = 16
+HISTOGRAM_BYTES_PER_FIT = 256 * 2**20
+
+# Between rewrites of the blocks, tasks add the trees finished since to the stored margins on their own.
+SCANS_PER_REWRITE = 6
+
+# A tree in training is an integer array with these three rows and a column per node, in order of depth. The right
+# child follows the left one, a leaf names itself, and a node that may still be split names OPEN.
+COLUMN, CUT, LEFT = range(3)
+OPEN = -1
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Stochastic gradient boosting under logistic loss, with Newton leaves (Friedman 2002; Chen and Guestrin 2016)."""
+
+    n_trees: int = 400
+    max_depth: int = 4
+    learning_rate: float = 0.02
+    row_share: float = 0.7
+    feature_share: float = 0.6
+    min_leaf_weight: int = 10
+    min_gain: float = 0.0
+    leaf_penalty: float = 5.0
+
+    model = TreeEnsemble
+    learns_from_margin = True
+
+    def cohort_size(self) -> int:
+        """A cohort sees one gradient, so together its trees may take one Newton step at most."""
+        return max(min(math.ceil(self.n_trees / MIN_COHORTS), int(1 / self.learning_rate)), 1)
+
+    def columns_tried(self, n_columns: int) -> int:
+        return math.ceil(self.feature_share * n_columns)
+
+    def bag_table(self) -> np.ndarray:
+        """How often a tree's sample holds a row, for each draw that the row may get."""
+        return kept(np.arange(2**16), self.row_share)
+
+    def derivatives(self, margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        chance = sigmoid(margin)
+        return (chance - labels) + 1j * chance * (1 - chance)
+
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return -self.learning_rate * sums.real / (sums.imag + self.leaf_penalty + 1e-9)
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """A random forest (Breiman 2001): independent trees on bootstrap samples, each voting its leaf's default share."""
+
+    n_trees: int = 400
+    max_depth: int = 7
+    row_share: float = 0.8
+    min_leaf_weight: int = 20
+
+    model = Forest
+    learns_from_margin = False
+    min_gain = 0.0
+    leaf_penalty = 0.0
+
+    def cohort_size(self) -> int:
+        return self.n_trees
+
+    def columns_tried(self, n_columns: int) -> int:
+        return math.ceil(math.sqrt(n_columns))
+
+    def bag_table(self) -> np.ndarray:
+        """How often a tree's sample holds a row, for each draw that the row may get."""
+        return poisson_table(self.row_share)
+
+    def derivatives(self, margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Those of squared error at 0, which make the gain of a split its decrease in Gini impurity."""
+        return 1j - labels
+
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return -sums.real / np.maximum(sums.imag, 1e-9) / self.n_trees
+
+
+class Layout(NamedTuple):
+    """How a part's features become columns of bin numbers.
+
+    A numeric feature is a column, and a cut sends its own and all higher bins to the right. The one-hot slots of a
+    categorical input share columns, with 0 for "none of these", and a cut sends only its own bin to the right.
+    """
+
+    edges: list[np.ndarray]
+    bundles: list[range]
+
+    @classmethod
+    def of(cls, preprocessor: Preprocessor, found: Sequence[Distribution]) -> Layout:
+        start, bundles = len(preprocessor.numeric), []
+        for encoding in preprocessor.categorical:
+            slots = range(start, start + len(encoding.categories))
+            bundles += [slots[first : first + BINS - 1] for first in range(0, len(slots), BINS - 1)]
+            start = slots.stop
+        return cls([each.edges(BINS) for each in found[: len(preprocessor.numeric)]], bundles)
+
+    def encode(self, x: np.ndarray) -> np.ndarray:
+        categories = [np.arange(1, len(slots) + 1) @ x[slots.start : slots.stop] for slots in self.bundles]
+        return np.vstack([bin_numbers(x, self.edges, np.uint8), *categories]).astype(np.uint8)
+
+    def decode(self, columns: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot and threshold that each cut of a column stands for."""
+        slots = np.zeros((len(self.edges) + len(self.bundles), BINS), int)
+        thresholds = np.zeros(slots.shape)
+        for column, edges in enumerate(self.edges):
+            slots[column], thresholds[column, 1 : len(edges) + 1] = column, edges
+        for column, bundle in enumerate(self.bundles, len(self.edges)):
+            slots[column, 1 : len(bundle) + 1], thresholds[column, 1:] = bundle, 0.5
+        return slots[columns, cuts], thresholds[columns, cuts]
+
+
+class Orders(NamedTuple):
+    """What one scan does for one fit.
+
+    ``growing`` maps a tree's number to its nodes and the columns to try at its open nodes, or to no columns if its
+    leaves are due. ``unstored`` are the finished trees, with their values, that the blocks' margins don't hold yet.
+    """
+
+    fit: Fit
+    n_numeric: int
+    growing: dict[int, tuple[np.ndarray, list[int] | None]]
+    unstored: list[tuple[np.ndarray, np.ndarray]]
+
+
+class _Growth:
+    """The trees of one fit between scans."""
+
+    def __init__(self, fit: Fit, layout: Layout, seed: int) -> None:
+        self.fit, self.settings, self.layout = fit, fit.settings, layout
+        self.random = np.random.default_rng(seed)
+        self.n_columns = len(layout.edges) + len(layout.bundles)
+        self.n_tried = self.settings.columns_tried(self.n_columns)
+        affordable = HISTOGRAM_BYTES_PER_FIT // (2**self.settings.max_depth * self.n_tried * BINS * 16)
+        self.cohort = max(min(self.settings.cohort_size(), affordable), 1)
+        self.trees = [np.array([[0], [0], [OPEN]], np.int32)] * self.settings.n_trees
+        self.leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.n_stored = 0
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.leaves) == len(self.trees)
+
+    def orders(self, scan: int) -> Orders:
+        growing = {}
+        for number in range(len(self.leaves), min((scan + 1) * self.cohort, len(self.trees))):
+            tree = self.trees[number]
+            if scan - number // self.cohort == self.settings.max_depth:
+                growing[number] = tree, None
+            elif tree[LEFT, -1] == OPEN:
+                growing[number] = tree, self.random.permutation(self.n_columns)[: self.n_tried].tolist()
+        finished = range(self.n_stored, len(self.leaves)) if self.settings.learns_from_margin else ()
+        return Orders(self.fit, len(self.layout.edges), growing, [(self.trees[n], self.leaves[n][0]) for n in finished])
+
+    def split(self, number: int, columns: np.ndarray, cuts: np.ndarray) -> None:
+        """Give each open node its cut and two open children, or make it a leaf if its cut is 0."""
+        size, splits = self.trees[number].shape[1], cuts > 0
+        tree = np.zeros((3, size + 2 * splits.sum()), np.int32)
+        tree[:, :size], tree[LEFT, size:] = self.trees[number], OPEN
+        left = np.where(splits, size + 2 * splits.cumsum() - 2, np.arange(size - len(cuts), size))
+        tree[:, size - len(cuts) : size] = columns * splits, cuts, left
+        self.trees[number] = tree
+
+    def ensemble(self, features: tuple[str, ...]) -> TreeEnsemble:
+        sizes = [tree.shape[1] for tree in self.trees]
+        roots, (columns, cuts, left) = np.cumsum(sizes) - sizes, np.hstack(self.trees)
+        inner, own = cuts > 0, np.arange(len(cuts))
+        children = np.where(inner, left + np.repeat(roots, sizes), own)[:, None] + np.outer(inner, [0, 1])
+        value, cover = np.hstack([self.leaves[number] for number in range(len(sizes))])
+        depth = np.zeros(len(own), np.int32)
+        for _ in range(self.settings.max_depth):
+            depth[children[inner]] = depth[inner, None] + 1
+            cover[inner] = cover[children[inner]].sum(axis=1)
+        tree_no = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        slot, threshold = self.layout.decode(columns, cuts)
+        never = np.zeros(len(own), bool)
+        return self.settings.model(features, tree_no, depth, slot, threshold, never, children, value, cover.astype(int))
+
+
+def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble]:
+    """Grow the ensembles of all fits, whose settings are ``BoostingSettings`` or ``ForestSettings``."""
+    layouts = [Layout.of(*pair) for pair in zip(training.preprocessors, distributions(training))]
+    blocks = training.blocks.map(partial(_binned, layouts))
+    growths = [_Growth(fit, layouts[fit.part], training.dataset.seed) for fit in fits]
+
+    for scan in count():
+        orders = {number: growth.orders(scan) for number, growth in enumerate(growths) if not growth.is_done}
+        if not orders:
+            break
+        if any(len(own.unstored) >= SCANS_PER_REWRITE * growths[number].cohort for number, own in orders.items()):
+            blocks = blocks.map(partial(_with_current_margins, orders))
+            for number, own in orders.items():
+                growths[number].n_stored += len(own.unstored)
+                own.unstored.clear()
+
+        tried = {(number, tree): job[1] for number, own in orders.items() for tree, job in own.growing.items()}
+        decide = partial(_decide, {number: (own.fit.settings, own.n_numeric) for number, own in orders.items()}, tried)
+        for (number, tree), decision in blocks.sum(partial(_measure, orders), decide).items():
+            if tried[number, tree] is None:
+                growths[number].leaves[tree] = decision
+            else:
+                growths[number].split(tree, *decision)
+
+    return [growth.ensemble(training.preprocessors[growth.fit.part].features) for growth in growths]
+
+
+def _binned(layouts: Sequence[Layout], block: Block) -> Block:
+    return Block(**vars(block) | {"x": layouts[block.part].encode(block.x), "margins": {}})
+
+
+def _descend(tree: np.ndarray, n_numeric: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The deepest node so far that each of the rows reaches."""
+    columns, cuts, left = tree.astype(np.intp)[:, :, None]
+    every_bin = np.arange(BINS)
+    goes_right = np.where(columns < n_numeric, every_bin >= cuts, every_bin == cuts)
+    following = np.where(cuts > 0, left + goes_right, np.arange(len(cuts))[:, None]) * BINS
+    start = np.repeat(columns * bins.shape[1], BINS)
+
+    position, level_end = np.zeros(len(rows), np.intp), 0
+    while level_end < len(cuts) - 1:
+        position = following.take(position + bins.take(start.take(position) + rows))
+        level_end = following[: level_end + 1].max() // BINS
+    return position // BINS
+
+
+def _margin(number: int, orders: Orders, block: Block) -> np.ndarray:
+    rows = np.arange(len(block.labels))
+    margin = block.margins.get(number, np.zeros(len(rows)))
+    for tree, values in orders.unstored:
+        margin = margin + values.take(_descend(tree, orders.n_numeric, block.x, rows))
+    return margin
+
+
+def _with_current_margins(orders: dict[int, Orders], block: Block) -> Block:
+    margins = {number: _margin(number, own, block) for number, own in orders.items() if own.fit.part == block.part}
+    return Block(**vars(block) | {"margins": margins})
+
+
+def _measure(orders: dict[int, Orders], block: Block):
+    """Per unfinished tree, a histogram of columns by open nodes by bins, or else the sums and row counts by leaf."""
+    four_draws = cache(lambda first: draws(block.keys, first, 4))
+    for number, own in orders.items():
+        if own.fit.part != block.part:
+            continue
+        settings, bag_table = own.fit.settings, own.fit.settings.bag_table()
+        slopes = on_grid(own.fit.row_weights(block) * settings.derivatives(_margin(number, own, block), block.labels))
+        for tree_no, (tree, columns) in own.growing.items():
+            copies = bag_table.take(four_draws(tree_no - tree_no % 4)[:, tree_no % 4])
+            if columns is None:
+                leaf = _descend(tree, own.n_numeric, block.x, np.arange(len(copies)))
+                sums = np.zeros((2, tree.shape[1]), complex)
+                np.add.at(sums[0], leaf, slopes * copies)
+                sums[1] = np.bincount(leaf, minlength=tree.shape[1])
+            else:
+                sums = _histogram(tree, columns, own.n_numeric, block.x, slopes, copies)
+            yield (number, tree_no), sums
+
+
+def _histogram(
+    tree: np.ndarray, columns: list[int], n_numeric: int, bins: np.ndarray, slopes: np.ndarray, copies: np.ndarray
+) -> np.ndarray:
+    n_open, rows = np.count_nonzero(tree[LEFT] == OPEN), np.flatnonzero(copies > 0)
+    node = _descend(tree, n_numeric, bins, rows) - (tree.shape[1] - n_open)
+    if not (still_open := node >= 0).all():
+        rows, node = rows[still_open], node[still_open]
+    first_bin, amounts = node * BINS, slopes.take(rows) * copies.take(rows)
+    sums = np.zeros((len(columns), n_open * BINS), complex)
+    for own, column in zip(sums, columns):
+        np.add.at(own, first_bin + bins[column].take(rows), amounts)
+    return sums.reshape(len(columns), n_open, BINS)
+
+
+def _decide(rules: dict[int, tuple], tried: dict[Key, list[int] | None], key: Key, sums: np.ndarray) -> np.ndarray:
+    """The values and covers of a tree's leaves, or the best column and cut of each open node; cut 0 means none."""
+    settings, n_numeric = rules[key[0]]
+    if tried[key] is None:
+        return np.array([settings.leaf_values(sums[0]), sums[1].real])
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side.real**2 / (side.imag + (settings.leaf_penalty + 1e-9))
+
+    columns = np.array(tried[key])
+    right = sums[..., ::-1].cumsum(axis=2)[..., ::-1]
+    whole = right[:1, :, :1].copy()
+    right[columns >= n_numeric] = sums[columns >= n_numeric]
+    left = whole - right
+    heavy_enough = np.minimum(left.imag, right.imag) >= max(settings.min_leaf_weight, 1e-9)
+    gain = np.where(heavy_enough, worth(left) + worth(right) - worth(whole), 0.0)[..., 1:] / 2
+    by_node = gain.transpose(1, 0, 2).reshape(sums.shape[1], -1)
+    place, cut = np.divmod(by_node.argmax(axis=1), BINS - 1)
+    return np.array([columns[place], (cut + 1) * (by_node.max(axis=1) > settings.min_gain + 1e-9)])

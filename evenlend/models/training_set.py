@@ -1,0 +1,131 @@
+"""From a labelled table to the blocks that trainers scan."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any, NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evenlend.functions.draws import random_bits
+from evenlend.models.blocks import ROWS_PER_TASK, Block, Blocks
+from evenlend.models.matrices import CHUNK_ROWS
+from evenlend.models.preprocessing import Preprocessor, fit_preprocessors
+from evenlend.operators.profile import column_roles
+from evenlend.operators.sampling import fold_number, holdout_flag
+from evenlend.operators.weights import ClassBalance, labelled, with_reweighing
+from evenlend.runtime import concurrently, materialize
+from evenlend.settings import SEED
+
+LABEL = "defaulted"
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Labelled rows with ``defaulted`` and ``is_test``, and the names of the columns that models may use."""
+
+    rows: DataFrame
+    key: str
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    seed: int = SEED
+    weightings: tuple[str, ...] = ()
+
+    @classmethod
+    def unsplit(cls, df: DataFrame, key: str, label: str, withheld: Collection[str], seed: int = SEED) -> Dataset:
+        """All labelled rows, for training. Every column is a feature but the key, the label and the ``withheld``."""
+        rows = materialize(labelled(df, label).withColumnRenamed(label, LABEL))
+        return cls(rows.withColumn("is_test", F.lit(False)), key, *column_roles(rows, {key, LABEL, *withheld}), seed)
+
+    @classmethod
+    def split(cls, df: DataFrame, key: str, label: str, withheld: Collection[str], seed: int = SEED) -> Dataset:
+        """Like ``unsplit``, but a stratified fifth of the rows is held out for testing."""
+        whole = cls.unsplit(df, key, label, withheld, seed)
+        return replace(whole, rows=whole.rows.withColumn("is_test", holdout_flag(whole.rows, key, LABEL, seed=seed)))
+
+    @property
+    def training(self) -> DataFrame:
+        return self.rows.where(~F.col("is_test"))
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where("is_test")
+
+    def reweighed(self, group: Column, name: str = "weight") -> Dataset:
+        """Add column ``name``: weights that make group and label independent in the training rows, null elsewhere."""
+        rows = with_reweighing(self.rows.withColumn("_group", group), LABEL, "_group", ~F.col("is_test"), name)
+        return replace(self, rows=rows.drop("_group"), weightings=(*self.weightings, name))
+
+
+class Fit(NamedTuple):
+    """One model to train: its settings, the part it learns from and how that part's rows are weighted."""
+
+    settings: Any
+    part: int
+    class_weights: tuple[float, float]
+    weighting: int | None = None
+
+    def row_weights(self, block: Block) -> np.ndarray:
+        weights = np.take(self.class_weights, block.labels)
+        return weights if self.weighting is None else weights * block.weights[self.weighting]
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """One or more parts of a dataset's training rows, each preprocessed with parameters learned from it alone."""
+
+    dataset: Dataset
+    members: Sequence[Column]
+    preprocessors: Sequence[Preprocessor]
+    classes: Sequence[ClassBalance]
+    blocks: Blocks
+
+    @classmethod
+    def whole(cls, dataset: Dataset) -> TrainingSet:
+        """A single part: all training rows."""
+        return cls._build(dataset, [F.lit(True)])
+
+    @classmethod
+    def folds(cls, dataset: Dataset, n_folds: int) -> TrainingSet:
+        """For cross-validation: part k holds the training rows outside fold k."""
+        fold = fold_number(dataset.training, dataset.key, LABEL, n_folds, dataset.seed)
+        return cls._build(dataset, [fold != number for number in range(n_folds)])
+
+    @classmethod
+    def _build(cls, dataset: Dataset, members: Sequence[Column]) -> TrainingSet:
+        rows = dataset.training
+        sizes = (F.array(*(F.count_if(member & (F.col(LABEL) == y)) for y in (0, 1))) for member in members)
+        counts, preprocessors = concurrently(
+            rows.sparkSession,
+            rows.agg(*sizes).first,
+            lambda: fit_preprocessors(rows, dataset.numeric, dataset.categorical, members),
+        )
+        if not all(map(all, counts)):
+            raise ValueError("a model needs training rows of both classes")
+
+        rows = _deal_out(rows, max(map(sum, counts)), len(members))
+        parts = (
+            rows.where(member).select(
+                F.lit(number).alias("part"),
+                random_bits("resampling", dataset.seed, dataset.key).alias("keys"),
+                F.col(LABEL).cast("byte").alias("labels"),
+                F.array(*dataset.weightings).cast("array<double>").alias("weights"),
+                preprocessor.vector().alias("x"),
+            )
+            for number, (member, preprocessor) in enumerate(zip(members, preprocessors))
+        )
+        blocks = Blocks.pack(reduce(DataFrame.union, parts), sum(map(sum, counts)))
+        return cls(dataset, members, preprocessors, [ClassBalance(*pair) for pair in counts], blocks)
+
+
+def _deal_out(rows: DataFrame, n_rows: int, n_parts: int) -> DataFrame:
+    """Give a modest table just enough partitions for its parts to fill the cores. A large one stays where it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows > cores * ROWS_PER_TASK:
+        return rows
+    return rows.repartition(min(max(cores // n_parts, math.ceil(n_rows / CHUNK_ROWS)), cores))
