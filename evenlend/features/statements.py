@@ -17,24 +17,19 @@ MONTHS_KEPT = 6
 
 # The fields are in order of precedence: within a month, the greatest struct is the valid statement.
 HISTORY_TYPE = (
-    "array<struct<statement_month: date, received_at: timestamp, statement_id: bigint,"
+    "array<struct<month_no: int, statement_month: date, received_at: timestamp, statement_id: bigint,"
     " pay_status: int, bill_amt: double, pay_amt: double>>"
 )
 PANEL_COLUMNS = {"pay_status": STATUS_COLUMNS, "bill_amt": BILL_COLUMNS, "pay_amt": PAYMENT_COLUMNS}
 
 
-def _months_behind(statement: Column, ordered: Column) -> Column:
-    newest, own = F.get(ordered, 0)["statement_month"], statement["statement_month"]
-    return (F.year(newest) - F.year(own)) * 12 + F.month(newest) - F.month(own)
-
-
-def _valid_and_recent(ordered: Column) -> Column:
-    """Of statements in descending order, the first of each of the newest months."""
-    return F.filter(
-        ordered,
-        lambda statement, position: (_months_behind(statement, ordered) < MONTHS_KEPT)
-        & ~statement["statement_month"].eqNullSafe(F.get(ordered, position - 1)["statement_month"]),
-    )
+def _with_history(df: DataFrame, statements: Column) -> DataFrame:
+    """Order an array of statements from the newest down and keep the first of each recent month as ``history``."""
+    valid_and_recent = f"""filter(history, (statement, place) ->
+        history[0].month_no - statement.month_no < {MONTHS_KEPT}
+        AND (place = 0 OR history[place - 1].month_no > statement.month_no))"""
+    ordered = df.withColumn("history", F.sort_array(statements, asc=False))
+    return ordered.withColumn("history", F.expr(valid_and_recent))
 
 
 def histories(statements: DataFrame) -> DataFrame:
@@ -43,40 +38,25 @@ def histories(statements: DataFrame) -> DataFrame:
     Versions are reduced to one per month before anything is gathered, so even an account with a flood of
     restatements contributes no more elements than the calendar has months.
     """
-    version = F.struct("statement_month", "received_at", "statement_id", *PANEL_COLUMNS)
-    return (
-        nan_to_null(statements)
-        .groupBy("account_id", "statement_month")
-        .agg(F.max(version).alias("valid"))
-        .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list("valid"), asc=False).alias("history"))
-        .withColumn("history", _valid_and_recent(F.col("history")))
-    )
+    month_no = (F.year("statement_month") * 12 + F.month("statement_month")).alias("month_no")
+    version = F.struct(month_no, "statement_month", "received_at", "statement_id", *PANEL_COLUMNS)
+    monthly = nan_to_null(statements).groupBy("account_id", "statement_month").agg(F.max(version).alias("valid"))
+    return _with_history(monthly.groupBy("account_id").agg(F.collect_list("valid").alias("history")), F.col("history"))
 
 
 def extend_histories(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Merge each arrived history with the stored one of its account, and carry the stored row's other columns."""
-    both = F.concat("history", F.coalesce("stored_history", F.array()))
-    return (
-        arrived.join(stored.withColumnRenamed("history", "stored_history"), key, "left")
-        .withColumn("history", F.sort_array(both, asc=False))
-        .withColumn("history", _valid_and_recent(F.col("history")))
-        .drop("stored_history")
-    )
+    both = arrived.join(stored.withColumnRenamed("history", "stored_history"), key, "left")
+    return _with_history(both, F.concat("history", F.coalesce("stored_history", F.array()))).drop("stored_history")
 
 
 def with_panel_columns(df: DataFrame) -> DataFrame:
     """Add ``latest_month``, ``n_months`` and the 18 wide columns of ``history``. A missing month leaves a gap."""
-    history = F.col("history")
-    months = F.transform(
-        F.sequence(F.lit(0), F.lit(MONTHS_KEPT - 1)),
-        lambda lag: F.get(F.filter(history, lambda statement: _months_behind(statement, history) == lag), 0),
+    by_lag = (
+        f"get(history, int(array_position(history.month_no, history[0].month_no - {lag})) - 1) AS lag{lag}"
+        for lag in range(MONTHS_KEPT)
     )
-    wide = {
-        name: F.col("_months")[lag][field] for field, names in PANEL_COLUMNS.items() for lag, name in enumerate(names)
-    }
-    return (
-        df.withColumn("_months", months)
-        .withColumns({"latest_month": F.get(history, 0)["statement_month"], "n_months": F.size(history)} | wide)
-        .drop("_months")
+    wide = (f"lag{lag}.{field} AS {name}" for field, names in PANEL_COLUMNS.items() for lag, name in enumerate(names))
+    return df.selectExpr("*", *by_lag).selectExpr(
+        *df.columns, "history[0].statement_month AS latest_month", "size(history) AS n_months", *wide
     )

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def present(value: Column | str) -> Column:
-    """The value as a double, or null if it is null or NaN."""
-    return F.nanvl(value, F.expr("CAST(NULL AS DOUBLE)"))
+def quoted(column: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def present(column: str) -> Column:
+    """The value of a numeric or boolean column as a double, or null if it is null or NaN."""
+    return F.expr(f"nanvl(double({quoted(column)}), NULL)")
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Model families: distributed training, tuning, scoring, explanation and storage."""
+"""Fitted models: preprocessing, scoring, explaining, saving and loading. ``evenlend.training`` makes them."""

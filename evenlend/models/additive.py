@@ -3,43 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from evenlend.models.binning import bin_numbers, distributions
-from evenlend.models.blocks import Block, Blocks, Key, on_grid
 from evenlend.models.linear import INTERCEPT
-from evenlend.models.matrices import log_loss, sigmoid
-from evenlend.models.training_set import Fit, TrainingSet
-from evenlend.operators.resampling import draws, kept
-from evenlend.runtime import collect_bounded
-from evenlend.sources.sinks import small_table
+from evenlend.models.matrices import bin_numbers, sigmoid
+from evenlend.runtime import collect_bounded, small_table
 from evenlend.sources.tables import SCHEMAS, ddl
 
 MAX_STORED_BINS = 1_000_000
-
-# Each bag learns from this share of the rows and watches the others to know when to stop.
-BAG_SHARE = 0.85
-PATIENCE = 3
-UPDATES_PER_SCAN = 8
-
-# The least curvature (about a quarter of its rows' weight) that a piece of an update must rest on.
-MIN_PIECE_WEIGHT = 2.0
-
-
-@dataclass(frozen=True)
-class AdditiveSettings:
-    """Every update of a step function has at most ``max_leaves`` pieces; ``n_bags`` resampled fits are averaged."""
-
-    max_bins: int = 256
-    max_leaves: int = 3
-    learning_rate: float = 0.025
-    n_bags: int = 4
-    max_scans: int = 16
+STEP_SCHEMA = "feature string, bin_no int, lower_edge double, upper_edge double, effect double"
 
 
 @dataclass(frozen=True)
@@ -57,7 +33,7 @@ class AdditiveModel:
     table_name = "additive_bins"
 
     def bins(self, x: np.ndarray) -> np.ndarray:
-        return (bin_numbers(x, self.edges, np.int32) + 1) * ~np.isnan(x)
+        return (bin_numbers(x, self.edges) + 1) * ~np.isnan(x)
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """The effect of each record's bin, per feature."""
@@ -85,7 +61,7 @@ class AdditiveModel:
             for name, edges, effects in zip(self.features, map(np.ndarray.tolist, self.edges), self.effects)
             for bin_no, (*bounds, effect) in enumerate(zip([None, None, *edges], [None, *edges, None], effects))
         ]
-        return small_table(spark, rows, "feature string, bin_no int, lower_edge double, upper_edge double, effect double")
+        return small_table(spark, rows, STEP_SCHEMA)
 
     @classmethod
     def from_table(cls, bins: DataFrame, features: Sequence[str] | None = None) -> AdditiveModel:
@@ -101,150 +77,3 @@ class AdditiveModel:
             tuple(np.array([row.lower_edge for row in steps[name][2:]]) for name in features),
             tuple(np.array([row.effect for row in steps[name]]) for name in features),
         )
-
-
-def train_additive(training: TrainingSet, fits: Sequence[Fit]) -> list[AdditiveModel]:
-    """Boost the step functions of all fits. Every function is centred to average 0 over its training rows."""
-    found = distributions(training)
-    resolutions = {fit.settings.max_bins for fit in fits}
-    edges = [[np.unique(np.hstack([each.edges(n) for n in resolutions])) for each in part] for part in found]
-    width = max(len(own) for part in edges for own in part) + 1
-
-    def may_start_piece(fit: Fit) -> np.ndarray:
-        """The fits share the finest bins; a coarser fit may only start a piece at its own edges."""
-        allowed = np.zeros((len(edges[fit.part]), width + 1), bool)
-        for row, fine, distribution in zip(allowed, edges[fit.part], found[fit.part]):
-            row[1 : len(fine) + 1] = np.isin(fine, distribution.edges(fit.settings.max_bins))
-        return allowed
-
-    def binned(block: Block) -> Block:
-        return Block(**vars(block) | {"x": bin_numbers(block.x, edges[block.part], np.uint16), "offset": 0.0})
-
-    shapers = [partial(_best_pieces, may_start_piece(fit), fit.settings.max_leaves) for fit in fits]
-    shapes = [(len(edges[fit.part]), width) for fit in fits]
-    models = []
-    for fit, (base_value, tables) in zip(fits, boost_tables(training.blocks.map(binned), fits, shapes, shapers)):
-        # Neighbouring bins with one effect become one step. Preprocessing leaves nothing for the missing bin.
-        changes = [np.flatnonzero(np.diff(table[: len(own) + 1])) for table, own in zip(tables, edges[fit.part])]
-        models.append(
-            AdditiveModel(
-                base_value,
-                training.preprocessors[fit.part].features,
-                tuple(own[places] for own, places in zip(edges[fit.part], changes)),
-                tuple(np.r_[0.0, table[0], table[places + 1]] for table, places in zip(tables, changes)),
-            )
-        )
-    return models
-
-
-def worth(sums: np.ndarray) -> np.ndarray:
-    """Twice the loss that a Newton step saves on rows with this gradient (real) and curvature (imaginary)."""
-    return sums.real**2 / (sums.imag + 1e-9)
-
-
-def newton_step(sums: np.ndarray) -> np.ndarray:
-    return -sums.real / (sums.imag + 1e-9)
-
-
-def _best_pieces(allowed: np.ndarray, max_pieces: int, histograms: np.ndarray) -> np.ndarray:
-    """For every feature at once, the Newton step per bin of a greedy cut into at most ``max_pieces`` ranges."""
-    below = np.hstack([np.zeros((len(histograms), 1)), histograms.cumsum(axis=1)])
-    feature, place = np.arange(len(below))[:, None], np.arange(below.shape[1])
-    start, end = np.zeros(below.shape, int), np.full(below.shape, place[-1])
-    for _ in range(max_pieces - 1):
-        left, right = below - below[feature, start], below[feature, end] - below
-        possible = allowed & (np.minimum(left.imag, right.imag) >= MIN_PIECE_WEIGHT)
-        gain = np.where(possible, worth(left) + worth(right) - worth(left + right), 0.0)
-        cut = gain.argmax(axis=1)[:, None]
-        start = np.where(place >= cut, np.maximum(start, cut), start)
-        end = np.where(place < cut, np.minimum(end, cut), end)
-    return newton_step(below[feature, end] - below[feature, start])[:, :-1]
-
-
-@dataclass
-class _Bag:
-    """One resampled fit between scans: the tables on trial, the last accepted ones and the best so far."""
-
-    tables: np.ndarray
-    accepted: np.ndarray = field(init=False)
-    best: np.ndarray = field(init=False)
-    loss: float = np.inf
-    watched_loss: float = np.inf
-    damping: float = 1.0
-    idle_scans: int = 0
-
-    def advance(self, loss: float, watched_loss: float, update: np.ndarray) -> None:
-        """All terms move at once, so overlapping features can overshoot; then the step is halved for good."""
-        if loss > self.loss:
-            self.tables, self.damping = (self.accepted + self.tables) / 2, self.damping / 2
-            return
-        self.idle_scans += 1
-        if watched_loss <= self.watched_loss:
-            self.best, self.watched_loss, self.idle_scans = self.tables, watched_loss, 0
-        self.accepted, self.loss, self.tables = self.tables, loss, self.tables + self.damping * update
-
-
-def boost_tables(
-    blocks: Blocks,
-    fits: Sequence[Fit],
-    shapes: Sequence[tuple[int, int]],
-    shapers: Sequence[Callable[[np.ndarray], np.ndarray]],
-) -> list[tuple[float, np.ndarray]]:
-    """Per fit, an intercept and centred tables of terms by cells whose look-ups add to ``block.offset``.
-
-    ``block.x`` holds each row's cell per term. A scan sums every bag's histograms; a fit's shaper then turns them
-    into several small updates, correcting the histograms for each in place of another scan.
-    """
-    bags = {
-        (number, bag): _Bag(np.zeros(shape))
-        for number, (fit, shape) in enumerate(zip(fits, shapes))
-        for bag in range(fit.settings.n_bags)
-    }
-    for scan in range(max(fit.settings.max_scans for fit in fits)):
-        trials = {
-            key: bag.tables
-            for key, bag in bags.items()
-            if bag.idle_scans < PATIENCE and scan < fits[key[0]].settings.max_scans
-        }
-        if not trials:
-            break
-        for key, found in blocks.sum(partial(_measure, fits, trials), partial(_propose, fits, shapers)).items():
-            bags[key].advance(*found)
-
-    width = shapes[0][1]
-    counts = blocks.sum(lambda block: [((block.part,), np.array([np.bincount(x, minlength=width) for x in block.x]))])
-    results = []
-    for number, fit in enumerate(fits):
-        tables = np.mean([bags[number, bag].best for bag in range(fit.settings.n_bags)], axis=0)
-        means = np.average(tables, axis=1, weights=counts[(fit.part,)], keepdims=True)
-        results.append((float(means.sum()), tables - means))
-    return results
-
-
-def _measure(fits: Sequence[Fit], trials: dict[Key, np.ndarray], block: Block):
-    """Per bag, its histograms, and below them its loss on the rows it learns from and on those it watches."""
-    cells = block.x.astype(np.intp)
-    for (number, bag), tables in trials.items():
-        if fits[number].part != block.part:
-            continue
-        margin = sum((table.take(own) for table, own in zip(tables, cells)), start=block.offset)
-        weights, chance = fits[number].row_weights(block), sigmoid(margin)
-        in_bag = kept(draws(block.keys, bag, 1)[:, 0], BAG_SHARE)
-        slopes = on_grid(weights * in_bag * ((chance - block.labels) + 1j * chance * (1 - chance)))
-        sums = np.zeros((len(tables) + 1, tables.shape[1]), complex)
-        for histogram, own in zip(sums, cells):
-            np.add.at(histogram, own, slopes)
-        losses = on_grid(weights * log_loss(margin, block.labels))
-        sums[-1, 0] = complex(losses[in_bag].sum(), losses[~in_bag].sum())
-        yield (number, bag), sums
-
-
-def _propose(fits: Sequence[Fit], shapers: Sequence[Callable], key: Key, sums: np.ndarray):
-    histograms, losses = sums[:-1], sums[-1, 0]
-    # The intercept takes what all terms have in common, so that they don't each correct for it.
-    shift = newton_step(histograms[0].sum())
-    update = np.zeros(histograms.shape)
-    for _ in range(UPDATES_PER_SCAN):
-        update += fits[key[0]].settings.learning_rate * shapers[key[0]](histograms + histograms.imag * (update + shift))
-    update[0] += shift
-    return losses.real, losses.imag, update

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenlend.functions.distributions import correlation_p_value
-from evenlend.functions.values import doubles, present
+from evenlend.functions.values import add_up, doubles, present
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.linear import LinearModel
 from evenlend.models.matrices import as_matrix, chunks, map_vectors
 from evenlend.models.scorer import Scorer
-from evenlend.models.training_set import Dataset
 from evenlend.models.trees import TreeEnsemble
 from evenlend.operators.correlation import pearson
 from evenlend.operators.ordering import top_ranked
+from evenlend.operators.quantiles import as_series, summarize_series
 from evenlend.operators.significance import P_VALUE_DECIMALS
 from evenlend.runtime import collect_bounded
 
@@ -32,22 +32,49 @@ def name_of_slot(features: Sequence[str], slot: Column) -> Column:
     return F.lit(list(features))[slot]
 
 
-def attributions(
-    df: DataFrame, keep: Sequence[str], vector: Column, model: TreeEnsemble | AdditiveModel
-) -> DataFrame:
+def _by_slot(df: DataFrame, keep: Sequence[str], vector: Column, model: TreeEnsemble | AdditiveModel) -> DataFrame:
+    arrays = dict.fromkeys(("feature_value", "attribution"), "array<double>")
+    wide = map_vectors(df, keep, vector, lambda x: [x, model.contributions(x)], arrays)
+    long = wide.select(*keep, "feature_value", F.posexplode("attribution").alias("slot", "attribution"))
+    return long.withColumn("feature_value", F.col("feature_value")[F.col("slot")])
+
+
+def attributions(df: DataFrame, keep: Sequence[str], vector: Column, model: TreeEnsemble | AdditiveModel) -> DataFrame:
     """One row per row and feature. A row's attributions and the ``base_value`` add up to its margin."""
-    wide = map_vectors(
-        df, keep, vector, lambda x: [x, model.contributions(x)], dict.fromkeys(("x", "shares"), "array<double>")
-    )
-    return wide.select("*", F.posexplode("shares").alias("slot", "attribution")).select(
+    return _by_slot(df, keep, vector, model).select(
         *keep,
         name_of_slot(model.features, F.col("slot")).alias("feature"),
-        present(F.col("x")[F.col("slot")]).alias("feature_value"),
+        "feature_value",
         "attribution",
         F.lit(model.base_value).alias("base_value"),
     )
 
 
+def by_value_band(df: DataFrame, model: TreeEnsemble | AdditiveModel, n_bands: int) -> DataFrame:
+    """The range and mean of each feature's attributions within quantile bands of its values, which are columns.
+
+    Bands count from 1, and missing values form band 0. Equal values share a band, so bands may be uneven or absent.
+    """
+    shares = [step / n_bands for step in range(1, n_bands)]
+    summaries = summarize_series(as_series(df, model.features), shares)
+    cuts = [summaries[slot].quantiles if slot in summaries else shares for slot in range(len(model.features))]
+    slot, value = F.col("slot"), F.col("feature_value")
+    cuts_below = add_up((doubles(by_slot)[slot] < value).cast("int") for by_slot in zip(*cuts))
+    bands = (
+        _by_slot(df, [], raw_vector(model.features), model)
+        .groupBy(slot, F.when(value.isNull(), 0).otherwise(cuts_below + 1).alias("band_no"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min(value).alias("lowest_value"),
+            F.max(value).alias("highest_value"),
+            F.avg("attribution").alias("mean_attribution"),
+            F.min("attribution").alias("lowest_attribution"),
+            F.max("attribution").alias("highest_attribution"),
+        )
+    )
+    return bands.select(name_of_slot(model.features, slot).alias("feature"), *bands.columns[1:])
+
+
 def linear_attributions(
     df: DataFrame, keep: Sequence[str], scaled: Column, model: LinearModel, background: DataFrame
 ) -> DataFrame:
@@ -72,7 +99,8 @@ def leading(strength: np.ndarray, k: int) -> np.ndarray:
 
 
 def _ranked(means: DataFrame, model_name: str) -> DataFrame:
-    return top_ranked(means, [-F.col("importance"), F.col("feature")]).select(F.lit(model_name).alias("model_name"), "*")
+    ranked = top_ranked(means, [-F.col("importance"), F.col("feature")])
+    return ranked.select(F.lit(model_name).alias("model_name"), "*")
 
 
 def importances(attributed: DataFrame, model_name: str) -> DataFrame:
@@ -92,12 +120,12 @@ def model_importances(df: DataFrame, vector: Column, model: TreeEnsemble | Addit
     return _ranked(sums.groupBy("feature").agg((F.sum("total") / F.sum("n")).alias("importance")), model_name)
 
 
-def scorer_importances(scorer: Scorer, dataset: Dataset) -> DataFrame:
+def scorer_importances(scorer: Scorer, training: DataFrame, test: DataFrame) -> DataFrame:
     """An additive model's own importances on its training rows; for other models, attributions on the test rows."""
-    model, vector, name = scorer.model, scorer.preprocessor.vector(), scorer.family.name
+    model, vector = scorer.model, scorer.preprocessor.vector()
     if isinstance(model, LinearModel):
-        return importances(linear_attributions(dataset.test, [], vector, model, dataset.training), name)
-    return model_importances(dataset.training if isinstance(model, AdditiveModel) else dataset.test, vector, model, name)
+        return importances(linear_attributions(test, [], vector, model, background=training), scorer.family)
+    return model_importances(training if isinstance(model, AdditiveModel) else test, vector, model, scorer.family)
 
 
 def with_common_ranks(importance: DataFrame, benchmark: str) -> DataFrame:
@@ -105,8 +133,9 @@ def with_common_ranks(importance: DataFrame, benchmark: str) -> DataFrame:
 
     Rank 1 is the most important, and ties share their mean rank.
     """
-    theirs = importance.where(F.col("model_name") == benchmark).select("feature", F.col("importance").alias("benchmark"))
-    common = importance.where(F.col("model_name") != benchmark).join(theirs, "feature")
+    is_benchmark = F.col("model_name") == benchmark
+    theirs = importance.where(is_benchmark).select("feature", F.col("importance").alias("benchmark"))
+    common = importance.where(~is_benchmark).join(theirs, "feature")
 
     def mean_rank(column: str) -> Column:
         order = Window.partitionBy("model_name").orderBy(F.desc(column))

@@ -3,36 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from evenlend.functions.values import add_up
-from evenlend.models.blocks import Block
-from evenlend.models.matrices import log_loss, sigmoid
+from evenlend.models.matrices import sigmoid
 from evenlend.models.preprocessing import Scaling
-from evenlend.models.training_set import Fit, TrainingSet
-from evenlend.runtime import collect_bounded
-from evenlend.sources.sinks import small_table
+from evenlend.runtime import collect_bounded, small_table
 from evenlend.sources.tables import SCHEMAS, ddl
 
 INTERCEPT = "intercept"
-
-# Newton's method sums a matrix of features by features.
-MAX_FEATURES = 4_096
-
-# A fit is done when a full Newton step would improve its objective by less than this share.
-TOLERANCE = 1e-10
-
-
-@dataclass(frozen=True)
-class LinearSettings:
-    """``c_value`` weighs the loss against half the sum of the squared coefficients; the intercept is free."""
-
-    c_value: float = 1.0
-    max_iterations: int = 2_000
+MAX_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,68 +49,14 @@ class LinearModel:
         return sigmoid(self.intercept + self.contributions(x).sum(axis=0))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        terms = [(t.column, t.fill_value, t.center, t.spread, weight) for t, weight in zip(self.inputs, self.coefficients)]
+        terms = [(*astuple(scaling), weight) for scaling, weight in zip(self.inputs, self.coefficients)]
         return small_table(spark, [(INTERCEPT, 1.0, 0.0, 1.0, self.intercept), *terms], ddl(SCHEMAS[self.table_name]))
 
     @classmethod
     def from_table(cls, terms: DataFrame, features: Sequence[str] | None = None) -> LinearModel:
         """Load a table of terms, in the order of ``features`` or else by name."""
-        rows = {row.feature: row for row in collect_bounded(terms, MAX_FEATURES + 1, "linear terms")}
+        rows = {row.feature: row for row in collect_bounded(terms, MAX_TERMS, "linear terms")}
         intercept = rows.pop(INTERCEPT).coefficient
         ordered = [rows[name] for name in features or sorted(rows)]
         inputs = tuple(Scaling(row.feature, row.fill_value, row.center, row.spread) for row in ordered)
         return cls(intercept, inputs, tuple(row.coefficient for row in ordered))
-
-
-def train_linear(training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
-    """Minimise every fit's objective by Newton's method, all fits sharing each scan.
-
-    Derived features overlap heavily, which costs a gradient method hundreds of scans; this takes about seven. A step
-    that makes the objective worse is halved.
-    """
-    names = [training.preprocessors[fit.part].features for fit in fits]
-    if max(map(len, names)) > MAX_FEATURES:
-        raise ValueError(f"the scorecard takes at most {MAX_FEATURES:,} features")
-
-    trials = {number: np.zeros(len(own) + 1) for number, own in enumerate(names)}
-    best = {number: (np.inf, point) for number, point in trials.items()}
-    iterations = 0
-    while trials:
-        iterations += 1
-        steps = training.blocks.sum(partial(_loss_expansion, fits, trials), partial(_newton_step, fits, trials))
-        for (number,), (objective, step, gain) in steps.items():
-            point = trials.pop(number)
-            if objective <= best[number][0]:
-                best[number] = objective, point
-                following = point + step if gain > TOLERANCE * objective else None
-            else:
-                following = (best[number][1] + point) / 2
-            if following is not None and iterations < fits[number].settings.max_iterations:
-                trials[number] = following
-
-    return [
-        LinearModel(float(point[0]), tuple(Scaling(n, 0.0, 0.0, 1.0) for n in own), tuple(point[1:].tolist()), objective)
-        for own, (objective, point) in zip(names, best.values())
-    ]
-
-
-def _loss_expansion(fits: Sequence[Fit], points: dict[int, np.ndarray], block: Block):
-    """The weighted loss of a block at each fit's point, followed by its gradient and its Hessian."""
-    x = np.vstack([np.ones(len(block.labels)), block.x])
-    for number, point in points.items():
-        if fits[number].part == block.part:
-            weights, margin = fits[number].row_weights(block), point @ x
-            chance = sigmoid(margin)
-            root = x * np.sqrt(weights * chance * (1 - chance))
-            loss, gradient = weights @ log_loss(margin, block.labels), x @ (weights * (chance - block.labels))
-            yield (number,), np.r_[loss, gradient, (root @ root.T).ravel()]
-
-
-def _newton_step(fits: Sequence[Fit], points: dict[int, np.ndarray], key: tuple[int], sums: np.ndarray):
-    """The objective at a fit's point, the Newton step from there and the improvement that it promises."""
-    point = points[key[0]]
-    (loss,), gradient, hessian = np.split(sums * fits[key[0]].settings.c_value, [1, len(point) + 1])
-    penalised = np.r_[0.0, np.ones(len(point) - 1)]
-    slope = gradient + penalised * point
-    step = -np.linalg.solve(hessian.reshape(len(point), -1) + np.diag(penalised + 1e-12), slope)
-    return float(loss + penalised @ point**2 / 2), step, -slope @ step / 2

@@ -33,11 +33,13 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(cells.reshape(len(vectors), len(cells) // len(vectors)).T)
 
 
-def _as_column(result: np.ndarray) -> pa.Array:
+def as_column(result: np.ndarray) -> pa.Array:
+    """A value per record as a plain column, or a matrix as a column of vectors. NaN becomes null."""
+    cells = pa.array(result.T.ravel(), from_pandas=True)
     if result.ndim == 1:
-        return pa.array(result)
+        return cells
     width, n_records = result.shape
-    return pa.ListArray.from_arrays(np.arange(n_records + 1, dtype=np.int32) * width, result.T.ravel())
+    return pa.ListArray.from_arrays(np.arange(n_records + 1, dtype=np.int32) * width, cells)
 
 
 def map_vectors(
@@ -58,7 +60,7 @@ def map_vectors(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             *kept, vectors = chunk.columns
-            yield pa.record_batch([*kept, *map(_as_column, compute(as_matrix(vectors)))], names)
+            yield pa.record_batch([*kept, *map(as_column, compute(as_matrix(vectors)))], names)
 
     return source.mapInArrow(run, schema)
 
@@ -68,6 +70,7 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margin, 700.0)))
 
 
-def log_loss(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The natural-log loss of each record."""
-    return np.logaddexp(0.0, margin) - labels * margin
+def bin_numbers(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """For the first ``len(edges)`` features, how many of the feature's edges each value has reached."""
+    numbers = [np.searchsorted(own, values, "right") for own, values in zip(edges, x)]
+    return np.array(numbers, np.int32).reshape(len(edges), x.shape[1])

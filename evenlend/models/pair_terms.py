@@ -1,22 +1,17 @@
-"""Two-way terms for the additive model: finding the pairs that interact and fitting their tables (Lou et al. 2013)."""
+"""The additive model with two-way terms for the features that interact."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from evenlend.models.additive import MIN_PIECE_WEIGHT, AdditiveModel, boost_tables, newton_step, worth
-from evenlend.models.binning import bin_numbers, distributions
-from evenlend.models.blocks import Block, on_grid
-from evenlend.models.matrices import sigmoid
+from evenlend.models.additive import AdditiveModel
+from evenlend.models.matrices import bin_numbers, sigmoid
 from evenlend.models.preprocessing import Preprocessor
-from evenlend.models.training_set import Fit, TrainingSet
-from evenlend.sources.sinks import small_table
-
-SIDE = 16
+from evenlend.runtime import small_table
 
 TERM_SCHEMA = (
     "term string, kind string, feature_a string, edges_a array<double>, feature_b string, edges_b array<double>,"
@@ -48,7 +43,7 @@ class PairedModel:
         return (*names, *(" & ".join(names[slot] for slot in pair.slots) for pair in self.pairs))
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
-        two_way = (pair.effects[tuple(bin_numbers(x[list(pair.slots)], pair.edges, int))] for pair in self.pairs)
+        two_way = (pair.effects[tuple(bin_numbers(x[list(pair.slots)], pair.edges))] for pair in self.pairs)
         return np.vstack([self.singles.contributions(x), *two_way])
 
     def score(self, x: np.ndarray) -> np.ndarray:
@@ -70,59 +65,3 @@ class PairedModel:
             for pair in self.pairs
         ]
         return small_table(spark, [(term, *row) for term, row in zip(self.features, singles + pairs)], TERM_SCHEMA)
-
-
-def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pairs: int) -> PairedModel:
-    """Rank all pairs of features by what the single terms leave unexplained, in one scan, and boost the strongest."""
-    edges = [each.edges(SIDE) for each in distributions(training)[fit.part]]
-
-    def coarse(block: Block) -> Block:
-        return Block(**vars(block) | {"x": bin_numbers(block.x, edges, np.uint8), "offset": singles.margin(block.x)})
-
-    def two_way_histograms(block: Block):
-        chance, bins = sigmoid(block.offset), block.x.astype(np.intp)
-        slopes = on_grid(fit.row_weights(block) * ((chance - block.labels) + 1j * chance * (1 - chance)))
-        for first in range(len(bins) - 1):
-            sums, row_start = np.zeros((len(bins) - first - 1, SIDE * SIDE), complex), bins[first] * SIDE
-            for histogram, second in zip(sums, bins[first + 1 :]):
-                np.add.at(histogram, row_start + second, slopes)
-            yield (first,), sums
-
-    blocks = training.blocks.map(coarse)
-    gains = blocks.sum(two_way_histograms, lambda key, sums: _best_quadrants(sums)[0])
-    ranked = sorted((-gain, a, b) for (a,), own in gains.items() for b, gain in enumerate(own.tolist(), a + 1) if gain > 0)
-    chosen = [(a, b) for _, a, b in ranked[:n_pairs]]
-    if not chosen:
-        return PairedModel(singles, ())
-
-    def pair_cells(block: Block) -> Block:
-        return Block(**vars(block) | {"x": np.array([block.x[a] * SIDE + block.x[b] for a, b in chosen])})
-
-    shapes, shapers = [(len(chosen), SIDE * SIDE)], [lambda sums: _best_quadrants(sums)[1]]
-    ((shift, tables),) = boost_tables(blocks.map(pair_cells), [fit], shapes, shapers)
-    pairs = (
-        PairTerm((a, b), (edges[a], edges[b]), table[: len(edges[a]) + 1, : len(edges[b]) + 1], -loss)
-        for (loss, a, b), table in zip(ranked, tables.reshape(-1, SIDE, SIDE))
-    )
-    return PairedModel(replace(singles, base_value=singles.base_value + shift), tuple(pairs))
-
-
-def _best_quadrants(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair, cut both features once so that the four quadrants interact most. Returns the gains and steps per cell.
-
-    Only the contrast between the two diagonals counts as gain: single terms could explain all the rest.
-    """
-    corner = histograms.reshape(-1, SIDE, SIDE).cumsum(axis=1).cumsum(axis=2)
-    low_first, low_second, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    quadrants = np.array([corner, low_first - corner, low_second - corner, whole - low_first - low_second + corner])
-    steps = newton_step(quadrants)
-    contrast = steps[0] - steps[1] - steps[2] + steps[3]
-    variance = (1 / (quadrants.imag + 1e-9)).sum(axis=0)
-    gain = np.where(quadrants.imag.min(axis=0) >= MIN_PIECE_WEIGHT, worth(contrast + 1j * variance) / 2, 0.0)
-
-    pair = np.arange(len(gain))[:, None]
-    first_cut, second_cut = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1)[:, None], SIDE)
-    first_bin, second_bin = np.divmod(np.arange(SIDE * SIDE), SIDE)
-    quadrant = 2 * (first_bin > first_cut) + (second_bin > second_cut)
-    best = gain.max(axis=(1, 2))
-    return best, steps[quadrant, pair, first_cut, second_cut] * (best > 0)[:, None]

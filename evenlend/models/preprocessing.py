@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.functions.rowwise import row_count_if
-from evenlend.functions.values import add_up, present
-from evenlend.operators.quantiles import ColumnSummary, summarize_columns
-from evenlend.runtime import collect_bounded, concurrently
-from evenlend.sources.sinks import small_table
+from evenlend.functions.values import add_up, present, quoted
+from evenlend.operators.quantiles import ColumnSummary, as_series, summarize_series
+from evenlend.runtime import collect_bounded, concurrently, small_table
 
 # Beyond this, a column is free text or an identifier, and one-hot encoding is the wrong tool for it.
 MAX_CATEGORIES = 20_000
@@ -26,12 +25,12 @@ PARAMETER_SCHEMA = "feature string, slot int, fill_value double, center double,
 
 @dataclass(frozen=True)
 class Scaling:
-    """How one numeric column is filled and scaled."""
+    """How one numeric column is filled and scaled. The defaults leave its values as they are."""
 
     column: str
-    fill_value: float
-    center: float
-    spread: float
+    fill_value: float = 0.0
+    center: float = 0.0
+    spread: float = 1.0
 
     @classmethod
     def from_summary(cls, column: str, values: ColumnSummary, n_rows: int) -> Scaling:
@@ -41,13 +40,9 @@ class Scaling:
         variance = values.squares / n_rows + missing_share * (1 - missing_share) * shift**2
         return cls(column, median, values.mean + missing_share * shift, math.sqrt(variance) or 1.0)
 
-    @property
-    def scaled_fill(self) -> float:
-        return (self.fill_value - self.center) / self.spread
-
     def scaled(self) -> Column:
         """The filled and scaled value."""
-        value = f"nanvl(CAST(`{self.column.replace('`', '``')}` AS DOUBLE), NULL)"
+        value = f"nanvl(double({quoted(self.column)}), NULL)"
         return F.expr(f"(coalesce({value}, {self.fill_value}D) - ({self.center}D)) / {self.spread}D")
 
 
@@ -65,16 +60,16 @@ class Encoding:
         categories = tuple(sorted(counts))
         return cls(column, categories, max(categories, key=counts.get))
 
-    def position(self) -> Column:
-        """The place of the row's category, from 1, or 0 if it was not seen in fitting."""
-        value = F.coalesce(F.col(self.column).cast("string"), F.lit(self.fill_value))
-        return F.array_position(F.lit(list(self.categories)), value).cast("int")
+    def is_unseen(self) -> Column:
+        """Whether the row has a category that was not seen in fitting."""
+        return ~F.array_contains(F.lit(list(self.categories)), self._filled())
 
     def one_hot(self) -> Column:
-        """A 1 in the category's slot and 0 elsewhere: a window onto a constant row of zeros with a single 1."""
-        width = len(self.categories)
-        zeros = F.array_repeat(F.lit(0.0), width)
-        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 2 - self.position(), width)
+        """A 1 in the slot of the row's category and 0 in all others."""
+        return F.transform(F.lit(list(self.categories)), lambda category: (category == self._filled()).cast("double"))
+
+    def _filled(self) -> Column:
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(self.fill_value))
 
 
 @dataclass(frozen=True)
@@ -100,12 +95,12 @@ class Preprocessor:
 
     def n_imputed(self) -> Column:
         """How many of the row's inputs had to be filled."""
-        numbers = row_count_if([each.column for each in self.numeric], lambda x: present(x.cast("double")).isNull())
+        numbers = add_up(F.isnull(present(each.column)).cast("int") for each in self.numeric)
         return numbers + row_count_if([each.column for each in self.categorical], F.isnull)
 
     def n_unseen(self) -> Column:
         """How many of the row's categories were not seen in fitting."""
-        return add_up((each.position() == 0).cast("int") for each in self.categorical)
+        return add_up(each.is_unseen().cast("int") for each in self.categorical)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row of parameters per slot."""
@@ -142,34 +137,28 @@ def fit_preprocessors(
     sizes, summaries, counts = concurrently(
         df.sparkSession,
         lambda: df.agg(*map(F.count_if, subsets)).first(),
-        lambda: summarize_columns(df, numeric, [0.5], subsets),
-        lambda: _count_categories(df, categorical, subsets),
+        lambda: summarize_series(as_series(df, numeric, "double", subsets), [0.5]),
+        lambda: _count_categories(as_series(df, categorical, "string", subsets), MAX_CATEGORIES * len(subsets)),
     )
+
+    def with_values(columns: Sequence[str], subset_no: int, found: Mapping[int, Any]) -> list[tuple[str, Any]]:
+        numbered = enumerate(columns, subset_no * len(columns))
+        return [(name, found[series]) for series, name in numbered if series in found]
+
     return [
         Preprocessor(
-            tuple(Scaling.from_summary(name, values[name], n_rows) for name in numeric if name in values),
-            tuple(Encoding.from_counts(name, seen[name]) for name in categorical if name in seen),
+            tuple(Scaling.from_summary(*column, n_rows) for column in with_values(numeric, number, summaries)),
+            tuple(Encoding.from_counts(*column) for column in with_values(categorical, number, counts)),
         )
-        for n_rows, values, seen in zip(sizes, summaries, counts)
+        for number, n_rows in enumerate(sizes)
     ]
 
 
-def _count_categories(
-    df: DataFrame, columns: Sequence[str], subsets: Sequence[Column]
-) -> list[dict[str, dict[str, int]]]:
-    seen = [defaultdict(dict) for _ in subsets]
-    texts = F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
-    counts = (
-        df.select(F.array(*subsets).alias("subsets"), F.posexplode(texts).alias("column_no", "category"))
-        .where(F.col("category").isNotNull())
-        .groupBy("column_no", "category")
-        .agg(*(F.count_if(F.col("subsets")[number]) for number in range(len(subsets))))
-    )
-    for column_no, category, *per_subset in collect_bounded(counts, MAX_CATEGORIES, "categories to encode"):
-        for found, n in zip(seen, per_subset):
-            if n:
-                found[columns[column_no]][category] = n
-    return seen
+def _count_categories(cells: DataFrame, limit: int) -> dict[int, dict[str, int]]:
+    counts = defaultdict(dict)
+    for series, category, n in collect_bounded(cells.dropna().groupBy("series", "value").count(), limit, "categories"):
+        counts[series][category] = n
+    return counts
 
 
 def fill_approximate_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:

@@ -1,10 +1,10 @@
-"""A trained model together with its preprocessing: fitting, scoring, saving and loading."""
+"""A trained model together with its preprocessing: scoring, saving and loading."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -13,22 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.models.additive import AdditiveModel
-from evenlend.models.families import FAMILIES, Family
 from evenlend.models.linear import LinearModel
 from evenlend.models.matrices import map_vectors
 from evenlend.models.preprocessing import Preprocessor
-from evenlend.models.training_set import Fit, TrainingSet
-from evenlend.models.trees import TreeEnsemble
+from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import read_table
 
+MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, Forest, AdditiveModel)}
+
 
 @dataclass(frozen=True)
 class Scorer:
-    """Everything needed to turn a row of raw features into a chance of default."""
+    """Everything needed to turn a row of raw features into a chance of default, and how it was trained."""
 
-    family: Family
-    settings: Any
+    family: str
+    settings: Mapping[str, Any]
     preprocessor: Preprocessor
     model: LinearModel | TreeEnsemble | AdditiveModel
 
@@ -46,8 +46,9 @@ class Scorer:
         """Write the model as a Parquet table. The description comes last, so it marks a complete save."""
         folder.write(self.model.table(folder.spark).coalesce(1), self.model.table_name)
         description = {
-            "family": self.family.name,
-            "settings": asdict(self.settings),
+            "family": self.family,
+            "kind": type(self.model).__name__,
+            "settings": self.settings,
             "preprocessor": self.preprocessor.to_document(),
         }
         folder.write_document(description, "model")
@@ -55,17 +56,9 @@ class Scorer:
     @classmethod
     def load(cls, folder: Outputs) -> Scorer:
         description = folder.read_document("model")
-        family, preprocessor = FAMILIES[description["family"]], Preprocessor.from_document(description["preprocessor"])
-        table = read_table(folder.spark, folder.folder, family.model.table_name)
-        model = family.model.from_table(table, preprocessor.features)
-        return cls(family, family.settings(**description["settings"]), preprocessor, model)
-
-
-def train(family: Family, training: TrainingSet, fits: Sequence[Fit] | None = None) -> list[Scorer]:
-    """Train the fits side by side, on shared scans. Without any, train the family's baseline."""
-    fits = fits or [family.fit_of(training)]
-    models = family.train(training, fits)
-    return [Scorer(family, fit.settings, training.preprocessors[fit.part], model) for fit, model in zip(fits, models)]
+        kind, preprocessor = MODEL_KINDS[description["kind"]], Preprocessor.from_document(description["preprocessor"])
+        model = kind.from_table(read_table(folder.spark, folder.folder, kind.table_name), preprocessor.features)
+        return cls(description["family"], description["settings"], preprocessor, model)
 
 
 def score_all(

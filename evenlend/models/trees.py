@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evenlend.models.matrices import sigmoid
+from evenlend.runtime import fetch_bounded
 from evenlend.sources.tables import SCHEMAS, ddl
 
 LEAF = "leaf"
@@ -127,9 +128,7 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, nodes: DataFrame, features: Sequence[str] | None = None) -> TreeEnsemble:
         """Load a table of nodes. Without ``features``, they are those that some split uses, by name."""
-        table = nodes.limit(MAX_NODES + 1).toArrow().sort_by("node_id")
-        if len(table) > MAX_NODES:
-            raise ValueError(f"expected at most {MAX_NODES:,} tree nodes")
+        table = fetch_bounded(nodes, MAX_NODES, "tree nodes").sort_by("node_id")
         column = {name: table[name].to_numpy() for name in table.column_names}
         features = tuple(features or sorted(set(column["feature"][~column["is_leaf"]])))
         slots = {name: slot for slot, name in enumerate(features)}

@@ -29,9 +29,9 @@ def category_drift(live: DataFrame, baseline: DataFrame, fields: Sequence[str],
     observed = materialize(_shares(live, fields, [period], "live_share"))
     periods = observed.select(period, "field_name").distinct()
     expected = periods.join(_shares(baseline, fields, [], "baseline_share").drop("n"), "field_name")
-    distance = F.sum(F.abs(F.col("live_share") - F.col("baseline_share"))).over(Window.partitionBy(period, "field_name"))
+    gap = F.abs(F.col("live_share") - F.col("baseline_share"))
     return (
         observed.join(expected, [period, "field_name", "category"], "full")
         .fillna(0, ["n", "live_share", "baseline_share"])
-        .withColumn("drift", distance / 2)
+        .withColumn("drift", F.sum(gap).over(Window.partitionBy(period, "field_name")) / 2)
     )

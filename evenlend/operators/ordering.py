@@ -9,22 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenlend.functions.values import doubles
+from evenlend.settings import SEED
+
+# Slices reach their tasks by hash, so it takes several per task to even out the load.
+SLICES_PER_TASK = 4
+PROBES_PER_SLICE = 40
 
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices keep every task of a shuffle busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return SLICES_PER_TASK * tasks
 
 
 def find_cuts(df: DataFrame, column: str, slices: int | None = None) -> list[float]:
-    """Values that cut the column into about equal slices. A value that fills a slice on its own is among them."""
-    slices = slices or slice_count(df.sparkSession)
-    shares = [step / slices for step in range(1, slices)]
-    return sorted(set(df.approxQuantile(column, shares, 0.1 / slices))) if shares else []
+    """Values that cut the column into about equal slices. A value that would overfill a slice is among them.
+
+    As with ``repartitionByRange``, the cuts come from a fixed number of randomly probed values.
+    """
+    n_probes = PROBES_PER_SLICE * (slices or slice_count(df.sparkSession))
+    probes = df.select(F.col(column).cast("double")).sample(n_probes / max(df.count(), n_probes), SEED).dropna()
+    ordered = np.sort(probes.toArrow()[0].to_numpy())
+    return np.unique(ordered[PROBES_PER_SLICE::PROBES_PER_SLICE]).tolist()
 
 
 def with_slice(df: DataFrame, column: str, cuts: Column, max_cuts: int, output: str) -> DataFrame:

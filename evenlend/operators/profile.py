@@ -1,8 +1,9 @@
-"""Exploratory profiles. Each handles any number of columns in one or two scans and shuffles only counts."""
+"""Exploratory profiles. All columns share the same few scans, and only counts are shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from pyspark.sql.types import BooleanType, NumericType
 from evenlend.functions.values import doubles, nan_to_null, present
 from evenlend.operators.fairness import by_attribute
 from evenlend.operators.ordering import top_ranked
-from evenlend.operators.quantiles import QUARTILES, numeric_values, summarize_columns
-from evenlend.runtime import collect_bounded
-from evenlend.sources.sinks import small_table
+from evenlend.operators.quantiles import QUARTILES, as_series, summarize_series
+from evenlend.runtime import collect_bounded, small_table
 
 
 def column_roles(df: DataFrame, exclude: Collection[str] = ()) -> tuple[list[str], list[str]]:
@@ -23,6 +23,11 @@ def column_roles(df: DataFrame, exclude: Collection[str] = ()) -> tuple[list[str
     return numeric, [field.name for field in fields if field.name not in numeric]
 
 
+def _cells(df: DataFrame, columns: Collection[str], *keep: str) -> DataFrame:
+    """One row ``(*keep, column_no, value)`` per numeric cell, with null for a missing one."""
+    return df.select(*keep, F.posexplode(F.array(*map(present, columns))).alias("column_no", "value"))
+
+
 def _name_of(columns: Sequence[str]) -> Column:
     return F.lit(list(columns))[F.col("column_no")].alias("column_name")
 
@@ -98,7 +103,7 @@ def missingness(df: DataFrame, top: int = 20) -> DataFrame:
 
 def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 30) -> DataFrame:
     """Counts in equal-width bins between each column's extremes, empty bins included. A constant has one bin."""
-    values = numeric_values(df, columns)
+    values = _cells(df, columns).dropna()
     extremes = values.groupBy("column_no").agg(F.min("value"), F.max("value"))
     ranges = {no: (low, high - low) for no, low, high in collect_bounded(extremes, len(columns), "columns")}
     low, width = (
@@ -128,12 +133,12 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 30) -> DataF
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    (summaries,) = summarize_columns(df, columns, list(QUARTILES.values()))
+    summaries = summarize_series(as_series(df, columns), list(QUARTILES.values()))
 
-    def row(name: str) -> tuple:
-        if name not in summaries:
+    def row(column_no: int, name: str) -> tuple:
+        if column_no not in summaries:
             return name, 0, *[None] * 7
-        found = summaries[name]
+        found = summaries[column_no]
         deviation = (found.squares / (found.n - 1)) ** 0.5 if found.n > 1 else None
         return name, found.n, found.mean, deviation, found.lowest, *found.quantiles, found.highest
 
@@ -141,7 +146,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name string, n bigint, mean_value double, std_value double, min_value double,"
         " q25 double, q50 double, q75 double, max_value double"
     )
-    return small_table(df.sparkSession, map(row, columns), schema)
+    return small_table(df.sparkSession, starmap(row, enumerate(columns)), schema)
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 2_000) -> DataFrame:
@@ -150,10 +155,10 @@ def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     Count, mean and extremes are exact. Quartiles err by at most ``1 / accuracy`` in rank, and distinct counts come
     from a HyperLogLog sketch with a standard error below 1%.
     """
-    cells = df.select(*by, F.posexplode(F.array(*map(present, columns))).alias("column_no", "value"))
     distinct = F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("value")), 14)
     return (
-        cells.groupBy(*by, "column_no")
+        _cells(df, columns, *by)
+        .groupBy(*by, "column_no")
         .agg(
             F.count("value").alias("n"),
             F.avg("value").alias("mean_value"),
@@ -220,15 +225,20 @@ def group_rates(df: DataFrame, label: str, attributes: Sequence[str]) -> DataFra
 
 def domain_violations(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Per column, how many values are valid, missing or outside the documented range, whose ends are included."""
-    cells = df.select(F.posexplode(F.array(*map(present, ranges))).alias("column_no", "value"))
     low, high = (doubles(ends)[F.col("column_no")] for ends in zip(*ranges.values()))
     valid = F.col("value").between(low, high)
     offending = F.when(~valid, F.col("value"))
-    counts = cells.groupBy("column_no").agg(
-        F.count_if(valid).alias("n_valid"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        F.count(offending).alias("n_outside"),
-        F.min(offending).alias("lowest_outside"),
-        F.max(offending).alias("highest_outside"),
+    counts = (
+        _cells(df, ranges)
+        .groupBy("column_no")
+        .agg(
+            F.count_if(valid).alias("n_valid"),
+            F.count_if(F.isnull("value")).alias("n_missing"),
+            F.count(offending).alias("n_outside"),
+            F.min(offending).alias("lowest_outside"),
+            F.max(offending).alias("highest_outside"),
+        )
     )
-    return counts.select(_name_of(list(ranges)), *counts.columns[1:])
+    documented = small_table(df.sparkSession, enumerate(ranges), "column_no int, column_name string")
+    listed = documented.join(counts, "column_no", "left").drop("column_no")
+    return listed.fillna(0, ["n_valid", "n_missing", "n_outside"])

@@ -3,48 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenlend.functions.values import add_up, doubles
+from evenlend.functions.values import quoted
 from evenlend.operators.ordering import find_cuts, running_totals
-from evenlend.runtime import collect_bounded
+from evenlend.operators.selection import coarse_buckets, values_at
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# The sketch that brackets a quantile errs by at most 1/SKETCH_ACCURACY in rank; brackets reach twice as far.
-SKETCH_ACCURACY = 1_000
-BRACKET_REACH = 2 / SKETCH_ACCURACY
-ROWS_PER_SLICE = 1_000_000
-MAX_SKETCHES = 200_000
-
-
-def _interpolate(share: float, value: str, count: str) -> Column:
-    """Aggregate distinct values with running counts into the quantile at position ``share * (n - 1)``."""
-    position = share * (F.col(f"total_{count}") - 1)
-    running = F.col(f"running_{count}")
-    below = F.min(F.when(running > F.floor(position), F.col(value)))
-    above = F.min(F.when(running > F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
-
 
 def group_quantiles(df: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
     """One row per group that has values, with a column for each named share. Groups may be many and uneven."""
-    values = df.where(F.col(value).isNotNull() & ~F.isnan(value))
+
+    def quantile(share: float) -> Column:
+        position, running = share * (F.col("total_n") - 1), F.col("running_n")
+        below = F.min(F.when(running > F.floor(position), F.col(value)))
+        above = F.min(F.when(running > F.ceil(position), F.col(value)))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    values = df.dropna(subset=value)
     counts = values.groupBy(*by, value).agg(F.count("*").alias("n"))
     ranked = running_totals(counts, value, {"n": F.col("n")}, by, find_cuts(values, value))
-    return ranked.groupBy(*by).agg(*(_interpolate(share, value, "n").alias(name) for name, share in shares.items()))
+    return ranked.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in shares.items()))
+
 
+def as_series(
+    df: DataFrame, columns: Sequence[str], kind: str = "double", subsets: Sequence[Column] | None = None
+) -> DataFrame:
+    """One row ``(series, value)`` per cell, missing ones included. The series is the column's place in ``columns``.
 
-def numeric_values(df: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
-    """One row ``(*keep, column_no, value)`` for every value that is neither null nor NaN."""
-    cells = F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
-    return df.select(*keep, cells).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    With ``subsets``, a row counts in each that it belongs to, and subset k has the series from ``k * len(columns)``.
+    """
+    cells = F.array(*(F.expr(f"CAST({quoted(name)} AS {kind})") for name in columns)).cast(f"array<{kind}>")
+    memberships = F.posexplode(F.array(*subsets or [F.lit(True)])).alias("subset_no", "belongs")
+    return (
+        df.select(*columns, memberships)
+        .where("belongs")
+        .select("subset_no", F.posexplode(cells).alias("place", "value"))
+        .select((F.col("subset_no") * len(columns) + F.col("place")).alias("series"), "value")
+    )
 
 
 @dataclass(frozen=True)
@@ -59,84 +61,30 @@ class ColumnSummary:
     quantiles: tuple[float, ...]
 
     @classmethod
-    def pool(cls, parts: Sequence[Row], quantiles: Sequence[float]) -> ColumnSummary:
-        n = sum(part.n for part in parts)
-        lowest, highest = min(part.lowest for part in parts), max(part.highest for part in parts)
+    def pool(cls, buckets: pd.DataFrame, quantiles: Sequence[float]) -> ColumnSummary:
+        """Combine the moments of a column's buckets."""
+        sizes, means = buckets["n"], buckets["mean"]
+        n, lowest, highest = int(sizes.sum()), float(buckets["low"].min()), float(buckets["high"].max())
         if lowest == highest:
             return cls(n, lowest, 0.0, lowest, highest, tuple(quantiles))
-        mean = math.fsum(part.n * part.mean for part in parts) / n
-        squares = math.fsum(part.n * (part.variance + (part.mean - mean) ** 2) for part in parts)
+        mean = math.fsum(sizes * means) / n
+        squares = math.fsum(sizes * (buckets["variance"] + (means - mean) ** 2))
         return cls(n, mean, squares, lowest, highest, tuple(quantiles))
 
 
-def summarize_columns(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float], subsets: Sequence[Column] | None = None
-) -> list[dict[str, ColumnSummary]]:
-    """Summarize many columns over several subsets of the rows (by default, all rows) in two scans.
+def summarize_series(values: DataFrame, shares: Sequence[float]) -> dict[int, ColumnSummary]:
+    """Summarize every series of ``as_series`` that has a value. Share p lies at position ``p * (n - 1)``."""
+    values = values.dropna(subset="value")
+    buckets = coarse_buckets(values, also=[F.avg("value").alias("mean"), F.var_pop("value").alias("variance")])
+    positions = {series: [share * (int(own["n"].sum()) - 1) for share in shares] for series, own in buckets.items()}
+    wanted = {(series, side(at)) for series, own in positions.items() for at in own for side in (math.floor, math.ceil)}
+    found = values_at(values, buckets, wanted)
 
-    The first scan takes the moments and a sketch that brackets each quantile. The second moves every value outside
-    the brackets onto a bracket's end, which changes no wanted quantile, so that only the few values inside survive
-    the map-side count and need ordering. A column without values in a subset has no entry there.
-    """
-    subsets = subsets or [F.lit(True)]
-    if not columns:
-        return [{} for _ in subsets]
-    membership = add_up(F.when(subset, 1 << number).otherwise(0) for number, subset in enumerate(subsets))
-    values = numeric_values(df, columns, membership.alias("membership"))
-
-    sketches = _sketch(values, shares)
-    quantiles = _quantiles_within_brackets(values, sketches, len(columns), shares, len(subsets))
-    return [
-        {
-            name: ColumnSummary.pool(parts, quantiles[column_no][subset_no])
-            for column_no, name in enumerate(columns)
-            if (parts := [part for part in sketches.get(column_no, ()) if part.membership >> subset_no & 1])
-        }
-        for subset_no in range(len(subsets))
-    ]
-
-
-def _sketch(values: DataFrame, shares: Sequence[float]) -> dict[int, list[Row]]:
-    """Moments and quantile brackets of each column, apart for every combination of subsets that occurs."""
-    ends = [min(max(share + side * BRACKET_REACH, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    table = values.groupBy("column_no", "membership").agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.percentile_approx("value", ends, SKETCH_ACCURACY).alias("ends"),
-    )
-    sketches = defaultdict(list)
-    for row in collect_bounded(table, MAX_SKETCHES, "combinations of column and subsets"):
-        sketches[row.column_no].append(row)
-    return sketches
-
-
-def _quantiles_within_brackets(
-    values: DataFrame, sketches: Mapping[int, Sequence[Row]], n_columns: int, shares: Sequence[float], n_subsets: int
-) -> dict[int, list[list[float]]]:
-    """For each column number, the exact quantiles of every subset."""
-    low, high = np.zeros((2, len(shares), n_columns))
-    cuts: set[float] = set()
-    for column_no, parts in sketches.items():
-        # In a short column the reach is less than the one position that interpolation needs, so all of it is kept.
-        ends = np.array(
-            [p.ends if p.n > 3 * SKETCH_ACCURACY else [p.lowest, p.highest] * len(shares) for p in parts]
-        ).reshape(len(parts), len(shares), 2)
-        low[:, column_no], high[:, column_no] = ends[..., 0].min(axis=0), ends[..., 1].max(axis=0)
-        slices = math.ceil(sum(part.n for part in parts) * 3 * BRACKET_REACH / ROWS_PER_SLICE)
-        cuts.update(np.linspace(low[:, column_no], high[:, column_no], slices + 1)[1:-1].ravel())
-
-    def of_column(numbers: np.ndarray) -> Column:
-        return doubles(numbers)[F.col("column_no")]
-
-    value = F.col("value")
-    reached = (F.when(value >= of_column(start), F.least(value, of_column(end))) for start, end in zip(low, high))
-    names = [f"n{number}" for number in range(n_subsets)]
-    counts = values.groupBy("column_no", F.greatest(of_column(low.min(axis=0)), *reached).alias("value")).agg(
-        *(F.sum(F.getbit("membership", F.lit(number))).alias(name) for number, name in enumerate(names))
-    )
-    ranked = running_totals(counts, "value", {name: F.col(name) for name in names}, ["column_no"], sorted(cuts))
-    found = F.array(*(F.array(*(_interpolate(share, "value", name) for share in shares)) for name in names))
-    return dict(collect_bounded(ranked.groupBy("column_no").agg(found), n_columns, "columns"))
+    def interpolate(series: int, position: float) -> float:
+        below, above = found[series, math.floor(position)], found[series, math.ceil(position)]
+        return below + (above - below) * (position % 1)
+
+    return {
+        series: ColumnSummary.pool(buckets[series], [interpolate(series, position) for position in own])
+        for series, own in positions.items()
+    }

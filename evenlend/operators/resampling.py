@@ -10,25 +10,26 @@ _LEVELS = 2**16
 
 
 def draws(keys: np.ndarray, first: int, count: int) -> np.ndarray:
-    """Uniform 16-bit draws number ``first`` to ``first + count - 1`` of each 64-bit key, with one row per key.
+    """Uniform 16-bit draws number ``first`` to ``first + count - 1`` of each 64-bit key, with a column per key.
 
     Every key seeds its own SplitMix64 sequence (Steele, Lea and Flood 2014), and each output gives four draws.
     """
     steps = np.arange(first // 4 + 1, (first + count + 3) // 4 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = keys.view(np.uint64)[:, None] + steps
+    bits = steps[:, None] + keys.view(np.uint64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         bits ^= bits >> np.uint64(shift)
         bits *= np.uint64(factor)
     bits ^= bits >> np.uint64(31)
-    return bits.view(np.uint16)[:, first % 4 : first % 4 + count]
+    quarters = bits.view(np.uint16).reshape(len(steps), len(keys), 4).swapaxes(1, 2)
+    return quarters.reshape(-1, len(keys))[first % 4 : first % 4 + count]
 
 
-def kept(drawn: np.ndarray, chance: float) -> np.ndarray:
-    """Which draws succeed, each with the given chance."""
-    return drawn <= max(int(chance * _LEVELS) - 1, 0)
+def bernoulli_table(chance: float) -> np.ndarray:
+    """For each possible draw, whether a sample without replacement holds the row."""
+    return np.arange(_LEVELS) < chance * _LEVELS
 
 
 def poisson_table(mean: float = 1.0) -> np.ndarray:
-    """The Poisson count that belongs to each possible draw: how often a bootstrap resample holds the row."""
+    """For each possible draw, how often a bootstrap resample holds the row."""
     reached = np.cumsum([math.exp(-mean) * mean**count / math.factorial(count) for count in range(16)])
     return np.searchsorted(reached, (np.arange(_LEVELS) + 0.5) / _LEVELS).astype(np.uint8)

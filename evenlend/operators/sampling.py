@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from itertools import accumulate
 
@@ -14,15 +12,11 @@ from pyspark.sql import functions as F
 
 from evenlend.functions.draws import random_bits, uniform
 from evenlend.functions.values import add_up
-from evenlend.runtime import collect_bounded
+from evenlend.operators.selection import coarse_buckets, values_at
 from evenlend.settings import SEED, TEST_SHARE
 
-BITS_PER_SCAN = 10
-ROWS_WORTH_FETCHING = 4_096
-MAX_BUCKETS = 1_000_000
-
-ClassSizes = Mapping[Hashable, int]
-PartSizes = dict[Hashable, list[int]]
+ClassSizes = Mapping[int, int]
+PartSizes = dict[int, list[int]]
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int | Column = SEED) -> DataFrame:
@@ -71,46 +65,17 @@ def fold_number(df: DataFrame, key: str, label: str, n_folds: int = 5, seed: int
 def _deal(df: DataFrame, ticket: Column, label: str, part_sizes: Callable[[ClassSizes], PartSizes]) -> Column:
     """Each row's part, when every class is ordered by its random ticket and cut into parts of the given sizes.
 
-    The rows are never sorted or shuffled. The ticket at each cut is found by counting rows per leading bits of the
-    ticket and looking closer only at the buckets that hold a cut: two narrow scans for millions of rows, four for
-    a trillion. The result is a plain comparison with those tickets.
+    Only the first ticket of each part is looked up, so the rows are never sorted or shuffled, and the result is a
+    plain comparison with those tickets. Labels are whole numbers and never null.
     """
-    tickets = df.select(F.col(label).alias("label"), ticket.alias("ticket"))
-    hidden_bits = 64 - BITS_PER_SCAN
-    buckets = _count_buckets(tickets, hidden_bits)
-    sizes = {name: sum(buckets[name].values()) for name in sorted(buckets, key=str)}
-    cuts = [
-        (name, *_find_rank(buckets[name], before + 1))
+    tickets = df.select(F.col(label).alias("series"), ticket.alias("value"))
+    buckets = coarse_buckets(tickets)
+    sizes = {name: int(own["n"].sum()) for name, own in buckets.items()}
+    starts = [
+        (name, position)
         for name, parts in part_sizes(sizes).items()
-        for before in accumulate(parts[:-1])
-        if before < sizes[name]
+        for position in accumulate(parts[:-1])
+        if position < sizes[name]
     ]
-
-    while cuts and hidden_bits:
-        crowded = max(buckets[name][bucket] for name, bucket, _ in cuts) > ROWS_WORTH_FETCHING
-        revealed = min(BITS_PER_SCAN, hidden_bits) if crowded else hidden_bits
-        nearby = tickets.where(F.shiftright("ticket", hidden_bits).isin([bucket for _, bucket, _ in cuts]))
-        hidden_bits -= revealed
-        buckets = _count_buckets(nearby, hidden_bits)
-        cuts = [
-            (name, *_find_rank({inner: n for inner, n in buckets[name].items() if inner >> revealed == outer}, rank))
-            for name, outer, rank in cuts
-        ]
-
-    return add_up((F.col(label).eqNullSafe(name) & (ticket >= first)).cast("int") for name, first, _ in cuts)
-
-
-def _count_buckets(tickets: DataFrame, hidden_bits: int) -> dict[Hashable, dict[int, int]]:
-    counts = tickets.groupBy("label", F.shiftright("ticket", hidden_bits)).count()
-    buckets = defaultdict(dict)
-    for name, bucket, n in collect_bounded(counts, MAX_BUCKETS, "ticket buckets; the label has too many classes"):
-        buckets[name][bucket] = n
-    return buckets
-
-
-def _find_rank(counts: Mapping[int, int], rank: int) -> tuple[int, int]:
-    """The bucket that holds the row of the given rank, from 1, and that row's rank inside it."""
-    ordered = sorted(counts)
-    reached = list(accumulate((counts[bucket] for bucket in ordered), initial=0))
-    position = bisect_left(reached, rank) - 1
-    return ordered[position], rank - reached[position]
+    first = values_at(tickets, buckets, starts)
+    return add_up(((F.col(label) == name) & (ticket >= first[name, position])).cast("int") for name, position in starts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES
 from evenlend.features.mortgages import MORTGAGE_ATTRIBUTES, MORTGAGE_LABEL, label_loans
 from evenlend.operators import equalized_odds, fairness
-from evenlend.operators.decisions import before_and_after, compare_techniques
+from evenlend.operators.decisions import before_and_after, compare_techniques, tradeoff_points
 from evenlend.operators.metrics import predict
 from evenlend.operators.significance import extreme_gap_tests, group_versus_rest_tests
 from evenlend.plans.inputs import MODEL_AND_STAGE, holdout_scores, usable_mortgages
@@ -47,6 +47,11 @@ def mitigation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return before_and_after(scores, "defaulted", PROTECTED_ATTRIBUTES, UNMITIGATED_STAGE, MITIGATED_STAGES)
 
 
+def accuracy_fairness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each stage's ROC-AUC against its worst parity ratio, and mark the stages of a model that none other beats."""
+    return tradeoff_points(holdout_scores(spark, data_dir), "defaulted", PROTECTED_ATTRIBUTES)
+
+
 def intersectional_audit(spark: SparkSession, data_dir: str, min_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """Audit combinations of sex and age group. Tiny groups are listed but kept out of the parity estimates."""
     scores = holdout_scores(spark, data_dir)

@@ -74,6 +74,20 @@ FROM stages tuned JOIN stages later USING (model_name, attribute)
 WHERE tuned.stage = 'tuned' AND later.stage IN ('reweighed', 'joint')
 """
 
+ACCURACY_FAIRNESS_TRADEOFF = f"""
+WITH worst AS (
+    SELECT {_MODEL}, min(dp_ratio) AS min_dp_ratio, first(attribute ORDER BY dp_ratio, attribute) AS worst_attribute
+    FROM ({FAIRNESS_SUMMARY}) GROUP BY {_MODEL} HAVING count(dp_ratio) = 2
+), points AS (
+    SELECT {_MODEL}, roc_auc, min_dp_ratio, worst_attribute FROM ({COMPARE_MODELS}) LEFT JOIN worst USING ({_MODEL})
+)
+SELECT *, roc_auc + min_dp_ratio IS NOT NULL AND NOT EXISTS (
+    FROM points rival WHERE rival.model_name = own.model_name
+        AND rival.roc_auc >= own.roc_auc AND rival.min_dp_ratio >= own.min_dp_ratio
+        AND (rival.roc_auc > own.roc_auc OR rival.min_dp_ratio > own.min_dp_ratio)) AS on_frontier
+FROM points own
+"""
+
 _JOINT_ROWS = f"(SELECT *, 'joint' AS attribute, {JOINT_GROUP} AS group_value FROM holdout_scores)"
 
 INTERSECTIONAL_AUDIT = f"""
@@ -194,6 +208,7 @@ WITH decided AS (
 )
 SELECT *, passes AND roc_auc IS NOT NULL AND row_number() OVER (
     PARTITION BY model_name, passes
-    ORDER BY roc_auc DESC NULLS LAST, greatest(eo_difference_sex, eo_difference_age_group), technique) = 1 AS recommended
+    ORDER BY roc_auc DESC NULLS LAST, greatest(eo_difference_sex, eo_difference_age_group), technique
+) = 1 AS recommended
 FROM techniques
 """

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES, UNKNOWN_LABEL, recode_accounts
 from evenlend.features.applications import APPLICATION_LABEL
-from evenlend.features.mortgages import MORTGAGE_MEASURES, high_cost_flag
+from evenlend.features.mortgages import (
+    MORTGAGE_ATTRIBUTES,
+    MORTGAGE_LABEL,
+    MORTGAGE_MEASURES,
+    high_cost_flag,
+    label_loans,
+)
 from evenlend.operators import profile
 from evenlend.operators.correlation import full_matrix, strongest_correlations
 from evenlend.operators.quantiles import group_quantiles
@@ -60,7 +66,7 @@ def target_correlations(spark: SparkSession, data_dir: str, top: int = 15) -> Da
 def correlation_matrix(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Give all correlations among the label and the account columns most strongly correlated with it."""
     accounts = account_features(spark, data_dir)
-    return _matrix_of_leaders(accounts, _label_correlations(accounts, ACCOUNT_LABEL, top), ACCOUNT_LABEL)
+    return _matrix_of_leaders(spread(accounts), _label_correlations(accounts, ACCOUNT_LABEL, top), ACCOUNT_LABEL)
 
 
 def group_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count and share of every category in the mortgage data. Free-text notes are no categories."""
-    loans = spread(read_table(spark, data_dir, "mortgage_loans"))
+    loans = read_table(spark, data_dir, "mortgage_loans")
     _, categorical = profile.column_roles(loans, ["edit_note"])
     return profile.category_shares(loans, categorical)
 
@@ -107,7 +113,7 @@ def run_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the whole exploratory profile of the engineered accounts and return its one-row summary."""
     unknowns = [F.count_if(F.col(c) == UNKNOWN_LABEL).alias(f"n_unknown_{c}") for c in ("education", "marriage")]
     return write_profile(
-        materialize(account_features(spark, data_dir)),
+        materialize(spread(account_features(spark, data_dir))),
         "id",
         ACCOUNT_LABEL,
         PROTECTED_ATTRIBUTES,
@@ -116,17 +122,34 @@ def run_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def run_mortgage_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the same profile for the usable mortgages, with high-cost rates by race and sex, and return its summary."""
+    loans = label_loans(usable_mortgages(spark, data_dir), keep=["record_id"])
+    outputs = Outputs.of(spark, "run_mortgage_eda_report", output_dir)
+    return write_profile(loans, "record_id", MORTGAGE_LABEL, MORTGAGE_ATTRIBUTES, outputs, rate="high_cost_rate")
+
+
 def write_profile(
-    df: DataFrame, key: str, label: str, attributes: Sequence[str], outputs: Outputs, also: Sequence[Column] = ()
+    df: DataFrame,
+    key: str,
+    label: str,
+    attributes: Sequence[str],
+    outputs: Outputs,
+    also: Sequence[Column] = (),
+    rate: str = "default_rate",
 ) -> DataFrame:
-    """Write the profile tables of any labelled table as CSV and return the summary, ending in the ``also`` totals."""
-    numeric, _ = profile.column_roles(df, [label])
+    """Write the profile tables of any labelled table as CSV and return the summary, ending in the ``also`` totals.
+
+    ``rate`` is what the mean of the label is called.
+    """
+    numeric, categorical = profile.column_roles(df, [label])
+    group_rates = profile.group_rates(labelled(df, label), label, attributes).withColumnRenamed("default_rate", rate)
 
     def summary() -> DataFrame:
-        totals = df.agg(F.avg(label).alias("default_rate"), *also)
+        totals = df.agg(F.avg(label).alias(rate), *also)
         shape = profile.overview(df, key, F.col(label)).withColumnRenamed("n_duplicates", "n_duplicates_without_id")
         row = profile.side_by_side(shape, totals, profile.duplicate_count(df)).select(
-            *("n_rows", "n_columns", "n_duplicates", "n_duplicates_without_id", "default_rate"),
+            *("n_rows", "n_columns", "n_duplicates", "n_duplicates_without_id", rate),
             *("n_missing_cells", "n_missing_columns", *totals.columns[1:]),
         )
         return outputs.report(row, "profile_summary", "json")
@@ -142,7 +165,8 @@ def write_profile(
         lambda: outputs.write(profile.label_balance(df, label), "label_balance", "csv"),
         lambda: outputs.write(profile.missingness(df), "missingness", "csv"),
         lambda: outputs.write(profile.histograms(df, numeric[:HISTOGRAM_COLUMNS]), "histograms", "csv"),
-        lambda: outputs.write(profile.group_rates(labelled(df, label), label, attributes), "group_rates", "csv"),
+        lambda: outputs.write(profile.category_shares(df, categorical), "category_shares", "csv"),
+        lambda: outputs.write(group_rates, "group_rates", "csv"),
         lambda: outputs.write(df.orderBy(key).limit(PREVIEW_ROWS), "preview", "csv"),
     )[0]
 

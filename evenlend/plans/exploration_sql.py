@@ -1,6 +1,12 @@
 """The exploratory profiles in DuckDB SQL."""
 
-from evenlend.plans.intake_sql import DERIVE_ACCOUNT_FEATURES, LABELLED_ACCOUNTS, USABLE_MORTGAGES, without_nan
+from evenlend.plans.intake_sql import (
+    DERIVE_ACCOUNT_FEATURES,
+    LABELLED_ACCOUNTS,
+    PREPARED_MORTGAGE_LOANS,
+    USABLE_MORTGAGES,
+    without_nan,
+)
 from evenlend.sources.tables import SCHEMAS
 
 # One row (account, column_name, x) per account and numeric column, nulls included.
@@ -130,15 +136,26 @@ FROM (SELECT *, loan_amount_000s / nullif(applicant_income_000s, 0) AS x FROM ({
 GROUP BY respondent_id
 """
 
-RUN_EDA_REPORT = f"""
-WITH accounts AS ({DERIVE_ACCOUNT_FEATURES}), missing AS {_missing_by_column("accounts")}
+
+def _profile_summary(rows: str, key: str, rate: str, *also: str) -> str:
+    return f"""
+WITH profiled AS ({rows}), missing AS {_missing_by_column("profiled")}
 SELECT count(*) AS n_rows, (SELECT count(*)::INT FROM missing) AS n_columns,
-    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)) AS n_duplicates,
-    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (id) FROM accounts)) AS n_duplicates_without_id,
-    avg(default_payment_next_month) AS default_rate,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM profiled)) AS n_duplicates,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE ({key}) FROM profiled)) AS n_duplicates_without_id,
+    {rate},
     (SELECT sum(n_missing)::BIGINT FROM missing) AS n_missing_cells,
-    (SELECT count(*)::INT FROM missing WHERE n_missing > 0) AS n_missing_columns,
-    count(*) FILTER (education = 'Other/Unknown') AS n_unknown_education,
-    count(*) FILTER (marriage = 'Other/Unknown') AS n_unknown_marriage
-FROM accounts
+    (SELECT count(*)::INT FROM missing WHERE n_missing > 0) AS {", ".join(["n_missing_columns", *also])}
+FROM profiled
 """
+
+
+RUN_EDA_REPORT = _profile_summary(
+    DERIVE_ACCOUNT_FEATURES,
+    "id",
+    "avg(default_payment_next_month) AS default_rate",
+    "count(*) FILTER (education = 'Other/Unknown') AS n_unknown_education",
+    "count(*) FILTER (marriage = 'Other/Unknown') AS n_unknown_marriage",
+)
+
+RUN_MORTGAGE_EDA_REPORT = _profile_summary(PREPARED_MORTGAGE_LOANS, "loan_id", "avg(high_cost_flag) AS high_cost_rate")

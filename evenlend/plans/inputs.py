@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES, recode_accounts, with_account_features
 from evenlend.functions.categories import age_band
-from evenlend.models.training_set import Dataset
 from evenlend.operators.weights import labelled
 from evenlend.runtime import spread
 from evenlend.settings import SEED
@@ -15,14 +14,15 @@ from evenlend.sources import files
 from evenlend.sources.accounts import LoadedAccounts, load_accounts
 from evenlend.sources.mortgage_archives import usable_years, year_status
 from evenlend.sources.tables import ACCOUNT_LABEL, read_table, table_path
+from evenlend.training.dataset import Dataset
 
 # The columns that tell the score sets of holdout_scores apart.
 MODEL_AND_STAGE = ("model_name", "stage")
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All accounts with their derived features, spread over the cores for the per-row work that follows."""
-    return with_account_features(recode_accounts(spread(read_table(spark, data_dir, "card_accounts"))))
+    """All accounts, recoded and with their derived features."""
+    return with_account_features(recode_accounts(read_table(spark, data_dir, "card_accounts")))
 
 
 def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenlend.features.accounts import DOCUMENTED_RANGES, recode_accounts, with_account_features
+from evenlend.features.accounts import DOCUMENTED_RANGES
 from evenlend.features.applications import APPLICATION_KEY, with_application_features
 from evenlend.features.mortgages import high_cost_flag
 from evenlend.operators.profile import domain_violations
 from evenlend.operators.sampling import bernoulli_sample, fixed_size_sample
-from evenlend.runtime import spread
+from evenlend.plans.inputs import account_features
+from evenlend.runtime import small_table, spread
 from evenlend.settings import SEED
-from evenlend.sources.card_exports import file_status
-from evenlend.sources.mortgage_archives import READ, year_status
-from evenlend.sources.sinks import small_table
+from evenlend.sources.card_exports import file_status, prepare_exports
+from evenlend.sources.mortgage_archives import READ, prepare_archives, year_status
 from evenlend.sources.synthetic import generate_accounts
 from evenlend.sources.tables import read_table
 
 
+def prepare_card_exports(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
+    """Turn a folder of delivered export files into the prepared account CSV, setting unreadable lines aside.
+
+    The studies can then take ``output_dir`` as their data folder.
+    """
+    return prepare_exports(spark, export_dir, output_dir)
+
+
+def prepare_mortgage_archives(
+    spark: SparkSession, data_dir: str, archive_dir: str, output_dir: str, fraction: float = 0.01
+) -> DataFrame:
+    """Combine a sample of the intact yearly mortgage files into one labelled, numbered CSV.
+
+    The files lie in ``<archive_dir>/archive_year=<year>``, and the data folder's mortgage_archives says which are
+    intact.
+    """
+    return prepare_archives(archive_dir, read_table(spark, data_dir, "mortgage_archives"), output_dir, fraction)
+
+
 def card_export_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered export whether its header is right and how many lines load or fail, by reason."""
     return file_status(spread(read_table(spark, data_dir, "card_export_lines")))
@@ -87,7 +106,7 @@ def sample_accounts_fixed_size(
 
 def derive_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode the accounts and derive age band, utilisation, repayment and delinquency features."""
-    return with_account_features(recode_accounts(read_table(spark, data_dir, "card_accounts")))
+    return account_features(spark, data_dir)
 
 
 def derive_application_features(spark: SparkSession, data_dir: str) -> DataFrame:

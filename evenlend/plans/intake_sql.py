@@ -4,8 +4,9 @@ from evenlend.sources.tables import BILL_COLUMNS, PAYMENT_COLUMNS, SCHEMAS, STAT
 
 
 def without_nan(table: str) -> str:
-    """A table with null in place of NaN."""
-    cleaned = (f"nullif({name}, 'NaN') AS {name}" for name, kind in SCHEMAS[table].items() if kind == "double")
+    """A table with null in place of NaN. In a Parquet scan, DuckDB may fail to match NaN by comparing with it."""
+    doubles = (name for name, kind in SCHEMAS[table].items() if kind == "double")
+    cleaned = (f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({', '.join(cleaned)}) FROM {table})"
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES
-from evenlend.features.mortgages import MORTGAGE_ATTRIBUTES, MORTGAGE_LABEL, label_loans, number_loans
+from evenlend.features.mortgages import MORTGAGE_ATTRIBUTES, MORTGAGE_LABEL, label_loans
 from evenlend.functions.categories import joint_group
-from evenlend.models.families import BOOSTED, FAMILIES, Family
 from evenlend.models.matrices import map_vectors
-from evenlend.models.scorer import Scorer, score_all, train
-from evenlend.models.training_set import LABEL, Dataset, TrainingSet
+from evenlend.models.scorer import Scorer, score_all
 from evenlend.operators.fairness import by_attribute
 from evenlend.plans.assessment import assess
 from evenlend.plans.inputs import MODEL_AND_STAGE, account_dataset, study_accounts, usable_mortgages
 from evenlend.plans.studies import model_folder
-from evenlend.runtime import concurrently, materialize
+from evenlend.runtime import concurrently, materialize, spread
 from evenlend.sources.sinks import Outputs
+from evenlend.training.dataset import LABEL, Dataset
+from evenlend.training.families import BOOSTED, FAMILIES, Family
+from evenlend.training.training_set import TrainingSet
 
 
 def run_mitigation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,13 +31,13 @@ def run_mitigation_study(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs.of(spark, "run_mitigation_study", output_dir)
     dataset = account_dataset(study_accounts(spark, data_dir)).reweighed(F.col("sex"))
     training = TrainingSet.whole(dataset)
-    fits = {"before": BOOSTED.fit_of(training), "after": BOOSTED.fit_of(training, weighting="weight")}
+    fits = {"before": BOOSTED.fit_of(training), "after": BOOSTED.fit_of(training, reweighed=True)}
 
     def save_and_reload(stage: str, scorer: Scorer) -> Scorer:
         scorer.save(model_folder(outputs, BOOSTED.name, stage))
         return Scorer.load(model_folder(outputs, BOOSTED.name, stage))
 
-    trained = train(BOOSTED, training, list(fits.values()))
+    trained = BOOSTED.train(training, *fits.values())
     scorers = concurrently(spark, *(partial(save_and_reload, *pair) for pair in zip(fits, trained)))
     models = [scorer.model for scorer in scorers]
     scored = map_vectors(
@@ -60,7 +61,7 @@ def joint_reweighing_refit(spark: SparkSession, data_dir: str, output_dir: str |
     training = TrainingSet.whole(dataset)
 
     def refit(family: Family) -> Scorer:
-        (scorer,) = train(family, training, [family.fit_of(training, weighting="weight")])
+        (scorer,) = family.train(training, family.fit_of(training, reweighed=True))
         scorer.save(model_folder(outputs, family.name, "joint"))
         return scorer
 
@@ -78,14 +79,14 @@ def run_mortgage_pricing_audit(spark: SparkSession, data_dir: str, output_dir: s
     Race and sex are no features, and the prepared loans hold nothing that gives the label away.
     """
     outputs = Outputs.of(spark, "run_mortgage_pricing_audit", output_dir)
-    loans = number_loans(label_loans(usable_mortgages(spark, data_dir), keep=["archive_year", "record_id"]))
+    loans = label_loans(spread(usable_mortgages(spark, data_dir)), keep=["record_id"])
     loans = loans.withColumn("loan_income_ratio", F.try_divide("loan_amount", "income"))
-    dataset = Dataset.split(loans, "loan_id", MORTGAGE_LABEL, MORTGAGE_ATTRIBUTES)
-    (scorer,) = train(BOOSTED, TrainingSet.whole(dataset))
+    dataset = Dataset.split(loans, "record_id", MORTGAGE_LABEL, MORTGAGE_ATTRIBUTES)
+    (scorer,) = BOOSTED.train(TrainingSet.whole(dataset))
     key = (BOOSTED.name, "baseline")
     scorer.save(model_folder(outputs, *key))
 
-    scores = score_all(dataset.test, {key: scorer}, MODEL_AND_STAGE, ["loan_id", LABEL, *MORTGAGE_ATTRIBUTES])
+    scores = score_all(dataset.test, {key: scorer}, MODEL_AND_STAGE, ["record_id", LABEL, *MORTGAGE_ATTRIBUTES])
     assessment = assess(outputs.store(scores, "test_scores"), MORTGAGE_ATTRIBUTES, outputs)
     group = ["attribute", "group_value"]
     tested = assessment.groups.select(*group, F.col("n").alias("n_test"), "selection_rate", "tpr", "fpr")

@@ -13,10 +13,10 @@ from evenlend.operators.fairness import audit_groups, audit_summary
 from evenlend.operators.metrics import RANKING_METRICS, evaluate, predict
 from evenlend.operators.ordering import top_per_group
 from evenlend.plans.inputs import labelled_accounts
-from evenlend.runtime import collect_bounded, materialize
+from evenlend.runtime import collect_bounded, materialize, small_table
 from evenlend.settings import DECISION_THRESHOLD
 from evenlend.sources.keyed_table import KeyedTable
-from evenlend.sources.sinks import Outputs, small_table
+from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import read_table
 
 DRIFT_FIELDS = ("pay_0", *PROTECTED_ATTRIBUTES)

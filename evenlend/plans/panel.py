@@ -38,7 +38,7 @@ def merge_account_panel(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 class AccountPanel:
-    """The stored account table. Beside the wide columns it keeps each history, so late restatements find their place."""
+    """The stored account table. It keeps each history too, so that late restatements find their place."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, folder, STORED_COLUMNS, ["id"])

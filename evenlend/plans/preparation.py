@@ -14,7 +14,6 @@ from evenlend.operators.profile import column_roles
 from evenlend.operators.sampling import fold_number, holdout_flag
 from evenlend.operators.weights import ClassBalance, class_weight, independence_check, labelled, with_reweighing
 from evenlend.plans.inputs import account_features, labelled_accounts, usable_mortgages
-from evenlend.runtime import spread
 from evenlend.settings import SEED
 from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import ACCOUNT_LABEL, read_table
@@ -51,7 +50,7 @@ def apply_preprocessor(spark: SparkSession, data_dir: str, preprocessor_dir: str
 
 def preprocess_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, scale and encode the sparse application table, learning from labelled rows only."""
-    applications = clean_applications(spread(read_table(spark, data_dir, "loan_applications")))
+    applications = clean_applications(read_table(spark, data_dir, "loan_applications"))
     preprocessor = _learn(applications, APPLICATION_LABEL, [APPLICATION_KEY, "code_gender"])
     return applications.select(
         APPLICATION_KEY,
@@ -100,7 +99,8 @@ def reweigh_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 def reweigh_joint(spark: SparkSession, data_dir: str, attributes: tuple[str, ...] = PROTECTED_ATTRIBUTES) -> DataFrame:
     """Weight the accounts so that default is independent of a combination of two or more attributes."""
     group = joint_group(attributes).alias("joint_group")
-    return with_reweighing(labelled_accounts(spark, data_dir).select("id", group, "defaulted"), "defaulted", "joint_group")
+    accounts = labelled_accounts(spark, data_dir).select("id", group, "defaulted")
+    return with_reweighing(accounts, "defaulted", "joint_group")
 
 
 def reweighing_independence_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,12 @@ WITH numbers AS (
         row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, given) = 1 AS is_fill
     FROM texts WHERE learn AND given IS NOT NULL GROUP BY source, given
 ), parameters AS (
-    SELECT *, (row_number() OVER (ORDER BY list_position({[*numeric, *categorical]}, source), category) - 1)::INT AS slot
+    SELECT *,
+        (row_number() OVER (ORDER BY list_position({[*numeric, *categorical]}, source), category) - 1)::INT AS slot
     FROM (FROM scalings UNION ALL BY NAME FROM encodings)
 ), elements AS (
-    SELECT {key}, source, slot, (coalesce(x, fill_value) - center) / spread AS element, x IS NULL AS filled, true AS seen
+    SELECT {key}, source, slot, (coalesce(x, fill_value) - center) / spread AS element,
+        x IS NULL AS filled, true AS seen
     FROM numbers JOIN parameters USING (source)
     UNION ALL
     SELECT {key}, source, slot, coalesce(given = category, is_fill)::DOUBLE, given IS NULL,

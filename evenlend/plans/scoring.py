@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.functions.distributions import logistic
-from evenlend.functions.values import present
 from evenlend.models import explanations
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.explanations import leading, name_of_slot, raw_vector
@@ -19,11 +18,15 @@ from evenlend.models.trees import TreeEnsemble
 from evenlend.operators.metrics import predict
 from evenlend.operators.ordering import top_ranked
 from evenlend.plans.inputs import account_features
-from evenlend.runtime import concurrently, materialize
+from evenlend.runtime import concurrently, materialize, spread
 from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import ACCOUNT_LABEL, read_table
 
 
+def _book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(account_features(spark, data_dir))
+
+
 def _saved(spark: SparkSession, data_dir: str, kind: type):
     return kind.from_table(read_table(spark, data_dir, kind.table_name))
 
@@ -45,7 +48,7 @@ def _tree_scores(accounts: DataFrame, model: TreeEnsemble, *keep: Column | str)
 
 def score_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account with the saved tree ensemble."""
-    return _tree_scores(account_features(spark, data_dir), _saved(spark, data_dir, TreeEnsemble), "id")
+    return _tree_scores(_book(spark, data_dir), _saved(spark, data_dir, TreeEnsemble), "id")
 
 
 def _score_with_breakdown(accounts: DataFrame, model: AdditiveModel | TreeEnsemble, top: int) -> DataFrame:
@@ -66,12 +69,12 @@ def _score_with_breakdown(accounts: DataFrame, model: AdditiveModel | TreeEnsemb
 
 def score_additive_model(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Score every account with the saved additive model and list its strongest contributions in order."""
-    return _score_with_breakdown(account_features(spark, data_dir), _saved(spark, data_dir, AdditiveModel), top)
+    return _score_with_breakdown(_book(spark, data_dir), _saved(spark, data_dir, AdditiveModel), top)
 
 
 def tree_score_breakdown(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Give every account's tree-ensemble score with its strongest Shapley contributions: a waterfall chart's data."""
-    return _score_with_breakdown(account_features(spark, data_dir), _saved(spark, data_dir, TreeEnsemble), top)
+    return _score_with_breakdown(_book(spark, data_dir), _saved(spark, data_dir, TreeEnsemble), top)
 
 
 def _linear_attributions(accounts: DataFrame, model: LinearModel) -> DataFrame:
@@ -88,11 +91,17 @@ def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every account's tree-ensemble score into exact Shapley contributions per feature."""
     model = _saved(spark, data_dir, TreeEnsemble)
-    return explanations.attributions(account_features(spark, data_dir), ["id"], raw_vector(model.features), model)
+    return explanations.attributions(_book(spark, data_dir), ["id"], raw_vector(model.features), model)
+
+
+def attributions_by_value(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Show how each feature's push on the tree ensemble changes with its value: a beeswarm chart for a whole book."""
+    model = _saved(spark, data_dir, TreeEnsemble)
+    return explanations.by_value_band(_book(spark, data_dir), model, n_bands)
 
 
 def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    accounts = account_features(spark, data_dir)
+    accounts = _book(spark, data_dir)
 
     def of_linear_model() -> DataFrame:
         return explanations.importances(_linear_attributions(accounts, _saved(spark, data_dir, LinearModel)), "linear")
@@ -121,7 +130,7 @@ def importance_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def additive_shape_functions(spark: SparkSession, data_dir: str, top: int = 4) -> DataFrame:
     """Show the step functions of the additive model's leading features, with the accounts behind each step."""
     model = _saved(spark, data_dir, AdditiveModel)
-    accounts, vector = account_features(spark, data_dir), raw_vector(model.features)
+    accounts, vector = _book(spark, data_dir), raw_vector(model.features)
     label = F.when(F.col(ACCOUNT_LABEL).isin(0, 1), F.col(ACCOUNT_LABEL)).alias("label")
     counts = (
         map_vectors(accounts, [label], vector, lambda x: [model.bins(x)], {"bins": "array<int>"})
@@ -149,7 +158,7 @@ def adverse_action_reasons(
     """
     model, outputs = _saved(spark, data_dir, TreeEnsemble), Outputs.of(spark, "adverse_action_reasons", output_dir)
     declined = F.col("predicted") == 1
-    scored = _tree_scores(account_features(spark, data_dir), model, "id", raw_vector(model.features).alias("x"))
+    scored = _tree_scores(_book(spark, data_dir), model, "id", raw_vector(model.features).alias("x"))
     scored = materialize(scored.withColumn("x", F.when(declined, F.col("x"))))
     decisions = scored.select("id", "score", F.when(declined, "declined").otherwise("approved").alias("decision"))
 
@@ -169,8 +178,9 @@ def adverse_action_reasons(
             F.when(is_reason, F.col("place") + 1).otherwise(0).alias("reason_no"),
             "score",
             F.when(is_reason, name_of_slot(model.features, F.col("push.slot"))).alias("feature"),
-            F.when(is_reason, present("push.value")).alias("feature_value"),
+            F.when(is_reason, F.col("push.value")).alias("feature_value"),
             F.when(is_reason, F.col("push.share")).alias("attribution"),
         )
     )
-    return concurrently(spark, lambda: outputs.store(reasons, "reasons"), lambda: outputs.write(decisions, "decisions"))[0]
+    outputs.write(decisions, "decisions")
+    return outputs.store(reasons, "reasons")

@@ -35,11 +35,12 @@ FROM (SELECT id, sum(leaf_value) AS margin FROM visits JOIN tree_nodes USING (no
 
 _STEPS = """
 SELECT feature, bin_no, CASE WHEN bin_no > 1 THEN lower_edge END AS lower_edge,
-    CASE WHEN bin_no > 0 THEN lead(bins.lower_edge) OVER (PARTITION BY feature ORDER BY bin_no) END AS upper_edge, effect
+    CASE WHEN bin_no > 0 THEN lead(bins.lower_edge) OVER (PARTITION BY feature ORDER BY bin_no) END AS upper_edge,
+    effect
 FROM additive_bins bins WHERE feature <> 'intercept'
 """
 
-_ACCOUNT_BINS = f"""
+ACCOUNT_BINS = f"""
 SELECT id, feature, bin_no, effect FROM {_VALUES} JOIN ({_STEPS}) USING (feature)
 WHERE CASE WHEN x IS NULL THEN bin_no = 0
     ELSE bin_no > 0 AND coalesce(x >= lower_edge, true) AND coalesce(x < upper_edge, true) END
@@ -50,13 +51,14 @@ SELECT id, base_value, base_value + total AS margin, {_DECISION}, top_features,
     SELECT id, (SELECT effect FROM additive_bins WHERE feature = 'intercept') AS base_value, sum(effect) AS total,
         list(feature ORDER BY abs(effect) DESC, feature)[1:15] AS top_features,
         list(effect ORDER BY abs(effect) DESC, feature)[1:15] AS top_effects
-    FROM ({_ACCOUNT_BINS}) GROUP BY id
+    FROM ({ACCOUNT_BINS}) GROUP BY id
 )
 """
 
 ADDITIVE_SHAPE_FUNCTIONS = f"""
-WITH placed AS ({_ACCOUNT_BINS}), leaders AS (
-    SELECT feature, avg(abs(effect)) AS importance, row_number() OVER (ORDER BY importance DESC, feature)::INT AS rank_no
+WITH placed AS ({ACCOUNT_BINS}), leaders AS (
+    SELECT feature, avg(abs(effect)) AS importance,
+        row_number() OVER (ORDER BY importance DESC, feature)::INT AS rank_no
     FROM placed GROUP BY feature QUALIFY rank_no <= 4
 ), counts AS (
     SELECT feature, bin_no, count(*) AS n,

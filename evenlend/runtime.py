@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from evenlend.sources import files
+logger = logging.getLogger(__name__)
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +29,6 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-BYTES_PER_SCAN_TASK = 128 * 2**20
-
 
 def build_session(master: str | None = None, conf: Mapping[str, Any] | None = None) -> SparkSession:
     """A session with this library's defaults. Without ``master``, the one given to spark-submit applies."""
@@ -56,7 +59,9 @@ def output_folder(spark: SparkSession, job: str, requested: str | None = None) -
     """The folder the caller asked for, or else a new one whose name sorts after those of earlier runs."""
     if requested:
         return requested.rstrip("/")
-    return f"{job_folder(spark, job)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    folder = f"{job_folder(spark, job)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    logger.info("The outputs of %s go to %s", job, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -73,14 +78,28 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def fetch_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
+    """Like ``collect_bounded``, but in columns."""
+    table = df.limit(limit + 1).toArrow()
+    if len(table) > limit:
+        raise ValueError(f"expected at most {limit:,} {what}")
+    return table
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few rows held in memory, such as fitted parameters."""
+    struct = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table([list(column) for column in columns], to_arrow_schema(struct)), struct)
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a few small files out over all cores before heavy per-row work. Large inputs are not shuffled."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = df.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * BYTES_PER_SCAN_TASK:
-        return df.repartition(cores)
-    return df
+    """Before heavy per-row work, deal out a table whose files would leave most cores idle. No other is shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    busy_tasks = df.select(F.spark_partition_id()).distinct().head(cores)
+    return df if 2 * len(busy_tasks) >= cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -35,21 +35,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def _status(spark: SparkSession, uri: str):
-    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location)
-
-
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file that ``DataFrame.inputFiles`` named."""
-    return _status(spark, uri).getLen()
+def stamp(spark: SparkSession, uris: Sequence[str]) -> str:
+    """A digest of a table's ``inputFiles`` and of when the first was written. Rewriting the table changes either."""
 
+    def written_at(uri: str) -> int:
+        system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+        return system.getFileStatus(location).getModificationTime()
 
-def stamp(spark: SparkSession, uris: Sequence[str]) -> str:
-    """A digest of a table's file names and of when the first was written. Rewriting the table changes either."""
     names = sorted(uris)
-    written = [_status(spark, uri).getModificationTime() for uri in names[:1]]
-    return hashlib.sha256(json.dumps([names, written]).encode()).hexdigest()[:16]
+    return hashlib.sha256(json.dumps([names, *map(written_at, names[:1])]).encode()).hexdigest()[:16]
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenlend.operators.ordering import top_per_group
+from evenlend.runtime import small_table
 from evenlend.sources import files
-from evenlend.sources.sinks import small_table
 from evenlend.sources.tables import ddl
 
 
@@ -28,7 +29,7 @@ class KeyedTable:
     folder: str
     columns: Mapping[str, str]
     keys: Sequence[str]
-    max_changes: int = 24
+    max_changes: int = 8
 
     def applied(self) -> list[str]:
         """The names of the upserts so far, in order."""
@@ -47,22 +48,23 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of keys, only the rows that have one of them."""
-
-        def scan(parts: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{ddl(self.columns)}, version int, attempt string")
-            rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part}" for part in parts))
-            return rows if matching is None else rows.join(matching, list(self.keys), "semi")
-
-        parts = self._manifest()["parts"]
+        parts, keys = self._manifest()["parts"], list(self.keys)
         if not parts:
             return small_table(self.spark, [], ddl(self.columns))
-        current = scan(parts[:1])
-        if parts[1:]:
-            changes = scan(parts[1:])
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            current = current.join(changes, list(self.keys), "anti").unionByName(newest)
-        return current.select(*self.columns)
+        if matching is not None:
+            return self._newest(self._scan(parts).join(matching.distinct(), keys, "semi"))
+        snapshot = self._scan(parts[:1]).select(*self.columns)
+        if len(parts) == 1:
+            return snapshot
+        changes = self._scan(parts[1:])
+        return self._newest(changes).unionByName(snapshot.join(changes, keys, "anti"))
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{ddl(self.columns)}, version int, attempt string")
+        return reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part}" for part in parts))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc("version")], 1, "_age").select(*self.columns)
 
     def _commit(self, rows: DataFrame, on_top_of: Sequence[str], applied: Sequence[str]) -> None:
         part = f"version={len(applied)}/attempt={uuid.uuid4().hex}"

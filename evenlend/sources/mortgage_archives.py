@@ -47,7 +47,8 @@ def read_years(spark: SparkSession, archive_dir: str, years: Sequence[int], line
     Quoted text may hold line breaks, so a file is never split: unpack a large year into several files.
     """
     # With a null marker that no field holds, an empty field is null while a quoted empty text stays text.
-    reader = spark.read.schema(ddl(FILE_COLUMNS)).options(**CSV_OPTIONS, multiLine=True, nullValue="\0", mode="FAILFAST")
+    options = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+    reader = spark.read.schema(ddl(FILE_COLUMNS)).options(**options)
     yearly = (
         reader.csv(year_folder(archive_dir, year), lineSep=line_end).withColumn("archive_year", F.lit(year))
         for year in years
@@ -70,7 +71,9 @@ def prepare_archives(
     """
     spark = manifest.sparkSession
     status = year_status(manifest, years)
-    status |= {year: MISSING for year in usable_years(status) if not files.exists(spark, year_folder(archive_dir, year))}
+    for year in usable_years(status):
+        if not files.exists(spark, year_folder(archive_dir, year)):
+            status[year] = MISSING
     for year, state in status.items():
         if state != READ:
             logger.warning("Skipping the mortgages of %d: the archive is %s", year, state)

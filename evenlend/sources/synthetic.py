@@ -14,51 +14,65 @@ from evenlend.sources.tables import ACCOUNT_LABEL, BILL_COLUMNS, PAYMENT_COLUMNS
 # The share of accounts in each category.
 CATEGORY_SHARES = {
     "sex": {"Male": 0.4, "Female": 0.6},
-    "education": {"Graduate School": 0.35, "University": 0.47, "High School": 0.16, "Others": 0.01, UNKNOWN_LABEL: 0.01},
+    "education": {
+        "Graduate School": 0.35,
+        "University": 0.47,
+        "High School": 0.16,
+        "Others": 0.01,
+        UNKNOWN_LABEL: 0.01,
+    },
     "marriage": {"Married": 0.45, "Single": 0.53, "Others": 0.015, UNKNOWN_LABEL: 0.005},
 }
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def generate_accounts(spark: SparkSession, n_rows: int, seed: int = SEED) -> DataFrame:
     """Accounts 1 to ``n_rows`` in the prepared layout. Each is a function of its id and the seed alone.
 
     One hidden risk drives an account's statuses and its label. Being male or at most 35 raises the odds of default
     further, which gives audits a disparity to find.
     """
+    limit = F.col("limit_bal")
+    history, balance = {}, limit * F.col("utilisation")
+    for month, (status, bill, payment) in enumerate(zip(STATUS_COLUMNS, BILL_COLUMNS, PAYMENT_COLUMNS)):
+        balance = balance * F.col("growth")[month]
+        paid = balance * F.col("paid_share")[month]
+        history |= {status: F.col("statuses")[month], bill: _cents(balance), payment: _cents(paid)}
+
+    finances = -0.25 * F.log1p(limit / 100_000) + 0.1 * F.log1p(F.col(BILL_COLUMNS[0]) / (limit + 1))
+    bias = F.when(F.col("sex") == "Male", 0.1).otherwise(-0.1) + F.when(F.col("age") <= 35, 0.12).otherwise(-0.04)
+    chance = logistic(-1.4 + 0.9 * F.col("risk") + finances + bias + 0.5 * draws.normal("luck", seed, "id"))
+    defaulted = (draws.uniform("default", seed, "id") < chance).cast("int")
+    accounts = _with_traits(spark.range(1, n_rows + 1), seed).withColumns(history)
+    return accounts.withColumn(ACCOUNT_LABEL, defaulted).select(*SCHEMAS["card_accounts"])
+
 
-    def between(purpose: str, low: float, high: float) -> Column:
-        return low + (high - low) * draws.uniform(purpose, seed, "id")
+def _with_traits(ids: DataFrame, seed: int) -> DataFrame:
+    """Draw each holder, their hidden risk and how they use the card in each month."""
 
-    def noise(purpose: str) -> Column:
-        return draws.normal(purpose, seed, "id")
+    def between(purpose: str, low: float, high: float, *month: Column) -> Column:
+        return low + (high - low) * draws.uniform(purpose, seed, "id", *month)
 
-    def cents(amount: Column) -> Column:
-        return F.rint(amount * 100) / 100
+    def status(month: Column) -> Column:
+        return _clip(F.rint(1.3 * F.col("risk") - 1 + draws.normal("status", seed, "id", month)), -2, 8).cast("int")
 
-    risk, limit, balance = F.col("risk"), F.col("limit_bal"), F.col("balance")
-    accounts = spark.range(1, n_rows + 1).withColumns(
+    months = F.sequence(F.lit(1), F.lit(len(STATUS_COLUMNS)))
+    limit = F.exp(11.6 + 0.7 * draws.normal("limit", seed, "id"))
+    return ids.withColumn("risk", draws.normal("risk", seed, "id")).withColumns(
         {
-            "risk": noise("risk"),
-            "limit_bal": _clip(F.rint(F.exp(11.6 + 0.7 * noise("limit")) / 1000) * 1000, 10_000, 1_000_000),
+            "limit_bal": _clip(F.rint(limit / 1000) * 1000, 10_000, 1_000_000),
             "age": F.floor(between("age", 21, 80)).cast("int"),
             **{name: draws.choice(between(name, 0, 1), shares) for name, shares in CATEGORY_SHARES.items()},
+            "statuses": F.transform(months, status),
+            "utilisation": between("utilisation", 0.05, 0.75),
+            "growth": F.transform(months, lambda month: between("growth", 0.85, 1.1, month)),
+            "paid_share": F.transform(months, lambda month: between("payment", 0, 0.4, month)),
         }
     )
-    accounts = accounts.withColumns(
-        {name: _clip(F.rint(1.3 * risk - 1 + noise(name)), -2, 8).cast("int") for name in STATUS_COLUMNS}
-        | {"balance": limit * between("utilisation", 0.05, 0.75)}
-    )
-    for bill, payment in zip(BILL_COLUMNS, PAYMENT_COLUMNS):
-        accounts = accounts.withColumn("balance", balance * between(bill, 0.85, 1.1)).withColumns(
-            {bill: cents(balance), payment: cents(balance * between(payment, 0, 0.4))}
-        )
 
-    finances = -0.25 * F.log1p(limit / 100_000) + 0.1 * F.log1p(F.col(BILL_COLUMNS[0]) / (limit + 1))
-    bias = F.when(F.col("sex") == "Male", 0.1).otherwise(-0.1) + F.when(F.col("age") <= 35, 0.12).otherwise(-0.04)
-    chance = logistic(-1.4 + 0.9 * risk + finances + bias + 0.5 * noise("luck"))
-    defaulted = (between("default", 0, 1) < chance).cast("int")
-    return accounts.withColumn(ACCOUNT_LABEL, defaulted).select(*SCHEMAS["card_accounts"])
+
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _cents(amount: Column) -> Column:
+    return F.rint(amount * 100) / 100

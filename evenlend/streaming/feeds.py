@@ -14,13 +14,7 @@ from evenlend.sources import files
 from evenlend.sources.keyed_table import KeyedTable
 from evenlend.sources.tables import SCHEMAS, ddl, read_table, table_path
 
-# The columns that tell in which order a table's rows arrived.
-ARRIVAL_ORDER = {
-    "scoring_log": ("received_at",),
-    "repayment_outcomes": ("reported_at",),
-    "card_statements": ("received_at",),
-    "card_export_lines": ("file_name", "line_no"),
-}
+MAX_ROWS_PER_DELIVERY = 50_000
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -32,15 +26,16 @@ def table_feed(spark: SparkSession, data_dir: str, table: str, job_dir: str, bat
     """A table as a stream that takes about ``batches`` batches to catch up.
 
     A table that is a folder is watched in place, so a later run picks up just the files added since. A table that
-    is a single file can't be watched; it is cut into deliveries in the job's folder, once, in order of arrival.
+    is a single file can't be watched; it is cut into deliveries in the job's folder, once, in its stored order.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if files.is_folder(spark, folder):
-        return watch_folder(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
-    deliveries = f"{job_dir}/deliveries/{table}"
-    if not files.exists(spark, f"{deliveries}/_SUCCESS"):
-        rows.repartitionByRange(batches, *ARRIVAL_ORDER[table]).write.mode("overwrite").parquet(deliveries)
-    return watch_folder(spark, deliveries, table, 1)
+    if not files.is_folder(spark, folder):
+        folder = f"{job_dir}/deliveries/{table}"
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            delivery_size = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_DELIVERY)
+            rows.write.mode("overwrite").option("maxRecordsPerFile", delivery_size).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,10 @@ PAIR_COLUMNS = {
     "defaulted": "int",
     "correct": "boolean",
 }
-REPORT_COLUMNS = {"request_id": "bigint", "report": "struct<reported_at: timestamp, outcome_id: bigint, defaulted: int>"}
+REPORT_COLUMNS = {
+    "request_id": "bigint",
+    "report": "struct<reported_at: timestamp, outcome_id: bigint, defaulted: int>",
+}
 BAND_KEYS = {"month_start": "date", "model_name": "string", "band_no": "int"}
 BAND_SUMS = {"n": "bigint", "score_sum": "double", "n_defaults": "bigint", "squared_error": "double"}
 
