@@ -121,7 +121,9 @@ def audit_intersections(
     )
 
 
-def threshold_sweep(df: DataFrame, label: str, score: str, attributes: Sequence[str], by: Sequence[str] = ()):
+def threshold_sweep(
+    df: DataFrame, label: str, score: str, attributes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The audit at every threshold from 1% to 99%, where a score strictly below the threshold is approved.
 
     Each row is counted once, under the first threshold that approves it; running sums over those at most 100 counts

@@ -32,7 +32,9 @@ def _count_by_score(df: DataFrame, label: str, score: str, by: Sequence[str], cu
     return running_totals(counts, "threshold", {"pos": F.col("pos"), "neg": F.col("neg")}, by, cuts, descending=True)
 
 
-def score_steps(df: DataFrame, label: str, score: str, by: Sequence[str], cuts: Sequence[float] | None = None):
+def score_steps(
+    df: DataFrame, label: str, score: str, by: Sequence[str], cuts: Sequence[float] | None = None
+) -> DataFrame:
     """One row per group and distinct score, with the counts and rates of predicting 1 from that score upwards."""
     counts = _count_by_score(df, label, score, by, find_cuts(df, score) if cuts is None else cuts)
     return counts.withColumnsRenamed({"running_pos": "tp", "running_neg": "fp"}).withColumns(

@@ -18,6 +18,7 @@ from evenlend.settings import SEED
 
 # Slices reach their tasks by hash, so it takes several per task to even out the load.
 SLICES_PER_TASK = 4
+MAX_ROWS_PER_SLICE = 5_000_000
 PROBES_PER_SLICE = 40
 
 
@@ -30,10 +31,11 @@ def slice_count(spark: SparkSession) -> int:
 def find_cuts(df: DataFrame, column: str, slices: int | None = None) -> list[float]:
     """Values that cut the column into about equal slices. A value that would overfill a slice is among them.
 
-    As with ``repartitionByRange``, the cuts come from a fixed number of randomly probed values.
+    As with ``repartitionByRange``, the cuts come from a fixed number of randomly probed values per slice.
     """
-    n_probes = PROBES_PER_SLICE * (slices or slice_count(df.sparkSession))
-    probes = df.select(F.col(column).cast("double")).sample(n_probes / max(df.count(), n_probes), SEED).dropna()
+    n_rows = df.count()
+    n_probes = PROBES_PER_SLICE * (slices or max(slice_count(df.sparkSession), n_rows // MAX_ROWS_PER_SLICE))
+    probes = df.select(F.col(column).cast("double")).sample(n_probes / max(n_rows, n_probes), SEED).dropna()
     ordered = np.sort(probes.toArrow()[0].to_numpy())
     return np.unique(ordered[PROBES_PER_SLICE::PROBES_PER_SLICE]).tolist()
 
@@ -57,12 +59,6 @@ def tie_salt(slice_no: Column, row_key: Column, salts: int) -> Column:
     return F.pmod(F.xxhash64(row_key), F.lit(salts)) * (slice_no % 2)
 
 
-def _keyed_by_slice(df: DataFrame, column: str, by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
-    """Add ``_key``, a struct of group and slice. Joining on a struct lets null groups match each other."""
-    sliced = with_slice(df, column, doubles(cuts), len(cuts), "_slice")
-    return sliced.withColumn("_key", F.struct(*by, "_slice")).drop("_slice")
-
-
 def running_totals(
     df: DataFrame,
     order: str,
@@ -76,62 +72,59 @@ def running_totals(
     ``order`` must be non-null and unique within a group, so aggregate ties first. Take ``cuts`` from ``find_cuts``;
     pass none only if every group is known to be small.
     """
-    direction = F.desc if descending else F.asc
-
-    def sums(prefix: str, window) -> dict[str, Column]:
-        return {f"{prefix}_{name}": F.sum(amount).over(window) for name, amount in amounts.items()}
-
-    def so_far(*keys: str):
-        return Window.partitionBy(*keys).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
-
-    if not cuts:
-        return df.withColumns(sums("running", so_far(*by)) | sums("total", Window.partitionBy(*by)))
-
-    keyed = _keyed_by_slice(df, order, by, cuts)
-    group = Window.partitionBy(*(F.col("_key")[name] for name in by))
-    earlier = group.orderBy(direction("_key._slice")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        keyed.groupBy("_key")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_key",
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    piece, running = ["_slice", *by], {name: f"running_{name}" for name in amounts}
+    rows = with_slice(df, order, doubles(cuts), len(cuts), "_slice")
+    rows = rows.withColumns({running[name]: amount for name, amount in amounts.items()})
+
+    # Like a page of a ledger, every slice of a group opens with a row that carries the earlier slices forward.
+    group = Window.partitionBy(*by).orderBy(direction("_slice"))
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = (
+        rows.groupBy(*piece)
+        .agg(*(F.sum(column).alias(column) for column in running.values()))
+        .withColumns(
+            {column: F.sum(column).over(earlier) for column in running.values()}
+            | {f"total_{name}": F.sum(column).over(whole) for name, column in running.items()}
         )
     )
+    so_far = Window.partitionBy(*piece).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        keyed.withColumns(sums("running", so_far("_key")))
-        .join(offsets, "_key")
-        .withColumns({f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in amounts})
-        .drop("_key", *(f"_before_{name}" for name in amounts))
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumns(
+            {column: F.sum(column).over(so_far) for column in running.values()}
+            | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in running}
+        )
+        .where(F.col(order).isNotNull())
+        .drop("_slice")
     )
 
 
 def with_mean_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str], row_key: str) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column: 1 for the group's smallest value, ties sharing their mean."""
-    salts = slice_count(df.sparkSession)
-    group = Window.partitionBy(*(F.col("_key")[name] for name in by))
-    earlier = group.orderBy("_key._slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_no = F.col("_key._slice")
+    salts, slice_no = slice_count(df.sparkSession), F.col("_slice")
+    earlier = Window.partitionBy(*by).orderBy(slice_no).rowsBetween(Window.unboundedPreceding, -1)
+    # Joining on a struct lets null groups match each other.
+    piece = F.struct(slice_no, *by).alias("_piece")
 
     ranked = df
     for column in columns:
         cuts = find_cuts(df, column)
         sizes = (
-            _keyed_by_slice(df, column, by, cuts)
-            .groupBy("_key")
+            with_slice(df, column, doubles(cuts), len(cuts), "_slice")
+            .groupBy(slice_no, *by)
             .agg(F.count("*").alias("_size"))
-            .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+            .select(piece, "_size", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
         )
-        piece = Window.partitionBy("_key", "_salt").orderBy(column)
+        order = Window.partitionBy(slice_no, "_salt", *by).orderBy(column)
         inside = F.when(slice_no % 2 == 1, (F.col("_size") + 1) / 2).otherwise(F.col("_inside"))
         ranked = (
-            _keyed_by_slice(ranked, column, by, cuts)
+            with_slice(ranked, column, doubles(cuts), len(cuts), "_slice")
             .withColumn("_salt", tie_salt(slice_no, F.col(row_key), salts))
-            .withColumn("_inside", (F.count("*").over(piece) + F.rank().over(piece)) / 2)
-            .join(sizes, "_key")
-            .withColumn(f"{column}_rank", F.col("_before") + inside)
-            .drop("_key", "_salt", "_inside", "_size", "_before")
+            .select("*", piece, ((F.count("*").over(order) + F.rank().over(order)) / 2).alias("_inside"))
+            .join(sizes, "_piece")
+            .select(*ranked.columns, (F.col("_before") + inside).alias(f"{column}_rank"))
         )
     return ranked
 

@@ -158,4 +158,8 @@ RUN_EDA_REPORT = _profile_summary(
     "count(*) FILTER (marriage = 'Other/Unknown') AS n_unknown_marriage",
 )
 
-RUN_MORTGAGE_EDA_REPORT = _profile_summary(PREPARED_MORTGAGE_LOANS, "loan_id", "avg(high_cost_flag) AS high_cost_rate")
+RUN_MORTGAGE_EDA_REPORT = _profile_summary(
+    without_nan(f"({PREPARED_MORTGAGE_LOANS})", "minority_population", "tract_to_msamd_income"),
+    "loan_id",
+    "avg(high_cost_flag) AS high_cost_rate",
+)

@@ -3,10 +3,11 @@
 from evenlend.sources.tables import BILL_COLUMNS, PAYMENT_COLUMNS, SCHEMAS, STATUS_COLUMNS
 
 
-def without_nan(table: str) -> str:
-    """A table with null in place of NaN. In a Parquet scan, DuckDB may fail to match NaN by comparing with it."""
-    doubles = (name for name, kind in SCHEMAS[table].items() if kind == "double")
-    cleaned = (f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in doubles)
+def without_nan(table: str, *doubles: str) -> str:
+    """A table with null in place of NaN in the named columns, or else in all its declared doubles."""
+    names = doubles or [name for name, kind in SCHEMAS[table].items() if kind == "double"]
+    # In a Parquet scan, DuckDB may fail to match NaN by comparing with it.
+    cleaned = (f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in names)
     return f"(SELECT * REPLACE ({', '.join(cleaned)}) FROM {table})"
 
 
@@ -110,7 +111,7 @@ SELECT *, (rate_spread IS NOT NULL)::INT AS high_cost_flag,
 FROM (
     SELECT *, ['Information not provided by applicant in mail, Internet, or telephone application',
         'Not applicable'] AS withheld
-    FROM {without_nan("mortgage_loans")}
+    FROM {without_nan("mortgage_loans", "rate_spread")}
 )
 WHERE archive_year BETWEEN 2007 AND 2017
     AND archive_year IN (SELECT archive_year FROM mortgage_archives WHERE has_end_record AND crc_stored = crc_read)

@@ -66,7 +66,7 @@ def joint_reweighing_refit(spark: SparkSession, data_dir: str, output_dir: str |
         return scorer
 
     refitted = concurrently(spark, *(partial(refit, family) for family in FAMILIES.values()))
-    scorers = {(scorer.family.name, "joint"): scorer for scorer in refitted}
+    scorers = {(scorer.family, "joint"): scorer for scorer in refitted}
     kept = ["id", LABEL, *PROTECTED_ATTRIBUTES, "is_test", "weight"]
     scores = outputs.store(score_all(dataset.rows, scorers, MODEL_AND_STAGE, kept), "scores")
     assess(scores.where("is_test"), PROTECTED_ATTRIBUTES, outputs)

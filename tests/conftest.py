@@ -7,9 +7,15 @@ from tests.support import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt, as a cluster would."""
+    conf = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*,2]", conf)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 

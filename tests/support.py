@@ -36,7 +36,7 @@ HOT_COLUMNS = {
 }
 
 # Awkward text and broken export fields, all made up for the tests.
-ODD_TEXTS = ["", " ", " Male ", "FEMALE", 'a "quoted", text', "two\nlines", "cr\r\nlf", "back\\slash", "é", "\U0001f600"]
+ODD_TEXTS = ["", " ", " Male ", "FEMALE", '"quoted", text', "two\nlines", "cr\r\nlf", "back\\slash", "é", "\U0001f600"]
 ODD_FIELDS = ["", " 7 ", "-0", "007", "1 2", "+1", "1.", ".5", "1.5", "1e3", "NaN", '"1"', "١", "\t1", "1\r", "9" * 400]
 
 
@@ -87,10 +87,21 @@ def read_report(spark, path) -> pd.DataFrame:
     return reader.load(str(path)).toPandas()
 
 
+def stored_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(table_path(data_dir, name))
+
+
+def deliver(rows: pa.Table, data_dir: Path, name: str) -> None:
+    """Add one more file to a table that is a folder."""
+    folder = Path(table_path(str(data_dir), name))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+
+
 def write_odd_tables(source_dir: str, folder: Path) -> None:
     random = np.random.default_rng(7)
     for name in SCHEMAS:
-        table = pq.read_table(table_path(source_dir, name))
+        table = stored_table(source_dir, name)
         rows = table.to_pylist()
         if name in REDELIVERED:
             rows = list({row[REDELIVERED[name]]: row for row in rows}.values())
