@@ -56,7 +56,7 @@ def repayment_features() -> dict[str, Column]:
         "bill_amt_trend": F.col(BILL_COLUMNS[0]) - F.col(BILL_COLUMNS[-1]),
         "max_delinquency": F.greatest(*STATUS_COLUMNS),
         "mean_delinquency": row_mean(STATUS_COLUMNS),
-        "months_delinquent": row_count_if(STATUS_COLUMNS, lambda status: status > 0),
+        "months_delinquent": row_count_if(STATUS_COLUMNS, "> 0"),
     }
 
 

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from evenlend.functions.values import add_up
+from evenlend.functions.values import add_up, quoted
 
 
-def row_count_if(columns: Sequence[str], condition: Callable[[Column], Column]) -> Column:
-    """How many of the columns meet the condition. Never null."""
-    return add_up(F.when(condition(F.col(name)), 1).otherwise(0) for name in columns)
+def _sum_over(columns: Sequence[str], term: str) -> Column:
+    """The sum of an SQL term in which ``{}`` stands for each column in turn."""
+    return F.expr(" + ".join(term.format(quoted(name)) for name in columns) or "0")
+
+
+def row_count_if(columns: Sequence[str], condition: str) -> Column:
+    """How many of the columns meet an SQL condition such as ``> 0``. Never null."""
+    return _sum_over(columns, f"if({{}} {condition}, 1, 0)")
 
 
 def row_mean(columns: Sequence[str]) -> Column:
     """The mean of the non-null values, or null if there are none."""
-    zero = F.lit(0.0)
-    total = add_up(F.coalesce(name, zero) for name in columns)
-    return F.try_divide(total, row_count_if(columns, F.isnotnull))
+    return F.try_divide(_sum_over(columns, "coalesce({}, 0D)"), row_count_if(columns, "IS NOT NULL"))
 
 
 def row_stddev(columns: Sequence[str], mean: Column) -> Column:
     """The sample standard deviation of the non-null values around their mean; null for fewer than two."""
     squares = add_up(F.coalesce((F.col(name) - mean) ** 2, F.lit(0.0)) for name in columns)
-    count = row_count_if(columns, F.isnotnull)
+    count = row_count_if(columns, "IS NOT NULL")
     return F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1)))

@@ -35,7 +35,8 @@ class LinearModel:
 
     def margin_column(self) -> Column:
         """The log-odds of a row that has the features as columns."""
-        return self.intercept + add_up(weight * each.scaled() for weight, each in zip(self.coefficients, self.inputs))
+        terms = (each.centered() * (weight / each.spread) for each, weight in zip(self.inputs, self.coefficients))
+        return self.intercept + add_up(terms)
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """Each feature's term of the log-odds."""

@@ -40,10 +40,14 @@ class Scaling:
         variance = values.squares / n_rows + missing_share * (1 - missing_share) * shift**2
         return cls(column, median, values.mean + missing_share * shift, math.sqrt(variance) or 1.0)
 
+    def centered(self) -> Column:
+        """The filled value less the center."""
+        filled = f"nanvl(coalesce(double({quoted(self.column)}), {self.fill_value}D), {self.fill_value}D)"
+        return F.expr(f"{filled} - ({self.center}D)")
+
     def scaled(self) -> Column:
         """The filled and scaled value."""
-        value = f"nanvl(double({quoted(self.column)}), NULL)"
-        return F.expr(f"(coalesce({value}, {self.fill_value}D) - ({self.center}D)) / {self.spread}D")
+        return self.centered() / self.spread
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ class Preprocessor:
     def n_imputed(self) -> Column:
         """How many of the row's inputs had to be filled."""
         numbers = add_up(F.isnull(present(each.column)).cast("int") for each in self.numeric)
-        return numbers + row_count_if([each.column for each in self.categorical], F.isnull)
+        return numbers + row_count_if([each.column for each in self.categorical], "IS NULL")
 
     def n_unseen(self) -> Column:
         """How many of the row's categories were not seen in fitting."""
@@ -166,4 +170,4 @@ def fill_approximate_medians(df: DataFrame, columns: Sequence[str], rank_error:
     values = df.withColumns({name: present(name) for name in columns})
     medians = values.approxQuantile(list(columns), [0.5], rank_error)
     filled = {name: F.coalesce(name, F.lit(found[0])) for name, found in zip(columns, medians) if found}
-    return values.withColumns(filled | {"n_imputed": row_count_if(columns, F.isnull)})
+    return values.withColumns(filled | {"n_imputed": row_count_if(columns, "IS NULL")})

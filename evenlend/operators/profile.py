@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from evenlend.functions.values import doubles, nan_to_null, present
+from evenlend.functions.values import doubles, nan_to_null, present, quoted
 from evenlend.operators.fairness import by_attribute
 from evenlend.operators.ordering import top_ranked
 from evenlend.operators.quantiles import QUARTILES, as_series, summarize_series
@@ -33,11 +33,11 @@ def _name_of(columns: Sequence[str]) -> Column:
 
 
 def _null_flags(columns: Sequence[str]) -> Column:
-    return F.array(*(F.isnull(name) for name in columns))
+    return F.array(*(F.expr(f"{quoted(name)} IS NULL") for name in columns))
 
 
 def _null_counts(columns: Sequence[str]) -> Column:
-    return F.array(*(F.count_if(F.isnull(name)) for name in columns))
+    return F.array(*(F.expr(f"count_if({quoted(name)} IS NULL)") for name in columns))
 
 
 def duplicate_count(df: DataFrame, name: str = "n_duplicates") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Mapping
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +27,18 @@ def statements_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_panel_columns(histories(read_table(spark, data_dir, "card_statements"))).drop("history")
 
 
-def merge_account_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_account_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_per_commit: int = 6
+) -> DataFrame:
     """Keep a stored account table current by merging in the statements, one delivery per month of receipt.
 
-    Run it again on the same ``output_dir`` to resume: only deliveries that are new or have changed are merged.
+    Run it again on the same ``output_dir`` to resume: only deliveries that are new or have changed are merged. Every
+    commit reads the stored table once, so a backlog is worked off several deliveries at a time.
     """
     outputs = Outputs.of(spark, "merge_account_panel", output_dir)
     panel = AccountPanel(spark, outputs.path("account_panel"))
     panel.start_from(read_table(spark, data_dir, "card_accounts"))
-    panel.merge_all(_monthly_deliveries(read_table(spark, data_dir, "card_statements"), outputs))
+    panel.merge(_monthly_deliveries(read_table(spark, data_dir, "card_statements"), outputs), deliveries_per_commit)
     return panel.read()
 
 
@@ -52,15 +57,15 @@ class AccountPanel:
         }
         self.table.upsert(nan_to_null(accounts).withColumns(untouched), "initial accounts")
 
-    def merge_all(self, deliveries: Iterable[tuple[str, DataFrame]]) -> None:
-        """Merge the named deliveries that have not been merged yet."""
+    def merge(self, deliveries: Mapping[str, DataFrame], deliveries_per_commit: int = 1) -> None:
+        """Merge the named deliveries of statements in order, leaving out those that have been merged before."""
         applied = set(self.table.applied())
-        for name, statements in deliveries:
-            if name not in applied:
-                self.merge(statements, name)
+        for names in batched((name for name in deliveries if name not in applied), deliveries_per_commit):
+            statements = reduce(DataFrame.unionByName, (deliveries[name] for name in names))
+            self.table.upsert(self._changed_accounts(statements), *names)
 
-    def merge(self, statements: DataFrame, name: str) -> None:
-        """Rewrite the accounts that one delivery touches. Their labels are cleared: their next month is unknown."""
+    def _changed_accounts(self, statements: DataFrame) -> DataFrame:
+        """The accounts that the statements update or add. Their labels are cleared: their next month is unknown."""
         ids = statements.select(F.col("account_id").alias("id"))
         known = self.table.read(matching=ids).select("id", *HOLDER_COLUMNS, "merge_result", "history")
         merged = extend_histories(histories(statements).withColumnRenamed("account_id", "id"), known, "id")
@@ -68,19 +73,21 @@ class AccountPanel:
             ACCOUNT_LABEL: F.lit(None).cast("int"),
             "merge_result": F.when(F.col("merge_result") != "inserted", "updated").otherwise("inserted"),
         }
-        self.table.upsert(with_panel_columns(merged).withColumns(outcome), name)
+        return with_panel_columns(merged).withColumns(outcome)
 
     def read(self) -> DataFrame:
         """The current accounts."""
         return self.table.read().drop("history")
 
 
-def _monthly_deliveries(statements: DataFrame, outputs: Outputs) -> Iterator[tuple[str, DataFrame]]:
+def _monthly_deliveries(statements: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
     """File the statements by month of receipt in one scan. A delivery's name changes when its content does."""
     spark = statements.sparkSession
     dated = statements.withColumn("month", month_start("received_at"))
     outputs.write(dated.hint("rebalance", "month"), "deliveries", partition_by=["month"])
     filed = spark.read.schema(dated.schema).parquet(outputs.path("deliveries.parquet"))
     contents = filed.groupBy("month").agg(F.sum(F.xxhash64("statement_id").cast("decimal(20,0)")))
-    for month, checksum in sorted(collect_bounded(contents, MAX_DELIVERIES, "months of deliveries")):
-        yield f"{month:%Y-%m} checksum {checksum}", filed.where(F.col("month") == month)
+    return {
+        f"{month:%Y-%m} checksum {checksum}": filed.where(F.col("month") == month)
+        for month, checksum in sorted(collect_bounded(contents, MAX_DELIVERIES, "months of deliveries"))
+    }

@@ -32,15 +32,18 @@ class KeyedTable:
     max_changes: int = 8
 
     def applied(self) -> list[str]:
-        """The names of the upserts so far, in order."""
+        """The names of the inputs applied so far, in order."""
         return self._manifest()["applied"]
 
-    def upsert(self, rows: DataFrame, name: str) -> bool:
-        """Replace the stored rows that have these keys and insert the others. False if ``name`` was applied before."""
+    def upsert(self, rows: DataFrame, name: str, *more_names: str) -> bool:
+        """Replace the stored rows that have these keys and insert the others.
+
+        The names are those of the inputs behind the rows. If all were applied before, returns False and does nothing.
+        """
         manifest = self._manifest()
-        if name in manifest["applied"]:
+        applied = list(dict.fromkeys([*manifest["applied"], name, *more_names]))
+        if applied == manifest["applied"]:
             return False
-        applied = [*manifest["applied"], name]
         self._commit(rows.select(*self.columns), manifest["parts"], applied)
         if len(manifest["parts"]) >= self.max_changes:
             self._commit(self.read(), [], applied)

@@ -38,15 +38,16 @@ FEATURE_COLUMNS = {
 def score_deliveries(lines: DataFrame, model: LinearModel, job_dir: str) -> DataStreamWriter:
     """Append a decision for every data line. An unreadable line is kept with its text and never stops the stream."""
     good = F.col("verdict") == GOOD
-    scored = with_account_features(recode_accounts(parse_lines(lines))).withColumns(
+    accounts = with_account_features(recode_accounts(parse_lines(lines)))
+    decisions = accounts.withColumn("score", logistic(model.margin_column())).withColumns(
         {
             "id": F.when(good, F.col("id")),
-            "score": F.when(good, logistic(model.margin_column())),
+            "score": F.when(good, F.col("score")),
+            "decision": F.when(~good, "unreadable").when(predict() == 1, "declined").otherwise("approved"),
             "unreadable_text": F.when(~good, F.col("line_text")),
         }
     )
-    decision = F.when(~good, "unreadable").when(predict() == 1, "declined").otherwise("approved")
-    return append_to(scored.withColumn("decision", decision).select(*DECISION_COLUMNS), f"{job_dir}/decisions", job_dir)
+    return append_to(decisions.select(*DECISION_COLUMNS), f"{job_dir}/decisions", job_dir)
 
 
 def read_decisions(spark: SparkSession, job_dir: str) -> DataFrame:

@@ -50,9 +50,7 @@ def test_a_joint_group_needs_two_attributes():
 def test_row_statistics_skip_missing_values(spark):
     names = ["a", "b", "c"]
     rows = small_table(spark, [(1.0, NAN, 3.0), (None, -4.0, None), (None, NAN, None)], "a double, b double, c double")
-    found = nan_to_null(rows).select(
-        row_mean(names), row_stddev(names, row_mean(names)), row_count_if(names, lambda value: value > 0)
-    )
+    found = nan_to_null(rows).select(row_mean(names), row_stddev(names, row_mean(names)), row_count_if(names, "> 0"))
     assert list(map(tuple, found.collect())) == [(2.0, math.sqrt(2), 2), (-4.0, None, 0), (None, None, 0)]
 
 

@@ -75,11 +75,11 @@ def test_the_panel_ignores_the_order_and_replays_of_deliveries(spark, odd_dir, t
     newer, older = statements.where("received_at >= '2024-04-10'"), statements.where("received_at < '2024-04-10'")
     panel = AccountPanel(spark, str(tmp_path))
     panel.start_from(accounts)
-    panel.merge_all([("newer", newer)])
+    panel.merge({"newer": newer})
 
     restarted = AccountPanel(spark, str(tmp_path))
     restarted.start_from(accounts)
-    restarted.merge_all([("newer", newer), ("older", older), ("newer, sent again", newer)])
+    restarted.merge({"newer": newer, "older": older, "newer, sent again": newer})
     assert restarted.table.applied() == ["initial accounts", "newer", "older", "newer, sent again"]
     assert_same_table(restarted.read(), run_sql(odd_dir, MERGE_ACCOUNT_PANEL))
 
