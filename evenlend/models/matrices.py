@@ -16,14 +16,15 @@ CHUNK_ROWS = 30_000
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Arrow batches into non-empty chunks of about ``CHUNK_ROWS`` rows."""
+    """Regroup Arrow batches into chunks of ``CHUNK_ROWS`` rows and a last, smaller one. None is empty."""
     waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
+    for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= CHUNK_ROWS:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
+        while sum(map(len, waiting)) >= CHUNK_ROWS:
+            joined = pa.concat_batches(waiting)
+            yield joined[:CHUNK_ROWS]
+            waiting = [joined[CHUNK_ROWS:]]
+    if any(map(len, waiting)):
         yield pa.concat_batches(waiting)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evenlend.models.matrices import sigmoid
+from evenlend.models.routing import MAX_DEPTH, route
 from evenlend.runtime import fetch_bounded
 from evenlend.sources.tables import SCHEMAS, ddl
 
@@ -18,8 +19,8 @@ LEAF = "leaf"
 # An ensemble is sent to every executor, at about 60 bytes a node.
 MAX_NODES = 2_000_000
 
-# A leaf's Shapley table has a column for each subset of the features on its path.
-MAX_EXPLAINED_DEPTH = 16
+# Records are scored in groups small enough for their answers to all of an ensemble's questions to fit in these bits.
+MAX_ANSWER_BITS = 2**29
 
 
 @dataclass(frozen=True)
@@ -61,20 +62,19 @@ class TreeEnsemble:
         return both, self.slot + len(x) * ~self.missing_left
 
     def margin(self, x: np.ndarray) -> np.ndarray:
-        """The sum of the leaves that each record reaches. All records go down a tree together, a level at a time."""
+        """The sum of the leaves that each record reaches. A question that many nodes ask is answered once."""
         values, source = self._comparable(x)
-        records, start = np.arange(x.shape[1]), source * x.shape[1]
-        _, tree = np.unique(self.tree_no, return_inverse=True)
-        height = np.zeros(len(tree), int)
-        np.maximum.at(height, tree, self.depth)
+        asked = list(zip(source.tolist(), self.threshold.tolist()))
+        questions = {question: number for number, question in enumerate(dict.fromkeys(asked))}
+        question_of_node, roots = np.array([questions[each] for each in asked]), np.flatnonzero(self.depth == 0)
+
+        def add_up_leaves(records: np.ndarray) -> np.ndarray:
+            answers = np.array([np.packbits(records[row] >= threshold) for row, threshold in questions])
+            routes = (route(answers, records.shape[1], question_of_node, self.children, root) for root in roots)
+            return sum(each.look_up(self.value) for each in routes)
 
-        total = np.zeros(len(records))
-        for node in np.flatnonzero(self.depth == 0):
-            for _ in range(height[tree[node]]):
-                goes_right = values.take(start.take(node) + records) >= self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.value.take(node)
-        return total
+        n_groups = len(questions) * x.shape[1] // MAX_ANSWER_BITS + 1
+        return np.concatenate([add_up_leaves(records) for records in np.array_split(values, n_groups, axis=1)])
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.margin(x))
@@ -85,8 +85,8 @@ class TreeEnsemble:
         A leaf's share depends on a record only through which of the path's features lead the record away from it.
         So each leaf gets a small table over those patterns (Yang 2021), and a record costs one look-up per feature.
         """
-        if self.depth.max() > MAX_EXPLAINED_DEPTH:
-            raise ValueError(f"trees deeper than {MAX_EXPLAINED_DEPTH} splits can't be explained")
+        if self.depth.max() > MAX_DEPTH:
+            raise ValueError(f"trees deeper than {MAX_DEPTH} splits can't be explained")
         values, source = self._comparable(x)
         tables = [_leaf_tables(players) for players in range(1, self.depth.max() + 1)]
         is_leaf, shares = self.is_leaf, np.zeros(x.shape)

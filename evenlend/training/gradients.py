@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,14 +17,17 @@ GRADIENT, CURVATURE = 0, 1
 # Keeps a division by the curvature of no rows finite.
 TINY = 1e-9
 
+FINE_STEP = 2.0**-14
+HISTOGRAM_STEP = 2.0**-10
 
-def on_grid(values: np.ndarray) -> np.ndarray:
-    """The nearest multiples of 2**-14.
+
+def on_grid(values: np.ndarray, step: float = FINE_STEP) -> np.ndarray:
+    """The nearest multiples of a power of two.
 
     Sums of such numbers are exact, so they don't depend on how rows are partitioned or in which order tasks end.
     A model that makes discrete choices from them is therefore the same on every run and for every layout.
     """
-    return np.rint(values * 2.0**14) * 2.0**-14
+    return np.rint(values / step) * step
 
 
 def log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -37,9 +41,31 @@ def log_loss_slopes(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.array([chance - label, chance * (1 - chance)])
 
 
-def histograms(amounts: np.ndarray, cells: Iterable[np.ndarray], n_cells: int) -> np.ndarray:
-    """Sum each kind of amount by each assignment of the rows to cells. The axes are amount, assignment and cell."""
-    return np.array([[np.bincount(own, amount, n_cells) for amount in amounts] for own in cells]).swapaxes(0, 1)
+class PackedSlopes(NamedTuple):
+    """Each row's gradient and curvature in one number, so that a single pass over the rows sums both.
+
+    The gradient is counted in multiples of ``unit``, which is more than all the curvatures together. For a chunk of
+    rows whose weights average about 1, both sums fit into the 53 bits of a double.
+    """
+
+    amounts: np.ndarray
+    unit: float
+
+    @classmethod
+    def of(cls, slopes: np.ndarray, max_copies: int = 1) -> PackedSlopes:
+        gradient, curvature = on_grid(slopes, HISTOGRAM_STEP)
+        unit = 2.0 ** int(curvature.sum() * max_copies).bit_length()
+        return cls(gradient / HISTOGRAM_STEP * unit + curvature, unit)
+
+    def times(self, copies: np.ndarray) -> PackedSlopes:
+        """The slopes of a sample that holds each row so many times, up to ``max_copies``."""
+        return PackedSlopes(self.amounts * copies, self.unit)
+
+    def histograms(self, cells: Iterable[np.ndarray], n_cells: int) -> np.ndarray:
+        """The summed slopes by assignment and cell, for several assignments of the rows to cells."""
+        sums = np.array([np.bincount(own, self.amounts, n_cells) for own in cells])
+        units = np.floor(sums / self.unit)
+        return np.array([units * HISTOGRAM_STEP, sums - units * self.unit])
 
 
 def newton_step(slopes: np.ndarray, penalty: float = 0.0) -> np.ndarray:

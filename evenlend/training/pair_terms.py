@@ -12,7 +12,7 @@ from evenlend.models.additive import AdditiveModel
 from evenlend.models.matrices import bin_numbers
 from evenlend.models.pair_terms import PairedModel, PairTerm
 from evenlend.training.additive import MIN_PIECE_WEIGHT, boost_tables
-from evenlend.training.gradients import CURVATURE, TINY, histograms, log_loss_slopes, newton_step, on_grid
+from evenlend.training.gradients import CURVATURE, TINY, PackedSlopes, log_loss_slopes, newton_step
 from evenlend.training.scans import Chunk, KeyedArrays
 from evenlend.training.training_set import Fit, TrainingSet
 
@@ -50,10 +50,10 @@ def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pa
 
 def _two_way_histograms(fit: Fit, chunk: Chunk) -> KeyedArrays:
     """Per feature, its histograms with each later feature."""
-    slopes = on_grid(fit.row_weights(chunk) * log_loss_slopes(chunk.margins[0], chunk.label))
+    slopes = PackedSlopes.of(fit.row_weights(chunk) * log_loss_slopes(chunk.margins[0], chunk.label))
     bins = chunk.x.astype(np.intp)
     for first, row_start in enumerate(bins[:-1] * SIDE):
-        yield (first,), histograms(slopes, (row_start + second for second in bins[first + 1 :]), SIDE**2)
+        yield (first,), slopes.histograms((row_start + second for second in bins[first + 1 :]), SIDE**2)
 
 
 def _best_quadrants(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,10 +20,10 @@ class BoostingSettings:
     """
 
     n_trees: int = 400
-    max_depth: int = 4
-    learning_rate: float = 0.02
-    row_share: float = 0.7
-    feature_share: float = 0.6
+    max_depth: int = 3
+    learning_rate: float = 0.03
+    row_share: float = 0.5
+    feature_share: float = 0.3
     min_leaf_weight: int = 10
     min_gain: float = 0.0
     leaf_penalty: float = 5.0

@@ -1,14 +1,14 @@
 """Growing tree ensembles from histograms that Spark sums over all training rows.
 
 Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan sets their leaves. One at a time,
-400 trees of depth 4 would take 2,000 scans. So trees start in cohorts, a new cohort with every scan, and each scan
-advances all unfinished trees of all fits. That model then takes 20 scans.
+400 trees of depth 3 would take 1,600 scans. So trees start in cohorts, a new cohort with every scan, and each scan
+advances all unfinished trees of all fits. That model then takes 19 scans.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,10 +17,10 @@ import numpy as np
 from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.operators.resampling import draws
 from evenlend.training.binning import TREE_BINS, TreeColumns
-from evenlend.training.gradients import TINY, histograms, on_grid, split_gain
+from evenlend.training.gradients import PackedSlopes, on_grid
+from evenlend.training.saplings import NO_SPLITS, BinnedRows, Sapling, best_splits, leaf_values_and_covers
 from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays
 from evenlend.training.training_set import Fit, TrainingSet
-from evenlend.training.tree_settings import TreeSettings
 
 # What a fit's histograms may take of a task's memory. Cohorts are made smaller to stay within it.
 HISTOGRAM_BYTES_PER_FIT = 256 * 2**20
@@ -28,66 +28,6 @@ HISTOGRAM_BYTES_PER_FIT = 256 * 2**20
 # Tasks add recently finished trees to the stored margins on their own, until that costs more than storing them anew.
 MAX_UNSTORED_TREES = 100
 
-NO_SPLITS = np.zeros((2, 0), np.int16)
-
-
-class Sapling(NamedTuple):
-    """A tree in training. Nodes are numbered by depth, so the k-th split, from 0, leads to nodes 2k + 1 and 2k + 2.
-
-    ``splits`` has the column and the cut of every node decided so far, with cut 0 for a leaf. In a numeric column a
-    cut sends its own and all higher bins to the right; in a categorical one, only its own. ``candidates`` lists the
-    columns to try at each depth.
-    """
-
-    candidates: np.ndarray
-    n_numeric: int
-    splits: np.ndarray = NO_SPLITS
-    depth: int = 0
-
-    @property
-    def n_nodes(self) -> int:
-        return 1 + 2 * np.count_nonzero(self.splits[1])
-
-    @property
-    def n_open(self) -> int:
-        return self.n_nodes - self.splits.shape[1]
-
-    @property
-    def is_grown(self) -> bool:
-        return self.depth == len(self.candidates)
-
-    def deepened(self, splits: np.ndarray) -> Sapling:
-        return self._replace(splits=np.hstack([self.splits, splits.astype(np.int16)]), depth=self.depth + 1)
-
-    def nodes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The column, cut and left child of every node. A node without a split is its own child."""
-        columns, cuts = np.hstack([self.splits, np.zeros((2, self.n_open), int)])
-        return columns, cuts, np.where(cuts > 0, 2 * np.cumsum(cuts > 0) - 1, np.arange(len(cuts)))
-
-    def reach(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The deepest node so far that each of the rows gets to."""
-        columns, cuts, left = (each[:, None] for each in self.nodes())
-        every_bin = np.arange(TREE_BINS)
-        next_node = left + (cuts > 0) * np.where(columns < self.n_numeric, every_bin >= cuts, every_bin == cuts)
-        node, column_start = np.zeros(len(rows), np.intp), columns * bins.shape[1]
-        for _ in range(self.depth):
-            node = next_node.take(node * TREE_BINS + bins.take(column_start.take(node) + rows))
-        return node
-
-    def level_histograms(self, bins: np.ndarray, slopes: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """The slopes of the tree's sample, summed by candidate column, open node and bin."""
-        rows = np.flatnonzero(copies > 0)
-        # The nodes that are closed already share one histogram, which is cut off below.
-        first_cell = np.maximum(self.reach(bins, rows) - self.splits.shape[1] + 1, 0) * TREE_BINS
-        cells = (first_cell + bins[column].take(rows) for column in self.candidates[self.depth])
-        sums = histograms(slopes.take(rows, axis=1) * copies.take(rows), cells, (self.n_open + 1) * TREE_BINS)
-        return sums.reshape(2, -1, self.n_open + 1, TREE_BINS)[:, :, 1:]
-
-    def leaf_sums(self, bins: np.ndarray, slopes: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """By leaf, the slopes of the tree's sample and below them the number of all training rows."""
-        leaf = self.reach(bins, np.arange(len(copies)))
-        return histograms([*(slopes * copies), np.ones(len(leaf))], [leaf], self.n_nodes)[:, 0]
-
 
 class _Step(NamedTuple):
     """What one scan does for one fit. ``unstored`` has the finished trees that its stored margins lack."""
@@ -95,46 +35,32 @@ class _Step(NamedTuple):
     number: int
     fit: Fit
     margin_no: int
+    n_numeric: int
     growing: dict[int, Sapling]
     unstored: list[tuple[Sapling, np.ndarray]]
 
-    def margin(self, chunk: Chunk) -> np.ndarray:
-        margin, rows = chunk.margins[self.margin_no], np.arange(len(chunk.label))
-        for tree, values in self.unstored:
-            margin = margin + values.take(tree.reach(chunk.x, rows))
-        return margin
+    def margin(self, chunk: Chunk, rows: BinnedRows) -> np.ndarray:
+        recent = (tree.routes(rows).look_up(values) for tree, values in self.unstored)
+        return sum(recent, start=chunk.margins[self.margin_no])
 
-    def measure(self, chunk: Chunk) -> KeyedArrays:
+    def measure(self, chunk: Chunk, rows: BinnedRows) -> KeyedArrays:
         settings = self.fit.settings
-        slopes = on_grid(self.fit.row_weights(chunk) * settings.slopes(self.margin(chunk), chunk.label))
+        slopes = on_grid(self.fit.row_weights(chunk) * settings.slopes(self.margin(chunk, rows), chunk.label))
         copies_by_draw, drawn = settings.copies_by_draw(), draws(chunk.key, min(self.growing), len(self.growing))
+        packed = PackedSlopes.of(slopes, max_copies=int(copies_by_draw.max()))
         for (tree_no, tree), own_draws in zip(self.growing.items(), drawn):
-            if tree.is_grown or tree.n_open:
-                add_up = tree.leaf_sums if tree.is_grown else tree.level_histograms
-                yield (self.number, tree_no), add_up(chunk.x, slopes, copies_by_draw.take(own_draws))
+            if tree.is_grown:
+                yield (self.number, tree_no), tree.leaf_sums(rows, slopes * copies_by_draw.take(own_draws))
+            elif tree.n_open:
+                yield (self.number, tree_no), tree.level_histograms(rows, packed.times(copies_by_draw.take(own_draws)))
 
     def deciders(self) -> dict[Key, Decider]:
-        return {
-            (self.number, tree_no): partial(_leaves, self.fit.settings)
-            if tree.is_grown
-            else partial(_best_splits, self.fit.settings, tree.candidates[tree.depth], tree.n_numeric)
-            for tree_no, tree in self.growing.items()
-        }
-
+        def decider(tree: Sapling) -> Decider:
+            if tree.is_grown:
+                return partial(leaf_values_and_covers, self.fit.settings)
+            return partial(best_splits, self.fit.settings, tree.candidates[tree.depth], self.n_numeric)
 
-def _best_splits(settings: TreeSettings, columns: np.ndarray, n_numeric: int, sums: np.ndarray) -> np.ndarray:
-    """The best column and cut of each open node, with cut 0 where no split gains enough."""
-    upwards = sums[..., ::-1].cumsum(axis=3)[..., ::-1]
-    right = np.where((columns < n_numeric)[:, None, None], upwards, sums)
-    gain = split_gain(upwards[..., :1] - right, right, settings.min_leaf_weight, settings.leaf_penalty)
-    by_node = gain[..., 1:].swapaxes(0, 1).reshape(sums.shape[2], -1)
-    place, cut = np.divmod(by_node.argmax(axis=1), TREE_BINS - 1)
-    return np.array([columns[place], cut + 1]) * (by_node.max(axis=1) > settings.min_gain + TINY)
-
-
-def _leaves(settings: TreeSettings, sums: np.ndarray) -> np.ndarray:
-    """The value and the cover of each leaf."""
-    return np.array([settings.leaf_values(sums[:2]), sums[2]])
+        return {(self.number, tree_no): decider(tree) for tree_no, tree in self.growing.items()}
 
 
 class _Growth:
@@ -146,7 +72,7 @@ class _Growth:
         settings = self.fit.settings
         n_tried = settings.columns_per_level(layout.n_columns)
         lots = np.random.default_rng(seed).random((settings.n_trees, settings.max_depth, layout.n_columns))
-        self.trees = [Sapling(own, len(layout.edges)) for own in lots.argsort()[..., :n_tried].astype(np.int16)]
+        self.trees = list(map(Sapling, lots.argsort()[..., :n_tried].astype(np.int16)))
         bytes_per_tree = 2**settings.max_depth * n_tried * TREE_BINS * 16
         self.cohort_size = max(min(settings.cohort_size(), HISTOGRAM_BYTES_PER_FIT // bytes_per_tree), 1)
         self.n_started = 0
@@ -161,7 +87,7 @@ class _Growth:
         """Start another cohort."""
         self.n_started = min(self.n_started + self.cohort_size, len(self.trees))
         growing = {tree_no: self.trees[tree_no] for tree_no in range(len(self.leaves), self.n_started)}
-        return _Step(self.number, self.fit, self.margin_no, growing, self.unstored)
+        return _Step(self.number, self.fit, self.margin_no, len(self.layout.edges), growing, self.unstored)
 
     def record(self, decisions: Mapping[Key, np.ndarray]) -> None:
         for tree_no in range(len(self.leaves), self.n_started):
@@ -175,9 +101,8 @@ class _Growth:
 
     def model(self, features: tuple[str, ...]) -> TreeEnsemble:
         sizes = [tree.n_nodes for tree in self.trees]
-        columns, cuts, left = np.hstack([tree.nodes() for tree in self.trees])
-        inner, left = cuts > 0, left + np.repeat(np.cumsum(sizes) - sizes, sizes)
-        children = np.column_stack([left, left + inner])
+        columns, cuts, children = map(np.concatenate, zip(*(tree.nodes() for tree in self.trees)))
+        inner, children = cuts > 0, children + np.repeat(np.cumsum(sizes) - sizes, sizes)[:, None]
         (value, cover), depth = np.hstack(self.leaves, dtype=float), np.zeros(len(cuts), np.int32)
         for _ in range(self.fit.settings.max_depth):
             depth[children[inner]] = depth[inner, None] + 1
@@ -219,15 +144,20 @@ def _binned(layouts: Sequence[TreeColumns], fits_per_part: Mapping[int, int], ch
     return chunk._replace(x=layouts[chunk.part].encode(chunk.x), margins=margins)
 
 
+def _steps_of(chunk: Chunk, steps: Sequence[_Step]) -> Iterator[tuple[_Step, BinnedRows]]:
+    """The steps of the fits that learn from a chunk, each with the chunk's rows."""
+    if own := [step for step in steps if step.fit.part == chunk.part]:
+        rows = BinnedRows.of(chunk.x, own[0].n_numeric)
+        yield from ((step, rows) for step in own)
+
+
 def _with_current_margins(steps: Sequence[_Step], chunk: Chunk) -> Chunk:
     margins = chunk.margins.copy()
-    for step in steps:
-        if step.fit.part == chunk.part:
-            margins[step.margin_no] = step.margin(chunk)
+    for step, rows in _steps_of(chunk, steps):
+        margins[step.margin_no] = step.margin(chunk, rows)
     return chunk._replace(margins=margins)
 
 
 def _measure(steps: Sequence[_Step], chunk: Chunk) -> KeyedArrays:
-    for step in steps:
-        if step.fit.part == chunk.part:
-            yield from step.measure(chunk)
+    for step, rows in _steps_of(chunk, steps):
+        yield from step.measure(chunk, rows)
