@@ -14,27 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenlend.functions.values import doubles
+from evenlend.runtime import SHUFFLE_PARTITIONS
 from evenlend.settings import SEED
 
 # Slices reach their tasks by hash, so it takes several per task to even out the load.
 SLICES_PER_TASK = 4
-MAX_ROWS_PER_SLICE = 5_000_000
 PROBES_PER_SLICE = 40
 
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices keep every task of a shuffle busy."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     return SLICES_PER_TASK * tasks
 
 
-def find_cuts(df: DataFrame, column: str, slices: int | None = None) -> list[float]:
+def find_cuts(
+    df: DataFrame, column: str, slices: int | None = None, min_rows: int = 200, max_rows: int = 5_000_000
+) -> list[float]:
     """Values that cut the column into about equal slices. A value that would overfill a slice is among them.
 
-    As with ``repartitionByRange``, the cuts come from a fixed number of randomly probed values per slice.
+    There are fewer or more slices than asked for if that keeps their size between ``min_rows`` and ``max_rows``. As
+    with ``repartitionByRange``, the cuts come from a fixed number of randomly probed values per slice.
     """
     n_rows = df.count()
-    n_probes = PROBES_PER_SLICE * (slices or max(slice_count(df.sparkSession), n_rows // MAX_ROWS_PER_SLICE))
+    slices = max(min(slices or slice_count(df.sparkSession), n_rows // min_rows), n_rows // max_rows + 1)
+    n_probes = PROBES_PER_SLICE * slices
     probes = df.select(F.col(column).cast("double")).sample(n_probes / max(n_rows, n_probes), SEED).dropna()
     ordered = np.sort(probes.toArrow()[0].to_numpy())
     return np.unique(ordered[PROBES_PER_SLICE::PROBES_PER_SLICE]).tolist()

@@ -22,7 +22,7 @@ from evenlend.operators.correlation import full_matrix, strongest_correlations
 from evenlend.operators.quantiles import group_quantiles
 from evenlend.operators.weights import labelled
 from evenlend.plans.inputs import account_features, labelled_accounts, usable_mortgages
-from evenlend.runtime import concurrently, materialize, spread
+from evenlend.runtime import concurrently, spread
 from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import ACCOUNT_LABEL, read_table
 
@@ -66,7 +66,7 @@ def target_correlations(spark: SparkSession, data_dir: str, top: int = 15) -> Da
 def correlation_matrix(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Give all correlations among the label and the account columns most strongly correlated with it."""
     accounts = account_features(spark, data_dir)
-    return _matrix_of_leaders(spread(accounts), _label_correlations(accounts, ACCOUNT_LABEL, top), ACCOUNT_LABEL)
+    return _matrix_of_leaders(accounts, _label_correlations(accounts, ACCOUNT_LABEL, top), ACCOUNT_LABEL)
 
 
 def group_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +112,9 @@ def lender_affordability_profile(spark: SparkSession, data_dir: str) -> DataFram
 def run_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole exploratory profile of the engineered accounts and return its one-row summary."""
     unknowns = [F.count_if(F.col(c) == UNKNOWN_LABEL).alias(f"n_unknown_{c}") for c in ("education", "marriage")]
-    return write_profile(
-        materialize(spread(account_features(spark, data_dir))),
-        "id",
-        ACCOUNT_LABEL,
-        PROTECTED_ATTRIBUTES,
-        Outputs.of(spark, "run_eda_report", output_dir),
-        unknowns,
-    )
+    outputs = Outputs.of(spark, "run_eda_report", output_dir)
+    accounts = account_features(spark, data_dir)
+    return write_profile(accounts, "id", ACCOUNT_LABEL, PROTECTED_ATTRIBUTES, outputs, unknowns)
 
 
 def run_mortgage_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -177,4 +172,4 @@ def _label_correlations(df: DataFrame, label: str, top: int = 15) -> DataFrame:
 
 
 def _matrix_of_leaders(df: DataFrame, leaders: DataFrame, label: str) -> DataFrame:
-    return full_matrix(df, [*(row.column_name for row in leaders.collect()), label])
+    return full_matrix(spread(df), [*(row.column_name for row in leaders.collect()), label])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES, recode_accounts, with_account_features
 from evenlend.functions.categories import age_band
 from evenlend.operators.weights import labelled
-from evenlend.runtime import spread
 from evenlend.settings import SEED
 from evenlend.sources import files
 from evenlend.sources.accounts import LoadedAccounts, load_accounts
@@ -53,5 +52,4 @@ def study_accounts(spark: SparkSession, data_dir: str) -> LoadedAccounts:
 
 def account_dataset(loaded: LoadedAccounts, seed: int = SEED) -> Dataset:
     """The labelled accounts with their features, split for training. The protected attributes are no features."""
-    accounts = with_account_features(spread(loaded.accounts))
-    return Dataset.split(accounts, "id", ACCOUNT_LABEL, PROTECTED_ATTRIBUTES, seed)
+    return Dataset.split(with_account_features(loaded.accounts), "id", ACCOUNT_LABEL, PROTECTED_ATTRIBUTES, seed)

@@ -22,7 +22,8 @@ def stream_fairness_monitor(
 ) -> DataFrame:
     """Keep weekly approval rates per model and protected group up to date from the live scoring stream."""
     job_dir = output_folder(spark, "stream_fairness_monitor", output_dir)
-    catch_up(parity.monitor_weekly_rates(table_feed(spark, data_dir, "scoring_log", job_dir, batches), job_dir))
+    log = table_feed(spark, data_dir, "scoring_log", job_dir, batches)
+    catch_up(spark, parity.monitor_weekly_rates(log, job_dir))
     return parity.weekly_rates(spark, job_dir).read()
 
 
@@ -31,7 +32,8 @@ def stream_parity_alerts(
 ) -> DataFrame:
     """Watch sliding four-week windows of live decisions for a low four-fifths ratio and for a significant gap."""
     job_dir = output_folder(spark, "stream_parity_alerts", output_dir)
-    catch_up(parity.watch_parity(table_feed(spark, data_dir, "scoring_log", job_dir, batches), job_dir))
+    log = table_feed(spark, data_dir, "scoring_log", job_dir, batches)
+    catch_up(spark, parity.watch_parity(log, job_dir))
     return parity.alerts(spark, job_dir).read()
 
 
@@ -46,7 +48,7 @@ def stream_outcome_join(
         lambda: table_feed(spark, data_dir, "repayment_outcomes", job_dir, batches),
         lambda: hot_keys(read_table(spark, data_dir, "repayment_outcomes"), "request_id"),
     )
-    catch_up(outcomes.pair_scores_with_outcomes(log, reports, job_dir, busy_requests))
+    catch_up(spark, outcomes.pair_scores_with_outcomes(log, reports, job_dir, busy_requests))
     return outcomes.read_pairs(spark, job_dir)
 
 
@@ -56,7 +58,7 @@ def stream_calibration_monitor(
     """Keep each live model's calibration and accuracy current as outcomes and their corrections stream in."""
     job_dir = output_folder(spark, "stream_calibration_monitor", output_dir)
     reports = table_feed(spark, data_dir, "repayment_outcomes", job_dir, batches)
-    catch_up(outcomes.monitor_calibration(read_table(spark, data_dir, "scoring_log"), reports, job_dir))
+    catch_up(spark, outcomes.monitor_calibration(read_table(spark, data_dir, "scoring_log"), reports, job_dir))
     return outcomes.read_calibration(spark, job_dir)
 
 
@@ -67,7 +69,7 @@ def stream_score_accounts(
     job_dir = output_folder(spark, "stream_score_accounts", output_dir)
     model = LinearModel.from_table(read_table(spark, data_dir, "linear_terms"))
     lines = table_feed(spark, data_dir, "card_export_lines", job_dir, batches)
-    catch_up(accounts.score_deliveries(lines, model, job_dir))
+    catch_up(spark, accounts.score_deliveries(lines, model, job_dir))
     return accounts.read_decisions(spark, job_dir).drop("unreadable_text")
 
 
@@ -76,5 +78,6 @@ def stream_account_features(
 ) -> DataFrame:
     """Keep each account's six-month repayment features current as statements and restatements stream in."""
     job_dir = output_folder(spark, "stream_account_features", output_dir)
-    catch_up(accounts.maintain_features(table_feed(spark, data_dir, "card_statements", job_dir, batches), job_dir))
+    statements = table_feed(spark, data_dir, "card_statements", job_dir, batches)
+    catch_up(spark, accounts.maintain_features(statements, job_dir))
     return accounts.feature_table(spark, job_dir).read().drop("history")

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,7 +37,15 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, conf: Mapping[str, Any] | None = None) -> SparkSession:
     """A session with this library's defaults. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("evenlend").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="evenlend-"))
     return (folder or context.getCheckpointDir()).rstrip("/")
@@ -98,7 +108,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def spread(df: DataFrame) -> DataFrame:
     """Before heavy per-row work, deal out a table whose files would leave most cores idle. No other is shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
+    if not 0 < len(df.inputFiles()) < cores:
         return df
     busy_tasks = df.select(F.spark_partition_id()).distinct().head(cores)
     return df if 2 * len(busy_tasks) >= cores else df.repartition(cores)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from evenlend.runtime import SHUFFLE_PARTITIONS, is_local
 from evenlend.sources import files
 from evenlend.sources.keyed_table import KeyedTable
 from evenlend.sources.tables import SCHEMAS, ddl, read_table, table_path
@@ -76,9 +77,16 @@ def upsert_into(
     return for_each_batch(stream, store, job_dir)
 
 
-def catch_up(job: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run a job until it has handled all that has arrived. To keep it running, call ``job.start()`` instead."""
-    query = job.trigger(availableNow=True).start()
+    # A stream keeps a state store per shuffle partition and never merges them. One machine needs only one per core.
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if is_local(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        query = job.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
     try:
         query.awaitTermination()
     finally:

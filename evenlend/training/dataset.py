@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenlend.operators.profile import column_roles
 from evenlend.operators.sampling import holdout_flag
 from evenlend.operators.weights import labelled, with_reweighing
-from evenlend.runtime import materialize
+from evenlend.runtime import materialize, spread
 from evenlend.settings import SEED
 
 LABEL = "defaulted"
@@ -36,7 +36,7 @@ class Dataset:
         added = {"is_test": F.lit(False), "weight": F.lit(1.0)}
         if taken := ({LABEL, *added} - {label}) & set(df.columns):
             raise ValueError(f"a dataset needs these column names for itself: {', '.join(sorted(taken))}")
-        rows = materialize(labelled(df, label).withColumnRenamed(label, LABEL))
+        rows = materialize(labelled(spread(df), label).withColumnRenamed(label, LABEL))
         return cls(rows.withColumns(added), key, *column_roles(rows, {key, LABEL, *withheld}), seed)
 
     @classmethod

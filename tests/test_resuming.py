@@ -66,7 +66,7 @@ def test_spreading_a_busy_request_changes_no_pair(spark, odd_dir, tmp_path):
     busy = stored_table(odd_dir, "repayment_outcomes")["request_id"].to_pandas().value_counts().index[:20].tolist()
     sql, streamed = STREAMS[streams.stream_outcome_join]
     log, reports = (table_feed(spark, odd_dir, name, str(tmp_path), 1) for name in streamed)
-    catch_up(outcomes.pair_scores_with_outcomes(log, reports, str(tmp_path), busy))
+    catch_up(spark, outcomes.pair_scores_with_outcomes(log, reports, str(tmp_path), busy))
     assert_same_table(outcomes.read_pairs(spark, str(tmp_path)), run_sql(odd_dir, sql))
 
 
