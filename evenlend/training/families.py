@@ -76,6 +76,14 @@ def _by_factors(low: float, high: float, count: int = 50) -> list[float]:
 _TREE_COUNTS = range(150, 601, 50)
 _TREE_DEPTHS = range(3, 10)
 
+# Many large steps only overfit, so no trial goes further in all than the fewest trees do at the highest rate.
+_BOOSTING_STEPS = [
+    {"learning_rate": rate, "n_trees": n_trees}
+    for rate in _by_factors(0.01, 0.3)
+    for n_trees in _TREE_COUNTS
+    if rate * n_trees <= 0.3 * min(_TREE_COUNTS)
+]
+
 LOGISTIC = Family(
     "logistic",
     LogisticSettings,
@@ -90,8 +98,7 @@ BOOSTED = Family(
     train_trees,
     ClassBalance.positives_raised,
     space=[
-        # Many large steps can only overfit, so the larger the learning rate, the fewer the trees.
-        _axis(n_trees=sorted([*_TREE_COUNTS] * 5, reverse=True), learning_rate=_by_factors(0.01, 0.3)),
+        _BOOSTING_STEPS,
         _axis(max_depth=_TREE_DEPTHS),
         _axis(row_share=_evenly(0.6, 1)),
         _axis(feature_share=_evenly(0.6, 1)),
