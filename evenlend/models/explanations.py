@@ -80,7 +80,9 @@ def linear_attributions(
 ) -> DataFrame:
     """Like ``attributions`` for a vector of scaled values: each term's distance from its mean over the background."""
     cells = F.posexplode(scaled).alias("slot", "feature_value")
-    averages = background.select(cells).groupBy("slot").agg(F.avg("feature_value"))
+    # Held within the extremes, the mean of a constant is free of rounding error, and its attributions are exactly 0.
+    mean = F.least(F.greatest(F.avg("feature_value"), F.min("feature_value")), F.max("feature_value"))
+    averages = background.select(cells).groupBy("slot").agg(mean)
     found = dict(collect_bounded(averages, len(model.features), "features"))
     means = [found.get(slot, 0.0) for slot in range(len(model.features))]
     slot = F.col("slot")

@@ -1,8 +1,8 @@
 """Finding the values at given positions of sorted series, by counting in place of sorting.
 
 A first scan counts the values in logarithmic buckets, which tells the bucket that holds each wanted position. Every
-further scan cuts just those buckets 4,096 times finer. That takes two scans for a million values and four for a
-trillion, and nothing but counts is ever shuffled.
+further scan cuts just those buckets 4,096 times finer. That takes two or three scans for a million values and about
+five for a trillion, and nothing but counts is ever shuffled.
 
 The input has a ``series`` number and a ``value``, which is a double or a bigint and never null or NaN. The series
 are meant to be few, such as the columns of a table; for many groups see ``quantiles.group_quantiles``.

@@ -14,9 +14,11 @@ from evenlend.operators.significance import extreme_gap_tests, group_versus_rest
 from evenlend.plans.inputs import MODEL_AND_STAGE, holdout_scores, usable_mortgages
 from evenlend.settings import DECISION_THRESHOLD, MIN_GROUP_SIZE
 from evenlend.sources.sinks import Outputs
+from evenlend.sources.tables import table_path
 
 UNMITIGATED_STAGE = "tuned"
 MITIGATED_STAGES = ("reweighed", "joint")
+RULES = "equalized_odds_rules"
 
 
 def _groups(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
@@ -86,20 +88,28 @@ def group_roc_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return hulls.drop("positives", "negatives")
 
 
-def fit_equalized_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find and save the most accurate randomised thresholds that give both sexes the same error rates."""
-    rules = equalized_odds.fit_rules(holdout_scores(spark, data_dir), "defaulted", "score", "sex", MODEL_AND_STAGE)
-    return Outputs.of(spark, "fit_equalized_odds", output_dir).store(rules, "equalized_odds_rules")
+def _fit_rules(scores: DataFrame) -> DataFrame:
+    return equalized_odds.fit_rules(scores, "defaulted", "score", "sex", MODEL_AND_STAGE)
 
 
-def _equalized(scores: DataFrame) -> DataFrame:
-    rules = equalized_odds.fit_rules(scores, "defaulted", "score", "sex", MODEL_AND_STAGE)
+def _apply_rules(scores: DataFrame, rules: DataFrame) -> DataFrame:
     return equalized_odds.apply_rules(scores, rules, "case_id", "score", "sex", MODEL_AND_STAGE)
 
 
-def apply_equalized_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn scores into repeatable randomised decisions that equalize error rates between the sexes."""
-    return _equalized(holdout_scores(spark, data_dir)).select("case_id", *MODEL_AND_STAGE, "p_default", "predicted")
+def fit_equalized_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find and save the most accurate randomised thresholds that give both sexes the same error rates."""
+    rules = _fit_rules(holdout_scores(spark, data_dir))
+    return Outputs.of(spark, "fit_equalized_odds", output_dir).store(rules, RULES)
+
+
+def apply_equalized_odds(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+    """Turn scores into repeatable randomised decisions that equalize error rates between the sexes.
+
+    The rules are those that ``fit_equalized_odds`` saved in ``rules_dir``, or else are fitted to these scores.
+    """
+    scores = holdout_scores(spark, data_dir)
+    rules = spark.read.parquet(table_path(rules_dir, RULES)) if rules_dir else _fit_rules(scores)
+    return _apply_rules(scores, rules).select("case_id", *MODEL_AND_STAGE, "p_default", "predicted")
 
 
 def decision_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +118,8 @@ def decision_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     thresholded = scores.where(F.col("stage").isin(UNMITIGATED_STAGE, *MITIGATED_STAGES)).withColumns(
         {"technique": F.col("stage"), "predicted": predict()}
     )
-    randomised = _equalized(scores.where(F.col("stage") == UNMITIGATED_STAGE)).withColumns(
+    unmitigated = scores.where(F.col("stage") == UNMITIGATED_STAGE)
+    randomised = _apply_rules(unmitigated, _fit_rules(unmitigated)).withColumns(
         {"technique": F.lit("equalized_odds"), "predicted": F.col("p_default")}
     )
     decisions = thresholded.unionByName(randomised.drop("score"), allowMissingColumns=True)

@@ -75,7 +75,7 @@ class _Growth:
         self.trees = list(map(Sapling, lots.argsort()[..., :n_tried].astype(np.int16)))
         bytes_per_tree = 2**settings.max_depth * n_tried * TREE_BINS * 16
         self.cohort_size = max(min(settings.cohort_size(), HISTOGRAM_BYTES_PER_FIT // bytes_per_tree), 1)
-        self.n_started = 0
+        self.n_started = self.cohort_size
         self.leaves: list[np.ndarray] = []
         self.unstored: list[tuple[Sapling, np.ndarray]] = []
 
@@ -83,13 +83,12 @@ class _Growth:
     def is_done(self) -> bool:
         return len(self.leaves) == len(self.trees)
 
-    def next_step(self) -> _Step:
-        """Start another cohort."""
-        self.n_started = min(self.n_started + self.cohort_size, len(self.trees))
+    def step(self) -> _Step:
         growing = {tree_no: self.trees[tree_no] for tree_no in range(len(self.leaves), self.n_started)}
         return _Step(self.number, self.fit, self.margin_no, len(self.layout.edges), growing, self.unstored)
 
-    def record(self, decisions: Mapping[Key, np.ndarray]) -> None:
+    def advance(self, decisions: Mapping[Key, np.ndarray]) -> None:
+        """Deepen or finish every growing tree, and start another cohort."""
         for tree_no in range(len(self.leaves), self.n_started):
             tree, decision = self.trees[tree_no], decisions.get((self.number, tree_no), NO_SPLITS)
             if not tree.is_grown:
@@ -98,6 +97,7 @@ class _Growth:
             self.leaves.append(decision)
             if self.fit.settings.learns_from_margin:
                 self.unstored.append((tree, decision[0]))
+        self.n_started = min(self.n_started + self.cohort_size, len(self.trees))
 
     def model(self, features: tuple[str, ...]) -> TreeEnsemble:
         sizes = [tree.n_nodes for tree in self.trees]
@@ -127,15 +127,16 @@ def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble
     growths = [_Growth(number, fits, layouts[fit.part], training.dataset.seed) for number, fit in enumerate(fits)]
     rows = training.rows.rewritten(partial(_binned, layouts, Counter(fit.part for fit in fits)))
 
-    while steps := [growth.next_step() for growth in growths if not growth.is_done]:
-        if any(len(step.unstored) >= MAX_UNSTORED_TREES for step in steps):
-            rows = rows.rewritten(partial(_with_current_margins, steps))
-            for step in steps:
-                step.unstored.clear()
+    while active := [growth for growth in growths if not growth.is_done]:
+        if any(len(growth.unstored) >= MAX_UNSTORED_TREES for growth in active):
+            rows = rows.rewritten(partial(_with_current_margins, [growth.step() for growth in active]))
+            for growth in active:
+                growth.unstored = []
+        steps = [growth.step() for growth in active]
         deciders = {key: decider for step in steps for key, decider in step.deciders().items()}
         decisions = rows.scan(partial(_measure, steps), deciders)
-        for step in steps:
-            growths[step.number].record(decisions)
+        for growth in active:
+            growth.advance(decisions)
     return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
 
 

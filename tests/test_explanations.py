@@ -120,6 +120,14 @@ def test_a_decline_without_any_reason_is_still_listed(spark, tiny_dir, tmp_path)
     assert all((row.attribution is None) == (row.reason_no == 0) for row in found)
 
 
+def test_a_constant_feature_explains_nothing(spark, tiny_dir, tmp_path):
+    accounts = stored_table(tiny_dir, "card_accounts")
+    deliver(accounts.filter(accounts["pay_0"].to_numpy() == 0), tmp_path, "card_accounts")
+    deliver(stored_table(tiny_dir, "linear_terms"), tmp_path, "linear_terms")
+    found = scoring.linear_attributions(spark, str(tmp_path)).where("feature = 'pay_0'").collect()
+    assert {row.attribution for row in found} == {0.0}
+
+
 def test_importances_and_their_agreement(spark, odd_dir, expected, tmp_path):
     contributions = {
         "trees": expected,

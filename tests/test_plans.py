@@ -44,9 +44,10 @@ def test_usable_years_and_needed_columns_reach_the_scan(plan_of):
 )
 def test_windows_over_values_are_cut_into_slices(plan_of, job):
     plan = plan_of(job)
-    ordered_windows = re.findall(r"windowspecdefinition\(([^()]*(?:ASC|DESC))", plan)
-    assert ordered_windows
-    assert all(window.startswith(("_key", "_w")) for window in ordered_windows)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    # A window either runs inside one slice, or over a group's slice totals in their order.
+    assert windows
+    assert all(re.search(r"^_slice#|_slice#\d+ (ASC|DESC)", window) for window in windows)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 

@@ -34,6 +34,14 @@ def test_saved_preprocessing_is_applied_to_other_accounts_without_refitting(spar
     assert_same_table(few, preparation.apply_preprocessor(spark, tiny_dir, saved).join(few, "id", "semi"))
 
 
+def test_saved_rules_decide_a_case_alike_whatever_other_cases_there_are(spark, tiny_dir, tmp_path):
+    saved = str(tmp_path / "saved")
+    audits.fit_equalized_odds(spark, tiny_dir, saved)
+    deliver(stored_table(tiny_dir, "holdout_scores")[::-3], tmp_path, "holdout_scores")
+    few = audits.apply_equalized_odds(spark, str(tmp_path), saved).collect()
+    assert set() < set(few) < set(audits.apply_equalized_odds(spark, tiny_dir).collect())
+
+
 def test_the_scoring_stream_keeps_the_text_of_unreadable_lines(spark, odd_dir, tmp_path):
     streams.stream_score_accounts(spark, odd_dir, str(tmp_path))
     lines = stored_table(odd_dir, "card_export_lines").to_pandas()
