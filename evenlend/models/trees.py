@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenlend.models.matrices import sigmoid
 from evenlend.models.routing import MAX_DEPTH, route
+from evenlend.models.shapley import answer_patterns, leaf_table
 from evenlend.runtime import fetch_bounded
 from evenlend.sources.tables import SCHEMAS, ddl
 
@@ -82,29 +84,39 @@ class TreeEnsemble:
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """Exact Shapley values, where a split on an absent feature averages its children by their cover.
 
-        A leaf's share depends on a record only through which of the path's features lead the record away from it.
-        So each leaf gets a small table over those patterns (Yang 2021), and a record costs one look-up per feature.
+        A tree can tell only a few kinds of record apart, so it is explained once for each kind.
         """
         if self.depth.max() > MAX_DEPTH:
             raise ValueError(f"trees deeper than {MAX_DEPTH} splits can't be explained")
         values, source = self._comparable(x)
-        tables = [_leaf_tables(players) for players in range(1, self.depth.max() + 1)]
-        is_leaf, shares = self.is_leaf, np.zeros(x.shape)
+        tables = {players: leaf_table(players) for players in range(1, self.depth.max() + 1)}
+        is_split, shares = ~self.is_leaf, np.zeros(x.shape)
+        for root in np.flatnonzero(is_split & (self.depth == 0)):
+            splits = np.flatnonzero(is_split & (self.tree_no == self.tree_no[root]))
+            answers = [values[source[node]] >= self.threshold[node] for node in splits]
+            kind, examples = answer_patterns(answers)
+            goes_right = {node: answer[examples] for node, answer in zip(splits, answers)}
+            for slot, by_kind in self._explain_tree(root, goes_right, tables).items():
+                shares[slot] += by_kind.take(kind)
+        return shares
 
-        nobody_strayed = np.zeros(x.shape[1], np.uint16)
-        pending = [(root, {}, nobody_strayed) for root in np.flatnonzero((self.depth == 0) & ~is_leaf)]
+    def _explain_tree(
+        self, root: int, goes_right: Mapping[int, np.ndarray], tables: Mapping[int, Callable]
+    ) -> dict[int, np.ndarray]:
+        """One tree's Shapley values by slot, for records that answer its splits as ``goes_right`` says."""
+        shares = defaultdict(float)
+        # A node, the cover share of each feature on its path, and a bit per such feature that led a record astray.
+        pending = [(root, {}, 0)]
         while pending:
             node, path, strayed = pending.pop()
-            if is_leaf[node]:
-                table = self.value[node] * tables[len(path) - 1](np.array(list(path.values())))
-                pattern = strayed.astype(np.intp)
-                for slot, by_pattern in zip(path, table):
-                    shares[slot] += by_pattern.take(pattern)
+            if node not in goes_right:
+                table = self.value[node] * tables[len(path)](np.array(list(path.values())))
+                for slot, own in zip(path, table.take(strayed, axis=1)):
+                    shares[slot] += own
                 continue
             slot = self.slot[node]
-            bit = np.uint16(1 << [*path, slot].index(slot))
-            goes_right = values[source[node]] >= self.threshold[node]
-            for child, turns_away in zip(self.children[node], (goes_right, ~goes_right)):
+            bit = 1 << [*path, slot].index(slot)
+            for child, turns_away in zip(self.children[node], (goes_right[node], ~goes_right[node])):
                 reach = path.get(slot, 1.0) * self.cover[child] / self.cover[node]
                 pending.append((child, path | {slot: reach}, strayed | turns_away * bit))
         return shares
@@ -150,23 +162,3 @@ class Forest(TreeEnsemble):
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return self.margin(x).clip(0.0, 1.0)
-
-
-def _leaf_tables(players: int):
-    """A function from the cover shares of a path's features to their Shapley values, per pattern, for a leaf of 1.
-
-    A Shapley value is the integral over t from 0 to 1 of a feature's effect when each other feature is present with
-    chance t. Here that is a polynomial of degree ``players - 1``, which Gauss-Legendre quadrature integrates exactly.
-    """
-    points, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
-    t, weights = (points + 1) / 2, weights / 2
-    strays = (np.arange(2**players) >> np.arange(players)[:, None] & 1).astype(bool)
-    strays_as_numbers = strays.astype(float)
-
-    def table(reach: np.ndarray) -> np.ndarray:
-        if_stray = np.outer(reach, 1 - t)
-        if_kept = if_stray + t
-        arrival = np.exp(np.log(if_stray / if_kept).T @ strays_as_numbers) * (weights * if_kept.prod(axis=0))[:, None]
-        return np.where(strays, (-1 / (1 - t)) @ arrival, ((1 - reach)[:, None] / if_kept) @ arrival)
-
-    return table

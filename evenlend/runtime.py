@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -53,13 +54,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if urlsplit(folder).path.rstrip("/") + "/" not in (context.getCheckpointDir() or ""):
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
     if context.getCheckpointDir() is None:
-        if folder is None and not is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="evenlend-"))
-    return (folder or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="evenlend-"))
+    return context.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
