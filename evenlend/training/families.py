@@ -29,7 +29,10 @@ class Budget(NamedTuple):
 
 @dataclass(frozen=True)
 class Family:
-    """``settings()`` are the baseline settings, and a search picks one point of every axis of ``space``."""
+    """``settings()`` are the baseline settings, and a search picks one point of every axis of ``space``.
+
+    Trials that share scans also share a task's memory for their sums, which ``trials_at_once`` keeps in bounds.
+    """
 
     name: str
     settings: type
@@ -37,6 +40,7 @@ class Family:
     class_weights: Callable[[ClassBalance], tuple[float, float]]
     space: Sequence[Axis]
     budgets: Mapping[str, Budget]
+    trials_at_once: int = 10
 
     def fit_of(
         self, training: TrainingSet, settings: Mapping[str, Any] | None = None, reweighed: bool = False, part: int = 0
@@ -91,6 +95,7 @@ LOGISTIC = Family(
     ClassBalance.balanced,
     space=[_axis(c_value=_by_factors(0.001, 100))],
     budgets={"quick": Budget(4, 3), "full": Budget(15, 5)},
+    trials_at_once=25,
 )
 BOOSTED = Family(
     "boosted",
