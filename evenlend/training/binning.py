@@ -20,8 +20,6 @@ from evenlend.models.preprocessing import Preprocessor, Scaling
 from evenlend.operators.quantiles import as_series
 from evenlend.operators.selection import coarse_buckets
 
-TREE_BINS = 32
-
 
 class Distribution(NamedTuple):
     """The occupied buckets of one feature: how many rows each holds, and the scaled values halfway between them."""
@@ -73,15 +71,16 @@ class TreeColumns(NamedTuple):
 
     edges: list[np.ndarray]
     bundles: list[range]
+    n_bins: int
 
     @classmethod
-    def of(cls, preprocessor: Preprocessor, distributions: Sequence[Distribution]) -> TreeColumns:
+    def of(cls, preprocessor: Preprocessor, distributions: Sequence[Distribution], n_bins: int) -> TreeColumns:
         start, bundles = len(preprocessor.numeric), []
         for encoding in preprocessor.categorical:
             slots = range(start, start + len(encoding.categories))
-            bundles += [slots[first : first + TREE_BINS - 1] for first in range(0, len(slots), TREE_BINS - 1)]
+            bundles += [slots[first : first + n_bins - 1] for first in range(0, len(slots), n_bins - 1)]
             start = slots.stop
-        return cls([each.edges(TREE_BINS) for each in distributions[: len(preprocessor.numeric)]], bundles)
+        return cls([each.edges(n_bins) for each in distributions[: len(preprocessor.numeric)]], bundles, n_bins)
 
     @property
     def n_columns(self) -> int:
@@ -94,7 +93,7 @@ class TreeColumns(NamedTuple):
 
     def decode(self, columns: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature slot and the threshold that each cut of a column stands for."""
-        slots, thresholds = np.zeros((self.n_columns, TREE_BINS), int), np.zeros((self.n_columns, TREE_BINS))
+        slots, thresholds = np.zeros((self.n_columns, self.n_bins), int), np.zeros((self.n_columns, self.n_bins))
         for column, edges in enumerate(self.edges):
             slots[column], thresholds[column, 1 : len(edges) + 1] = column, edges
         for column, bundle in enumerate(self.bundles, len(self.edges)):

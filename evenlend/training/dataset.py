@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from evenlend.operators.profile import column_roles
 from evenlend.operators.sampling import holdout_flag
 from evenlend.operators.weights import labelled, with_reweighing
 from evenlend.runtime import materialize, spread
-from evenlend.settings import SEED
+from evenlend.settings import SEED, TEST_SHARE
 
 LABEL = "defaulted"
 
@@ -40,10 +41,19 @@ class Dataset:
         return cls(rows.withColumns(added), key, *column_roles(rows, {key, LABEL, *withheld}), seed)
 
     @classmethod
-    def split(cls, df: DataFrame, key: str, label: str, withheld: Collection[str] = (), seed: int = SEED) -> Dataset:
-        """Like ``unsplit``, but a stratified fifth of the rows is held out for testing."""
+    def split(
+        cls,
+        df: DataFrame,
+        key: str,
+        label: str,
+        withheld: Collection[str] = (),
+        seed: int = SEED,
+        test_share: Fraction = TEST_SHARE,
+    ) -> Dataset:
+        """Like ``unsplit``, but a stratified share of the rows is held out for testing."""
         whole = cls.unsplit(df, key, label, withheld, seed)
-        return replace(whole, rows=whole.rows.withColumn("is_test", holdout_flag(whole.rows, key, LABEL, seed=seed)))
+        is_test = holdout_flag(whole.rows, key, LABEL, test_share, seed)
+        return replace(whole, rows=whole.rows.withColumn("is_test", is_test))
 
     @property
     def training(self) -> DataFrame:

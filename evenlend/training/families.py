@@ -31,7 +31,7 @@ class Budget(NamedTuple):
 class Family:
     """``settings()`` are the baseline settings, and a search picks one point of every axis of ``space``.
 
-    Trials that share scans also share a task's memory for their sums, which ``trials_at_once`` keeps in bounds.
+    ``trials_at_once`` trials share their scans, and their models are held in memory together.
     """
 
     name: str
@@ -80,14 +80,6 @@ def _by_factors(low: float, high: float, count: int = 50) -> list[float]:
 _TREE_COUNTS = range(150, 601, 50)
 _TREE_DEPTHS = range(3, 10)
 
-# Many large steps only overfit, so no trial goes further in all than the fewest trees do at the highest rate.
-_BOOSTING_STEPS = [
-    {"learning_rate": rate, "n_trees": n_trees}
-    for rate in _by_factors(0.01, 0.3)
-    for n_trees in _TREE_COUNTS
-    if rate * n_trees <= 0.3 * min(_TREE_COUNTS)
-]
-
 LOGISTIC = Family(
     "logistic",
     LogisticSettings,
@@ -103,7 +95,8 @@ BOOSTED = Family(
     train_trees,
     ClassBalance.positives_raised,
     space=[
-        _BOOSTING_STEPS,
+        _axis(n_trees=_TREE_COUNTS),
+        _axis(learning_rate=_by_factors(0.01, 0.3)),
         _axis(max_depth=_TREE_DEPTHS),
         _axis(row_share=_evenly(0.6, 1)),
         _axis(feature_share=_evenly(0.6, 1)),

@@ -22,12 +22,12 @@ SIDE = 16
 
 def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pairs: int) -> PairedModel:
     """Rank all pairs of features by what the single terms leave unexplained, in one scan, and boost the strongest."""
-    edges = [each.edges(SIDE) for each in training.parts[fit.part].distributions]
+    edges = [each.edges(SIDE) for each in training.distributions(fit.part)]
 
     def binned(chunk: Chunk) -> Chunk:
         return chunk._replace(x=bin_numbers(chunk.x, edges), margins=singles.margin(chunk.x)[None])
 
-    rows = training.rows.rewritten(binned)
+    rows = training.rows.of_parts([fit.part]).viewed(binned)
     deciders = {(first,): lambda slopes: _best_quadrants(slopes)[0] for first in range(len(edges) - 1)}
     found = rows.scan(partial(_two_way_histograms, fit), deciders)
     gains = {(a, b): float(found[(a,)][b - a - 1]) for a, b in combinations(range(len(edges)), 2)}
@@ -39,7 +39,7 @@ def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pa
         return chunk._replace(x=np.array([chunk.x[a] * SIDE + chunk.x[b] for a, b in chosen]))
 
     ((shift, tables),) = boost_tables(
-        rows.rewritten(in_pair_cells), [fit], [(len(chosen), SIDE**2)], [lambda slopes: _best_quadrants(slopes)[1]]
+        rows.viewed(in_pair_cells), [fit], [(len(chosen), SIDE**2)], [lambda slopes: _best_quadrants(slopes)[1]]
     )
     pairs = (
         PairTerm((a, b), (edges[a], edges[b]), table[: len(edges[a]) + 1, : len(edges[b]) + 1], gains[a, b])

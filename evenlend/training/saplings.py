@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from evenlend.models.routing import Routes, route
-from evenlend.training.binning import TREE_BINS
+from evenlend.training.binning import TreeColumns
 from evenlend.training.gradients import TINY, PackedSlopes, split_gain
 from evenlend.training.tree_settings import TreeSettings
 
@@ -22,12 +22,15 @@ class BinnedRows(NamedTuple):
 
     bins: np.ndarray
     answers: np.ndarray
+    n_bins: int
 
     @classmethod
-    def of(cls, bins: np.ndarray, n_numeric: int) -> BinnedRows:
-        cuts = np.arange(TREE_BINS, dtype=bins.dtype)[:, None]
+    def of(cls, layout: TreeColumns, x: np.ndarray) -> BinnedRows:
+        bins, n_numeric = layout.encode(x).astype(np.int16), len(layout.edges)
+        cuts = np.arange(layout.n_bins, dtype=bins.dtype)[:, None]
         goes_right = (own >= cuts if column < n_numeric else own == cuts for column, own in enumerate(bins))
-        return cls(bins.astype(np.int32), np.vstack([np.packbits(flags, axis=1) for flags in goes_right]))
+        answers = np.vstack([np.packbits(flags, axis=1) for flags in goes_right])
+        return cls(bins.astype(np.int32), answers, layout.n_bins)
 
 
 class Sapling(NamedTuple):
@@ -65,16 +68,16 @@ class Sapling(NamedTuple):
 
     def routes(self, rows: BinnedRows) -> Routes:
         columns, cuts, children = self.nodes()
-        return route(rows.answers, rows.bins.shape[1], columns * TREE_BINS + cuts, children)
+        return route(rows.answers, rows.bins.shape[1], columns * rows.n_bins + cuts, children)
 
     def level_histograms(self, rows: BinnedRows, slopes: PackedSlopes) -> np.ndarray:
         """The slopes summed by candidate column, open node and bin."""
         # The nodes that are closed already share one histogram, which is cut off below.
         histogram_no = np.maximum(np.arange(self.n_nodes) - self.splits.shape[1] + 1, 0).astype(np.int32)
-        first_cell = self.routes(rows).look_up(histogram_no * TREE_BINS)
+        first_cell = self.routes(rows).look_up(histogram_no * rows.n_bins)
         cells = (first_cell + rows.bins[column] for column in self.candidates[self.depth].tolist())
-        sums = slopes.histograms(cells, (self.n_open + 1) * TREE_BINS)
-        return sums.reshape(2, -1, self.n_open + 1, TREE_BINS)[:, :, 1:]
+        sums = slopes.histograms(cells, (self.n_open + 1) * rows.n_bins)
+        return sums.reshape(2, -1, self.n_open + 1, rows.n_bins)[:, :, 1:]
 
     def leaf_sums(self, rows: BinnedRows, slopes: np.ndarray) -> np.ndarray:
         """By leaf, the summed slopes and below them the number of rows."""
@@ -88,7 +91,7 @@ def best_splits(settings: TreeSettings, columns: np.ndarray, n_numeric: int, his
     right = np.where((columns < n_numeric)[:, None, None], upwards, histograms)
     gain = split_gain(upwards[..., :1] - right, right, settings.min_leaf_weight, settings.leaf_penalty)
     by_node = gain[..., 1:].swapaxes(0, 1).reshape(histograms.shape[2], -1)
-    place, cut = np.divmod(by_node.argmax(axis=1), TREE_BINS - 1)
+    place, cut = np.divmod(by_node.argmax(axis=1), histograms.shape[3] - 1)
     return np.array([columns[place], cut + 1]) * (by_node.max(axis=1) > settings.min_gain + TINY)
 
 

@@ -8,8 +8,9 @@ longest fit, however many fits it has.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -29,7 +30,6 @@ Decider = Callable[[np.ndarray], np.ndarray]
 MAX_FAN_IN = 256
 ARRAYS_PER_BATCH = 32
 
-BINNED_SCHEMA = "part int, key bigint, label int, weight double, x array<smallint>, margins array<double>"
 ARRAY_SCHEMA = "key array<bigint>, shape array<bigint>, kind string, cells binary"
 
 
@@ -47,38 +47,75 @@ class Chunk(NamedTuple):
     x: np.ndarray
     margins: np.ndarray
 
+    def margin_of(self, fit_no: int) -> np.ndarray:
+        """All margins are 0 until some are stored."""
+        return self.margins[fit_no] if len(self.margins) else np.zeros(len(self.label))
+
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """A checkpointed DataFrame in ``n_tasks`` partitions, whose columns are the fields of ``Chunk``."""
+    """A checkpointed DataFrame in ``n_tasks`` partitions that holds each row once, with its raw values and its fold.
+
+    Part k is the rows outside fold k. Inside the tasks, ``view`` turns the raw values into the features of a part.
+    """
 
     frame: DataFrame
+    n_rows: int
     n_tasks: int
+    parts: Sequence[int]
+    view: Callable[[Chunk], Chunk]
+
+    def viewed(self, change: Callable[[Chunk], Chunk]) -> TrainingRows:
+        """The rows as ``change`` makes them in every scan. Nothing is stored."""
+        view = self.view
+        return replace(self, view=lambda chunk: change(view(chunk)))
+
+    def of_parts(self, parts: Iterable[int]) -> TrainingRows:
+        return replace(self, parts=sorted(set(parts)))
 
-    def rewritten(self, change: Callable[[Chunk], Chunk]) -> TrainingRows:
-        """The rows with the bin numbers and margins that ``change`` gives them."""
+    def with_margins(self, compute: Callable[[Chunk], KeyedArrays], n_fits: int) -> TrainingRows:
+        """Store the rows anew, with the margins that ``compute`` gives by the number of their fit."""
+        parts, view = self.parts, self.view
 
         def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in map(change, _read_chunks(batches)):
-                typed = chunk._replace(part=np.full(len(chunk.key), chunk.part, np.int32), x=chunk.x.astype(np.int16))
-                yield pa.record_batch(list(map(as_column, typed)), Chunk._fields)
+            for batch in chunks(batches):
+                margins = np.zeros((n_fits, len(batch)))
+                for part in parts:
+                    for fit_no, margin in compute(view(_as_chunk(part, batch))):
+                        margins[fit_no] = margin
+                yield batch.drop_columns("margins").append_column("margins", as_column(margins))
 
-        return TrainingRows(materialize(self.frame.mapInArrow(rewrite, BINNED_SCHEMA)), self.n_tasks)
+        return replace(self, frame=materialize(self.frame.mapInArrow(rewrite, self.frame.schema.toNullable())))
+
+    def deal_out(self, jobs: Sequence[tuple[int, Callable[[list[Chunk]], KeyedArrays]]]) -> dict[Key, np.ndarray]:
+        """Give each job a task with all rows of its part, and collect the models' arrays. Check ``n_rows`` first."""
+        view = self.view
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            received = list(batches)
+            part, job = jobs[received[0]["job"][0].as_py()]
+            return _write_arrays(job(list(_read_chunks([part], view, received))))
+
+        copies = self.frame.withColumn("job", F.explode(F.lit(list(range(len(jobs))))))
+        results = copies.repartitionById(len(jobs), "job").mapInArrow(run, ARRAY_SCHEMA)
+        return dict(_read_arrays(results.toArrow().to_batches()))
 
     def scan(self, measure: Callable[[Chunk], KeyedArrays], deciders: Mapping[Key, Decider]) -> dict[Key, np.ndarray]:
         """Add up by key the arrays that ``measure`` makes of each chunk, and collect each decider's answer.
 
-        The keys and the sizes of the arrays must depend on the models only, never on the number of rows.
+        The keys and the sizes of the arrays must depend on the models only, never on the number of rows. A key
+        without a decider is an error, so no more is collected than one answer per decider.
         """
+        read_chunks = partial(_read_chunks, self.parts, self.view)
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_arrays(_totals(pair for chunk in _read_chunks(batches) for pair in measure(chunk)))
+            return _write_arrays(totals_by_key(pair for chunk in read_chunks(batches) for pair in measure(chunk)))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_arrays(_totals(_read_arrays(batches)))
+            return _write_arrays(totals_by_key(_read_arrays(batches)))
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_arrays((key, deciders[key](total)) for key, total in _totals(_read_arrays(batches)))
+            return _write_arrays((key, deciders[key](total)) for key, total in totals_by_key(_read_arrays(batches)))
 
         sums = self.frame.mapInArrow(measure_task, ARRAY_SCHEMA)
         if self.n_tasks > MAX_FAN_IN:
@@ -89,16 +126,21 @@ class TrainingRows:
         return dict(_read_arrays(decisions.toArrow().to_batches()))
 
 
-def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+def _as_chunk(part: int, rows: pa.RecordBatch) -> Chunk:
+    scalars = (rows[name].to_numpy() for name in ("key", "label", "weight"))
+    return Chunk(part, *scalars, as_matrix(rows["x"]), as_matrix(rows["margins"]))
+
+
+def _read_chunks(
+    parts: Sequence[int], view: Callable[[Chunk], Chunk], batches: Iterable[pa.RecordBatch]
+) -> Iterator[Chunk]:
     for batch in chunks(batches):
-        parts = batch["part"].to_numpy()
-        for part in np.unique(parts).tolist():
-            own = batch.filter(parts == part)
-            scalars = (own[name].to_numpy() for name in ("key", "label", "weight"))
-            yield Chunk(part, *scalars, as_matrix(own["x"]), as_matrix(own["margins"]))
+        for part in parts:
+            if len(own := batch.filter(batch["fold"].to_numpy() != part)):
+                yield view(_as_chunk(part, own))
 
 
-def _totals(arrays: KeyedArrays) -> KeyedArrays:
+def totals_by_key(arrays: KeyedArrays) -> KeyedArrays:
     totals: dict[Key, np.ndarray] = {}
     for key, amounts in arrays:
         if key in totals:

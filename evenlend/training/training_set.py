@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from threading import Lock
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenlend.functions.draws import random_bits, uniform
+from evenlend.functions.values import present
 from evenlend.models.preprocessing import Preprocessor, fit_preprocessors
 from evenlend.operators.sampling import fold_number
 from evenlend.operators.weights import ClassBalance
@@ -25,6 +27,8 @@ from evenlend.training.scans import Chunk, TrainingRows
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+NO_FOLD = -1
+
 
 class Fit(NamedTuple):
     """One model to train: its settings, the part it learns from and how that part's rows are weighted."""
@@ -45,67 +49,88 @@ class Part(NamedTuple):
     member: Column
     classes: ClassBalance
     preprocessor: Preprocessor
-    distributions: Sequence[Distribution]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One or more parts of a dataset's training rows. ``rows`` holds a row once for every part that it is in."""
+    """One or more parts of a dataset's training rows. ``rows`` holds each row once, however many parts it is in."""
 
     dataset: Dataset
     parts: Sequence[Part]
     rows: TrainingRows
+    _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def whole(cls, dataset: Dataset) -> TrainingSet:
         """A single part: all training rows."""
-        return cls._build(dataset, [F.lit(True)])
+        return cls._build(dataset, F.lit(NO_FOLD), 1)
 
     @classmethod
     def folds(cls, dataset: Dataset, n_folds: int) -> TrainingSet:
         """For cross-validation: part k holds the training rows outside fold k."""
         fold = fold_number(dataset.training, dataset.key, LABEL, n_folds, dataset.seed)
-        folded = replace(dataset, rows=dataset.rows.withColumn("_fold", fold))
-        return cls._build(folded, [F.col("_fold") != number for number in range(n_folds)])
+        return cls._build(replace(dataset, rows=dataset.rows.withColumn("_fold", fold)), F.col("_fold"), n_folds)
+
+    def distributions(self, part: int) -> Sequence[Distribution]:
+        """The distribution of each feature of a part. One scan finds those of all parts, when one is first needed."""
+        with self._lock:
+            return self._distributions[part]
+
+    @cached_property
+    def _distributions(self) -> list[list[Distribution]]:
+        members, _, preprocessors = zip(*self.parts)
+        return feature_distributions(self.dataset.training, self.dataset.numeric, members, preprocessors)
 
     @classmethod
-    def _build(cls, dataset: Dataset, members: Sequence[Column]) -> TrainingSet:
-        rows = dataset.training
+    def _build(cls, dataset: Dataset, fold: Column, n_parts: int) -> TrainingSet:
+        rows, members = dataset.training, [fold != number for number in range(n_parts)]
         sizes = (F.array(*(F.count_if(member & (F.col(LABEL) == y)) for y in (0, 1))) for member in members)
-        counts, preprocessors = concurrently(
+        (n_rows, *counts), preprocessors = concurrently(
             rows.sparkSession,
-            rows.agg(*sizes).first,
+            rows.agg(F.count("*"), *sizes).first,
             lambda: fit_preprocessors(rows, dataset.numeric, dataset.categorical, members),
         )
         if not all(map(all, counts)):
             raise ValueError("a model needs training rows of both classes")
-
-        distributions, vectors = concurrently(
-            rows.sparkSession,
-            lambda: feature_distributions(rows, dataset.numeric, members, preprocessors),
-            lambda: _store_vectors(dataset, members, preprocessors, sum(map(sum, counts))),
-        )
-        classes = [ClassBalance(*pair) for pair in counts]
-        return cls(dataset, list(map(Part, members, classes, preprocessors, distributions)), vectors)
-
-
-def _store_vectors(
-    dataset: Dataset, members: Sequence[Column], preprocessors: Sequence[Preprocessor], n_rows: int
-) -> TrainingRows:
-    """Deal the parts' vectors out evenly, one part after the other, so that a task works for as few fits as it can."""
-    parts = (
-        dataset.training.where(member).select(
-            F.lit(number).alias("part"),
-            random_bits("resampling", dataset.seed, dataset.key).alias("key"),
-            F.col(LABEL).cast("int").alias("label"),
-            "weight",
-            preprocessor.vector().alias("x"),
-            F.array().cast("array<double>").alias("margins"),
-        )
-        for number, (member, preprocessor) in enumerate(zip(members, preprocessors))
+        parts = list(map(Part, members, (ClassBalance(*pair) for pair in counts), preprocessors))
+        return cls(dataset, parts, _store_rows(dataset, fold, preprocessors, n_rows))
+
+
+def _store_rows(dataset: Dataset, fold: Column, preprocessors: Sequence[Preprocessor], n_rows: int) -> TrainingRows:
+    """Deal the rows out evenly as vectors of raw values. A category is its number among those of all parts, from 1."""
+    categories: dict[str, list[str]] = {}
+    for encoding in (each for preprocessor in preprocessors for each in preprocessor.categorical):
+        categories[encoding.column] = sorted({*categories.get(encoding.column, ()), *encoding.categories})
+    numbers = (F.array_position(F.lit(own), F.col(name).cast("string")) for name, own in categories.items())
+    rows = dataset.training.select(
+        fold.cast("int").alias("fold"),
+        random_bits("resampling", dataset.seed, dataset.key).alias("key"),
+        F.col(LABEL).cast("int").alias("label"),
+        "weight",
+        F.array(*map(present, dataset.numeric), *numbers).cast("array<double>").alias("x"),
+        F.array().cast("array<double>").alias("margins"),
     )
-    cores = dataset.rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
-    n_tasks = min(max(n_rows // MIN_ROWS_PER_TASK, len(members)), cores * waves)
-    task = F.floor((F.col("part") + uniform("task", dataset.seed, "key")) * (n_tasks / len(members))).cast("int")
-    return TrainingRows(materialize(reduce(DataFrame.union, parts).repartitionById(n_tasks, task)), n_tasks)
+    cores, work = dataset.rows.sparkSession.sparkContext.defaultParallelism, n_rows * len(preprocessors)
+    waves = math.ceil(work / (cores * MAX_ROWS_PER_TASK))
+    n_tasks = min(max(n_rows // MIN_ROWS_PER_TASK, 1), cores * waves)
+    task = F.floor(uniform("task", dataset.seed, "key") * n_tasks).cast("int")
+    view = partial(_preprocessed, dataset.numeric, categories, preprocessors)
+    stored = materialize(rows.repartitionById(n_tasks, task))
+    return TrainingRows(stored, n_rows, n_tasks, range(len(preprocessors)), view)
+
+
+def _preprocessed(
+    numeric: Sequence[str], categories: Mapping[str, list[str]], preprocessors: Sequence[Preprocessor], chunk: Chunk
+) -> Chunk:
+    """What ``Preprocessor.vector`` gives for the chunk's part, from the stored raw values."""
+    preprocessor, raw = preprocessors[chunk.part], dict(zip([*numeric, *categories], chunk.x))
+
+    def filled(column: str, value: float) -> np.ndarray:
+        return np.where(np.isnan(raw[column]), value, raw[column])
+
+    slots = [(filled(each.column, each.fill_value) - each.center) / each.spread for each in preprocessor.numeric]
+    for each in preprocessor.categorical:
+        number = {category: place for place, category in enumerate(categories[each.column], 1)}
+        values = filled(each.column, number[each.fill_value])
+        slots += [values == number[category] for category in each.categories]
+    return chunk._replace(x=np.array(slots, float).reshape(-1, len(chunk.label)))

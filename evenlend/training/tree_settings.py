@@ -15,8 +15,8 @@ from evenlend.training.gradients import log_loss_slopes, newton_step
 class BoostingSettings:
     """Stochastic gradient boosting under logistic loss, with Newton leaves (Friedman 2002; Chen and Guestrin 2016).
 
-    The trees are added in at least ``min_cohorts`` cohorts, and those of a cohort correct the same residuals. With
-    ``min_cohorts = n_trees`` the leaves of every tree see all earlier trees, at the price of a scan per tree.
+    Every tree's splits and leaves correct all the trees before it. A feature is split at the borders of ``max_bins``
+    quantile bins.
     """
 
     n_trees: int = 400
@@ -27,14 +27,10 @@ class BoostingSettings:
     min_leaf_weight: int = 10
     min_gain: float = 0.0
     leaf_penalty: float = 5.0
-    min_cohorts: int = 16
+    max_bins: int = 32
 
     learns_from_margin = True
 
-    def cohort_size(self) -> int:
-        """Together, the trees of a cohort may take one Newton step at most."""
-        return max(min(math.ceil(self.n_trees / self.min_cohorts), int(1 / self.learning_rate)), 1)
-
     def columns_per_level(self, n_columns: int) -> int:
         return math.ceil(self.feature_share * n_columns)
 
@@ -56,14 +52,12 @@ class ForestSettings:
     max_depth: int = 7
     row_share: float = 0.8
     min_leaf_weight: int = 20
+    max_bins: int = 32
 
     learns_from_margin = False
     min_gain = 0.0
     leaf_penalty = 0.0
 
-    def cohort_size(self) -> int:
-        return self.n_trees
-
     def columns_per_level(self, n_columns: int) -> int:
         return math.ceil(math.sqrt(n_columns))
 

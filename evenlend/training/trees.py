@@ -1,13 +1,16 @@
-"""Growing tree ensembles from histograms that Spark sums over all training rows.
+"""Growing tree ensembles from histograms of all training rows.
 
-Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan sets their leaves. One at a time,
-400 trees of depth 3 would take 1,600 scans. So trees start in cohorts, a new cohort with every scan, and each scan
-advances all unfinished trees of all fits. That model then takes 19 scans.
+Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan sets their leaves. A boosted tree
+starts only when the one before it is finished. A forest's trees are independent, so many grow at once, and every scan
+serves all fits in training.
+
+Boosting thus takes thousands of scans. Where a fit's rows are few enough for one task, a Spark job per scan would be
+all overhead, so the fits are dealt out instead and each task scans its own copy. Sums are exact, and both plans give
+the same trees.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,66 +19,79 @@ import numpy as np
 
 from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.operators.resampling import draws
-from evenlend.training.binning import TREE_BINS, TreeColumns
+from evenlend.training.binning import TreeColumns
 from evenlend.training.gradients import PackedSlopes, on_grid
 from evenlend.training.saplings import NO_SPLITS, BinnedRows, Sapling, best_splits, leaf_values_and_covers
-from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays
+from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays, TrainingRows, totals_by_key
 from evenlend.training.training_set import Fit, TrainingSet
 
-# What a fit's histograms may take of a task's memory. Cohorts are made smaller to stay within it.
-HISTOGRAM_BYTES_PER_FIT = 256 * 2**20
+# What the histograms of all growing trees may take of a task's memory. Further trees wait; no model depends on this.
+HISTOGRAM_BYTES_PER_TASK = 512 * 2**20
+
+MAX_ROWS_FOR_A_TASK_PER_FIT = 200_000
 
 # Tasks add recently finished trees to the stored margins on their own, until that costs more than storing them anew.
 MAX_UNSTORED_TREES = 100
 
+SPLITS, LEAVES = 0, 1
+
 
 class _Step(NamedTuple):
     """What one scan does for one fit. ``unstored`` has the finished trees that its stored margins lack."""
 
     number: int
     fit: Fit
-    margin_no: int
-    n_numeric: int
+    layout: TreeColumns
     growing: dict[int, Sapling]
     unstored: list[tuple[Sapling, np.ndarray]]
 
-    def margin(self, chunk: Chunk, rows: BinnedRows) -> np.ndarray:
-        recent = (tree.routes(rows).look_up(values) for tree, values in self.unstored)
-        return sum(recent, start=chunk.margins[self.margin_no])
+    def margin(self, stored: np.ndarray, rows: BinnedRows) -> np.ndarray:
+        return sum((tree.routes(rows).look_up(values) for tree, values in self.unstored), start=stored)
 
-    def measure(self, chunk: Chunk, rows: BinnedRows) -> KeyedArrays:
+    def samples(self, chunk: Chunk, margin: np.ndarray) -> Iterator[_Sample]:
+        """The rows as each growing tree sees them."""
         settings = self.fit.settings
-        slopes = on_grid(self.fit.row_weights(chunk) * settings.slopes(self.margin(chunk, rows), chunk.label))
-        copies_by_draw, drawn = settings.copies_by_draw(), draws(chunk.key, min(self.growing), len(self.growing))
+        slopes = on_grid(self.fit.row_weights(chunk) * settings.slopes(margin, chunk.label))
+        copies_by_draw = settings.copies_by_draw()
         packed = PackedSlopes.of(slopes, max_copies=int(copies_by_draw.max()))
-        for (tree_no, tree), own_draws in zip(self.growing.items(), drawn):
+        for own_draws in draws(chunk.key, min(self.growing), len(self.growing)):
+            yield _Sample(slopes, packed, copies_by_draw.take(own_draws))
+
+    def measure(self, rows: BinnedRows, samples: Iterator[_Sample] | Sequence[_Sample]) -> KeyedArrays:
+        for (tree_no, tree), sample in zip(self.growing.items(), samples):
             if tree.is_grown:
-                yield (self.number, tree_no), tree.leaf_sums(rows, slopes * copies_by_draw.take(own_draws))
+                yield (self.number, tree_no), tree.leaf_sums(rows, sample.slopes * sample.copies)
             elif tree.n_open:
-                yield (self.number, tree_no), tree.level_histograms(rows, packed.times(copies_by_draw.take(own_draws)))
+                yield (self.number, tree_no), tree.level_histograms(rows, sample.packed.times(sample.copies))
 
     def deciders(self) -> dict[Key, Decider]:
         def decider(tree: Sapling) -> Decider:
             if tree.is_grown:
                 return partial(leaf_values_and_covers, self.fit.settings)
-            return partial(best_splits, self.fit.settings, tree.candidates[tree.depth], self.n_numeric)
+            return partial(best_splits, self.fit.settings, tree.candidates[tree.depth], len(self.layout.edges))
 
         return {(self.number, tree_no): decider(tree) for tree_no, tree in self.growing.items()}
 
 
+class _Sample(NamedTuple):
+    """The slopes of some rows, and how often a tree's sample holds each row."""
+
+    slopes: np.ndarray
+    packed: PackedSlopes
+    copies: np.ndarray
+
+
 class _Growth:
     """The trees of one fit between scans."""
 
-    def __init__(self, number: int, fits: Sequence[Fit], layout: TreeColumns, seed: int) -> None:
-        self.number, self.fit, self.layout = number, fits[number], layout
-        self.margin_no = sum(earlier.part == self.fit.part for earlier in fits[:number])
-        settings = self.fit.settings
+    def __init__(self, number: int, fit: Fit, layout: TreeColumns, seed: int) -> None:
+        self.number, self.fit, self.layout = number, fit, layout
+        settings = fit.settings
         n_tried = settings.columns_per_level(layout.n_columns)
         lots = np.random.default_rng(seed).random((settings.n_trees, settings.max_depth, layout.n_columns))
         self.trees = list(map(Sapling, lots.argsort()[..., :n_tried].astype(np.int16)))
-        bytes_per_tree = 2**settings.max_depth * n_tried * TREE_BINS * 16
-        self.cohort_size = max(min(settings.cohort_size(), HISTOGRAM_BYTES_PER_FIT // bytes_per_tree), 1)
-        self.n_started = self.cohort_size
+        self.bytes_per_tree = 2 ** (settings.max_depth - 1) * n_tried * layout.n_bins * 16
+        self.n_started = 0
         self.leaves: list[np.ndarray] = []
         self.unstored: list[tuple[Sapling, np.ndarray]] = []
 
@@ -83,12 +99,20 @@ class _Growth:
     def is_done(self) -> bool:
         return len(self.leaves) == len(self.trees)
 
+    @property
+    def n_growing(self) -> int:
+        return self.n_started - len(self.leaves)
+
+    def start_trees(self, at_most: int) -> None:
+        ready = len(self.leaves) + 1 if self.fit.settings.learns_from_margin else len(self.trees)
+        self.n_started = min(self.n_started + at_most, ready)
+
     def step(self) -> _Step:
         growing = {tree_no: self.trees[tree_no] for tree_no in range(len(self.leaves), self.n_started)}
-        return _Step(self.number, self.fit, self.margin_no, len(self.layout.edges), growing, self.unstored)
+        return _Step(self.number, self.fit, self.layout, growing, self.unstored)
 
     def advance(self, decisions: Mapping[Key, np.ndarray]) -> None:
-        """Deepen or finish every growing tree, and start another cohort."""
+        """Deepen or finish every growing tree."""
         for tree_no in range(len(self.leaves), self.n_started):
             tree, decision = self.trees[tree_no], decisions.get((self.number, tree_no), NO_SPLITS)
             if not tree.is_grown:
@@ -97,7 +121,12 @@ class _Growth:
             self.leaves.append(decision)
             if self.fit.settings.learns_from_margin:
                 self.unstored.append((tree, decision[0]))
-        self.n_started = min(self.n_started + self.cohort_size, len(self.trees))
+
+    def adopt(self, grown: Mapping[Key, np.ndarray]) -> None:
+        """Take over the trees that ``_grow_alone`` has grown."""
+        for tree_no, tree in enumerate(self.trees):
+            self.trees[tree_no] = tree._replace(splits=grown[self.number, tree_no, SPLITS].astype(np.int16))
+            self.leaves.append(grown[self.number, tree_no, LEAVES])
 
     def model(self, features: tuple[str, ...]) -> TreeEnsemble:
         sizes = [tree.n_nodes for tree in self.trees]
@@ -123,42 +152,68 @@ class _Growth:
 
 def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Grow the ensembles of all fits, whose settings are ``BoostingSettings`` or ``ForestSettings``."""
-    layouts = [TreeColumns.of(part.preprocessor, part.distributions) for part in training.parts]
-    growths = [_Growth(number, fits, layouts[fit.part], training.dataset.seed) for number, fit in enumerate(fits)]
-    rows = training.rows.rewritten(partial(_binned, layouts, Counter(fit.part for fit in fits)))
 
+    def layout(fit: Fit) -> TreeColumns:
+        preprocessor = training.parts[fit.part].preprocessor
+        return TreeColumns.of(preprocessor, training.distributions(fit.part), fit.settings.max_bins)
+
+    growths = [_Growth(number, fit, layout(fit), training.dataset.seed) for number, fit in enumerate(fits)]
+    if all(fit.settings.learns_from_margin for fit in fits) and training.rows.n_rows <= MAX_ROWS_FOR_A_TASK_PER_FIT:
+        grown = training.rows.deal_out([(growth.fit.part, partial(_grow_alone, growth)) for growth in growths])
+        for growth in growths:
+            growth.adopt(grown)
+    else:
+        _grow_together(training.rows, growths)
+    return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
+
+
+def _grow_together(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
     while active := [growth for growth in growths if not growth.is_done]:
         if any(len(growth.unstored) >= MAX_UNSTORED_TREES for growth in active):
-            rows = rows.rewritten(partial(_with_current_margins, [growth.step() for growth in active]))
+            rows = rows.with_margins(partial(_current_margins, [growth.step() for growth in active]), len(growths))
             for growth in active:
                 growth.unstored = []
-        steps = [growth.step() for growth in active]
+        for growth in active:
+            used = sum(each.n_growing * each.bytes_per_tree for each in active)
+            growth.start_trees(max((HISTOGRAM_BYTES_PER_TASK - used) // growth.bytes_per_tree, 0 if used else 1))
+
+        steps = [growth.step() for growth in active if growth.n_growing]
         deciders = {key: decider for step in steps for key, decider in step.deciders().items()}
-        decisions = rows.scan(partial(_measure, steps), deciders)
+        decisions = rows.of_parts(step.fit.part for step in steps).scan(partial(_measure, steps), deciders)
         for growth in active:
             growth.advance(decisions)
-    return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
 
 
-def _binned(layouts: Sequence[TreeColumns], fits_per_part: Mapping[int, int], chunk: Chunk) -> Chunk:
-    margins = np.zeros((fits_per_part[chunk.part], len(chunk.label)))
-    return chunk._replace(x=layouts[chunk.part].encode(chunk.x), margins=margins)
+def _grow_alone(growth: _Growth, chunks: Sequence[Chunk]) -> KeyedArrays:
+    binned = [BinnedRows.of(growth.layout, chunk.x) for chunk in chunks]
+    margins = [chunk.margin_of(growth.number) for chunk in chunks]
+    while not growth.is_done:
+        growth.start_trees(1)
+        margins, growth.unstored = list(map(growth.step().margin, margins, binned)), []
+        samples = [list(growth.step().samples(chunk, margin)) for chunk, margin in zip(chunks, margins)]
+        while growth.n_growing:
+            step = growth.step()
+            sums = totals_by_key(pair for own in map(step.measure, binned, samples) for pair in own)
+            growth.advance({key: step.deciders()[key](total) for key, total in sums})
+    for tree_no, (tree, leaves) in enumerate(zip(growth.trees, growth.leaves)):
+        yield (growth.number, tree_no, SPLITS), tree.splits
+        yield (growth.number, tree_no, LEAVES), leaves
 
 
-def _steps_of(chunk: Chunk, steps: Sequence[_Step]) -> Iterator[tuple[_Step, BinnedRows]]:
-    """The steps of the fits that learn from a chunk, each with the chunk's rows."""
-    if own := [step for step in steps if step.fit.part == chunk.part]:
-        rows = BinnedRows.of(chunk.x, own[0].n_numeric)
-        yield from ((step, rows) for step in own)
+def _steps_of(chunk: Chunk, steps: Sequence[_Step]) -> Iterator[tuple[_Step, BinnedRows, np.ndarray]]:
+    """The steps of the fits that learn from a chunk, each with the chunk's binned rows and their current margins."""
+    own = [step for step in steps if step.fit.part == chunk.part]
+    layouts = {step.layout.n_bins: step.layout for step in own}
+    binned = {n_bins: BinnedRows.of(layout, chunk.x) for n_bins, layout in layouts.items()}
+    for step in own:
+        rows = binned[step.layout.n_bins]
+        yield step, rows, step.margin(chunk.margin_of(step.number), rows)
 
 
-def _with_current_margins(steps: Sequence[_Step], chunk: Chunk) -> Chunk:
-    margins = chunk.margins.copy()
-    for step, rows in _steps_of(chunk, steps):
-        margins[step.margin_no] = step.margin(chunk, rows)
-    return chunk._replace(margins=margins)
+def _current_margins(steps: Sequence[_Step], chunk: Chunk) -> KeyedArrays:
+    return (((step.number,), margin) for step, _, margin in _steps_of(chunk, steps))
 
 
 def _measure(steps: Sequence[_Step], chunk: Chunk) -> KeyedArrays:
-    for step, rows in _steps_of(chunk, steps):
-        yield from step.measure(chunk, rows)
+    for step, rows, margin in _steps_of(chunk, steps):
+        yield from step.measure(rows, step.samples(chunk, margin))
