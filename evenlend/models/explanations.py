@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,11 @@ from evenlend.functions.values import add_up, doubles, present
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.linear import LinearModel
 from evenlend.models.matrices import as_matrix, chunks, map_vectors
+from evenlend.models.pair_terms import PairedModel
 from evenlend.models.scorer import Scorer
 from evenlend.models.trees import TreeEnsemble
 from evenlend.operators.correlation import pearson
+from evenlend.operators.metrics import predict
 from evenlend.operators.ordering import top_ranked
 from evenlend.operators.quantiles import as_series, summarize_series
 from evenlend.operators.significance import P_VALUE_DECIMALS
@@ -100,6 +102,47 @@ def leading(strength: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(-strength.T, axis=1, kind="stable")[:, :k].T.astype(np.int32)
 
 
+def reasons(
+    df: DataFrame,
+    keep: Sequence[str],
+    vector: Column,
+    model: LinearModel | TreeEnsemble | AdditiveModel | PairedModel,
+    max_reasons: int,
+    shown: Callable[[int, np.ndarray], np.ndarray] = lambda slot, values: values,
+) -> DataFrame:
+    """The features that push each row most towards default, by ``reason_no`` from 1. A row without any gets number 0.
+
+    ``shown`` turns a slot's values into the ``feature_value`` to report. A two-way term has none.
+    """
+
+    def strongest_pushes(x: np.ndarray) -> list[np.ndarray]:
+        shares = model.contributions(x)
+        slots, values = leading(shares, max_reasons), np.full(shares.shape, np.nan)
+        values[: len(x)] = [shown(slot, own) for slot, own in enumerate(x)]
+        return [slots, np.take_along_axis(values, slots, axis=0), np.take_along_axis(shares, slots, axis=0)]
+
+    arrays = {"slot": "array<int>", "value": "array<double>", "share": "array<double>"}
+    is_reason = F.col("push.share") > 0
+    return (
+        map_vectors(df, keep, vector, strongest_pushes, arrays)
+        .select(*keep, F.posexplode(F.arrays_zip(*arrays)).alias("place", "push"))
+        .where(is_reason | (F.col("place") == 0))
+        .select(
+            *keep,
+            F.when(is_reason, F.col("place") + 1).otherwise(0).alias("reason_no"),
+            F.when(is_reason, name_of_slot(model.features, F.col("push.slot"))).alias("feature"),
+            F.when(is_reason, F.col("push.value")).alias("feature_value"),
+            F.when(is_reason, F.col("push.share")).alias("attribution"),
+        )
+    )
+
+
+def decline_reasons(scorer: Scorer, df: DataFrame, key: str, max_reasons: int = 4) -> DataFrame:
+    """The ``reasons`` of the rows that a trained model declines, with the values in the units of the raw columns."""
+    declined = scorer.score(df, [key, scorer.preprocessor.vector().alias("x")]).where(predict() == 1)
+    return reasons(declined, [key, "score"], F.col("x"), scorer.model, max_reasons, scorer.preprocessor.in_own_units)
+
+
 def _ranked(means: DataFrame, model_name: str) -> DataFrame:
     ranked = top_ranked(means, [-F.col("importance"), F.col("feature")])
     return ranked.select(F.lit(model_name).alias("model_name"), "*")

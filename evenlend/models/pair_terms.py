@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.matrices import bin_numbers, sigmoid
 from evenlend.models.preprocessing import Preprocessor
-from evenlend.runtime import small_table
+from evenlend.runtime import collect_bounded, small_table
 
 TERM_SCHEMA = (
     "term string, kind string, feature_a string, edges_a array<double>, feature_b string, edges_b array<double>,"
     " effects array<array<double>>, interaction_gain double"
 )
+STORED_SCHEMA = "term_no int, slots array<int>, edges array<array<double>>, effects array<double>, gain double"
+MAX_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,8 @@ class PairedModel:
     singles: AdditiveModel
     pairs: tuple[PairTerm, ...]
 
+    table_name = "additive_terms"
+
     @property
     def features(self) -> tuple[str, ...]:
         """The name of each term."""
@@ -49,6 +54,30 @@ class PairedModel:
     def score(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.singles.base_value + self.contributions(x).sum(axis=0))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per term. The intercept is a term of no slots."""
+        singles = enumerate(zip(self.singles.edges, self.singles.effects))
+        terms = [
+            ((), (), self.singles.base_value, None),
+            *(((slot,), (edges,), effects, None) for slot, (edges, effects) in singles),
+            *((pair.slots, pair.edges, pair.effects, pair.interaction_gain) for pair in self.pairs),
+        ]
+        rows = [
+            (number, slots, [own.tolist() for own in edges], np.ravel(effects).tolist(), gain)
+            for number, (slots, edges, effects, gain) in enumerate(terms)
+        ]
+        return small_table(spark, rows, STORED_SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> PairedModel:
+        intercept, *terms = sorted(collect_bounded(table, MAX_TERMS, "additive terms"))
+        edges, effects = zip(*((np.array(term.edges[0]), np.array(term.effects)) for term in terms[: len(features)]))
+        pairs = (
+            PairTerm(tuple(slots), tuple(map(np.array, axes)), np.reshape(cells, (len(axes[0]) + 1, -1)), gain)
+            for _, slots, axes, cells, gain in terms[len(features) :]
+        )
+        return cls(AdditiveModel(intercept.effects[0], tuple(features), edges, effects), tuple(pairs))
+
     def terms(self, spark: SparkSession, preprocessor: Preprocessor) -> DataFrame:
         """One row per term with its table of effects, and its edges in the units of the raw columns."""
         names = self.singles.features

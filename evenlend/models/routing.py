@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A path has a bit for every turn.
-MAX_DEPTH = 16
+# A path has a bit for every turn. When the possible paths get this many, those that are taken are numbered anew.
+MAX_PATHS = 2**16
 
 
 class Routes(NamedTuple):
@@ -30,8 +30,8 @@ def route(answers: np.ndarray, n_records: int, question: np.ndarray, children: n
     nodes = ends = np.array([root])
     arrivals, paths = np.full((1, answers.shape[1]), 255, np.uint8), np.zeros(n_records, np.uint16)
     while len(splits := np.flatnonzero(children[nodes, 0] != nodes)):
-        if len(ends) == 2**MAX_DEPTH:
-            raise ValueError(f"a tree may be at most {MAX_DEPTH} splits deep")
+        if len(ends) >= MAX_PATHS:
+            ends, paths = np.unique(ends[paths], return_inverse=True)
         nodes, arrivals = nodes[splits], arrivals[splits]
         right = arrivals & answers[question[nodes]]
         paths = 2 * paths + np.unpackbits(np.bitwise_or.reduce(right), count=n_records)

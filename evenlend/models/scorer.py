@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.linear import LinearModel
 from evenlend.models.matrices import map_vectors
+from evenlend.models.pair_terms import PairedModel
 from evenlend.models.preprocessing import Preprocessor
 from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.sources.sinks import Outputs
-from evenlend.sources.tables import read_table
+from evenlend.sources.tables import table_path
 
-MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, Forest, AdditiveModel)}
+MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, Forest, AdditiveModel, PairedModel)}
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Scorer:
     family: str
     settings: Mapping[str, Any]
     preprocessor: Preprocessor
-    model: LinearModel | TreeEnsemble | AdditiveModel
+    model: LinearModel | TreeEnsemble | AdditiveModel | PairedModel
 
     def score(self, df: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """The ``keep`` columns and ``score``."""
@@ -57,7 +58,8 @@ class Scorer:
     def load(cls, folder: Outputs) -> Scorer:
         description = folder.read_document("model")
         kind, preprocessor = MODEL_KINDS[description["kind"]], Preprocessor.from_document(description["preprocessor"])
-        model = kind.from_table(read_table(folder.spark, folder.folder, kind.table_name), preprocessor.features)
+        table = folder.spark.read.parquet(table_path(folder.folder, kind.table_name))
+        model = kind.from_table(table, preprocessor.features)
         return cls(description["family"], description["settings"], preprocessor, model)
 
 

@@ -24,19 +24,25 @@ def leaf_table(players: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the cover shares of a path's features to their Shapley values for a leaf of 1.
 
     A leaf's share depends on a record only through which of the path's features lead the record away from it (Yang
-    2021). The table has a row per feature and a column for each such subset, numbered by its bits.
+    2021). The function takes these as flags, and gives the values, with a row per feature and a column per record.
 
     A Shapley value is the integral over t from 0 to 1 of a feature's effect when each other feature is present with
     chance t. Here that is a polynomial of degree ``players - 1``, which Gauss-Legendre quadrature integrates exactly.
     """
     points, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
     t, weights = (points + 1) / 2, weights / 2
-    strays = (np.arange(2**players) >> np.arange(players)[:, None] & 1).astype(float)
 
-    def table(reach: np.ndarray) -> np.ndarray:
+    def values(reach: np.ndarray, strays: np.ndarray) -> np.ndarray:
         if_stray = np.outer(reach, 1 - t)
         if_kept = if_stray + t
         arrival = np.exp(np.log(if_stray / if_kept).T @ strays) * (weights * if_kept.prod(axis=0))[:, None]
         return np.where(strays, (-1 / (1 - t)) @ arrival, ((1 - reach)[:, None] / if_kept) @ arrival)
 
+    def table(reach: np.ndarray, strays: np.ndarray) -> np.ndarray:
+        if 2**players > strays.shape[1]:
+            return values(reach, strays)
+        # There are fewer subsets of the features than records, so each subset is worked out once.
+        bits = 1 << np.arange(players, dtype=np.int32)[:, None]
+        return values(reach, np.arange(2**players) & bits > 0).take((strays * bits).sum(axis=0, dtype=np.int32), axis=1)
+
     return table

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evenlend.models.matrices import sigmoid
-from evenlend.models.routing import MAX_DEPTH, route
+from evenlend.models.routing import route
 from evenlend.models.shapley import answer_patterns, leaf_table
 from evenlend.runtime import fetch_bounded
 from evenlend.sources.tables import SCHEMAS, ddl
@@ -86,8 +86,6 @@ class TreeEnsemble:
 
         A tree can tell only a few kinds of record apart, so it is explained once for each kind.
         """
-        if self.depth.max() > MAX_DEPTH:
-            raise ValueError(f"trees deeper than {MAX_DEPTH} splits can't be explained")
         values, source = self._comparable(x)
         tables = {players: leaf_table(players) for players in range(1, self.depth.max() + 1)}
         is_split, shares = ~self.is_leaf, np.zeros(x.shape)
@@ -105,20 +103,19 @@ class TreeEnsemble:
     ) -> dict[int, np.ndarray]:
         """One tree's Shapley values by slot, for records that answer its splits as ``goes_right`` says."""
         shares = defaultdict(float)
-        # A node, the cover share of each feature on its path, and a bit per such feature that led a record astray.
-        pending = [(root, {}, 0)]
+        # A node, the cover share of each feature on its path, and for each such feature the records that it led astray.
+        pending = [(root, {}, {})]
         while pending:
             node, path, strayed = pending.pop()
             if node not in goes_right:
-                table = self.value[node] * tables[len(path)](np.array(list(path.values())))
-                for slot, own in zip(path, table.take(strayed, axis=1)):
+                table = tables[len(path)](np.array(list(path.values())), np.array(list(strayed.values())))
+                for slot, own in zip(path, self.value[node] * table):
                     shares[slot] += own
                 continue
             slot = self.slot[node]
-            bit = 1 << [*path, slot].index(slot)
             for child, turns_away in zip(self.children[node], (goes_right[node], ~goes_right[node])):
                 reach = path.get(slot, 1.0) * self.cover[child] / self.cover[node]
-                pending.append((child, path | {slot: reach}, strayed | turns_away * bit))
+                pending.append((child, path | {slot: reach}, strayed | {slot: strayed.get(slot, False) | turns_away}))
         return shares
 
     def table(self, spark: SparkSession) -> DataFrame:

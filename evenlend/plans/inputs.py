@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.features.accounts import PROTECTED_ATTRIBUTES, recode_accounts, with_account_features
 from evenlend.functions.categories import age_band
 from evenlend.operators.weights import labelled
-from evenlend.settings import SEED
+from evenlend.settings import SEED, TEST_SHARE
 from evenlend.sources import files
-from evenlend.sources.accounts import LoadedAccounts, load_accounts
+from evenlend.sources.accounts import PREPARED_NAME, LoadedAccounts, load_accounts
 from evenlend.sources.mortgage_archives import usable_years, year_status
 from evenlend.sources.tables import ACCOUNT_LABEL, read_table, table_path
 from evenlend.training.dataset import Dataset
@@ -50,6 +53,17 @@ def study_accounts(spark: SparkSession, data_dir: str) -> LoadedAccounts:
     return load_accounts(spark, data_dir)
 
 
-def account_dataset(loaded: LoadedAccounts, seed: int = SEED) -> Dataset:
-    """The labelled accounts with their features, split for training. The protected attributes are no features."""
-    return Dataset.split(with_account_features(loaded.accounts), "id", ACCOUNT_LABEL, PROTECTED_ATTRIBUTES, seed)
+def real_accounts(spark: SparkSession, data_dir: str) -> LoadedAccounts:
+    """Like ``study_accounts``, for jobs that decide about people: these fail rather than use stand-ins."""
+    sources = (table_path(data_dir, "card_accounts"), f"{data_dir}/{PREPARED_NAME}.csv")
+    if not any(files.exists(spark, source) for source in sources):
+        raise FileNotFoundError(f"there are no accounts in {data_dir}")
+    return study_accounts(spark, data_dir)
+
+
+def account_dataset(
+    loaded: LoadedAccounts, seed: int = SEED, test_share: Fraction = TEST_SHARE, withheld: Collection[str] = ()
+) -> Dataset:
+    """The labelled accounts, split for training. Neither the protected attributes nor the ``withheld`` are features."""
+    accounts = with_account_features(loaded.accounts)
+    return Dataset.split(accounts, "id", ACCOUNT_LABEL, {*PROTECTED_ATTRIBUTES, *withheld}, seed, test_share)

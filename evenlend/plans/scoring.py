@@ -162,25 +162,7 @@ def adverse_action_reasons(
     scored = materialize(scored.withColumn("x", F.when(declined, F.col("x"))))
     decisions = scored.select("id", "score", F.when(declined, "declined").otherwise("approved").alias("decision"))
 
-    def strongest_pushes(x: np.ndarray) -> list[np.ndarray]:
-        shares = model.contributions(x)
-        slots = leading(shares, max_reasons)
-        return [slots, np.take_along_axis(x, slots, axis=0), np.take_along_axis(shares, slots, axis=0)]
-
-    arrays = {"slot": "array<int>", "value": "array<double>", "share": "array<double>"}
-    is_reason = F.col("push.share") > 0
-    reasons = (
-        map_vectors(scored.where(declined), ["id", "score"], F.col("x"), strongest_pushes, arrays)
-        .select("id", "score", F.posexplode(F.arrays_zip(*arrays)).alias("place", "push"))
-        .where(is_reason | (F.col("place") == 0))
-        .select(
-            "id",
-            F.when(is_reason, F.col("place") + 1).otherwise(0).alias("reason_no"),
-            "score",
-            F.when(is_reason, name_of_slot(model.features, F.col("push.slot"))).alias("feature"),
-            F.when(is_reason, F.col("push.value")).alias("feature_value"),
-            F.when(is_reason, F.col("push.share")).alias("attribution"),
-        )
-    )
+    found = explanations.reasons(scored.where(declined), ["id", "score"], F.col("x"), model, max_reasons)
+    reasons = found.select("id", "reason_no", "score", "feature", "feature_value", "attribution")
     outputs.write(decisions, "decisions")
     return outputs.store(reasons, "reasons")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from evenlend.models.explanations import agreement
+from evenlend.models.trees import TreeEnsemble
 from evenlend.plans import scoring
 from evenlend.plans.intake_sql import DERIVE_ACCOUNT_FEATURES
 from evenlend.plans.scoring_sql import ACCOUNT_BINS, LINEAR_ATTRIBUTIONS, SCORE_TREE_MODEL
@@ -158,3 +159,18 @@ def test_agreement_needs_three_common_features_that_differ(spark):
         "short": [2, None, None],
         "apart": [0, None, None],
     }
+
+
+def test_a_tree_of_depth_twenty_is_scored_and_explained(spark):
+    def node(number, feature="leaf", threshold=0.0, children=None, value=0.0, cover=1):
+        left, right = children or (number, number)
+        return number, 0, (number + 1) // 2, not children, feature, threshold, False, left, right, value, cover
+
+    splits = [node(2 * k, "abcde"[k % 5], k, (2 * k + 1, 2 * k + 2), cover=21 - k) for k in range(20)]
+    leaves = [node(min(2 * k + 1, 40), value=k) for k in range(21)]
+    table = small_table(spark, splits + leaves, ddl(SCHEMAS["tree_nodes"]))
+    model = TreeEnsemble.from_table(table)
+    accounts = pd.DataFrame(np.random.default_rng(1).uniform(10, 25, (300, 5)), columns=list("abcde"))
+    x = accounts.to_numpy().T
+    assert model.margin(x).tolist() == [next((k for k in range(20) if own[k % 5] < k), 20) for own in x.T]
+    np.testing.assert_allclose(model.contributions(x), list(shapley_by_definition(table.toPandas(), accounts).values()))
