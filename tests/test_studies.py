@@ -2,24 +2,29 @@
 
 import json
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from evenlend.models.scorer import Scorer
 from evenlend.plans.audits_sql import FAIRNESS_BY_GROUP, FAIRNESS_SUMMARY
-from evenlend.plans.evaluation_sql import COMPARE_MODELS
+from evenlend.plans.evaluation_sql import CALIBRATION_CURVE, COMPARE_MODELS, CONFUSION_MATRIX, SCORE_CURVES
 from evenlend.plans.exploration import run_eda_report
 from evenlend.plans.exploration_sql import CORRELATION_MATRIX, NUMERIC_HISTOGRAMS, TARGET_CORRELATIONS
 from evenlend.plans.follow_ups import run_extended_study
-from evenlend.plans.inputs import study_accounts
+from evenlend.plans.inputs import account_dataset, account_features, study_accounts
 from evenlend.plans.intake_sql import USABLE_MORTGAGES
 from evenlend.plans.mitigation import joint_reweighing_refit, run_mitigation_study, run_mortgage_pricing_audit
 from evenlend.plans.runs import finish_run, finished_run
-from evenlend.plans.studies import run_application_study, run_credit_study
+from evenlend.plans.studies import StudyOptions, run_application_study, run_credit_study, run_study
 from evenlend.sources.sinks import Outputs
+from evenlend.sources.tables import ACCOUNT_LABEL
+from evenlend.training.families import LOGISTIC
+from evenlend.training.training_set import TrainingSet
 from tests.support import deliver, read_report, run_sql, stored_table
 
 
@@ -123,6 +128,36 @@ def test_an_earlier_run_is_reused_only_for_the_same_accounts(spark, tiny_dir, od
     assert runs == [tiny_dir, odd_dir]
 
 
+def test_the_credit_study_writes_the_curves_of_every_model_and_stage(spark, study, study_dir, recompute):
+    scores = read_report(spark, study_dir / "test_scores.json")
+    tables = {"score_curves.parquet": SCORE_CURVES, "calibration.csv": CALIBRATION_CURVE}
+    for name, sql in (tables | {"confusion_matrix.csv": CONFUSION_MATRIX}).items():
+        found, expected = read_report(spark, study_dir / name), recompute(sql, scores)
+        assert_agrees(found, expected)
+
+
+def test_a_study_follows_its_options(spark, data_dir, tmp_path):
+    options = StudyOptions(
+        ("sex", "age_group"), "age_group", test_share=Fraction(2, 5), favorable_label=1, parity_floor=Fraction(99, 100)
+    )
+    accounts, outputs = account_features(spark, data_dir), Outputs(spark, str(tmp_path))
+    result, summary = run_study(accounts, "id", ACCOUNT_LABEL, [LOGISTIC], outputs, options)
+    result, scores = result.toPandas(), read_report(spark, tmp_path / "test_scores.json")
+    assert summary["mitigation_attribute"] == "age_group"
+    assert set(result["n_test"]) == {math.ceil(accounts.where(f"{ACCOUNT_LABEL} IN (0, 1)").count() * Fraction(2, 5))}
+    assert (result["flagged"] == (result["dp_ratio"] < 0.99)).all()
+
+    by_age = result.query("attribute == 'age_group'").set_index("stage")["dp_ratio"]
+    rates = scores.query("stage == 'tuned'").eval("chosen = score >= 0.5").groupby("age_group")["chosen"].mean()
+    assert by_age["tuned"] == pytest.approx(rates.min() / rates.max())
+
+    dataset = account_dataset(study_accounts(spark, data_dir), test_share=Fraction(2, 5))
+    training = TrainingSet.whole(dataset.reweighed(F.col("age_group")))
+    saved = Scorer.load(outputs.within("models/logistic_reweighed"))
+    (expected,) = LOGISTIC.train(training, LOGISTIC.fit_of(training, saved.settings, reweighed=True))
+    assert saved.model.coefficients == pytest.approx(expected.model.coefficients, abs=1e-8)
+
+
 def test_an_unknown_budget_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="budget"):
         run_credit_study(spark, tiny_dir, budget="lavish")
