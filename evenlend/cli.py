@@ -71,9 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    required = parameter.default is parameter.empty
+    flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+    if parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        flag,
         type=next(iter(get_args(parameter.annotation)), parameter.annotation),
         nargs="+" if get_origin(parameter.annotation) is tuple else None,
         required=required,

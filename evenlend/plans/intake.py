@@ -28,14 +28,20 @@ def prepare_card_exports(spark: SparkSession, export_dir: str, output_dir: str)
 
 
 def prepare_mortgage_archives(
-    spark: SparkSession, data_dir: str, archive_dir: str, output_dir: str, fraction: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str,
+    output_dir: str,
+    fraction: float = 0.01,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Combine a sample of the intact yearly mortgage files into one labelled, numbered CSV.
 
     The files lie in ``<archive_dir>/archive_year=<year>``, and the data folder's mortgage_archives says which are
-    intact.
+    intact. Set ``multi_line`` if quoted text holds line breaks; each file is then read by a single task.
     """
-    return prepare_archives(archive_dir, read_table(spark, data_dir, "mortgage_archives"), output_dir, fraction)
+    manifest = read_table(spark, data_dir, "mortgage_archives")
+    return prepare_archives(archive_dir, manifest, output_dir, fraction, multi_line=multi_line)
 
 
 def card_export_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 EXPECTED_YEARS = range(2007, 2018)
 READ, MISSING, CORRUPT = "read", "missing", "corrupt"
-FILE_COLUMNS = {name: kind for name, kind in SCHEMAS["mortgage_loans"].items() if name != "archive_year"}
+_NOT_NEEDED = {"archive_year", "respondent_id", "county_name", "edit_note", "hoepa_status"}
+FILE_COLUMNS = {name: kind for name, kind in SCHEMAS["mortgage_loans"].items() if name not in _NOT_NEEDED}
 
 
 def year_status(manifest: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> dict[int, str]:
@@ -41,19 +42,26 @@ def year_folder(archive_dir: str, year: int) -> str:
     return f"{archive_dir}/archive_year={year}"
 
 
-def read_years(spark: SparkSession, archive_dir: str, years: Sequence[int], line_end: str | None = None) -> DataFrame:
-    """The loans of the given years. Only the columns that the caller goes on to use are converted.
+def read_year(
+    spark: SparkSession, archive_dir: str, year: int, line_end: str | None = None, multi_line: bool = False
+) -> DataFrame | None:
+    """The needed columns of a year's loans, found by their header names, and whether each row ``is_damaged``.
 
-    Quoted text may hold line breaks, so a file is never split: unpack a large year into several files.
+    Returns None if the header lacks one of them. The files of a year must have the same header, or reading fails.
+    Large files are split among tasks, unless ``multi_line`` says that quoted text may hold line breaks.
     """
+    folder = year_folder(archive_dir, year)
     # With a null marker that no field holds, an empty field is null while a quoted empty text stays text.
-    options = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
-    reader = spark.read.schema(ddl(FILE_COLUMNS)).options(**options)
-    yearly = (
-        reader.csv(year_folder(archive_dir, year), lineSep=line_end).withColumn("archive_year", F.lit(year))
-        for year in years
+    options = CSV_OPTIONS | {"multiLine": multi_line, "nullValue": "\0", "lineSep": line_end}
+    header = [name.lower() for name in spark.read.csv(folder, **options).columns]
+    if not FILE_COLUMNS.keys() <= set(header):
+        return None
+    schema = ddl({name: FILE_COLUMNS.get(name, "string") for name in [*header, "_damage"]})
+    # The parser must count all fields to notice a row that is cut off. It still converts only the needed ones.
+    reader = spark.read.schema(schema).options(columnPruning=False, columnNameOfCorruptRecord="_damage")
+    return reader.csv(folder, enforceSchema=False, **options).select(
+        *FILE_COLUMNS, F.lit(year).alias("archive_year"), F.isnotnull("_damage").alias("is_damaged")
     )
-    return reduce(DataFrame.union, yearly)
 
 
 def prepare_archives(
@@ -63,29 +71,43 @@ def prepare_archives(
     fraction: float = 0.01,
     years: Sequence[int] = EXPECTED_YEARS,
     line_end: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Combine the intact years into one labelled, numbered table, write it as CSV and return it.
 
-    Each loan is kept with chance ``fraction``, seeded by its year. Missing and damaged years are skipped with a
-    warning; ``preparation_report.json`` tells what became of every year. Fails if no loan is left.
+    Each loan is kept with chance ``fraction``, seeded by its year. A year is skipped with a warning if it is missing,
+    fails the manifest's checks, lacks a needed column or has a damaged row. ``preparation_report.json`` tells what
+    became of every year. Fails if no loan is left.
     """
     spark = manifest.sparkSession
-    status = year_status(manifest, years)
-    for year in usable_years(status):
-        if not files.exists(spark, year_folder(archive_dir, year)):
-            status[year] = MISSING
+    status, sources = year_status(manifest, years), []
+
+    def skip(year: int, state: str, why: str) -> None:
+        status[year] = state
+        logger.warning("Skipping the mortgages of %d: %s", year, why)
+
     for year, state in status.items():
         if state != READ:
-            logger.warning("Skipping the mortgages of %d: the archive is %s", year, state)
-    if not usable_years(status):
+            skip(year, state, f"the archive is {state}")
+        elif not files.children(spark, year_folder(archive_dir, year)):
+            skip(year, MISSING, "its files are missing")
+        elif (source := read_year(spark, archive_dir, year, line_end, multi_line)) is None:
+            skip(year, CORRUPT, "its header lacks a needed column")
+        else:
+            sources.append(source)
+    if not sources:
         raise ValueError(f"no usable mortgage archive in {archive_dir}")
 
     scanned = Observation()
     per_year = (F.count_if(F.col("archive_year") == year).alias(str(year)) for year in years)
-    raw = read_years(spark, archive_dir, usable_years(status), line_end)
-    loans = label_loans(raw, keep=["archive_year", "record_id"]).observe(scanned, *per_year)
-    kept = materialize(bernoulli_sample(loans, "record_id", fraction, seed=F.col("archive_year")))
-
+    damaged = F.collect_set(F.when(F.col("is_damaged"), F.col("archive_year"))).alias("damaged")
+    raw = reduce(DataFrame.union, sources).observe(scanned, damaged, *per_year)
+    loans = label_loans(raw, keep=["archive_year", "record_id"])
+    sampled = materialize(bernoulli_sample(loans, "record_id", fraction, seed=F.col("archive_year")))
+    for year in sorted(scanned.get["damaged"]):
+        skip(year, CORRUPT, "it has a damaged row" + ("" if multi_line else ", or text that needs multi_line"))
+
+    kept = sampled.where(F.col("archive_year").isin(usable_years(status)))
     report = _preparation_report(kept, status, scanned.get)
     if not report["rows_kept"]:
         raise ValueError(f"no mortgage archive in {archive_dir} gave any rows")

@@ -11,7 +11,7 @@ from evenlend.runtime import small_table
 from evenlend.sources.accounts import load_accounts, write_prepared_accounts
 from evenlend.sources.card_exports import read_lines
 from evenlend.sources.keyed_table import KeyedTable
-from evenlend.sources.mortgage_archives import prepare_archives
+from evenlend.sources.mortgage_archives import prepare_archives, read_year
 from evenlend.sources.sinks import CSV_OPTIONS, Outputs
 from evenlend.sources.tables import read_table
 from tests.support import assert_same_table, read_report, run_sql, stored_table
@@ -58,7 +58,7 @@ def test_exports_are_prepared_and_a_rerun_replaces_the_output(spark, data_dir, e
 
 
 def test_intact_archives_are_combined_and_the_others_reported(spark, data_dir, archive_dir, tmp_path, caplog):
-    loans = prepare_mortgage_archives(spark, data_dir, archive_dir, str(tmp_path), fraction=1.0)
+    loans = prepare_mortgage_archives(spark, data_dir, archive_dir, str(tmp_path), fraction=1.0, multi_line=True)
     expected = run_sql(data_dir, PREPARED_MORTGAGE_LOANS)
     assert_same_table(loans, expected)
     written = spark.read.csv(str(tmp_path / "prepared_loans.csv"), multiLine=True, **CSV_OPTIONS)
@@ -73,12 +73,52 @@ def test_intact_archives_are_combined_and_the_others_reported(spark, data_dir, a
 
 
 def test_a_sample_of_the_archives_is_numbered_without_gaps(spark, data_dir, archive_dir, tmp_path):
-    loans = prepare_mortgage_archives(spark, data_dir, archive_dir, str(tmp_path)).toPandas()
+    loans = prepare_mortgage_archives(spark, data_dir, archive_dir, str(tmp_path), multi_line=True).toPandas()
     years = json.loads((tmp_path / "preparation_report.json").read_text())["years"]
     assert len(loans) == pytest.approx(0.01 * sum(year["rows_scanned"] for year in years), rel=0.4)
     assert sorted(loans["loan_id"].str[-8:].astype(int)) == list(range(1, len(loans) + 1))
 
 
+def write_year(folder, year, text):
+    (folder / f"archive_year={year}").mkdir()
+    (folder / f"archive_year={year}/loans.csv").write_text(text)
+
+
+@pytest.fixture(scope="module")
+def one_line_loans(tiny_dir):
+    loans = stored_table(tiny_dir, "mortgage_loans").to_pandas(integer_object_nulls=True)
+    return loans.drop(columns=["archive_year", "county_name", "edit_note"])
+
+
+def test_columns_are_found_by_name_and_a_large_file_is_split(spark, one_line_loans, tmp_path):
+    shuffled = one_line_loans.assign(remark="new").iloc[:, ::-1].rename(columns=str.upper)
+    write_year(tmp_path, 2010, shuffled.to_csv(index=False))
+    write_year(tmp_path, 2011, one_line_loans.to_csv(index=False))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    found, plain = (read_year(session, str(tmp_path), year).drop("archive_year") for year in (2010, 2011))
+    assert_same_table(found, plain)
+    assert found.where("applicant_sex_name = 'Male' AND NOT is_damaged").count() > 0
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_damaged_year_is_skipped_and_reported(spark, one_line_loans, tmp_path, multi_line):
+    # The damage is made up for the test: a last row that is cut off, a lost column and a word for a number.
+    whole = one_line_loans.to_csv(index=False)
+    without_sex = one_line_loans.drop(columns="applicant_sex_name").to_csv(index=False)
+    texts = [whole, whole[:-60], without_sex, one_line_loans.assign(loan_amount_000s="many").to_csv(index=False)]
+    for year, text in enumerate(texts, 2010):
+        write_year(tmp_path, year, text)
+    listed = [(year, True, "0", "0") for year in range(2010, 2014)]
+    schema = "archive_year int, has_end_record boolean, crc_stored string, crc_read string"
+    manifest = small_table(spark, listed, schema)
+    loans = prepare_archives(str(tmp_path), manifest, str(tmp_path), 1.0, range(2010, 2014), multi_line=multi_line)
+    years = json.loads((tmp_path / "preparation_report.json").read_text())["years"]
+    assert [year["status"] for year in years] == ["read", "corrupt", "corrupt", "corrupt"]
+    assert loans.count() == len(one_line_loans)
+
+
 def test_preparing_fails_if_no_year_gives_rows(spark, data_dir, archive_dir, tmp_path):
     manifest = read_table(spark, data_dir, "mortgage_archives")
     with pytest.raises(ValueError, match="no usable mortgage archive"):
@@ -129,3 +169,12 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.applied(), table.read().count()) == (["first"], 2)
     assert table.upsert(spark.range(8), "second")
     assert table.read().count() == 8
+
+
+def test_a_change_to_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], max_changes=1, n_buckets=10)
+    table.upsert(spark.range(1_000), "all")
+    assert len(table.read(matching=spark.range(1)).inputFiles()) == 1
+    table.upsert(spark.range(1), "one")
+    assert 1 < spark.read.parquet(str(tmp_path / "version=2")).count() < 200
+    assert (table.read().count(), len(table.read().inputFiles())) == (1_000, 10)
