@@ -17,10 +17,11 @@ from evenlend.runtime import collect_bounded, materialize, small_table
 from evenlend.settings import DECISION_THRESHOLD
 from evenlend.sources.keyed_table import KeyedTable
 from evenlend.sources.sinks import Outputs
-from evenlend.sources.tables import read_table
+from evenlend.sources.tables import file_listing, read_table, rows_since
 
 DRIFT_FIELDS = ("pay_0", *PROTECTED_ATTRIBUTES)
 MAX_MONTHS = 12_000
+SEEN_FILES = "seen_files"
 
 HISTORY_KEYS = {"month_start": "date", "model_name": "string", "attribute": "string"}
 HISTORY_VALUES = {
@@ -35,14 +36,19 @@ HISTORY_VALUES = {
 def periodic_reaudit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Re-audit the live models month by month for accuracy and fairness, and return the audit history.
 
-    The history keeps a checksum of each month's labelled requests. A later run on the same ``output_dir`` audits
-    only the months that new or corrected reports have changed, and writes nothing if there are none.
+    A later run on the same ``output_dir`` looks only at the months that new files concern. The history keeps a
+    checksum of each month's labelled requests, and a month is audited and written again only if that has changed.
     """
-    folder = Outputs.of(spark, "periodic_reaudit", output_dir).path("audit_history")
-    history = KeyedTable(spark, folder, HISTORY_KEYS | HISTORY_VALUES, list(HISTORY_KEYS))
-    log = with_protected_groups(read_table(spark, data_dir, "scoring_log"))
+    outputs = Outputs.of(spark, "periodic_reaudit", output_dir)
+    columns = HISTORY_KEYS | HISTORY_VALUES
+    history = KeyedTable(spark, outputs.path("audit_history"), columns, list(HISTORY_KEYS), n_buckets=1)
+    log, reports = inputs = [read_table(spark, data_dir, name) for name in ("scoring_log", "repayment_outcomes")]
+    if outputs.has_document(SEEN_FILES):
+        seen = outputs.read_document(SEEN_FILES)["tables"]
+        new_requests, new_reports = (rows.select("request_id") for rows in map(rows_since, inputs, seen))
+        log = _months_of(log, new_requests.union(new_reports))
     details = (month_start("scored_at").alias("month_start"), "model_name", *PROTECTED_ATTRIBUTES)
-    requests = materialize(labelled_requests(log, read_table(spark, data_dir, "repayment_outcomes"), *details))
+    requests = materialize(labelled_requests(with_protected_groups(log), reports, *details))
 
     months = requests.groupBy("month_start").agg(F.bit_xor(F.xxhash64(*requests.columns)).alias("checksum"))
     changed = collect_bounded(months.join(history.read(), months.columns, "anti"), MAX_MONTHS, "months")
@@ -50,9 +56,17 @@ def periodic_reaudit(spark: SparkSession, data_dir: str, output_dir: str | None
         audits = _monthly_audits(requests.where(F.col("month_start").isin([month for month, _ in changed])))
         checksums = small_table(spark, changed, "month_start date, checksum bigint")
         history.upsert(audits.join(checksums, "month_start"), f"audit {len(history.applied()) + 1}")
+    outputs.write_document({"tables": list(map(file_listing, inputs))}, SEEN_FILES)
     return history.read().drop("checksum")
 
 
+def _months_of(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The log of the months in which some of the requests were scored."""
+    month = month_start("scored_at")
+    touched = collect_bounded(log.join(requests, "request_id", "semi").select(month).distinct(), MAX_MONTHS, "months")
+    return log.where(month.isin([start for (start,) in touched]))
+
+
 def _monthly_audits(requests: DataFrame) -> DataFrame:
     by = ["month_start", "model_name"]
     groups = audit_groups(requests, "defaulted", predict(), PROTECTED_ATTRIBUTES, by)

@@ -33,7 +33,7 @@ def merge_account_panel(
     """Keep a stored account table current by merging in the statements, one delivery per month of receipt.
 
     Run it again on the same ``output_dir`` to resume: only deliveries that are new or have changed are merged. Every
-    commit reads the stored table once, so a backlog is worked off several deliveries at a time.
+    commit reads the buckets that it touches, so a backlog is worked off several deliveries at a time.
     """
     outputs = Outputs.of(spark, "merge_account_panel", output_dir)
     panel = AccountPanel(spark, outputs.path("account_panel"))

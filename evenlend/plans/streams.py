@@ -48,7 +48,8 @@ def stream_outcome_join(
         lambda: table_feed(spark, data_dir, "repayment_outcomes", job_dir, batches),
         lambda: hot_keys(read_table(spark, data_dir, "repayment_outcomes"), "request_id"),
     )
-    catch_up(spark, outcomes.pair_scores_with_outcomes(log, reports, job_dir, busy_requests))
+    outcomes.spread_requests(read_table(spark, data_dir, "scoring_log"), busy_requests, job_dir)
+    catch_up(spark, outcomes.pair_scores_with_outcomes(log, reports, job_dir))
     return outcomes.read_pairs(spark, job_dir)
 
 

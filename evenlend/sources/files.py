@@ -35,6 +35,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, uris: Sequence[str]) -> str:
     """A digest of a table's ``inputFiles`` and of when the first was written. Rewriting the table changes either."""
 

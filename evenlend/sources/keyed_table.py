@@ -5,23 +5,28 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.operators.ordering import top_per_group
-from evenlend.runtime import small_table
+from evenlend.runtime import collect_bounded, small_table
 from evenlend.sources import files
 from evenlend.sources.tables import ddl
 
+# For each bucket's folder name, the folders of its snapshot and of its changes.
+Parts = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows with unique, non-null keys, stored as a snapshot and the changes since.
+    """Rows with unique, non-null keys, in buckets by key. A bucket is stored as a snapshot and the changes since.
 
     An upsert writes only its own rows, into a new folder, and then names that folder in the manifest. A job that
     dies in between leaves the table as it was. Every upsert has a name, and a name that was applied before is
-    skipped, so a restarted job may simply replay its input. After ``max_changes`` upserts a new snapshot is written.
+    skipped, so a restarted job may simply replay its input. A bucket gets a new snapshot after ``max_changes``
+    upserts have touched it. ``n_buckets`` counts when the table is first written; the default is one per core.
     Nothing is ever deleted here; folders that the manifest no longer names can be expired. One writer at a time.
     """
 
@@ -30,6 +35,7 @@ class KeyedTable:
     columns: Mapping[str, str]
     keys: Sequence[str]
     max_changes: int = 8
+    n_buckets: int | None = None
 
     def applied(self) -> list[str]:
         """The names of the inputs applied so far, in order."""
@@ -44,41 +50,55 @@ class KeyedTable:
         applied = list(dict.fromkeys([*manifest["applied"], name, *more_names]))
         if applied == manifest["applied"]:
             return False
-        self._commit(rows.select(*self.columns), manifest["parts"], applied)
-        if len(manifest["parts"]) >= self.max_changes:
-            self._commit(self.read(), [], applied)
+        manifest = self._commit(rows.select(*self.columns), manifest | {"applied": applied})
+        if worn := {bucket: parts for bucket, parts in manifest["parts"].items() if len(parts) > self.max_changes}:
+            others = {bucket: parts for bucket, parts in manifest["parts"].items() if bucket not in worn}
+            self._commit(self._current(worn), manifest | {"parts": others})
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of keys, only the rows that have one of them."""
-        parts, keys = self._manifest()["parts"], list(self.keys)
-        if not parts:
-            return small_table(self.spark, [], ddl(self.columns))
-        if matching is not None:
-            return self._newest(self._scan(parts).join(matching.distinct(), keys, "semi"))
-        snapshot = self._scan(parts[:1]).select(*self.columns)
-        if len(parts) == 1:
-            return snapshot
-        changes = self._scan(parts[1:])
-        return self._newest(changes).unionByName(snapshot.join(changes, keys, "anti"))
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, version int, attempt string")
-        return reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part}" for part in parts))
+        """The current rows. With ``matching``, a table of keys, only those that have one; other buckets stay unread."""
+        manifest = self._manifest()
+        if matching is None:
+            return self._current(manifest["parts"])
+        buckets = matching.select(self._bucket(manifest["n_buckets"])).distinct()
+        touched = [f"bucket={number}" for (number,) in collect_bounded(buckets, manifest["n_buckets"], "buckets")]
+        versions = self._scan({bucket: manifest["parts"].get(bucket, []) for bucket in touched})
+        return self._newest(versions.join(matching.distinct(), list(self.keys), "semi"))
+
+    def _current(self, parts: Parts) -> DataFrame:
+        snapshots = self._scan({bucket: own[:1] for bucket, own in parts.items()}).select(*self.columns)
+        changes = self._scan({bucket: own[1:] for bucket, own in parts.items()})
+        return self._newest(changes).unionByName(snapshots.join(changes, list(self.keys), "anti"))
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        schema = f"{ddl(self.columns)}, version int, attempt string, bucket int"
+        paths = [f"{self.folder}/{part}/{bucket}" for bucket, own in parts.items() for part in own]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.keys, [F.desc("version")], 1, "_age").select(*self.columns)
 
-    def _commit(self, rows: DataFrame, on_top_of: Sequence[str], applied: Sequence[str]) -> None:
-        part = f"version={len(applied)}/attempt={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        files.write_document(self.spark, self._manifest_path, {"applied": applied, "parts": [*on_top_of, part]})
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*(F.col(key).cast(self.columns[key]) for key in self.keys)), F.lit(n_buckets))
+
+    def _commit(self, rows: DataFrame, manifest: dict[str, Any]) -> dict[str, Any]:
+        """Write the rows on top of the manifest's parts, then the manifest that includes them."""
+        part, n_buckets = f"version={len(manifest['applied'])}/attempt={uuid.uuid4().hex}", manifest["n_buckets"]
+        dealt = rows.withColumn("bucket", self._bucket(n_buckets)).repartitionById(n_buckets, "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{self.folder}/{part}")
+        written = (name for name in files.children(self.spark, f"{self.folder}/{part}") if name.startswith("bucket="))
+        parts = manifest["parts"] | {bucket: [*manifest["parts"].get(bucket, []), part] for bucket in written}
+        files.write_document(self.spark, self._manifest_path, manifest | {"parts": parts})
+        return manifest | {"parts": parts}
 
     @property
     def _manifest_path(self) -> str:
         return f"{self.folder}/_manifest.json"
 
-    def _manifest(self) -> dict[str, list[str]]:
+    def _manifest(self) -> dict[str, Any]:
         if files.exists(self.spark, self._manifest_path):
             return files.read_document(self.spark, self._manifest_path)
-        return {"applied": [], "parts": []}
+        return {"applied": [], "n_buckets": self.n_buckets or self.spark.sparkContext.defaultParallelism, "parts": {}}

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenlend.sources import files
+
 # Six months of account history, newest first. There is no pay_1.
 STATUS_COLUMNS = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
 BILL_COLUMNS = tuple(f"bill_amt{month}" for month in range(1, 7))
@@ -148,3 +152,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+
+
+def file_listing(table: DataFrame) -> dict[str, Any]:
+    """A record of the files that a stored table has now."""
+    return {"files": table.inputFiles(), "stamp": files.stamp(table.sparkSession, table.inputFiles())}
+
+
+def rows_since(table: DataFrame, listing: Mapping[str, Any]) -> DataFrame:
+    """The rows of the files added since a ``file_listing``; all rows if the table has been rewritten."""
+    spark, now, then = table.sparkSession, set(table.inputFiles()), set(listing["files"])
+    if not then <= now or files.stamp(spark, listing["files"]) != listing["stamp"]:
+        return table
+    return spark.read.schema(table.schema).parquet(*map(unquote, now - then)) if now - then else table.limit(0)

@@ -10,47 +10,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenlend.runtime import SHUFFLE_PARTITIONS, is_local
+from evenlend.runtime import SHUFFLE_PARTITIONS, STATE_DEFAULTS, configured, is_local, materialize
 from evenlend.sources import files
 from evenlend.sources.keyed_table import KeyedTable
 from evenlend.sources.tables import SCHEMAS, ddl, read_table, table_path
 
 MAX_ROWS_PER_DELIVERY = 50_000
+MAX_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, table: str, bytes_per_batch: int) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later, as a stream with the table's declared schema."""
-    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def table_feed(spark: SparkSession, data_dir: str, table: str, job_dir: str, batches: int) -> DataFrame:
-    """A table as a stream that takes about ``batches`` batches to catch up.
+    """A table as a stream that catches up in about ``batches`` batches, or in more if those would be too large.
 
     A table that is a folder is watched in place, so a later run picks up just the files added since. A table that
-    is a single file can't be watched; it is cut into deliveries in the job's folder, once, in its stored order.
+    is a single file can't be watched, so its rows are copied into deliveries in the job's folder.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    folder = table_path(data_dir, table)
     if not files.is_folder(spark, folder):
         folder = f"{job_dir}/deliveries/{table}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            delivery_size = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_DELIVERY)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", delivery_size).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
+        _deliver_new_rows(read_table(spark, data_dir, table), folder, batches)
+    most = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return watch_folder(spark, folder, table, min(files.total_bytes(spark, folder) // batches + 1, most))
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each key on once, however late its copies come. This keeps one small state entry per key.
+def _deliver_new_rows(rows: DataFrame, folder: str, batches: int) -> None:
+    """Copy a file's rows, at first in their stored order. If the file has changed since, add the rows it has gained.
 
-    Streaming de-duplication has no map-side step of its own. Copies are therefore thinned out within each task
-    first, so that a flood of redeliveries doesn't pile up on the one task that owns their key.
+    A stream can't take rows back, so a file that has lost some is an error.
+    """
+    spark, record = rows.sparkSession, f"{folder}.json"
+    stamp = files.stamp(spark, rows.inputFiles())
+    if files.exists(spark, record) and files.read_document(spark, record) == stamp:
+        return
+    if files.exists(spark, folder):
+        delivered = spark.read.schema(rows.schema).parquet(folder)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"rows that were delivered to {folder} have left their table; start a new output folder")
+        rows = materialize(rows.exceptAll(delivered))
+    delivery_size = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_DELIVERY)
+    rows.write.mode("append").option("maxRecordsPerFile", delivery_size).parquet(folder)
+    files.write_document(spark, record, stamp)
+
+
+def thinned_out(stream: DataFrame, key: str) -> DataFrame:
+    """Drop most copies of a key within each task, which streaming de-duplication doesn't do on its own.
+
+    That keeps a flood of redeliveries from piling up on the one task that owns their key.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each key on once, however late its copies come. This keeps one small state entry per key."""
+    return thinned_out(stream, key).dropDuplicates([key])
 
 
 def append_to(stream: DataFrame, path: str, job_dir: str) -> DataStreamWriter:
@@ -79,14 +101,13 @@ def upsert_into(
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run a job until it has handled all that has arrived. To keep it running, call ``job.start()`` instead."""
-    # A stream keeps a state store per shuffle partition and never merges them. One machine needs only one per core.
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     if is_local(spark):
-        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
-    try:
+        # A stream keeps a state store per shuffle partition and never merges them. One machine needs one per core.
+        cores = spark.sparkContext.defaultParallelism
+        settings[SHUFFLE_PARTITIONS] = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+    with configured(spark, settings):
         query = job.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
     try:
         query.awaitTermination()
     finally:

@@ -15,12 +15,15 @@ from evenlend.runtime import materialize
 from evenlend.sources import files
 from evenlend.sources.keyed_table import KeyedTable
 from evenlend.sources.tables import ddl
-from evenlend.streaming.feeds import append_to, first_deliveries, for_each_batch
+from evenlend.streaming.feeds import append_to, first_deliveries, for_each_batch, thinned_out
 
 REPORTING_HOURS = 60 * 24
 BUSY_REQUEST_SALTS = 64
 SCORE_BANDS = 10
 
+REDELIVERED = "redelivered_scores"
+BUSY_REQUESTS = f"{REDELIVERED}/_busy_requests.json"
+
 PAIR_COLUMNS = {
     "outcome_id": "bigint",
     "request_id": "bigint",
@@ -39,21 +42,35 @@ BAND_KEYS = {"month_start": "date", "model_name": "string", "band_no": "int"}
 BAND_SUMS = {"n": "bigint", "score_sum": "double", "n_defaults": "bigint", "squared_error": "double"}
 
 
-def pair_scores_with_outcomes(
-    log: DataFrame, reports: DataFrame, job_dir: str, busy_requests: Sequence[int] = ()
-) -> DataStreamWriter:
-    """Append each decided report that follows its request's score within 60 days. Either may arrive first.
+def spread_requests(stored_log: DataFrame, requests: Sequence[int], job_dir: str) -> None:
+    """From the join's next start on, spread the reports of these requests over many tasks. They stay spread.
 
-    The reports of ``busy_requests`` are spread over many tasks, each of which gets a copy of the score. That shapes
-    the join's state, so the list given at the job's first start stays in force.
+    Each of those tasks needs a copy of the score, which the stream may have passed already, so it is delivered again.
     """
-    spark, layout = log.sparkSession, f"{job_dir}/busy_requests.json"
-    if not files.exists(spark, layout):
-        files.write_document(spark, layout, list(busy_requests))
-    salts = F.when(F.col("request_id").isin(files.read_document(spark, layout)), BUSY_REQUEST_SALTS).otherwise(1)
+    spark = stored_log.sparkSession
+    known = _busy_requests(spark, job_dir)
+    if new := sorted(set(requests) - set(known)):
+        scores = stored_log.where(has_valid_score() & F.col("request_id").isin(new)).dropDuplicates(["request_id"])
+        scores.write.mode("append").parquet(f"{job_dir}/{REDELIVERED}")
+        files.write_document(spark, f"{job_dir}/{BUSY_REQUESTS}", [*known, *new])
+
+
+def _busy_requests(spark: SparkSession, job_dir: str) -> list[int]:
+    path = f"{job_dir}/{BUSY_REQUESTS}"
+    if not files.exists(spark, path):
+        files.write_document(spark, path, [])
+    return files.read_document(spark, path)
+
+
+def pair_scores_with_outcomes(log: DataFrame, reports: DataFrame, job_dir: str) -> DataStreamWriter:
+    """Append each decided report that follows its request's score within 60 days. Either may arrive first."""
+    spark = log.sparkSession
+    salts = F.when(F.col("request_id").isin(_busy_requests(spark, job_dir)), BUSY_REQUEST_SALTS).otherwise(1)
+    log = log.union(spark.readStream.schema(log.schema).parquet(f"{job_dir}/{REDELIVERED}"))
 
     valid = log.where(has_valid_score()).select("request_id", "model_name", "scored_at", "score")
-    scores = first_deliveries(valid, "request_id").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = thinned_out(valid, "request_id").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    scores = copies.dropDuplicates(["request_id", "salt"])
     outcomes = first_deliveries(reports.where(is_decided()), "outcome_id")
     deadline = F.col("scored_at") + F.make_interval(hours=F.lit(REPORTING_HOURS))
     pairs = (
@@ -70,7 +87,7 @@ def read_pairs(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def _band_sums(spark: SparkSession, job_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{job_dir}/calibration", BAND_KEYS | BAND_SUMS, list(BAND_KEYS))
+    return KeyedTable(spark, f"{job_dir}/calibration", BAND_KEYS | BAND_SUMS, list(BAND_KEYS), n_buckets=1)
 
 
 def monitor_calibration(log: DataFrame, reports: DataFrame, job_dir: str) -> DataStreamWriter:
@@ -83,8 +100,10 @@ def monitor_calibration(log: DataFrame, reports: DataFrame, job_dir: str) -> Dat
 
     def absorb(batch: DataFrame, name: str) -> None:
         touched = batch.select("request_id")
+        # The range reaches the scan, which skips the files and row groups of the log that lie outside it.
+        nearby = log.where(F.col("request_id").between(*touched.agg(F.min("request_id"), F.max("request_id")).first()))
         requests = each_request_once(
-            log.where(has_valid_score()).join(touched, "request_id", "semi"), "score", "model_name", "scored_at"
+            nearby.where(has_valid_score()).join(touched, "request_id", "semi"), "score", "model_name", "scored_at"
         )
         changes = materialize(
             requests.join(latest_reports(batch), "request_id")

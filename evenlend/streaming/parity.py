@@ -39,12 +39,12 @@ ALERT_VALUES = {
 
 def weekly_rates(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The table that ``monitor_weekly_rates`` keeps."""
-    return KeyedTable(spark, f"{job_dir}/weekly_rates", WEEKLY_KEYS | WEEKLY_VALUES, list(WEEKLY_KEYS))
+    return KeyedTable(spark, f"{job_dir}/weekly_rates", WEEKLY_KEYS | WEEKLY_VALUES, list(WEEKLY_KEYS), n_buckets=1)
 
 
 def alerts(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The table that ``watch_parity`` keeps."""
-    return KeyedTable(spark, f"{job_dir}/parity_alerts", ALERT_KEYS | ALERT_VALUES, list(ALERT_KEYS))
+    return KeyedTable(spark, f"{job_dir}/parity_alerts", ALERT_KEYS | ALERT_VALUES, list(ALERT_KEYS), n_buckets=1)
 
 
 def _decisions(log: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from evenlend.plans import streams, streams_sql
@@ -62,12 +63,31 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, odd_dir, t
     assert_same_table(job(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, STREAMS[job][0]))
 
 
-def test_spreading_a_busy_request_changes_no_pair(spark, odd_dir, tmp_path):
-    busy = stored_table(odd_dir, "repayment_outcomes")["request_id"].to_pandas().value_counts().index[:20].tolist()
+def test_a_stream_follows_a_single_file_that_grows(spark, tiny_dir, tmp_path):
+    log, job = stored_table(tiny_dir, "scoring_log"), streams.stream_fairness_monitor
+
+    def run_on(rows):
+        pq.write_table(rows, table_path(str(tmp_path), "scoring_log"))
+        return job(spark, str(tmp_path), str(tmp_path / "job"), batches=1)
+
+    run_on(log[::2])
+    assert_same_table(run_on(log), run_sql(tiny_dir, STREAMS[job][0]))
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    with pytest.raises(ValueError, match="have left their table"):
+        run_on(log[10:])
+
+
+def test_spreading_requests_that_turn_busy_later_changes_no_pair(spark, odd_dir, tmp_path):
+    reports, job_dir = stored_table(odd_dir, "repayment_outcomes"), str(tmp_path / "job")
+    busy = reports["request_id"].to_pandas().value_counts().index[:60].tolist()
     sql, streamed = STREAMS[streams.stream_outcome_join]
-    log, reports = (table_feed(spark, odd_dir, name, str(tmp_path), 1) for name in streamed)
-    catch_up(spark, outcomes.pair_scores_with_outcomes(log, reports, str(tmp_path), busy))
-    assert_same_table(outcomes.read_pairs(spark, str(tmp_path)), run_sql(odd_dir, sql))
+    copy_other_tables(odd_dir, tmp_path, ["repayment_outcomes"])
+    for half, requests in enumerate([busy[40:], busy]):
+        deliver(reports[half::2], tmp_path, "repayment_outcomes")
+        outcomes.spread_requests(read_table(spark, odd_dir, "scoring_log"), requests, job_dir)
+        feeds = (table_feed(spark, str(tmp_path), name, job_dir, 1) for name in streamed)
+        catch_up(spark, outcomes.pair_scores_with_outcomes(*feeds, job_dir))
+    assert_same_table(outcomes.read_pairs(spark, job_dir), run_sql(odd_dir, sql))
 
 
 def test_the_panel_ignores_the_order_and_replays_of_deliveries(spark, odd_dir, tmp_path):
