@@ -51,7 +51,7 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided p-value of a correlation over ``n`` pairs, under Student's t with ``n - 2`` degrees of freedom.
 
     For whole degrees of freedom the t distribution is a finite series in ``1 - r**2`` (Abramowitz and Stegun
-    26.7.3-4). Beyond 100,000 degrees the normal approximation 26.7.8 agrees with it to nine decimals and takes over.
+    26.7.3-4).
     """
     degrees = n - 2
     odd = degrees % 2
@@ -66,6 +66,4 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     )
     inside_odd = (F.asin(sine) + sine * F.sqrt(cosine_squared) * series) * (2 / math.pi)
     exact = F.greatest(1 - F.when(odd == 1, inside_odd).otherwise(sine * series), F.lit(0.0))
-
-    z = sine * F.sqrt(degrees / (1 - sine * sine / 2)) * (1 - F.try_divide(F.lit(0.25), degrees))
-    return F.when(r.isNotNull() & (degrees > 0), F.when(degrees > 100_000, 2 * normal_tail(z)).otherwise(exact))
+    return F.when(r.isNotNull() & (degrees > 0), exact)

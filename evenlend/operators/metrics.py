@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenlend.functions.values import add_up, doubles, share
+from evenlend.operators.joins import MAX_BROADCAST_BYTES, look_up
 from evenlend.operators.ordering import find_cuts, running_totals, with_slice
-from evenlend.runtime import materialize
 from evenlend.settings import DECISION_THRESHOLD
 
 RANKING_METRICS = ("n", "n_positive", "roc_auc", "pr_auc", "ks_statistic")
@@ -21,7 +21,6 @@ RANKING_METRICS = ("n", "n_positive", "roc_auc", "pr_auc", "ks_statistic")
 # Between two neighbouring cuts lie at most 1/4,000 + 2/20,000 of a group's positives.
 APPROXIMATION_CUTS = 4_000
 APPROXIMATION_ACCURACY = 20_000
-MAX_APPROXIMATED_GROUPS = 1_000
 
 
 def _count_by_score(df: DataFrame, label: str, score: str, by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
@@ -103,25 +102,24 @@ def evaluate(
     )
 
 
-def evaluate_approx(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    """Ranking metrics without shuffling or ordering the scores.
+def evaluate_approx(
+    df: DataFrame, label: str, score: str, by: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Ranking metrics without ordering the scores.
 
     Each group's scores are cut at quantiles of its positives, and both classes are counted exactly at and between
     the cuts. Only the order inside a gap is lost, and a gap holds a share d = 0.00035 of the positives at most. So
     ROC-AUC errs by d/2, the KS statistic by d and average precision by about d ln(n)/4, however the scores are
-    spread. When the groups are too many to broadcast their cuts, the exact metrics are returned.
+    spread. Cuts that are too many to broadcast are joined by shuffle, with the same result.
     """
     keyed = df.select(F.struct(*by).alias("group"), label, score)
     shares = doubles(step / APPROXIMATION_CUTS for step in range(APPROXIMATION_CUTS + 1))
-    cuts = materialize(
+    cuts = (
         keyed.where(F.col(label) == 1)
         .groupBy("group")
         .agg(F.array_distinct(F.percentile_approx(score, shares, APPROXIMATION_ACCURACY)).alias("cuts"))
     )
-    if cuts.count() > MAX_APPROXIMATED_GROUPS:
-        return evaluate(df, label, score, by).select(*by, *RANKING_METRICS)
-
-    with_cuts = keyed.join(F.broadcast(cuts), "group", "left")
+    with_cuts = look_up(keyed, cuts, ["group"], max_broadcast_bytes)
     sliced = with_slice(with_cuts, score, F.col("cuts"), APPROXIMATION_CUTS + 1, "slice_no")
     steps = score_steps(sliced, label, "slice_no", ["group"], cuts=[])
     return steps.groupBy("group").agg(*_ranking_metrics()).select("group.*", *RANKING_METRICS)

@@ -21,6 +21,9 @@ from evenlend.settings import SEED
 SLICES_PER_TASK = 4
 PROBES_PER_SLICE = 40
 
+# Bounds the probes that are collected and the cuts in a plan. Beyond it slices get larger, and their sorts spill.
+MAX_SLICES = 2**15
+
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices keep every task of a shuffle busy."""
@@ -38,7 +41,7 @@ def find_cuts(
     """
     n_rows = df.count()
     slices = max(min(slices or slice_count(df.sparkSession), n_rows // min_rows), n_rows // max_rows + 1)
-    n_probes = PROBES_PER_SLICE * slices
+    n_probes = PROBES_PER_SLICE * min(slices, MAX_SLICES)
     probes = df.select(F.col(column).cast("double")).sample(n_probes / max(n_rows, n_probes), SEED).dropna()
     ordered = np.sort(probes.toArrow()[0].to_numpy())
     return np.unique(ordered[PROBES_PER_SLICE::PROBES_PER_SLICE]).tolist()
@@ -58,7 +61,7 @@ def with_slice(df: DataFrame, column: str, cuts: Column, max_cuts: int, output:
     return df.withColumn(output, 2 * passed - F.when(F.get(cuts, passed - 1) == value, 1).otherwise(0))
 
 
-def tie_salt(slice_no: Column, row_key: Column, salts: int) -> Column:
+def tie_salt(slice_no: Column, row_key: Column, salts: int | Column) -> Column:
     """A number that spreads the tied rows of an odd slice over several tasks. It is 0 in even slices."""
     return F.pmod(F.xxhash64(row_key), F.lit(salts)) * (slice_no % 2)
 

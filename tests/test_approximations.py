@@ -63,13 +63,20 @@ def test_ranking_metrics_of_the_held_out_scores(spark, folder):
     assert_close_metrics(compare_models_approx(spark, folder).toPandas(), exact, ["model_name", "stage"])
 
 
-@pytest.mark.parametrize("max_groups", [metrics.MAX_APPROXIMATED_GROUPS, 1])
-def test_ranking_metrics_of_many_crowded_scores(spark, monkeypatch, max_groups):
-    monkeypatch.setattr(metrics, "MAX_APPROXIMATED_GROUPS", max_groups)
+@pytest.mark.parametrize("max_broadcast_bytes", [metrics.MAX_BROADCAST_BYTES, 0])
+def test_ranking_metrics_of_many_crowded_scores(spark, max_broadcast_bytes):
     random = np.random.default_rng(11)
     chance = random.random(40_000)
     labels = (random.random(40_000) < chance).astype(int)
     spreads = {"narrow": 0.3 + chance * 1e-9, "near zero": chance**40, "half tied": np.minimum(chance, 0.5)}
     scores = spark.createDataFrame(pd.DataFrame({"y": labels, **spreads}).melt("y", var_name="model"))
-    estimated = metrics.evaluate_approx(scores, "y", "value", ["model"]).toPandas()
+    estimated = metrics.evaluate_approx(scores, "y", "value", ["model"], max_broadcast_bytes).toPandas()
     assert_close_metrics(estimated, metrics.evaluate(scores, "y", "value", ["model"]).toPandas(), ["model"])
+
+
+def test_many_groups_are_approximated_like_few(spark):
+    group = "if(id < 20000, 0, id div 2) AS group"
+    scores = spark.range(22_002).selectExpr(group, "int(id % 2) AS y", "abs(hash(id)) / 3e9 AS score")
+    among_many = metrics.evaluate_approx(scores, "y", "score", ["group"]).orderBy("group").collect()
+    alone = metrics.evaluate_approx(scores.where("group = 0"), "y", "score", ["group"]).first()
+    assert len(among_many) == 1_002 and tuple(among_many[0]) == pytest.approx(tuple(alone), abs=1e-12)

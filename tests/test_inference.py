@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenlend.functions.draws import random_bits
+from evenlend.operators import bootstrap
 from evenlend.operators.bootstrap import paired_auc_test
 from evenlend.operators.resampling import draws, poisson_table
+from evenlend.operators.equalized_odds import thin_steps
 from evenlend.plans.audits import apply_equalized_odds, selection_gap_ztests
 from evenlend.plans.audits_sql import EQUALIZED_CHANCES
 from evenlend.plans.evaluation import bootstrap_auc_test
@@ -101,3 +103,20 @@ def test_equalized_chances_give_both_sexes_the_same_error_rates(spark, data_dir)
     decided = apply_equalized_odds(spark, data_dir).join(scores, ["case_id", "model_name", "stage"])
     rates = decided.groupBy("model_name", "stage", "defaulted").pivot("sex", ["Male", "Female"]).agg(F.avg("p_default"))
     assert all(row.Male == pytest.approx(row.Female) for row in rates.collect())
+
+
+def test_bootstrap_pieces_grow_in_proportion_to_the_cases_when_scores_are_rounded(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "CASES_PER_SLICE", 500)
+    for n_cases in (10_000, 40_000):
+        score = "if(id % 3 = 0, 0.5, round(abs(hash(id)) / 3e9, 2)) AS score"
+        cases = spark.range(2 * n_cases).selectExpr("id div 2 AS key", "int(id % 2) AS model", score)
+        sizes = bootstrap.in_pieces(cases, n_cases).groupBy(*bootstrap.PIECE).count().toPandas()["count"]
+        assert len(sizes) < 2 * 3 * n_cases / 500 and sizes.max() < 2 * 500
+
+
+def test_few_steps_of_a_long_curve_are_left_for_the_loop():
+    is_positive = (np.random.default_rng(1).random(200_000) < np.linspace(0.9, 0.1, 200_000)).astype(int)
+    ends, rises, runs = thin_steps(is_positive, 1 - is_positive)
+    assert len(ends) < 300
+    assert (rises.cumsum() == is_positive.cumsum()[ends]).all() and ((rises + runs).cumsum() == ends + 1).all()
+    assert thin_steps(is_positive * 2**40, (1 - is_positive) * 2**40)[0].tolist() == ends.tolist()
