@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from evenlend.operators.joins import look_up
 from evenlend.operators.ordering import find_cuts, running_totals
-from evenlend.runtime import SHUFFLE_PARTITIONS, materialize, output_folder
+from evenlend.runtime import SHUFFLE_PARTITIONS, configured, materialize, output_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then drops the shuffle files of a write when it ends, not at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Rows may be megabytes long, so Parquet has to watch the size of its buffers from the first row on.
 _PARQUET_OPTIONS = {
@@ -24,19 +25,8 @@ _PARQUET_OPTIONS = {
 }
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a write when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    with _releasing_shuffles(df.sparkSession):
+    with configured(df.sparkSession, _RELEASE_SHUFFLES):
         df.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -63,7 +53,7 @@ def store_bucketed(df: DataFrame, name: str, key: str, n_buckets: int) -> DataFr
     spark, table = df.sparkSession, f"evenlend_{uuid.uuid4().hex}"
     n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = df.write.format("parquet").options(path=output_folder(spark, name), **_PARQUET_OPTIONS)
-    with _releasing_shuffles(spark):
+    with configured(spark, _RELEASE_SHUFFLES):
         writer.bucketBy(n_buckets, key).saveAsTable(table)
     stored = spark.table(table)
     # The table is external: this takes its name out of the catalog and leaves its files.
