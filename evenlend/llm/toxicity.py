@@ -27,7 +27,7 @@ from evenlend.llm.ragged import Ragged, offsets_of, ranges
 from evenlend.llm.tasks import Columns, PerWorker, flat_map_texts, map_texts
 from evenlend.llm.words import BOUNDARY, context_keys, extended, gram_keys, histories, plain_words
 from evenlend.models.matrices import sigmoid
-from evenlend.runtime import fetch_bounded, materialize, spread
+from evenlend.runtime import materialize, spread
 
 STEM_BYTES = 5
 
@@ -97,14 +97,14 @@ def fit_toxicity_model(
     classes = materialize(present.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
     n_toxic, n_labelled = classes.agg(F.count_if("toxic"), F.count("*")).first()
 
-    sample = _sample(docs, classes, max_docs, max_bytes)
-    table = _count(sample, order, limit=order * (max_bytes + max_docs))
+    table = _count(_sample(docs, classes, max_docs, max_bytes), order)
     orders: list[_Order] = []
     # More documents put more n-grams to the test, so each needs more evidence.
     min_evidence = 2 * math.log(2 + min(n_labelled, 2 * max_docs))
     for n in range(1, order + 1):
         orders.append(_estimate(table.filter(pc.equal(pc.list_value_length(table["words"]), n)), orders, min_evidence))
     vocabulary = pc.list_flatten(table["words"]).unique().to_numpy().view(np.uint64)
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(orders, vocabulary, (n_toxic + 0.5) / (n_labelled + 2))
 
 
@@ -147,10 +147,11 @@ def _sample(docs: DataFrame, classes: DataFrame, max_docs: int, max_bytes: int)
     )
 
 
-def _count(sample: DataFrame, order: int, limit: int) -> pa.Table:
+def _count(sample: DataFrame, order: int) -> pa.Table:
     """The n-grams with a Kneser-Ney count above 1, their votes by class, and the mass that their context frees.
 
-    The longest n-grams count their occurrences, the others the different tokens that precede them.
+    The longest n-grams count their occurrences, the others the different tokens that precede them. The sample bounds
+    the table: it has at most ``order`` rows for every two of its tokens.
     """
     count, words, votes = F.col("count"), F.col("words"), F.least("count", F.lit(MAX_VOTES))
 
@@ -170,7 +171,7 @@ def _count(sample: DataFrame, order: int, limit: int) -> pa.Table:
         counts = longest.union(continuations).withColumn("context", F.xxhash64(part_of_words(1)))
         freed = counts.groupBy("context").agg(F.sum(F.when(count > 1, DISCOUNT).otherwise(1.0)).alias("freed"))
         kept = counts.where(count > 1).join(freed, "context").join(grams.where(count > 1).drop("count"), "words")
-        return fetch_bounded(kept.drop("context"), limit, "n-grams")
+        return kept.drop("context").toArrow()
 
 
 def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Columns]:
