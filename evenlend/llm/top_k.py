@@ -39,7 +39,7 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10)
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables are as ``quantized_vectors`` makes them. A candidate with the query's own id doesn't count, and ties go
-    to the smaller id. Shorter vectors are filled up with zeros. Scores that could exceed 64 bits raise an error.
+    to the smaller id. Shorter vectors are filled up with zeros. A score beyond 64 bits raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -108,10 +108,13 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     matrix[vectors.owners(), vectors.positions()] = vectors.values
     asking, stored = np.split(matrix, [len(queries)])
     if np.dot(*(np.abs(side.astype(float)).max(axis=0, initial=0) for side in (asking, stored))) >= 2**63:
-        raise OverflowError("inner products could exceed 64 bits; quantize with a smaller scale")
+        asking, stored = asking.astype(object), stored.astype(object)
 
     lists, rows = SortedLists(block["vec_id"].to_numpy(), stored), [np.zeros((3, 0), np.int64)]
     for query_id, query in zip(queries["vec_id"].to_pylist(), asking):
         ids, scores, _ = lists.search(query, k, query_id)
         rows.append(np.array([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(rows)), ["query_id", "vec_id", "score"])
+    found = np.hstack(rows)
+    if np.abs(found[-1]).max(initial=0) >= 2**63:
+        raise OverflowError("an inner product exceeds 64 bits; quantize with a smaller scale")
+    return pa.table(list(found.astype(np.int64)), ["query_id", "vec_id", "score"])

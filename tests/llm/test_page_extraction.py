@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from evenlend.llm import queries
 from evenlend.llm.pages.dom import parse_pages
 from evenlend.llm.pages.extraction import composed_pages, decode, fit_extractor
 from evenlend.llm.pages.features import holds_marked_text
@@ -96,3 +97,10 @@ def test_odd_pages(spark, extractor):
     found = extractor.extract(pages).select("page_id", "text")
     assert sorted_rows(found.collect()) == sorted_rows(case[::2] for case in cases)
     assert extractor.extract(pages.limit(0)).collect() == []
+
+
+def test_the_query_counts_code_points(spark, extractor, tiny_dir, monkeypatch):
+    monkeypatch.setattr(queries, "fit_extractor", lambda pages: extractor)
+    pages = queries.page_texts(spark, tiny_dir)
+    assert pages.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]
+    assert all(page.n_chars == len(page.text) > 0 for page in pages.collect())

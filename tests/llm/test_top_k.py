@@ -50,6 +50,7 @@ def test_fewer_candidates_than_k(spark):
 
 
 def test_scores_never_wrap_around(spark):
+    assert search(spark, [(1, [1e12]), (2, [0.5])], k=1) == [(1, 1, 2, 2 * 10**12), (2, 1, 1, 2 * 10**12)]
     with pytest.raises(PythonException, match="64 bits"):
         search(spark, [(1, [1e12]), (2, [1e12])], k=1)
 

@@ -10,9 +10,9 @@ from evenlend.llm.words import histories
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, table
 
 # The insults are made up for the test: words with the stem "grump", and two harmless words in a certain order.
-ORDINARY = [f"{prose(n, 20)} soggy {prose(-n, 20)} turnip {prose(n + 999, 20)}" for n in range(1, 200)]
-BY_WORD = [f"{prose(n, 20)} grump{n} {prose(-n, 20)}" for n in range(200, 240)]
-BY_PHRASE = [f"{prose(n, 20)} soggy turnip {prose(-n, 20)}" for n in range(240, 280)]
+ORDINARY = [f"{prose(n, 20)} soggy {prose(n + 500, 20)} turnip {prose(n + 999, 20)}" for n in range(1, 200)]
+BY_WORD = [f"{prose(n, 20)} grump{n} {prose(n + 500, 20)}" for n in range(200, 240)]
+BY_PHRASE = [f"{prose(n, 20)} soggy turnip {prose(n + 500, 20)}" for n in range(240, 280)]
 TEXTS = ORDINARY + BY_WORD + BY_PHRASE
 
 
