@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 
@@ -12,35 +11,37 @@ from evenlend.models.additive import AdditiveModel
 from evenlend.models.matrices import bin_numbers
 from evenlend.models.pair_terms import PairedModel, PairTerm
 from evenlend.training.additive import MIN_PIECE_WEIGHT, boost_tables
+from evenlend.training.binning import TreeColumns
 from evenlend.training.gradients import CURVATURE, TINY, PackedSlopes, log_loss_slopes, newton_step
-from evenlend.training.scans import Chunk, KeyedArrays
+from evenlend.training.scans import Chunk, KeyedArrays, TrainingRows
 from evenlend.training.training_set import Fit, TrainingSet
 
 # The most bins that a two-way table has along each feature.
 SIDE = 16
 
+# By cut, the bins on its first side: all up to its own for a number, and a single category for a categorical input.
+UP_TO_CUT, ONE_CATEGORY = np.tri(SIDE), np.diag(np.arange(SIDE) > 0).astype(float)
+
 
 def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pairs: int) -> PairedModel:
     """Rank all pairs of features by what the single terms leave unexplained, in one scan, and boost the strongest."""
     edges = [each.edges(SIDE) for each in training.distributions(fit.part)]
 
     def binned(chunk: Chunk) -> Chunk:
-        return chunk._replace(x=bin_numbers(chunk.x, edges), margins=singles.margin(chunk.x)[None])
+        return chunk._replace(x=bin_numbers(chunk.x, edges))
 
-    rows = training.rows.of_parts([fit.part]).viewed(binned)
-    deciders = {(first,): lambda slopes: _best_quadrants(slopes)[0] for first in range(len(edges) - 1)}
-    found = rows.scan(partial(_two_way_histograms, fit), deciders)
-    gains = {(a, b): float(found[(a,)][b - a - 1]) for a, b in combinations(range(len(edges)), 2)}
-    chosen = [pair for pair in sorted(gains, key=gains.get, reverse=True)[:n_pairs] if gains[pair] > 0]
+    rows = training.rows.of_parts([fit.part]).viewed(lambda own: own._replace(margins=singles.margin(own.x)[None]))
+    layout = TreeColumns.of(training.parts[fit.part].preprocessor, training.distributions(fit.part), SIDE)
+    gains = _interaction_gains(rows, fit, layout)
+    chosen = sorted(gains, key=lambda pair: (-gains[pair], pair))[:n_pairs]
     if not chosen:
         return PairedModel(singles, ())
 
     def in_pair_cells(chunk: Chunk) -> Chunk:
         return chunk._replace(x=np.array([chunk.x[a] * SIDE + chunk.x[b] for a, b in chosen]))
 
-    ((shift, tables),) = boost_tables(
-        rows.viewed(in_pair_cells), [fit], [(len(chosen), SIDE**2)], [lambda slopes: _best_quadrants(slopes)[1]]
-    )
+    cells = rows.viewed(binned).viewed(in_pair_cells)
+    ((shift, tables),) = boost_tables(cells, [fit], [(len(chosen), SIDE**2)], [_best_quadrants])
     pairs = (
         PairTerm((a, b), (edges[a], edges[b]), table[: len(edges[a]) + 1, : len(edges[b]) + 1], gains[a, b])
         for (a, b), table in zip(chosen, tables.reshape(-1, SIDE, SIDE))
@@ -48,28 +49,48 @@ def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pa
     return PairedModel(replace(singles, base_value=singles.base_value + shift), tuple(pairs))
 
 
-def _two_way_histograms(fit: Fit, chunk: Chunk) -> KeyedArrays:
-    """Per feature, its histograms with each later feature."""
+def _interaction_gains(rows: TrainingRows, fit: Fit, layout: TreeColumns) -> dict[tuple[int, int], float]:
+    """The best gain of each pair of slots that has any. The slots of a categorical input share their histograms."""
+    sides = np.array([UP_TO_CUT] * len(layout.edges) + [ONE_CATEGORY] * len(layout.bundles))
+
+    def decide(first: int, slopes: np.ndarray) -> np.ndarray:
+        return _quadrants(slopes, sides[first], sides[first + 1 :])[0]
+
+    deciders = {(first,): partial(decide, first) for first in range(layout.n_columns - 1)}
+    gains: dict[tuple[int, int], float] = {}
+    for (first,), gain in rows.scan(partial(_two_way_histograms, fit, layout), deciders).items():
+        later, first_cut, second_cut = gaining = np.nonzero(gain)
+        slots = layout.decode(first, first_cut)[0].tolist(), layout.decode(first + 1 + later, second_cut)[0].tolist()
+        for pair, value in zip(zip(*slots), gain[gaining].tolist()):
+            gains[pair] = max(value, gains.get(pair, 0.0))
+    return gains
+
+
+def _two_way_histograms(fit: Fit, layout: TreeColumns, chunk: Chunk) -> KeyedArrays:
+    """Per column, its histograms with each later column."""
     slopes = PackedSlopes.of(fit.row_weights(chunk) * log_loss_slopes(chunk.margins[0], chunk.label))
-    bins = chunk.x.astype(np.intp)
+    bins = layout.encode(chunk.x).astype(np.intp)
     for first, row_start in enumerate(bins[:-1] * SIDE):
         yield (first,), slopes.histograms((row_start + second for second in bins[first + 1 :]), SIDE**2)
 
 
-def _best_quadrants(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair, cut both features once so that the four quadrants interact most. Returns the gains and steps per cell.
+def _quadrants(slopes: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By pair and by the cuts of both features, how much the four quadrants interact, and their Newton steps.
 
     Only the contrast between the two diagonals counts as gain: single terms could explain all the rest.
     """
-    corner = slopes.reshape(2, -1, SIDE, SIDE).cumsum(axis=2).cumsum(axis=3)
-    low_first, low_second, whole = corner[..., -1:], corner[..., -1:, :], corner[..., -1:, -1:]
-    quadrants = np.stack([corner, low_first - corner, low_second - corner, whole - low_first - low_second + corner], 1)
+    cells = slopes.reshape(2, -1, SIDE, SIDE)
+    quadrants = np.stack([a @ cells @ b.mT for a in (first, 1 - first) for b in (second, 1 - second)], 1)
     steps, curvature = newton_step(quadrants), quadrants[CURVATURE]
     contrast, variance = steps[0] - steps[1] - steps[2] + steps[3], (1 / (curvature + TINY)).sum(axis=0)
-    gain = np.where(curvature.min(axis=0) >= MIN_PIECE_WEIGHT, contrast**2 / variance / 2, 0.0).reshape(-1, SIDE**2)
+    return np.where(curvature.min(axis=0) >= MIN_PIECE_WEIGHT, contrast**2 / variance / 2, 0.0), steps
+
 
+def _best_quadrants(slopes: np.ndarray) -> np.ndarray:
+    """Per pair, the step of each cell when both features are cut once, where they interact most."""
+    gain, steps = _quadrants(slopes, UP_TO_CUT, UP_TO_CUT)
+    gain = gain.reshape(-1, SIDE**2)
     first_cut, second_cut = np.divmod(gain.argmax(axis=1, keepdims=True), SIDE)
     first_bin, second_bin = np.divmod(np.arange(SIDE**2), SIDE)
     quadrant, pair = 2 * (first_bin > first_cut) + (second_bin > second_cut), np.arange(len(gain))[:, None]
-    best = gain.max(axis=1)
-    return best, steps[quadrant, pair, first_cut, second_cut] * (best > 0)[:, None]
+    return steps[quadrant, pair, first_cut, second_cut] * (gain.max(axis=1, keepdims=True) > 0)
