@@ -199,7 +199,8 @@ def _estimate(table: pa.Table, shorter: Sequence[_Order], min_evidence: float) -
         inherited = np.where(places >= 0, order.toxic_share[places], inherited)
     own = (n_toxic + inherited) / (n_votes + 1)
     g_statistic = 2 * (n_toxic * np.log(own / inherited) + (n_votes - n_toxic) * np.log((1 - own) / (1 - inherited)))
-    share = np.where(g_statistic >= min_evidence, own, inherited)
+    # If harmless topics counted for the ordinary class, a text would look toxic merely for not mentioning them.
+    share = np.where(g_statistic >= min_evidence, np.maximum(own, neutral), inherited)
 
     weighted = (count - DISCOUNT) * np.array([(1 - share) / (1 - neutral), share / neutral])
     contexts, firsts, context_no = np.unique(context_keys(grams), return_index=True, return_inverse=True)
