@@ -104,6 +104,10 @@ class Nodes(NamedTuple):
     def page(self) -> np.ndarray:
         return np.cumsum(self.depth == 0) - 1
 
+    @property
+    def n_children(self) -> np.ndarray:
+        return np.bincount(self.parent[self.depth > 0], minlength=len(self.parent))
+
 
 def parse_pages(pages: Iterable[str]) -> Nodes:
     builder = _TreeBuilder()

@@ -86,7 +86,9 @@ class Extractor:
         nodes = parse_pages(pages.to_pylist())
         x = node_features(nodes)
         blocks = pa.array(nodes.text, pa.string())
-        kept = decode(nodes, sum(tree.predict(x) for tree in self.trees)) & (pc.binary_length(blocks).to_numpy() > 0)
+        # A wrapper holds the same text as its only child, and a pile of wrappers must not outvote that child.
+        log_odds = sum(tree.predict(x) for tree in self.trees) * (nodes.n_children != 1)
+        kept = decode(nodes, log_odds) & (pc.binary_length(blocks).to_numpy() > 0)
         offsets = offsets_of(np.bincount(nodes.page[kept], minlength=len(pages)))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, blocks.filter(kept)), " ")
 

@@ -34,6 +34,10 @@ class _Tree:
         self.nodes, self.index = nodes, np.arange(len(nodes.parent))
         self.is_root = nodes.depth == 0
         self.root = np.flatnonzero(self.is_root)[nodes.page]
+        # Sites differ widely in how many wrappers they use, so only ancestors with several children add to the depth.
+        forks = np.flatnonzero(nodes.n_children > 1)
+        n_closed = np.searchsorted(np.sort(nodes.end[forks]), self.index, "right")
+        self.depth = np.searchsorted(forks, self.index) - n_closed
         self.own_chars = np.fromiter(map(len, nodes.text), np.int64)
         self.chars = self.subtree_sums(self.own_chars)
         self.prose = self.subtree_sums(self.own_chars - nodes.link_chars)
@@ -81,7 +85,7 @@ class _Tree:
         return (
             {f"is_{kind.name}": nodes.kind == kind for kind in Kind}
             | {f"has_{name}_token": nodes.cues & cue > 0 for name, cue in cues.items()}
-            | {"depth": nodes.depth, "own_chars": self.own_chars}
+            | {"own_chars": self.own_chars}
         )
 
     def density(self) -> Features:
@@ -103,7 +107,7 @@ class _Tree:
         n_alike, parent_prose = np.bincount(alike)[alike], np.maximum(self.prose[parent], 1)
         following = np.where(end < end[parent], end, self.index)
         return {
-            "n_siblings": self.child_sums(1)[parent],
+            "n_siblings": self.nodes.n_children[parent],
             "n_alike": n_alike,
             "parent_n_alike": n_alike[parent],
             "sibling_share": self.prose / parent_prose,
@@ -141,10 +145,11 @@ class _Tree:
             "core": self.best_of_page(self.child_sums(free_prose)),
         }
         features = {"has_headline": ~self.is_root[self.headline], "like_lead": nodes.signature == nodes.signature[lead]}
+        features["depth"] = self.depth - self.depth[lead]
         box = self.nearest(np.isin(nodes.kind, (Kind.BOX, Kind.ARTICLE)))
         for name, place in places.items():
             is_inside = self.contains(place, self.index)
             features[f"in_line_with_{name}"] = is_inside | self.contains(self.index, place)
             features[f"after_{name}"] = self.index >= nodes.end[place]
-            features[f"boxed_in_{name}"] = np.where(is_inside, np.maximum(nodes.depth[box] - nodes.depth[place], 0), -1)
+            features[f"boxed_in_{name}"] = np.where(is_inside, np.maximum(self.depth[box] - self.depth[place], 0), -1)
         return features

@@ -68,7 +68,7 @@ def test_hand_written_layouts(extractor, name):
     article = {"A": prose(1, 7), "B": prose(2, 70), "C": prose(3, 12), "D": prose(4, 45)}
     filling = article | {"X": prose(5, 25), "L": "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"}
     page = re.sub(r"\b[ABCDXL]\b", lambda match: filling[match[0]], LAYOUTS[name])
-    assert extractor.texts(pa.array([page])).to_pylist() == [" ".join(article.values())]
+    assert extractor.texts(pa.array([page, "<div>" * 20 + page])).to_pylist() == [" ".join(article.values())] * 2
 
 
 def test_accuracy_on_unseen_compositions(extractor):

@@ -30,7 +30,8 @@ def ragged(blocks):
     return Ragged(np.array(sum(blocks, []), np.uint32), offsets_of(list(map(len, blocks))))
 
 
-FRAGMENTS = st.sampled_from([*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u205f\u3000aé1'.🙂", "  ", "'s", "the", "<|endoftext|>"])
+CHARACTERS = " \n\t\r\x1c\x85\u00a0\u1680\u2003\u205f\u3000aé1'.🙂"
+FRAGMENTS = st.sampled_from([*CHARACTERS, "  ", "'s", "the", "<|endoftext|>"])
 
 
 @settings(deadline=None, database=None, max_examples=300)
