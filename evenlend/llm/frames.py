@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,12 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Spark's default limit. It is fixed here, because a table has to be read with the buckets that it was written in.
+MAX_BUCKETS = 100_000
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
+
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet to a folder that doesn't exist yet, and carry on from the written copy."""
     with configured(df.sparkSession, _RELEASE_SHUFFLES):
         df.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -33,7 +37,7 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a new compressed table in the shared folder, where it outlives any executor."""
-    return _written(df, output_folder(df.sparkSession, name))
+    return write_table(df, output_folder(df.sparkSession, name))
 
 
 @contextmanager
@@ -42,23 +46,36 @@ def store_briefly(df: DataFrame, name: str) -> Iterator[DataFrame]:
     spark = df.sparkSession
     folder = output_folder(spark, name)
     try:
-        yield _written(df, folder)
+        yield write_table(df, folder)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def store_bucketed(df: DataFrame, name: str, key: str, n_buckets: int) -> DataFrame:
-    """Like ``store``, but in buckets, so that grouping or joining the table by ``key`` doesn't shuffle it."""
-    spark, table = df.sparkSession, f"evenlend_{uuid.uuid4().hex}"
-    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = df.write.format("parquet").options(path=output_folder(spark, name), **_PARQUET_OPTIONS)
-    with configured(spark, _RELEASE_SHUFFLES):
-        writer.bucketBy(n_buckets, key).saveAsTable(table)
-    stored = spark.table(table)
+def write_bucketed(df: DataFrame, folder: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``write_table``, but in buckets, so that grouping or joining the table by ``key`` doesn't shuffle it."""
+    writer = df.write.format("parquet").options(**_PARQUET_OPTIONS).bucketBy(min(n_buckets, MAX_BUCKETS), key)
+    with configured(df.sparkSession, _RELEASE_SHUFFLES):
+        return _external_table(df.sparkSession, folder, lambda table, path: writer.saveAsTable(table, path=path))
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: str, key: str, n_buckets: int) -> DataFrame:
+    """A table that ``write_bucketed`` wrote with this ``key`` and ``n_buckets``, in any session."""
+    layout = f"({schema}) USING parquet CLUSTERED BY ({key}) INTO {min(n_buckets, MAX_BUCKETS)} BUCKETS"
+    return _external_table(
+        spark, folder, lambda table, path: spark.sql(f"CREATE TABLE {table} {layout} LOCATION {{path}}", path=path)
+    )
+
+
+def _external_table(spark: SparkSession, folder: str, create: Callable[[str, str], object]) -> DataFrame:
+    """Only the catalog can tell Spark of buckets, so a table is listed there just long enough to be opened."""
+    table, path = f"evenlend_{uuid.uuid4().hex}", spark._jvm.org.apache.hadoop.fs.Path(folder)
+    # The catalog would look for a relative path in the warehouse.
+    create(table, path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
+    opened = spark.table(table)
     # The table is external: this takes its name out of the catalog and leaves its files.
     spark.sql(f"DROP TABLE {table}")
-    return stored
+    return opened
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -19,12 +19,22 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenlend.llm.frames import hash_bucket, part_count, store, store_briefly, store_bucketed, text_bytes
+from evenlend.llm.frames import (
+    hash_bucket,
+    part_count,
+    read_bucketed,
+    store,
+    store_briefly,
+    text_bytes,
+    write_bucketed,
+    write_table,
+)
 from evenlend.llm.katz_tables import (
     LOG_UNIT,
+    NEW_SHARDS,
     SHARDS,
     Directory,
     Entries,
@@ -38,9 +48,10 @@ from evenlend.llm.katz_tables import (
 )
 from evenlend.llm.parcels import PARCELS, addresses_of, deal, gather
 from evenlend.llm.tasks import slices
-from evenlend.llm.vocabulary import MAX_FREQUENT_WORDS, Vocabulary, count_vocabulary
+from evenlend.llm.vocabulary import MAX_FREQUENT_WORDS, Vocabulary, count_vocabulary, vocabulary_of
 from evenlend.llm.words import BOUNDARY, context_keys, extended, gram_keys, histories, mix
-from evenlend.runtime import fetch_bounded, spread
+from evenlend.runtime import fetch_bounded, output_folder, spread
+from evenlend.sources import files
 
 SHARD_TOKENS = 2**20
 
@@ -83,6 +94,29 @@ class KatzModel:
         scores = reduce(DataFrame.union, map(self._score_portion, portions))
         return scores.withColumn("doc_id", F.nullif(F.col("doc_id"), F.lit(_NULL_ID)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Copy the tables to a folder that doesn't exist yet. The description comes last and marks a complete save."""
+        write_table(self.vocabulary.counts, f"{folder}/word_counts")
+        for directory, shards in self.tables:
+            write_bucketed(shards, f"{folder}/order_{directory.order}", "address", directory.n_shards)
+        description = {
+            "max_frequent": self.vocabulary.max_frequent,
+            "portion_bytes": self.portion_bytes,
+            "directories": [table.directory.to_document() for table in self.tables],
+        }
+        files.write_document(spark, f"{folder}/model.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """Open a saved model. Its shards stay in the folder and in their buckets, so scoring doesn't shuffle them."""
+        description = files.read_document(spark, f"{folder}/model.json")
+        tables = [
+            Table(own, read_bucketed(spark, f"{folder}/order_{own.order}", SHARDS, "address", own.n_shards))
+            for own in map(Directory.from_document, description["directories"])
+        ]
+        vocabulary = vocabulary_of(spark.read.parquet(f"{folder}/word_counts"), description["max_frequent"])
+        return cls(vocabulary, tables, description["portion_bytes"])
+
     def _score_portion(self, docs: DataFrame) -> DataFrame:
         codebook, top = self.vocabulary.codebook, self.tables[-1].directory
 
@@ -198,8 +232,9 @@ def _stored_shards(parcels: DataFrame, directory: Directory, lower: Directory, h
     def normalise(own: pa.Table) -> pa.Table:
         return normalised_shard(directory, lower, hot_count, own)
 
-    shards = parcels.groupBy("address").applyInArrow(normalise, SHARDS)
-    return store_bucketed(shards, f"katz_order_{directory.order}", "address", directory.n_shards)
+    shards = parcels.groupBy("address").applyInArrow(normalise, NEW_SHARDS)
+    folder = output_folder(parcels.sparkSession, f"katz_order_{directory.order}")
+    return write_bucketed(shards, folder, "address", directory.n_shards)
 
 
 def _back_off(directory: Directory, lower: Directory | None, parcels: pa.Table, shard: pa.Table) -> pa.Table:

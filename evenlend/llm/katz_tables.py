@@ -7,8 +7,8 @@ task gets them in the order's ``Directory``. N-grams are columns of word codes,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,8 @@ from evenlend.llm.words import context_keys, extended, gram_keys
 
 Grams = Sequence[np.ndarray]
 
-SHARDS = "address long, grams binary, contexts binary, hot_grams binary"
+SHARDS = "address long, grams binary, contexts binary"
+NEW_SHARDS = f"{SHARDS}, hot_grams binary"
 
 # Logarithms are whole multiples of this, so that their sums don't depend on the order of adding.
 LOG_UNIT = 2.0**-30
@@ -82,6 +83,13 @@ class Entries(NamedTuple):
             row[:-1] = column
         return cls(pd.Index(keys), values)
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, list]) -> Entries:
+        return cls.of(np.array(document["keys"], np.uint64), *document["values"])
+
+    def to_document(self) -> dict[str, list]:
+        return {"keys": self.keys.tolist(), "values": self.values[:, :-1].tolist()}
+
     def has(self, keys: np.ndarray) -> np.ndarray:
         return self.keys.get_indexer(keys) >= 0
 
@@ -103,6 +111,18 @@ class Directory(NamedTuple):
     hot_contexts: Entries
     hot_grams: Entries
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> Directory:
+        hot = (Entries.from_document(document[name]) for name in ("hot_contexts", "hot_grams"))
+        return cls(document["order"], document["n_shards"], np.array(document["discounts"]), *hot)
+
+    def to_document(self) -> dict[str, Any]:
+        return self._asdict() | {
+            "discounts": self.discounts.tolist(),
+            "hot_contexts": self.hot_contexts.to_document(),
+            "hot_grams": self.hot_grams.to_document(),
+        }
+
     def kept_share(self, counts: np.ndarray) -> np.ndarray:
         return self.discounts.take(counts.view(np.int64), mode="clip")
 
@@ -121,7 +141,7 @@ class Directory(NamedTuple):
 
 
 def normalised_shard(directory: Directory, lower: Directory, hot_count: int, parcels: pa.Table) -> pa.Table:
-    """A row of ``SHARDS``, from a shard's n-grams with their counts and their suffixes' counts and denominators."""
+    """A row of ``NEW_SHARDS``, from a shard's counted n-grams and their suffixes' counts and denominators."""
     *grams, counts, lower_counts, lower_totals = gather(parcels["parcel"], directory.order + 3)
     *grams, counts, lower_mass = clustered(grams, counts, lower.probabilities(lower_counts, lower_totals))
     context_no, contexts = pd.factorize(context_keys(grams))

@@ -52,6 +52,7 @@ class Vocabulary:
     counts: DataFrame
     n_tokens: int
     n_types: int
+    max_frequent: int
     codebook: PerWorker[Codebook]
 
     def additive_scores(self, docs: DataFrame, pseudo_count: float = 0.1) -> DataFrame:
@@ -102,6 +103,11 @@ def count_vocabulary(docs: DataFrame, max_frequent: int = MAX_FREQUENT_WORDS) ->
 
     partial = spread(docs.select("text")).mapInArrow(count, "word long, count long")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
+    return vocabulary_of(counts, max_frequent)
+
+
+def vocabulary_of(counts: DataFrame, max_frequent: int) -> Vocabulary:
+    """The vocabulary of a stored table of word counts. The same arguments always give the same codes."""
     is_end = F.col("word") == BOUNDARY
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
     n_tokens, n_types, n_texts = (total or 0 for total in totals)
@@ -113,5 +119,5 @@ def count_vocabulary(docs: DataFrame, max_frequent: int = MAX_FREQUENT_WORDS) ->
     frequent = fetch_bounded(counts.where((F.col("count") > too_rare) & ~is_end), max_frequent, "frequent words")
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     words = np.append(BOUNDARY, frequent["word"].to_numpy()).view(np.uint64)
-    codebook = PerWorker(docs.sparkSession, Codebook, words, np.append(n_texts, frequent["count"].to_numpy()))
-    return Vocabulary(counts, n_tokens, n_types, codebook)
+    codebook = PerWorker(counts.sparkSession, Codebook, words, np.append(n_texts, frequent["count"].to_numpy()))
+    return Vocabulary(counts, n_tokens, n_types, max_frequent, codebook)

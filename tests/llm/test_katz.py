@@ -84,6 +84,16 @@ def test_scores_follow_the_formulas_however_the_work_is_cut(spark, finely_sharde
     assert dict(in_portions.score(documents(spark, ROWS)).collect()) == expected_scores(3)
 
 
+def test_a_saved_model_scores_alike_and_keeps_its_buckets(spark, finely_sharded, tmp_path, capsys):
+    folder, session = str(tmp_path / "Ada's model"), spark.newSession()
+    finely_sharded.save(spark, folder)
+    loaded = KatzModel.load(session, folder)
+    assert dict(loaded.score(documents(session, ROWS)).collect()) == expected_scores(3)
+    assert all(tmp_path.name in file for table in loaded.tables for file in table.shards.inputFiles())
+    loaded.tables[-1].shards.groupBy("address").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_orders(spark, order):
     model = fit_katz_model(documents(spark, enumerate(TRAINING)), order)
