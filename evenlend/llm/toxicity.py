@@ -19,16 +19,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenlend.llm.frames import store_briefly
+from evenlend.llm.frames import store_briefly, write_table
 from evenlend.llm.ragged import Ragged, offsets_of, ranges
 from evenlend.llm.tasks import Columns, PerWorker, flat_map_texts, map_texts
 from evenlend.llm.words import BOUNDARY, context_keys, extended, gram_keys, histories, plain_words
 from evenlend.models.matrices import sigmoid
-from evenlend.runtime import materialize, spread
+from evenlend.runtime import fetch_bounded, materialize, spread
+from evenlend.sources import files
 
+CLASSES = ("ordinary", "toxic")
 STEM_BYTES = 5
 
 # An n-gram seen once gives its whole count to the backoff, so it needn't be stored. The others give this much.
@@ -40,6 +42,9 @@ MAX_VOTES = 2
 # A text's score is the posterior of a passage of this many tokens that has the text's log-odds per token.
 REFERENCE_TOKENS = 200
 
+# Every worker holds the whole model, so a saved table with more rows than this is refused.
+MAX_TABLE_ROWS = 2**23
+
 
 class _Order(NamedTuple):
     """The n-grams of one length. Arrays have an ordinary and a toxic row, and a last column for "not found"."""
@@ -50,6 +55,24 @@ class _Order(NamedTuple):
     contexts: pd.Index
     backoff: np.ndarray
 
+    @classmethod
+    def of(cls, grams: pd.DataFrame, contexts: pd.DataFrame, neutral_share: float) -> _Order:
+        """From each class's probabilities and the ``toxic_share`` by n-gram, and its backoff weights by context."""
+        return cls(
+            grams.index,
+            np.array([np.append(grams[name], 0) for name in CLASSES]),
+            np.append(grams["toxic_share"], neutral_share),
+            contexts.index,
+            np.array([np.append(contexts[name], 1) for name in CLASSES]),
+        )
+
+    def tables(self) -> dict[str, pd.DataFrame]:
+        """The reverse of ``of``."""
+        return {
+            "grams": _by_class(self.grams, self.discounted[:, :-1]).assign(toxic_share=self.toxic_share[:-1]),
+            "contexts": _by_class(self.contexts, self.backoff[:, :-1]),
+        }
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -84,6 +107,24 @@ class ToxicityModel:
         outputs = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
         return map_texts(spread(docs), keep, "text", lambda texts: model.get().judge(texts), outputs)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tables to a folder that doesn't exist yet. The description comes last and marks a complete save."""
+        for n, order in enumerate(self.orders, 1):
+            for name, table in order.tables().items():
+                _write_keyed(spark, table, f"{folder}/{name}_{n}")
+        _write_keyed(spark, pd.DataFrame(index=self.vocabulary), f"{folder}/vocabulary")
+        description = {"order": len(self.orders), "prior": self.prior, "neutral_share": self.orders[0].toxic_share[-1]}
+        files.write_document(spark, f"{folder}/model.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read a saved model, for instance to score a corpus that has no labels."""
+        description, orders = files.read_document(spark, f"{folder}/model.json"), []
+        for n in range(1, description["order"] + 1):
+            grams, contexts = (_read_keyed(spark, f"{folder}/{name}_{n}") for name in ("grams", "contexts"))
+            orders.append(_Order.of(grams, contexts, description["neutral_share"]))
+        return cls(orders, _read_keyed(spark, f"{folder}/vocabulary").index.to_numpy(), description["prior"])
+
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, order: int = 3, max_docs: int = 5_000, max_bytes: int = 6 * 2**20
@@ -205,10 +246,20 @@ def _estimate(table: pa.Table, shorter: Sequence[_Order], min_evidence: float) -
     weighted = (count - DISCOUNT) * np.array([(1 - share) / (1 - neutral), share / neutral])
     contexts, firsts, context_no = np.unique(context_keys(grams), return_index=True, return_inverse=True)
     totals = freed[firsts] + np.array([np.bincount(context_no, each, len(contexts)) for each in weighted])
-    return _Order(
-        pd.Index(gram_keys(grams)),
-        np.column_stack([weighted / totals[:, context_no], np.zeros(2)]),
-        np.append(share, neutral),
-        pd.Index(contexts),
-        np.column_stack([freed[firsts] / totals, np.ones(2)]),
-    )
+    by_gram = _by_class(gram_keys(grams), weighted / totals[:, context_no]).assign(toxic_share=share)
+    return _Order.of(by_gram, _by_class(contexts, freed[firsts] / totals), neutral)
+
+
+def _by_class(keys: np.ndarray | pd.Index, both: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame(both.T, keys, CLASSES)
+
+
+def _write_keyed(spark: SparkSession, table: pd.DataFrame, folder: str) -> None:
+    """The index holds unsigned hashes, which Spark stores as signed ones."""
+    columns = {"key": table.index.to_numpy().view(np.int64), **{name: own.to_numpy() for name, own in table.items()}}
+    write_table(spark.createDataFrame(pa.table(columns)), folder)
+
+
+def _read_keyed(spark: SparkSession, folder: str) -> pd.DataFrame:
+    table = fetch_bounded(spark.read.parquet(folder), MAX_TABLE_ROWS, "rows in a model's table").to_pandas()
+    return table.drop(columns="key").set_axis(table["key"].to_numpy().view(np.uint64))

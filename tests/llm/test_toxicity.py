@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from evenlend.llm import queries
-from evenlend.llm.toxicity import fit_toxicity_model, stems_and_endings
+from evenlend.llm.toxicity import ToxicityModel, fit_toxicity_model, stems_and_endings
 from evenlend.llm.words import histories
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, table
 
@@ -43,6 +43,12 @@ def test_unseen_forms_and_phrases_are_recognised(model):
     assert (scores >= 0.5).tolist() == [True, True, False, False]
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded, texts = ToxicityModel.load(spark, str(tmp_path / "model")), pa.array([*TEXTS, *ODD_TEXTS[1:]])
+    np.testing.assert_array_equal(loaded.judge(texts), model.judge(texts))
+
+
 def test_odd_rows_get_a_score_each(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), (3, "one"), (None, "no id")]
     scores = model.score(documents(spark, rows), keep=["doc_id", "score"]).collect()
