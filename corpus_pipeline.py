@@ -7,18 +7,25 @@ filter, nulls elsewhere are passed on, and no documents give no documents.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenlend.llm.decontamination import find_contamination
-from evenlend.llm.frames import store
 from evenlend.llm.jaccard_join import jaccard_classes
 from evenlend.llm.packing import pack_documents
+from evenlend.llm.progress import Progress
 from evenlend.llm.secret_scan import redact_live_secrets, scan_secrets
 from evenlend.llm.tables import SCHEMAS, read_corpus_table
 from evenlend.llm.tokenizing import BYTE_BPE, tokenizer_file
 from evenlend.llm.toxicity import fit_toxicity_model
 from evenlend.operators.joins import look_up
+from evenlend.runtime import build_session
+from evenlend.sources.sinks import Outputs
 
 COLUMNS = tuple(SCHEMAS["documents"])
 
@@ -71,9 +78,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results go to ``output_dir``, or else to a new folder in the shared one. A later run on the same ``output_dir``
+    goes on after the last finished stage.
+    """
+    docs, *side_tables = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    progress = Progress(Outputs.of(spark, "corpus_pipeline", output_dir), [docs, *side_tables])
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"after_{name}")
+        docs = progress.result(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True, help="where each stage's table and progress.json go")
+    parser.add_argument("--master", help="such as local[*]; by default the one given to spark-submit")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("evenlend").setLevel(logging.INFO)
+    run(build_session(options.master), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

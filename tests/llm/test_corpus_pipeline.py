@@ -58,10 +58,12 @@ def test_a_stage_without_documents(spark, folder, name, stage):
     assert stage(spark, corpus_table(spark, "documents", []), folder).collect() == []
 
 
-def test_the_sequences_hold_exactly_the_clean_documents(spark, folder):
-    ids = {}
-    for piece in sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda piece: piece.start):
+def test_the_sequences_hold_exactly_the_clean_documents(spark, folder, tmp_path):
+    corpus_pipeline.main(["--data-dir", folder, "--output-dir", str(tmp_path)])
+    ids, written = {}, set(tmp_path.iterdir())
+    for piece in sorted(corpus_pipeline.run(spark, folder, str(tmp_path)).collect(), key=lambda piece: piece.start):
         ids.setdefault((piece.doc_id, piece.doc_tokens), []).extend(np.frombuffer(piece.ids, ID_TYPE).tolist())
     texts = [(doc_id, TOKENIZER.decode(own[:-1])) for (doc_id, _), own in ids.items()]
     expected = [(doc_id, (text or "").replace(SECRET, "token = [REDACTED]")) for doc_id, text, *_ in CLEAN]
     assert sorted_rows(texts) == sorted_rows(expected)
+    assert set(tmp_path.iterdir()) == written
