@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from fractions import Fraction
 
 import numpy as np
@@ -111,6 +112,23 @@ def test_the_extended_study_continues_from_the_saved_one(spark, odd_dir, study,
     assert Scorer.load(Outputs(spark, str(tmp_path / "models" / f"{best}_joint"))).family == best
 
 
+def test_the_extended_study_audits_on_the_terms_of_the_saved_one(spark, odd_dir, study, study_dir, tmp_path):
+    saved = shutil.copytree(study_dir, tmp_path / "study")
+    terms = {"attributes": ["age_group"], "reweigh_on": "age_group", "favorable_label": 1, "parity_floor": "1/100"}
+    summary = json.loads((saved / "summary.json").read_text()) | terms
+    Outputs(spark, str(saved)).write_document(summary, "summary")
+    table = run_extended_study(spark, odd_dir, str(tmp_path), str(saved)).toPandas().set_index("technique")
+
+    scores = read_report(spark, saved / "test_scores.json").query("stage == 'tuned'").eval("chosen = score >= 0.5")
+    rates = scores[scores["model_name"] == summary["best_model"]].groupby("age_group")["chosen"].mean()
+    assert table["dp_ratio_age_group"]["tuned"] == pytest.approx(rates.min() / rates.max())
+    assert "dp_ratio_sex" not in table and (table["passes"] == (table["min_dp_ratio"] >= 0.01)).all()
+    for technique in ("joint", "equalized_odds"):
+        groups = read_report(spark, tmp_path / technique / "audit_by_group.csv")
+        assert set(groups["attribute"]) == {"age_group"}
+        assert np.allclose(groups["four_fifths_line"], groups["selection_rate"].max() / 100)
+
+
 def test_the_extended_study_refuses_changed_accounts(spark, tiny_dir, study, study_dir):
     with pytest.raises(RuntimeError, match="does not recur"):
         run_extended_study(spark, tiny_dir, study_dir=str(study_dir))
