@@ -114,3 +114,19 @@ WITH rates AS (
 SELECT *, row_number() OVER (ORDER BY required_n DESC, kind, subject) = 1 AS governs
 FROM needs WHERE effect > 0 AND isfinite(effect)
 """
+
+DECISION_SWAP_SETS = """
+WITH shared AS (
+    SELECT c.model_name, c.stage, s.defaulted, 'all' AS "all", s.sex, s.age_group,
+        c.score < 0.5 AND s.score >= 0.5 AS swaps_in, c.score >= 0.5 AND s.score < 0.5 AS swaps_out
+    FROM holdout_scores s JOIN holdout_scores c USING (case_id)
+    WHERE s.model_name = 'logistic' AND s.stage = 'tuned' AND (c.model_name <> 'logistic' OR c.stage <> 'tuned')
+)
+SELECT model_name, stage, attribute, group_value, count(*) AS n_common,
+    count(*) FILTER (swaps_in AND defaulted = 0) AS good_in, count(*) FILTER (swaps_in AND defaulted = 1) AS bad_in,
+    count(*) FILTER (swaps_out AND defaulted = 0) AS good_out, count(*) FILTER (swaps_out AND defaulted = 1) AS bad_out,
+    bad_out - bad_in AS fewer_missed_defaults, good_in - good_out AS fewer_good_declined,
+    (good_in + bad_in + good_out + bad_out) / n_common AS swap_rate
+FROM shared UNPIVOT (group_value FOR attribute IN ("all", sex, age_group))
+GROUP BY model_name, stage, attribute, group_value
+"""

@@ -16,6 +16,12 @@ PARITY_FLOOR = Fraction(4, 5)
 # The most ROC-AUC that a mitigation may cost and still count as a success.
 MAX_AUC_COST = 0.05
 
+# A mitigation helps several models alike if their gains in parity ratio lie less than this apart.
+MAX_GAIN_SPREAD = 0.15
+
+# How far apart two groups' mean log-odds may lie when a model is trained under a parity constraint.
+MAX_LOG_ODDS_GAP = 0.05
+
 # Groups smaller than this are listed but take no part in estimates and tests.
 MIN_GROUP_SIZE = 30
 

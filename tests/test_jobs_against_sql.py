@@ -56,6 +56,7 @@ SQL_OF_JOB = {
     evaluation.calibration_curve: evaluation_sql.CALIBRATION_CURVE,
     evaluation.metrics_by_protected_group: evaluation_sql.METRICS_BY_PROTECTED_GROUP,
     evaluation.score_rank_agreement: evaluation_sql.SCORE_RANK_AGREEMENT,
+    evaluation.decision_swap_sets: evaluation_sql.DECISION_SWAP_SETS,
     evaluation.sample_size_plan: evaluation_sql.SAMPLE_SIZE_PLAN,
     audits.fairness_by_group: audits_sql.FAIRNESS_BY_GROUP,
     audits.fairness_summary: audits_sql.FAIRNESS_SUMMARY,
