@@ -1,19 +1,26 @@
-"""The bridge between a column of feature vectors and numpy, inside tasks."""
+"""The bridge between a column of feature vectors and numpy."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenlend.runtime import collect_bounded
 from evenlend.sources.tables import ddl
 
 # Long enough to make Python's overhead vanish, short enough for a feature's values to stay in the processor's cache.
 CHUNK_ROWS = 30_000
 
+# Bounds the groups times the slots of collected mean vectors.
+MAX_MEANS = 200_000
+
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup Arrow batches into chunks of ``CHUNK_ROWS`` rows and a last, smaller one. None is empty."""
@@ -66,6 +73,22 @@ def map_vectors(
     return source.mapInArrow(run, schema)
 
 
+def group_mean_vectors(df: DataFrame, vector: Column, group: Column) -> dict[Any, list[float]]:
+    """The mean of the complete vectors in each group. Tasks add up their own rows, so a group may be of any size."""
+    cells = df.select(group.alias("group"), F.posexplode(vector).alias("slot", "value"))
+    # Held within the extremes, the mean of a constant is free of rounding error.
+    means = cells.groupBy("slot", "group").agg(F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value")))
+    vectors = defaultdict(list)
+    for _, name, mean in sorted(collect_bounded(means, MAX_MEANS, "feature means"), key=lambda row: row.slot):
+        vectors[name].append(mean)
+    return dict(vectors)
+
+
+def mean_vector(df: DataFrame, vector: Column, width: int) -> list[float]:
+    """The mean of all vectors, or zeros if there are none."""
+    return group_mean_vectors(df, vector, F.lit("all")).get("all", [0.0] * width)
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probabilities that belong to log-odds of any size."""
     return 1 / (1 + np.exp(np.minimum(-margin, 700.0)))

@@ -7,6 +7,7 @@ must be neither null nor NaN.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from evenlend.functions.values import add_up, doubles, share
 from evenlend.operators.joins import MAX_BROADCAST_BYTES, look_up
 from evenlend.operators.ordering import find_cuts, running_totals, with_slice
+from evenlend.runtime import materialize
 from evenlend.settings import DECISION_THRESHOLD
 
+CURVE_MEASURES = ("tp", "fp", "tpr", "fpr", "precision_rate")
 RANKING_METRICS = ("n", "n_positive", "roc_auc", "pr_auc", "ks_statistic")
 
 # Between two neighbouring cuts lie at most 1/4,000 + 2/20,000 of a group's positives.
@@ -47,7 +50,7 @@ def score_steps(
 
 def curves(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The full ROC and precision-recall curves, with a point for every distinct score."""
-    return score_steps(df, label, score, by).select(*by, "threshold", "tp", "fp", "tpr", "fpr", "precision_rate")
+    return score_steps(df, label, score, by).select(*by, "threshold", *CURVE_MEASURES)
 
 
 def _ranking_metrics() -> list[Column]:
@@ -145,19 +148,51 @@ def confusion(df: DataFrame, label: str, predicted: Column, by: Sequence[str] =
     return df.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
 
 
-def calibration(df: DataFrame, label: str, score: str, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
-    """Mean score and observed rate in quantile bins. Tied scores share a bin, so bins may be uneven or absent."""
+def _with_bins(steps: DataFrame, n_bins: int) -> DataFrame:
     n = F.col("total_pos") + F.col("total_neg")
     rows_below = n - F.col("tp") - F.col("fp")
     # Cut k is the score at position floor(k(n-1)/n_bins). It lies below a score if that position does.
-    bin_no = add_up((rows_below * n_bins > k * (n - 1)).cast("int") for k in range(1, n_bins))
+    cuts_below = ((rows_below * n_bins > k * (n - 1)).cast("int") for k in range(1, n_bins))
+    return steps.withColumn("bin_no", add_up(cuts_below))
+
+
+def _bin_rates(binned_steps: DataFrame, by: Sequence[str]) -> DataFrame:
     size = F.col("pos") + F.col("neg")
-    return (
-        score_steps(df, label, score, by)
-        .groupBy(*by, bin_no.alias("bin_no"))
-        .agg(
-            F.sum(size).alias("n"),
-            (F.sum(size * F.col("threshold")) / F.sum(size)).alias("mean_score"),
-            (F.sum("pos") / F.sum(size)).alias("default_rate"),
-        )
+    return binned_steps.groupBy(*by, "bin_no").agg(
+        F.sum(size).alias("n"),
+        (F.sum(size * F.col("threshold")) / F.sum(size)).alias("mean_score"),
+        (F.sum("pos") / F.sum(size)).alias("default_rate"),
     )
+
+
+def calibration(df: DataFrame, label: str, score: str, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
+    """Mean score and observed rate in quantile bins. Tied scores share a bin, so bins may be uneven or absent."""
+    return _bin_rates(_with_bins(score_steps(df, label, score, by), n_bins), by)
+
+
+@dataclass(frozen=True)
+class Diagnostics:
+    """Curves, calibration and areas from one stored table of ``score_steps``, so the scores are ordered only once."""
+
+    steps: DataFrame
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, label: str, score: str, by: Sequence[str], n_bins: int = 10) -> Diagnostics:
+        return cls(materialize(_with_bins(score_steps(df, label, score, by), n_bins)), by)
+
+    @property
+    def curves(self) -> DataFrame:
+        return self.steps.select(*self.by, "threshold", *CURVE_MEASURES)
+
+    @property
+    def calibration(self) -> DataFrame:
+        return _bin_rates(self.steps, self.by)
+
+    def points(self) -> DataFrame:
+        """Every point of the curves, with its calibration bin and with its group's size ``n`` and areas."""
+        of_bin = {name: f"bin_{name}" for name in ("n", "mean_score", "default_rate")}
+        points = look_up(self.steps, self.calibration.withColumnsRenamed(of_bin), [*self.by, "bin_no"])
+        points = look_up(points, self.steps.groupBy(*self.by).agg(*_ranking_metrics()), self.by)
+        context = ("bin_no", *of_bin.values(), "roc_auc", "pr_auc")
+        return points.select(*self.by, "threshold", "n", *CURVE_MEASURES, *context)

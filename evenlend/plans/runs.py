@@ -48,3 +48,16 @@ def finished_run(
     if not outputs.has_document(SUMMARY):
         job(spark, data_dir, outputs.folder)
     return outputs
+
+
+def saved_run(
+    spark: SparkSession,
+    job: Callable[..., DataFrame],
+    data_dir: str,
+    load: Callable[[SparkSession, str], LoadedAccounts],
+    folder: str | None,
+) -> Outputs:
+    """Like ``finished_run``, but a complete ``folder`` can be used where the accounts that it was run on are absent."""
+    if folder and (outputs := Outputs.of(spark, job.__name__, folder)).has_document(SUMMARY):
+        return outputs
+    return finished_run(spark, job, data_dir, load(spark, data_dir), folder)

@@ -41,10 +41,15 @@ class Outputs:
             self.path(f"{name}.{file_format}")
         )
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table as Parquet and carry on from the written copy."""
-        self.write(df, name)
-        return self.spark.read.schema(df.schema).parquet(self.path(f"{name}.parquet"))
+        self.write(df, name, partition_by=partition_by)
+        stored = self.spark.read.schema(df.schema).parquet(self.path(f"{name}.parquet"))
+        return stored.select(*df.columns) if partition_by else stored
+
+    def read(self, name: str) -> DataFrame:
+        """A table that was written here as Parquet."""
+        return self.spark.read.parquet(self.path(f"{name}.parquet"))
 
     def report(self, df: DataFrame, name: str, *file_formats: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute a table once, write it in each format and return it."""

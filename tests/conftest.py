@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
 import pytest
 
+from evenlend.plans.studies import run_credit_study
 from evenlend.runtime import build_session
-from tests.support import write_odd_tables
+from tests.support import deliver, run_sql, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,25 @@ def odd_dir(tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(tiny_dir, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def study_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("study")
+
+
+@pytest.fixture(scope="session")
+def study(spark, odd_dir, study_dir):
+    return run_credit_study(spark, odd_dir, str(study_dir)).toPandas()
+
+
+@pytest.fixture
+def recompute(tmp_path):
+    """Run the SQL of an audit or a comparison on a table of scores."""
+
+    def run(sql, scores):
+        folder = tmp_path / f"scores-{len(list(tmp_path.iterdir()))}"
+        deliver(pa.Table.from_pandas(scores, preserve_index=False), folder, "holdout_scores")
+        return run_sql(str(folder), sql).to_pandas()
+
+    return run

@@ -16,7 +16,7 @@ from evenlend.plans.audits_sql import FAIRNESS_BY_GROUP, FAIRNESS_SUMMARY
 from evenlend.plans.evaluation_sql import CALIBRATION_CURVE, COMPARE_MODELS, CONFUSION_MATRIX, SCORE_CURVES
 from evenlend.plans.exploration import run_eda_report
 from evenlend.plans.exploration_sql import CORRELATION_MATRIX, NUMERIC_HISTOGRAMS, TARGET_CORRELATIONS
-from evenlend.plans.follow_ups import run_extended_study
+from evenlend.plans.follow_ups import run_extended_study, run_study_diagnostics
 from evenlend.plans.inputs import account_dataset, account_features, study_accounts
 from evenlend.plans.intake_sql import USABLE_MORTGAGES
 from evenlend.plans.mitigation import joint_reweighing_refit, run_mitigation_study, run_mortgage_pricing_audit
@@ -26,37 +26,7 @@ from evenlend.sources.sinks import Outputs
 from evenlend.sources.tables import ACCOUNT_LABEL
 from evenlend.training.families import LOGISTIC
 from evenlend.training.training_set import TrainingSet
-from tests.support import deliver, read_report, run_sql, stored_table
-
-
-@pytest.fixture
-def recompute(tmp_path):
-    """Run the SQL of an audit or a comparison on a table of scores."""
-
-    def run(sql, scores):
-        folder = tmp_path / f"scores-{len(list(tmp_path.iterdir()))}"
-        deliver(pa.Table.from_pandas(scores, preserve_index=False), folder, "holdout_scores")
-        return run_sql(str(folder), sql).to_pandas()
-
-    return run
-
-
-def assert_agrees(found, expected):
-    """The two tables have the same rows in all the columns that they share."""
-    shared = [name for name in expected if name in found]
-    keys = [name for name in shared if expected[name].dtype != float]
-    found, expected = (table[shared].sort_values(keys, ignore_index=True) for table in (found, expected))
-    pd.testing.assert_frame_equal(found, expected, check_dtype=False, atol=1e-9)
-
-
-@pytest.fixture(scope="module")
-def study_dir(tmp_path_factory):
-    return tmp_path_factory.mktemp("study")
-
-
-@pytest.fixture(scope="module")
-def study(spark, odd_dir, study_dir):
-    return run_credit_study(spark, odd_dir, str(study_dir)).toPandas()
+from tests.support import assert_agrees, deliver, read_report, run_sql, stored_table
 
 
 def test_the_profile_writes_all_its_tables(spark, odd_dir, tmp_path):
@@ -154,6 +124,22 @@ def test_the_credit_study_writes_the_curves_of_every_model_and_stage(spark, stud
         assert_agrees(found, expected)
 
 
+def test_diagnostics_need_nothing_but_the_saved_test_scores(spark, study, study_dir, tmp_path, recompute):
+    points = run_study_diagnostics(spark, str(tmp_path / "no data"), str(tmp_path / "out"), str(study_dir)).toPandas()
+    scores, model = read_report(spark, study_dir / "test_scores.json"), ["model_name", "stage"]
+    assert_agrees(points, recompute(SCORE_CURVES, scores))
+    assert set(points["threshold"]) == set(scores["score"])
+
+    areas = [*model, "n_test", "roc_auc", "pr_auc"]
+    assert_agrees(points[areas].drop_duplicates(), study[areas].drop_duplicates())
+    bins = points[[*model, "bin_no", "bin_n", "bin_mean_score", "bin_default_rate"]].drop_duplicates()
+    expected = recompute(CALIBRATION_CURVE, scores)
+    assert_agrees(bins.set_axis(expected.columns, axis=1), expected)
+    binned = scores.merge(points.rename(columns={"threshold": "score"}))
+    assert_agrees(binned.groupby([*model, "bin_no"]).size().reset_index(name="n"), expected)
+    assert_agrees(read_report(spark, tmp_path / "out/confusion_matrix.csv"), recompute(CONFUSION_MATRIX, scores))
+
+
 def test_a_study_follows_its_options(spark, data_dir, tmp_path):
     options = StudyOptions(
         ("sex", "age_group"), "age_group", test_share=Fraction(2, 5), favorable_label=1, parity_floor=Fraction(99, 100)
