@@ -1,8 +1,11 @@
-"""Jobs that train models in order to audit them, with and without reweighing."""
+"""Jobs that train models in order to audit them, with and without a mitigation."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +15,24 @@ from evenlend.features.mortgages import MORTGAGE_ATTRIBUTES, MORTGAGE_LABEL, lab
 from evenlend.functions.categories import joint_group
 from evenlend.models.matrices import map_vectors
 from evenlend.models.scorer import Scorer, score_all
+from evenlend.operators.decisions import with_parity_gains
 from evenlend.operators.fairness import by_attribute
 from evenlend.plans.assessment import assess
 from evenlend.plans.inputs import MODEL_AND_STAGE, account_dataset, study_accounts, usable_mortgages
-from evenlend.plans.studies import model_folder
+from evenlend.plans.runs import as_records, finish_run
+from evenlend.plans.studies import TEST_SCORES, StudyOptions, model_folder
 from evenlend.runtime import concurrently, materialize
+from evenlend.settings import MAX_LOG_ODDS_GAP
+from evenlend.sources import files
 from evenlend.sources.sinks import Outputs
 from evenlend.training.dataset import LABEL, Dataset
-from evenlend.training.families import BOOSTED, FAMILIES, Family
+from evenlend.training.families import BOOSTED, FAMILIES, LOGISTIC, Family
+from evenlend.training.parity_constraint import constrained
 from evenlend.training.training_set import TrainingSet
 
+TWIN_STAGES = ("before", "after")
+PACKAGED_SETTINGS = resources.files("evenlend.plans") / "replication.json"
+
 
 def run_mitigation_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit a boosted model, and its twin trained with reweighing on sex, on the same held-out accounts.
@@ -31,26 +42,91 @@ def run_mitigation_study(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs.of(spark, "run_mitigation_study", output_dir)
     dataset = account_dataset(study_accounts(spark, data_dir)).reweighed(F.col("sex"))
     training = TrainingSet.whole(dataset)
-    fits = {"before": BOOSTED.fit_of(training), "after": BOOSTED.fit_of(training, reweighed=True)}
+    twins = BOOSTED.train(training, BOOSTED.fit_of(training), BOOSTED.fit_of(training, reweighed=True))
+    return _compare_twins(dataset, twins, PROTECTED_ATTRIBUTES, outputs)
+
+
+def run_constrained_training_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    attribute: str = "age_group",
+    max_gap: float = MAX_LOG_ODDS_GAP,
+) -> DataFrame:
+    """Train the scorecard under a parity constraint, and audit it beside the unconstrained one.
+
+    Over the training rows, the mean log-odds of any two groups of ``attribute`` may differ by ``max_gap`` at most.
+    That need not even out the approval rates of held-out accounts; the written audits show how far it does. Returns
+    both models' scores for every labelled account, and the objective that each has reached.
+    """
+    outputs = Outputs.of(spark, "run_constrained_training_study", output_dir)
+    dataset = account_dataset(study_accounts(spark, data_dir))
+    training = TrainingSet.whole(dataset)
+    free = LOGISTIC.fit_of(training)
+    twins = LOGISTIC.train(training, free, constrained(free, training, attribute, max_gap))
+    objectives = {f"objective_{stage}": F.lit(twin.model.objective) for stage, twin in zip(TWIN_STAGES, twins)}
+    attributes = list(dict.fromkeys([*PROTECTED_ATTRIBUTES, attribute]))
+    return _compare_twins(dataset, twins, attributes, outputs).drop("weight").withColumns(objectives)
+
+
+def _compare_twins(dataset: Dataset, twins: Sequence[Scorer], attributes: Sequence[str], outputs: Outputs) -> DataFrame:
+    """Save a model and its mitigated twin, score all rows with both as reloaded, and assess them on the test rows."""
 
     def save_and_reload(stage: str, scorer: Scorer) -> Scorer:
-        scorer.save(model_folder(outputs, BOOSTED.name, stage))
-        return Scorer.load(model_folder(outputs, BOOSTED.name, stage))
+        scorer.save(model_folder(outputs, scorer.family, stage))
+        return Scorer.load(model_folder(outputs, scorer.family, stage))
 
-    trained = BOOSTED.train(training, *fits.values())
-    scorers = concurrently(spark, *(partial(save_and_reload, *pair) for pair in zip(fits, trained)))
+    scorers = concurrently(outputs.spark, *(partial(save_and_reload, *pair) for pair in zip(TWIN_STAGES, twins)))
     models = [scorer.model for scorer in scorers]
     scored = map_vectors(
         dataset.rows,
-        ["id", LABEL, *PROTECTED_ATTRIBUTES, "is_test", "weight"],
+        [dataset.key, LABEL, *attributes, "is_test", "weight"],
         scorers[0].preprocessor.vector(),
         lambda x: [model.score(x) for model in models],
-        dict.fromkeys(fits, "double"),
+        dict.fromkeys(TWIN_STAGES, "double"),
     )
     scored = materialize(scored)
-    by_stage = scored.where("is_test").unpivot([LABEL, *PROTECTED_ATTRIBUTES], list(fits), "stage", "score")
-    assess(by_stage.withColumn("model_name", F.lit(BOOSTED.name)), PROTECTED_ATTRIBUTES, outputs)
-    return scored.withColumnsRenamed({stage: f"score_{stage}" for stage in fits})
+    by_stage = scored.where("is_test").unpivot([LABEL, *attributes], list(TWIN_STAGES), "stage", "score")
+    assess(by_stage.withColumn("model_name", F.lit(scorers[0].family)), attributes, outputs)
+    return scored.withColumnsRenamed({stage: f"score_{stage}" for stage in TWIN_STAGES})
+
+
+def run_replication_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """Test whether one reweighing recipe helps all four model families alike.
+
+    ``settings_file`` is a JSON file; without one, the packaged ``replication.json`` applies. Every family is trained
+    at its baseline settings, with and without the same weights and on the same split. Returns one row per model, stage
+    and protected attribute, with the model's gain in parity ratio and how far the families' gains lie apart.
+    """
+    given = files.read_document(spark, settings_file) if settings_file else json.loads(PACKAGED_SETTINGS.read_text())
+    options = StudyOptions.from_settings(given)
+    outputs, loaded = Outputs.of(spark, "run_replication_study", output_dir), study_accounts(spark, data_dir)
+    dataset = account_dataset(loaded, options.seed, options.test_share, options.attributes)
+    training = TrainingSet.whole(dataset.reweighed(F.col(options.reweigh_on)))
+
+    def train_stages(family: Family) -> dict[tuple[str, str], Scorer]:
+        fits = {"baseline": family.fit_of(training), "reweighed": family.fit_of(training, reweighed=True)}
+        stages = {(family.name, stage): scorer for stage, scorer in zip(fits, family.train(training, *fits.values()))}
+        concurrently(spark, *(partial(scorer.save, model_folder(outputs, *key)) for key, scorer in stages.items()))
+        return stages
+
+    trained = concurrently(spark, *(partial(train_stages, family) for family in FAMILIES.values()))
+    scorers = {key: scorer for stages in trained for key, scorer in stages.items()}
+    scores = score_all(dataset.test, scorers, MODEL_AND_STAGE, ["id", LABEL, *options.attributes])
+    scores = outputs.store(scores, TEST_SCORES)
+    found = assess(scores, options.attributes, outputs, favorable=options.favorable_label, floor=options.parity_floor)
+
+    attribute = F.explode(F.lit(list(options.attributes))).alias("attribute")
+    audits = (
+        found.metrics.select(*MODEL_AND_STAGE, attribute, F.col("n").alias("n_test"), "roc_auc")
+        .join(found.parity.drop("n_groups"), [*MODEL_AND_STAGE, "attribute"], "left")
+        .fillna(False, "flagged")
+    )
+    table = outputs.report(with_parity_gains(audits, "baseline", "reweighed"), "replication", "csv")
+    finish_run(outputs, loaded, {"settings": options.to_settings(), "replication": as_records(table)})
+    return table
 
 
 def joint_reweighing_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
