@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from evenlend.plans import (
     audits,
+    deployment,
     evaluation,
     exploration,
     follow_ups,
@@ -39,6 +40,7 @@ AREAS = (
     studies,
     follow_ups,
     mitigation,
+    deployment,
     monitoring,
     streams,
 )

@@ -13,7 +13,7 @@ from evenlend.functions.distributions import correlation_p_value
 from evenlend.functions.values import add_up, doubles, present
 from evenlend.models.additive import AdditiveModel
 from evenlend.models.linear import LinearModel
-from evenlend.models.matrices import as_matrix, chunks, map_vectors
+from evenlend.models.matrices import as_matrix, chunks, map_vectors, mean_vector
 from evenlend.models.pair_terms import PairedModel
 from evenlend.models.scorer import Scorer
 from evenlend.models.trees import TreeEnsemble
@@ -22,7 +22,9 @@ from evenlend.operators.metrics import predict
 from evenlend.operators.ordering import top_ranked
 from evenlend.operators.quantiles import as_series, summarize_series
 from evenlend.operators.significance import P_VALUE_DECIMALS
-from evenlend.runtime import collect_bounded
+
+# Later digits of a Shapley value are rounding noise, which must neither make a reason nor break a tie.
+SHAPLEY_DECIMALS = 12
 
 
 def raw_vector(features: Sequence[str]) -> Column:
@@ -82,18 +84,13 @@ def linear_attributions(
 ) -> DataFrame:
     """Like ``attributions`` for a vector of scaled values: each term's distance from its mean over the background."""
     cells = F.posexplode(scaled).alias("slot", "feature_value")
-    # Held within the extremes, the mean of a constant is free of rounding error, and its attributions are exactly 0.
-    mean = F.least(F.greatest(F.avg("feature_value"), F.min("feature_value")), F.max("feature_value"))
-    averages = background.select(cells).groupBy("slot").agg(mean)
-    found = dict(collect_bounded(averages, len(model.features), "features"))
-    means = [found.get(slot, 0.0) for slot in range(len(model.features))]
-    slot = F.col("slot")
+    means, slot = mean_vector(background, scaled, len(model.features)), F.col("slot")
     return df.select(*keep, cells).select(
         *keep,
         name_of_slot(model.features, slot).alias("feature"),
         "feature_value",
         (doubles(model.coefficients)[slot] * (F.col("feature_value") - doubles(means)[slot])).alias("attribution"),
-        F.lit(model.intercept + float(np.dot(model.coefficients, means))).alias("base_value"),
+        F.lit(model.centered_on(means).base_value).alias("base_value"),
     )
 
 
@@ -143,6 +140,36 @@ def decline_reasons(scorer: Scorer, df: DataFrame, key: str, max_reasons: int =
     return reasons(declined, [key, "score"], F.col("x"), scorer.model, max_reasons, scorer.preprocessor.in_own_units)
 
 
+def explained_scores(scorer: Scorer, df: DataFrame, keep: Sequence[str], max_reasons: int = 4) -> DataFrame:
+    """Each row's score and decision, with its ``feature_values`` and exact ``attributions`` in slot order.
+
+    The attributions lead from ``base_value`` to the log-odds or, for a forest, to the score. A declined row's
+    ``reasons`` name its highest attributions above 0, with ties by name. Nothing is shuffled.
+    """
+    model, preprocessor = scorer.model, scorer.preprocessor
+    by_name = np.array(sorted(range(len(model.features)), key=model.features.__getitem__), np.int32)
+
+    def explain(x: np.ndarray) -> list[np.ndarray]:
+        shares = model.contributions(x)
+        if isinstance(model, TreeEnsemble):
+            shares = shares.round(SHAPLEY_DECIMALS)
+        return [model.score(x), shares, by_name[leading(shares[by_name], max_reasons)]]
+
+    results = {"score": "double", "attributions": "array<double>", "leaders": "array<int>"}
+    values = preprocessor.unscaled_vector().alias("feature_values")
+    declined = predict() == 1
+    pushes = F.filter("leaders", lambda slot: declined & (F.col("attributions")[slot] > 0))
+    return map_vectors(df, [*keep, values], preprocessor.vector(), explain, results).select(
+        *keep,
+        "score",
+        declined.alias("declined"),
+        F.lit(model.base_value).alias("base_value"),
+        "feature_values",
+        "attributions",
+        F.transform(pushes, lambda slot: name_of_slot(model.features, slot)).alias("reasons"),
+    )
+
+
 def _ranked(means: DataFrame, model_name: str) -> DataFrame:
     ranked = top_ranked(means, [-F.col("importance"), F.col("feature")])
     return ranked.select(F.lit(model_name).alias("model_name"), "*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from evenlend.sources.tables import SCHEMAS, ddl
 INTERCEPT = "intercept"
 MAX_TERMS = 100_000
 
+# Features derived from huge amounts can overflow. Held below this, terms of opposite sign still add up to a number.
+MAX_INPUT = 1e150
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -33,6 +36,17 @@ class LinearModel:
     def features(self) -> tuple[str, ...]:
         return tuple(each.column for each in self.inputs)
 
+    @property
+    def base_value(self) -> float:
+        """The log-odds of a record whose contributions are all 0."""
+        return self.intercept
+
+    def centered_on(self, means: Sequence[float]) -> LinearModel:
+        """The same log-odds, with contributions that count from these scaled values."""
+        shifted = zip(self.inputs, means, strict=True)
+        inputs = tuple(replace(each, center=each.center + mean * each.spread) for each, mean in shifted)
+        return replace(self, intercept=self.intercept + float(np.dot(self.coefficients, means)), inputs=inputs)
+
     def margin_column(self) -> Column:
         """The log-odds of a row that has the features as columns."""
         terms = (each.centered() * (weight / each.spread) for each, weight in zip(self.inputs, self.coefficients))
@@ -42,7 +56,7 @@ class LinearModel:
         """Each feature's term of the log-odds."""
         terms = [
             weight * (np.where(np.isnan(values), each.fill_value, values) - each.center) / each.spread
-            for weight, each, values in zip(self.coefficients, self.inputs, x)
+            for weight, each, values in zip(self.coefficients, self.inputs, x.clip(-MAX_INPUT, MAX_INPUT))
         ]
         return np.reshape(terms, x.shape)
 

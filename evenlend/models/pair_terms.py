@@ -47,12 +47,16 @@ class PairedModel:
         names = self.singles.features
         return (*names, *(" & ".join(names[slot] for slot in pair.slots) for pair in self.pairs))
 
+    @property
+    def base_value(self) -> float:
+        return self.singles.base_value
+
     def contributions(self, x: np.ndarray) -> np.ndarray:
         two_way = (pair.effects[tuple(bin_numbers(x[list(pair.slots)], pair.edges))] for pair in self.pairs)
         return np.vstack([self.singles.contributions(x), *two_way])
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return sigmoid(self.singles.base_value + self.contributions(x).sum(axis=0))
+        return sigmoid(self.base_value + self.contributions(x).sum(axis=0))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per term. The intercept is a term of no slots."""

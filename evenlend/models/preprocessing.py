@@ -93,6 +93,11 @@ class Preprocessor:
         scaled = F.array(*(each.scaled() for each in self.numeric)).cast("array<double>")
         return F.concat(scaled, *(each.one_hot() for each in self.categorical))
 
+    def unscaled_vector(self) -> Column:
+        """Like ``vector``, with the filled values in the units of their columns."""
+        as_they_are = tuple(Scaling(each.column, each.fill_value) for each in self.numeric)
+        return Preprocessor(as_they_are, self.categorical).vector()
+
     def in_own_units(self, slot: int, values: np.ndarray) -> np.ndarray:
         """Undo the scaling of a slot's values. A category's slot is not scaled."""
         return values * self.numeric[slot].spread + self.numeric[slot].center if slot < len(self.numeric) else values

@@ -19,7 +19,6 @@ from evenlend.models.pair_terms import PairedModel
 from evenlend.models.preprocessing import Preprocessor
 from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.sources.sinks import Outputs
-from evenlend.sources.tables import table_path
 
 MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, Forest, AdditiveModel, PairedModel)}
 
@@ -58,8 +57,7 @@ class Scorer:
     def load(cls, folder: Outputs) -> Scorer:
         description = folder.read_document("model")
         kind, preprocessor = MODEL_KINDS[description["kind"]], Preprocessor.from_document(description["preprocessor"])
-        table = folder.spark.read.parquet(table_path(folder.folder, kind.table_name))
-        model = kind.from_table(table, preprocessor.features)
+        model = kind.from_table(folder.read(kind.table_name), preprocessor.features)
         return cls(description["family"], description["settings"], preprocessor, model)
 
 
@@ -68,19 +66,20 @@ def score_all(
 ) -> DataFrame:
     """One row ``(*names, *keep, score)`` per row and scorer, whose key supplies the ``names`` columns.
 
-    Scorers with the same preprocessing share one scan.
+    Scorers with the same preprocessing share one scan, and a model listed under several keys is evaluated once.
     """
     groups = defaultdict(dict)
     for key, scorer in scorers.items():
         groups[scorer.preprocessor][key] = scorer.model
 
     def score_group(preprocessor: Preprocessor, members: Mapping[tuple, Any]) -> DataFrame:
-        models = list(members.values())
+        distinct = {id(model): model for model in members.values()}
+        models, places = list(distinct.values()), [list(distinct).index(id(model)) for model in members.values()]
         wide = map_vectors(
             df,
             keep,
             preprocessor.vector(),
-            lambda x: [np.array([model.score(x) for model in models])],
+            lambda x: [np.array([model.score(x) for model in models])[places]],
             {"scores": "array<double>"},
         )
         long = wide.select("*", F.posexplode("scores").alias("place", "score"))
