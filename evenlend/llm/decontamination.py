@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-One scan counts every n-gram of the benchmark over the whole corpus, and each item keeps its rare ones as *seeds*. A
-second scan joins the documents' n-grams with the seeds, and aligns the passage around the hits with the item by the
-Smith-Waterman algorithm. Words are compared without case and punctuation. No text is shuffled.
+Every n-gram of an item is a *seed*, however common it is. One scan joins the documents' n-grams with the seeds, and
+aligns the passage around the hits with the item by the Smith-Waterman algorithm, unless an upper bound on its score
+rules out a copy. So what is found in a document never depends on the other documents. Words are compared without case
+and punctuation. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenlend.llm.frames import hash_bucket, text_bytes
-from evenlend.llm.ragged import Ragged, ranges
+from evenlend.llm.ragged import Ragged, offsets_of, ranges
 from evenlend.llm.tasks import Columns, PerWorker, flat_map_texts
 from evenlend.llm.words import gram_keys, histories, plain_words
 from evenlend.runtime import fetch_bounded, spread
@@ -30,10 +32,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # This much of a benchmark is broadcast at a time. A larger one is searched for in portions, with the same result.
 PORTION_BYTES = 16 * 2**20
 
-# A seed is at most this many times as frequent as its item's median n-gram. Copies of an item raise all its counts
-# alike, so an item keeps at least half of its n-grams however often it has leaked.
-RARITY_FACTOR = 3
-
 _MATCHES = "item_id long, score long, similarity double, start long, end long"
 
 
@@ -86,11 +84,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
 def _search(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
     words = plain_words(items["text"].combine_chunks()).hashed()
     keys, places = _grams(words, rule.seed_words)
-    grams = pd.DataFrame({"key": keys, "item": words.owners()[places]}).drop_duplicates()
-    gram_no, distinct = pd.factorize(grams["key"])
-    grams["frequency"] = _corpus_counts(docs, distinct.to_numpy(), rule.seed_words)[gram_no] + 1
-    seeds = grams[grams["frequency"] <= RARITY_FACTOR * grams.groupby("item")["frequency"].transform("median")]
-
+    seeds = pd.DataFrame({"key": keys, "item": words.owners()[places]}).drop_duplicates()
     index = PerWorker(docs.sparkSession, _SeedIndex, items["item_id"].combine_chunks(), words, seeds, rule)
     return flat_map_texts(docs, ["doc_id"], "text", lambda texts: index.get().matches(texts), _MATCHES)
 
@@ -101,27 +95,24 @@ def _grams(words: Ragged, n: int) -> tuple[np.ndarray, np.ndarray]:
     return gram_keys(histories(words, n))[places], places
 
 
-def _corpus_counts(docs: DataFrame, keys: np.ndarray, n: int) -> np.ndarray:
-    index = PerWorker(docs.sparkSession, pd.Index, keys)
-
-    def count(texts: pa.Array) -> tuple[np.ndarray, Columns]:
-        found = index.get().get_indexer(_grams(plain_words(texts).hashed(), n)[0])
-        numbers, counts = np.unique(found[found >= 0], return_counts=True)
-        return np.zeros_like(numbers), (numbers, counts)
+def _score_bounds(item: np.ndarray, passages: Ragged) -> np.ndarray:
+    """For each passage, none empty, a score that no alignment exceeds: the best if the item's words fit in any order.
 
-    partial = flat_map_texts(docs, [], "text", count, "number long, n long")
-    totals = fetch_bounded(partial.groupBy("number").agg(F.sum("n").alias("n")), len(keys), "n-grams")
-    return np.bincount(totals["number"].to_numpy(), totals["n"].to_numpy(), len(keys))
+    That is the largest rise of a running total. Each passage starts below all before it, which resets the minimum.
+    """
+    gains = np.where(np.isin(passages.values, item), MATCH, max(MISMATCH, GAP))
+    totals = np.cumsum(gains) - passages.owners() * np.abs(gains).sum()
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), passages.offsets[:-1])
 
 
 class _SeedIndex:
-    """The items' words, and for every seed the items that it belongs to."""
+    """The items' words, and for every item the numbers of its seeds. ``seeds`` must be in the order of the items."""
 
     def __init__(self, item_ids: pa.Array, words: Ragged, seeds: pd.DataFrame, rule: MatchRule) -> None:
         self._item_ids, self._words, self._item_lengths, self._rule = item_ids, words, words.lengths, rule
-        ordered = seeds.sort_values("key")
-        keys, firsts = np.unique(ordered["key"].to_numpy(), return_index=True)
-        self._seeds, self._items = pd.Index(keys), Ragged(ordered["item"].to_numpy(), np.append(firsts, len(ordered)))
+        self._needed = MATCH * np.minimum(rule.min_similarity * words.lengths, rule.min_words)
+        numbers, self._seeds = pd.factorize(seeds["key"])
+        self._item_seeds = Ragged(numbers, offsets_of(np.bincount(seeds["item"], minlength=len(item_ids))))
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         spans = plain_words(texts)
@@ -129,8 +120,7 @@ class _SeedIndex:
         for text, item, low, high in self._passages(words):
             wanted, passage = self._words.sequence(item), words.values[low:high]
             score, item_end, end = smith_waterman(wanted, passage)
-            needed = MATCH * min(self._rule.min_similarity * len(wanted), self._rule.min_words)
-            if score >= needed and score > best.get((text, item), [0])[0]:
+            if score >= self._needed[item] and score > best.get((text, item), [0])[0]:
                 start = end - smith_waterman(wanted[:item_end][::-1], passage[:end][::-1]).passage_end
                 borders = spans.starts[low + start], spans.ends[low + end - 1]
                 best[text, item] = score, *(_code_points(spans.texts, text, border) for border in borders)
@@ -140,20 +130,31 @@ class _SeedIndex:
         return text, (self._item_ids.take(item), score, score / (MATCH * self._item_lengths[item]), start, end)
 
     def _passages(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """A text, an item and a range of words around each cluster of hits, wide enough for any copy of the item."""
+        """A text, an item and a range of words wherever the item's seeds are hit and the needed score is in reach.
+
+        Items take turns, so a seed that many items and texts share does not multiply the memory.
+        """
         keys, places = _grams(words, self._rule.seed_words)
         seed = self._seeds.get_indexer(keys)
         places, seed = places[seed >= 0], seed[seed >= 0]
-        firsts, n_items = self._items.offsets[seed], self._items.offsets[seed + 1] - self._items.offsets[seed]
-        item, place = self._items.values[ranges(firsts, n_items)], np.repeat(places, n_items)
-        order = np.lexsort((place, item))
-        item, place = item[order], place[order]
-
-        text, reach = np.searchsorted(words.offsets, place, "right") - 1, (1 - MATCH // GAP) * self._item_lengths[item]
-        low, high = np.maximum(place - reach, words.offsets[text]), np.minimum(place + reach, words.offsets[text + 1])
-        opens = np.ones(len(item), bool)
-        opens[1:] = (item[1:] != item[:-1]) | (low[1:] >= high[:-1])
-        return zip(text[opens].tolist(), item[opens].tolist(), low[opens].tolist(), high[np.roll(opens, -1)].tolist())
+        n_hits = np.bincount(seed, minlength=len(self._seeds))
+        hits = Ragged(places[seed.argsort()], offsets_of(n_hits))
+
+        for item in np.flatnonzero(self._item_seeds.sums(n_hits[self._item_seeds.values])).tolist():
+            own = self._item_seeds.sequence(item)
+            place = np.sort(hits.values[ranges(hits.offsets[own], n_hits[own])])
+            text, low, high = _surroundings(words, place, self._item_lengths[item])
+            passages = Ragged(words.values[ranges(low, high - low)], offsets_of(high - low))
+            kept = _score_bounds(self._words.sequence(item), passages) >= self._needed[item]
+            yield from zip(text[kept].tolist(), repeat(item), low[kept].tolist(), high[kept].tolist())
+
+
+def _surroundings(words: Ragged, place: np.ndarray, item_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the range of words around each cluster of an item's ordered hits, wide enough for any copy."""
+    text, reach = np.searchsorted(words.offsets, place, "right") - 1, (1 - MATCH // GAP) * item_length
+    low, high = np.maximum(place - reach, words.offsets[text]), np.minimum(place + reach, words.offsets[text + 1])
+    opens = np.append(True, low[1:] >= high[:-1])
+    return text[opens], low[opens], high[np.roll(opens, -1)]
 
 
 def _code_points(texts: Ragged, text: int, byte: int) -> int:

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenlend.llm import queries
-from evenlend.llm.decontamination import GAP, MATCH, MISMATCH, find_contamination, smith_waterman
+from evenlend.llm.decontamination import GAP, MATCH, MISMATCH, MatchRule, find_contamination, smith_waterman
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose, sorted_rows, table
 
 # The benchmark items are made up for the test.
@@ -43,6 +43,7 @@ def test_copies_are_found_and_clean_texts_left_alone(spark, portion_bytes):
         (None, QUESTION),
         *[(105, QUESTION)] * 40,
         *((200 + number, f"{TEMPLATE} {prose(number, 30)}") for number in range(20)),
+        *((300 + number, f"{TEMPLATE.removesuffix(' answer')} {prose(number, 30)}") for number in range(20)),
         *enumerate(ODD_TEXTS),
     ]
     whole, later = (1, 36, 1.0), len(rows[3][1]) - len(QUESTION)
@@ -53,11 +54,46 @@ def test_copies_are_found_and_clean_texts_left_alone(spark, portion_bytes):
         (103, *whole, later, later + len(QUESTION)),
         (None, *whole, 0, len(QUESTION)),
         *[(105, *whole, 0, len(QUESTION))] * 40,
+        # The template's ten words are over 40% of their item, which makes a copy. Nine of them are not.
+        *((200 + number, 3, 20, 20 / 48, 0, len(TEMPLATE)) for number in range(20) if number != 10),
+        # This text goes on to share one more word with the item.
+        (210, 3, 21, 21 / 48, 0, len(f"{TEMPLATE} {prose(10, 2)}")),
     ]
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS * 2), portion_bytes=portion_bytes)
     assert sorted_rows(found.collect()) == sorted_rows(expected)
 
 
+@pytest.mark.parametrize("n_documents", [1, 3, 1_000])
+def test_edited_and_partial_copies_are_found_however_often_they_repeat(spark, n_documents):
+    # The edits are made up for the test. Either copy keeps under half of its item's trigrams.
+    edited = "Which of the three boats leaves the northern port first when a tide turns after dawn in winter"
+    excerpt = " ".join(ITEMS[1][1].split()[100:140])
+    rows, expected = [], []
+    for copy, match in ((edited, (1, 24, 24 / 36)), (excerpt, (2, 80, 80 / 600))):
+        for doc_id in range(len(rows), len(rows) + n_documents):
+            lead = f"page {doc_id} says "
+            rows.append((doc_id, f"{lead}{copy} ends {doc_id}"))
+            expected.append((doc_id, *match, len(lead), len(lead) + len(copy)))
+    found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS))
+    assert sorted_rows(found.collect()) == sorted_rows(expected)
+
+
+def test_the_search_equals_aligning_every_text_that_shares_a_trigram(spark):
+    random = np.random.default_rng(1)
+    items, texts = ([random.integers(0, 9, random.integers(8, 24)) for _ in range(n)] for n in (12, 400))
+    scores = [
+        (doc_id, item_id, smith_waterman(item, text).score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if set(zip(item, item[1:], item[2:])) & set(zip(text, text[1:], text[2:]))
+    ]
+    expected = [row for row in scores if row[2] >= MATCH * MatchRule().min_similarity * len(items[row[1]])]
+    rows, item_rows = ([(no, " ".join(map(str, words))) for no, words in enumerate(side)] for side in (texts, items))
+    found = find_contamination(documents(spark, rows), benchmark(spark, item_rows))
+    assert 0 < len(expected) < len(scores)
+    assert sorted_rows(row[:3] for row in found.collect()) == sorted_rows(expected)
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, QUESTION)], []), ([(1, None)], ITEMS[3:])])
 def test_empty_sides(spark, rows, items):
     assert find_contamination(documents(spark, rows), benchmark(spark, items)).collect() == []
