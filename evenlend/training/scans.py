@@ -60,7 +60,6 @@ class TrainingRows:
     """
 
     frame: DataFrame
-    n_rows: int
     n_tasks: int
     parts: Sequence[int]
     view: Callable[[Chunk], Chunk]
@@ -87,19 +86,6 @@ class TrainingRows:
 
         return replace(self, frame=materialize(self.frame.mapInArrow(rewrite, self.frame.schema.toNullable())))
 
-    def deal_out(self, jobs: Sequence[tuple[int, Callable[[list[Chunk]], KeyedArrays]]]) -> dict[Key, np.ndarray]:
-        """Give each job a task with all rows of its part, and collect the models' arrays. Check ``n_rows`` first."""
-        view = self.view
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            received = list(batches)
-            part, job = jobs[received[0]["job"][0].as_py()]
-            return _write_arrays(job(list(_read_chunks([part], view, received))))
-
-        copies = self.frame.withColumn("job", F.explode(F.lit(list(range(len(jobs))))))
-        results = copies.repartitionById(len(jobs), "job").mapInArrow(run, ARRAY_SCHEMA)
-        return dict(_read_arrays(results.toArrow().to_batches()))
-
     def scan(self, measure: Callable[[Chunk], KeyedArrays], deciders: Mapping[Key, Decider]) -> dict[Key, np.ndarray]:
         """Add up by key the arrays that ``measure`` makes of each chunk, and collect each decider's answer.
 

@@ -116,7 +116,7 @@ def _store_rows(dataset: Dataset, fold: Column, preprocessors: Sequence[Preproce
     task = F.floor(uniform("task", dataset.seed, "key") * n_tasks).cast("int")
     view = partial(_preprocessed, dataset.numeric, categories, preprocessors)
     stored = materialize(rows.repartitionById(n_tasks, task))
-    return TrainingRows(stored, n_rows, n_tasks, range(len(preprocessors)), view)
+    return TrainingRows(stored, n_tasks, range(len(preprocessors)), view)
 
 
 def _preprocessed(

@@ -4,9 +4,7 @@ Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan
 starts only when the one before it is finished. A forest's trees are independent, so many grow at once, and every scan
 serves all fits in training.
 
-Boosting thus takes thousands of scans. Where a fit's rows are few enough for one task, a Spark job per scan would be
-all overhead, so the fits are dealt out instead and each task scans its own copy. Sums are exact, and both plans give
-the same trees.
+Boosting thus takes thousands of scans. Sums are exact, so the trees do not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -22,19 +20,15 @@ from evenlend.operators.resampling import draws
 from evenlend.training.binning import TreeColumns
 from evenlend.training.gradients import PackedSlopes, on_grid
 from evenlend.training.saplings import NO_SPLITS, BinnedRows, Sapling, best_splits, leaf_values_and_covers
-from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays, TrainingRows, totals_by_key
+from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays, TrainingRows
 from evenlend.training.training_set import Fit, TrainingSet
 
 # What the histograms of all growing trees may take of a task's memory. Further trees wait; no model depends on this.
 HISTOGRAM_BYTES_PER_TASK = 512 * 2**20
 
-MAX_ROWS_FOR_A_TASK_PER_FIT = 200_000
-
 # Tasks add recently finished trees to the stored margins on their own, until that costs more than storing them anew.
 MAX_UNSTORED_TREES = 100
 
-SPLITS, LEAVES = 0, 1
-
 
 class _Step(NamedTuple):
     """What one scan does for one fit. ``unstored`` has the finished trees that its stored margins lack."""
@@ -57,7 +51,7 @@ class _Step(NamedTuple):
         for own_draws in draws(chunk.key, min(self.growing), len(self.growing)):
             yield _Sample(slopes, packed, copies_by_draw.take(own_draws))
 
-    def measure(self, rows: BinnedRows, samples: Iterator[_Sample] | Sequence[_Sample]) -> KeyedArrays:
+    def measure(self, rows: BinnedRows, samples: Iterator[_Sample]) -> KeyedArrays:
         for (tree_no, tree), sample in zip(self.growing.items(), samples):
             if tree.is_grown:
                 yield (self.number, tree_no), tree.leaf_sums(rows, sample.slopes * sample.copies)
@@ -122,12 +116,6 @@ class _Growth:
             if self.fit.settings.learns_from_margin:
                 self.unstored.append((tree, decision[0]))
 
-    def adopt(self, grown: Mapping[Key, np.ndarray]) -> None:
-        """Take over the trees that ``_grow_alone`` has grown."""
-        for tree_no, tree in enumerate(self.trees):
-            self.trees[tree_no] = tree._replace(splits=grown[self.number, tree_no, SPLITS].astype(np.int16))
-            self.leaves.append(grown[self.number, tree_no, LEAVES])
-
     def model(self, features: tuple[str, ...]) -> TreeEnsemble:
         sizes = [tree.n_nodes for tree in self.trees]
         columns, cuts, children = map(np.concatenate, zip(*(tree.nodes() for tree in self.trees)))
@@ -158,12 +146,7 @@ def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble
         return TreeColumns.of(preprocessor, training.distributions(fit.part), fit.settings.max_bins)
 
     growths = [_Growth(number, fit, layout(fit), training.dataset.seed) for number, fit in enumerate(fits)]
-    if all(fit.settings.learns_from_margin for fit in fits) and training.rows.n_rows <= MAX_ROWS_FOR_A_TASK_PER_FIT:
-        grown = training.rows.deal_out([(growth.fit.part, partial(_grow_alone, growth)) for growth in growths])
-        for growth in growths:
-            growth.adopt(grown)
-    else:
-        _grow_together(training.rows, growths)
+    _grow_together(training.rows, growths)
     return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
 
 
@@ -184,22 +167,6 @@ def _grow_together(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
             growth.advance(decisions)
 
 
-def _grow_alone(growth: _Growth, chunks: Sequence[Chunk]) -> KeyedArrays:
-    binned = [BinnedRows.of(growth.layout, chunk.x) for chunk in chunks]
-    margins = [chunk.margin_of(growth.number) for chunk in chunks]
-    while not growth.is_done:
-        growth.start_trees(1)
-        margins, growth.unstored = list(map(growth.step().margin, margins, binned)), []
-        samples = [list(growth.step().samples(chunk, margin)) for chunk, margin in zip(chunks, margins)]
-        while growth.n_growing:
-            step = growth.step()
-            sums = totals_by_key(pair for own in map(step.measure, binned, samples) for pair in own)
-            growth.advance({key: step.deciders()[key](total) for key, total in sums})
-    for tree_no, (tree, leaves) in enumerate(zip(growth.trees, growth.leaves)):
-        yield (growth.number, tree_no, SPLITS), tree.splits
-        yield (growth.number, tree_no, LEAVES), leaves
-
-
 def _steps_of(chunk: Chunk, steps: Sequence[_Step]) -> Iterator[tuple[_Step, BinnedRows, np.ndarray]]:
     """The steps of the fits that learn from a chunk, each with the chunk's binned rows and their current margins."""
     own = [step for step in steps if step.fit.part == chunk.part]
