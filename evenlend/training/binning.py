@@ -86,6 +86,10 @@ class TreeColumns(NamedTuple):
     def n_columns(self) -> int:
         return len(self.edges) + len(self.bundles)
 
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_bins - 1)
+
     def encode(self, x: np.ndarray) -> np.ndarray:
         """The bin numbers of a matrix of features."""
         categories = [np.arange(1, len(slots) + 1) @ x[slots.start : slots.stop] for slots in self.bundles]

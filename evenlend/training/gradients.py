@@ -63,7 +63,27 @@ class PackedSlopes(NamedTuple):
 
     def histograms(self, cells: Iterable[np.ndarray], n_cells: int) -> np.ndarray:
         """The summed slopes by assignment and cell, for several assignments of the rows to cells."""
-        sums = np.array([np.bincount(own, self.amounts, n_cells) for own in cells])
+        return self._apart(self._sums(cells, n_cells))
+
+    def node_histograms(self, node: np.ndarray, n_nodes: int, bins: np.ndarray, n_bins: int) -> np.ndarray:
+        """The summed slopes by column, node and bin, from unsigned node and bin numbers.
+
+        Where there are enough rows to pay for a two-way table, one pass over them serves two columns.
+        """
+        n_cells = n_nodes * n_bins
+        n_pairs = len(bins) // 2 if 2 * len(node) > n_cells * n_bins else 0
+        cells = node.astype(np.min_scalar_type(n_cells * n_bins if n_pairs else n_cells)) * n_bins + bins[n_pairs:]
+        sums = self._sums(cells[n_pairs:], n_cells)
+        if n_pairs:
+            tables, ones = self._sums(cells[:n_pairs] * n_bins + bins[:n_pairs], n_cells * n_bins), np.ones(n_bins)
+            sides = ones @ tables.reshape(-1, n_bins, n_bins), tables.reshape(-1, n_bins) @ ones
+            sums = np.concatenate([*sides, sums], axis=None)
+        return self._apart(sums.reshape(len(bins), n_nodes, n_bins))
+
+    def _sums(self, cells: Iterable[np.ndarray], n_cells: int) -> np.ndarray:
+        return np.array([np.bincount(own, self.amounts, n_cells) for own in cells])
+
+    def _apart(self, sums: np.ndarray) -> np.ndarray:
         units = np.floor(sums / self.unit)
         return np.array([units * HISTOGRAM_STEP, sums - units * self.unit])
 

@@ -8,19 +8,23 @@ longest fit, however many fits it has.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenlend.models.matrices import as_column, as_matrix, chunks
 from evenlend.runtime import materialize
+from evenlend.training.teams import Member, attempt
 
 Key = tuple[int, ...]
 KeyedArrays = Iterable[tuple[Key, np.ndarray]]
@@ -31,6 +35,13 @@ MAX_FAN_IN = 256
 ARRAYS_PER_BATCH = 32
 
 ARRAY_SCHEMA = "key array<bigint>, shape array<bigint>, kind string, cells binary"
+PACKED_SCHEMA = "part int, arrays binary"
+
+# Among the packed chunks that a team puts out, this part marks its result.
+RESULT = -1
+
+# Packed chunks are joined up to this length, for which ``PackedSlopes`` still has enough bits.
+MAX_PACKED_ROWS = 70_000
 
 
 class Chunk(NamedTuple):
@@ -52,17 +63,23 @@ class Chunk(NamedTuple):
         return self.margins[fit_no] if len(self.margins) else np.zeros(len(self.label))
 
 
+TeamJob = Callable[[Member, list[Chunk]], KeyedArrays]
+
+
 @dataclass(frozen=True)
 class TrainingRows:
     """A checkpointed DataFrame in ``n_tasks`` partitions that holds each row once, with its raw values and its fold.
 
     Part k is the rows outside fold k. Inside the tasks, ``view`` turns the raw values into the features of a part.
+    If ``is_packed``, the frame holds whole chunks of each part instead.
     """
 
     frame: DataFrame
+    n_rows: int
     n_tasks: int
     parts: Sequence[int]
     view: Callable[[Chunk], Chunk]
+    is_packed: bool = False
 
     def viewed(self, change: Callable[[Chunk], Chunk]) -> TrainingRows:
         """The rows as ``change`` makes them in every scan. Nothing is stored."""
@@ -72,6 +89,31 @@ class TrainingRows:
     def of_parts(self, parts: Iterable[int]) -> TrainingRows:
         return replace(self, parts=sorted(set(parts)))
 
+    def packed(self) -> TrainingRows:
+        """Every part's chunks as they are viewed, each in one cell, so that reading them costs nothing per row."""
+        read_chunks = self._reader()
+        return self._holding(self.frame.mapInArrow(lambda batches: _pack(_joined(read_chunks(batches))), PACKED_SCHEMA))
+
+    def stored(self) -> TrainingRows:
+        return replace(self, frame=materialize(self.frame))
+
+    def dealt_out(self, n_tasks: int) -> TrainingRows:
+        """The rows packed and shared among a team of so many tasks."""
+        rows, member = self.packed(), F.spark_partition_id() % n_tasks
+        frame = rows.frame.withColumn("member", member).repartitionById(n_tasks, "member")
+        return replace(rows, frame=frame, n_tasks=n_tasks)
+
+    def run_team(self, jobs: Sequence[TeamJob]) -> dict[Key, np.ndarray]:
+        """Run each job in a barrier stage, with a member for every partition, and collect what they agree on.
+
+        A job may change its chunks' margins. They are stored for the next, so a failed task repeats only one job.
+        """
+        rows, results = self, {}
+        for number, job in enumerate(jobs, 1):
+            rows, found = attempt(self.frame.sparkSession, partial(rows._run_job, job, number < len(jobs)))
+            results |= found
+        return results
+
     def with_margins(self, compute: Callable[[Chunk], KeyedArrays], n_fits: int) -> TrainingRows:
         """Store the rows anew, with the margins that ``compute`` gives by the number of their fit."""
         parts, view = self.parts, self.view
@@ -92,7 +134,7 @@ class TrainingRows:
         The keys and the sizes of the arrays must depend on the models only, never on the number of rows. A key
         without a decider is an error, so no more is collected than one answer per decider.
         """
-        read_chunks = partial(_read_chunks, self.parts, self.view)
+        read_chunks = self._reader()
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _write_arrays(totals_by_key(pair for chunk in read_chunks(batches) for pair in measure(chunk)))
@@ -111,6 +153,28 @@ class TrainingRows:
         decisions = sums.repartition(n_reducers, "key").mapInArrow(decide, ARRAY_SCHEMA)
         return dict(_read_arrays(decisions.toArrow().to_batches()))
 
+    def _run_job(self, job: TeamJob, keeps_rows: bool, folder: Path) -> tuple[TrainingRows, dict[Key, np.ndarray]]:
+        read_chunks, size = self._reader(), self.n_tasks
+
+        def take_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            member, share = Member(folder, TaskContext.get().partitionId(), size), list(_joined(read_chunks(batches)))
+            result = dict(job(member, share))
+            if member.number == 0:
+                yield _as_cell(RESULT, result)
+            if keeps_rows:
+                yield from _pack(share)
+
+        rows = self._holding(self.frame.mapInArrow(take_part, PACKED_SCHEMA, barrier=True))
+        rows = rows.stored() if keeps_rows else rows
+        (found,) = rows.frame.where(F.col("part") == RESULT).collect()
+        return rows, pickle.loads(found.arrays)
+
+    def _holding(self, packed: DataFrame) -> TrainingRows:
+        return replace(self, frame=packed, view=lambda chunk: chunk, is_packed=True)
+
+    def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Chunk]]:
+        return partial(_unpack if self.is_packed else _read_chunks, self.parts, self.view)
+
 
 def _as_chunk(part: int, rows: pa.RecordBatch) -> Chunk:
     scalars = (rows[name].to_numpy() for name in ("key", "label", "weight"))
@@ -126,6 +190,32 @@ def _read_chunks(
                 yield view(_as_chunk(part, own))
 
 
+def _joined(pieces: Iterable[Chunk]) -> Iterator[Chunk]:
+    waiting: dict[int, Chunk] = {}
+    for chunk in pieces:
+        if (before := waiting.get(chunk.part)) and len(before.label) + len(chunk.label) <= MAX_PACKED_ROWS:
+            chunk = Chunk(chunk.part, *(np.concatenate(pair, axis=-1) for pair in zip(before[1:], chunk[1:])))
+        elif before:
+            yield before
+        waiting[chunk.part] = chunk
+    yield from waiting.values()
+
+
+def _as_cell(part: int, arrays: tuple | dict) -> pa.RecordBatch:
+    return pa.record_batch({"part": pa.array([part], pa.int32()), "arrays": [pickle.dumps(arrays)]})
+
+
+def _pack(pieces: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+    return (_as_cell(chunk.part, chunk[1:]) for chunk in pieces)
+
+
+def _unpack(parts: Sequence[int], view: Callable[[Chunk], Chunk], batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
+    for batch in batches:
+        for part, arrays in zip(batch["part"].to_pylist(), batch["arrays"]):
+            if part in parts:
+                yield view(Chunk(part, *pickle.loads(arrays.as_buffer())))
+
+
 def totals_by_key(arrays: KeyedArrays) -> KeyedArrays:
     totals: dict[Key, np.ndarray] = {}
     for key, amounts in arrays:

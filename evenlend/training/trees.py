@@ -4,11 +4,14 @@ Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan
 starts only when the one before it is finished. A forest's trees are independent, so many grow at once, and every scan
 serves all fits in training.
 
-Boosting thus takes thousands of scans. Sums are exact, so the trees do not depend on how the rows are partitioned.
+Boosting would thus take thousands of Spark jobs. Where the session allows it, teams of tasks that each keep a share of
+the rows in memory grow many trees in one job instead. Sums are exact, so the trees depend neither on that choice nor on
+how the rows are partitioned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,16 +20,23 @@ import numpy as np
 
 from evenlend.models.trees import Forest, TreeEnsemble
 from evenlend.operators.resampling import draws
+from evenlend.runtime import concurrently
 from evenlend.training.binning import TreeColumns
+from evenlend.training.boosting import Booster, boost
 from evenlend.training.gradients import PackedSlopes, on_grid
 from evenlend.training.saplings import NO_SPLITS, BinnedRows, Sapling, best_splits, leaf_values_and_covers
 from evenlend.training.scans import Chunk, Decider, Key, KeyedArrays, TrainingRows
+from evenlend.training.teams import MAX_TEAM_SIZE, team_slots
 from evenlend.training.training_set import Fit, TrainingSet
 
 # What the histograms of all growing trees may take of a task's memory. Further trees wait; no model depends on this.
 HISTOGRAM_BYTES_PER_TASK = 512 * 2**20
 
+# What its share of the rows may take of a team member's memory. Rows that need more are scanned for every level.
+ROW_BYTES_PER_TASK = 2**30
+
 # Tasks add recently finished trees to the stored margins on their own, until that costs more than storing them anew.
+# A team's job ends there too, which bounds what a lost executor costs and lets other jobs have the cores.
 MAX_UNSTORED_TREES = 100
 
 
@@ -116,6 +126,11 @@ class _Growth:
             if self.fit.settings.learns_from_margin:
                 self.unstored.append((tree, decision[0]))
 
+    def adopt(self, grown: Sequence[tuple[Sapling, np.ndarray]]) -> None:
+        """Take over all trees from a team, each with its leaves."""
+        self.trees, self.leaves = map(list, zip(*grown))
+        self.n_started = len(grown)
+
     def model(self, features: tuple[str, ...]) -> TreeEnsemble:
         sizes = [tree.n_nodes for tree in self.trees]
         columns, cuts, children = map(np.concatenate, zip(*(tree.nodes() for tree in self.trees)))
@@ -146,10 +161,41 @@ def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble
         return TreeColumns.of(preprocessor, training.distributions(fit.part), fit.settings.max_bins)
 
     growths = [_Growth(number, fit, layout(fit), training.dataset.seed) for number, fit in enumerate(fits)]
+    boosted = [growth for growth in growths if growth.fit.settings.learns_from_margin]
+    for n_bins in sorted({growth.layout.n_bins for growth in boosted}):
+        _boost_in_teams(training.rows, [growth for growth in boosted if growth.layout.n_bins == n_bins])
     _grow_together(training.rows, growths)
     return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
 
 
+def _boost_in_teams(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
+    """Finish the fits if the session has the tasks and the memory for it, and otherwise leave them as they are.
+
+    Small teams exchange less, so there is one for each part unless the rows need the memory of more tasks.
+    """
+    spark, layouts = rows.frame.sparkSession, {growth.fit.part: growth.layout for growth in growths}.values()
+    # For every part the bins, key, label and weight; a margin for every fit; and what one fit needs while it grows.
+    bin_bytes = max(layout.n_columns * layout.bin_type.itemsize for layout in layouts)
+    row_bytes = len(layouts) * (bin_bytes + 20) + 8 * len(growths) + bin_bytes + 60
+    slots, least = team_slots(spark), max(math.ceil(rows.n_rows * row_bytes / ROW_BYTES_PER_TASK), min(rows.n_tasks, 2))
+    if least > (most := min(slots, rows.n_tasks, MAX_TEAM_SIZE)):
+        return
+    n_teams = min(slots // min(max(slots // len(layouts), least), most), len(growths))
+
+    def n_levels(*team: _Growth) -> int:
+        return sum(each.fit.settings.n_trees * each.fit.settings.max_depth for each in team)
+
+    def run(team: Sequence[_Growth]) -> None:
+        boosters = [Booster(each.fit, each.layout, np.array([tree.candidates for tree in each.trees])) for each in team]
+        for growth, grown in zip(team, boost(rows, boosters, min(slots // n_teams, most), MAX_UNSTORED_TREES)):
+            growth.adopt(grown)
+
+    teams: list[list[_Growth]] = [[] for _ in range(n_teams)]
+    for growth in sorted(growths, key=n_levels, reverse=True):
+        min(teams, key=lambda team: n_levels(*team)).append(growth)
+    concurrently(spark, *(partial(run, team) for team in teams))
+
+
 def _grow_together(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
     while active := [growth for growth in growths if not growth.is_done]:
         if any(len(growth.unstored) >= MAX_UNSTORED_TREES for growth in active):
