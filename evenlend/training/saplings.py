@@ -26,11 +26,11 @@ class BinnedRows(NamedTuple):
 
     @classmethod
     def of(cls, layout: TreeColumns, x: np.ndarray) -> BinnedRows:
-        bins, n_numeric = layout.encode(x).astype(np.int16), len(layout.edges)
-        cuts = np.arange(layout.n_bins, dtype=bins.dtype)[:, None]
+        bins, n_numeric = layout.encode(x).astype(layout.bin_type), len(layout.edges)
+        cuts = np.arange(layout.n_bins).astype(bins.dtype)[:, None]
         goes_right = (own >= cuts if column < n_numeric else own == cuts for column, own in enumerate(bins))
         answers = np.vstack([np.packbits(flags, axis=1) for flags in goes_right])
-        return cls(bins.astype(np.int32), answers, layout.n_bins)
+        return cls(bins, answers, layout.n_bins)
 
 
 class Sapling(NamedTuple):
@@ -72,17 +72,20 @@ class Sapling(NamedTuple):
 
     def level_histograms(self, rows: BinnedRows, slopes: PackedSlopes) -> np.ndarray:
         """The slopes summed by candidate column, open node and bin."""
+        routes, bins, n_open = self.routes(rows), rows.bins[self.candidates[self.depth]], int(self.n_open)
+        if len(routes.ends) == n_open:
+            # No path has ended yet, so paths and open nodes are numbered alike.
+            return slopes.node_histograms(routes.paths, n_open, bins, rows.n_bins)
         # The nodes that are closed already share one histogram, which is cut off below.
-        histogram_no = np.maximum(np.arange(self.n_nodes) - self.splits.shape[1] + 1, 0).astype(np.int32)
-        first_cell = self.routes(rows).look_up(histogram_no * rows.n_bins)
-        cells = (first_cell + rows.bins[column] for column in self.candidates[self.depth].tolist())
-        sums = slopes.histograms(cells, (self.n_open + 1) * rows.n_bins)
-        return sums.reshape(2, -1, self.n_open + 1, rows.n_bins)[:, :, 1:]
+        histogram_no = np.maximum(np.arange(self.n_nodes) - self.splits.shape[1] + 1, 0).astype(np.uint32)
+        return slopes.node_histograms(routes.look_up(histogram_no), n_open + 1, bins, rows.n_bins)[:, :, 1:]
 
     def leaf_sums(self, rows: BinnedRows, slopes: np.ndarray) -> np.ndarray:
         """By leaf, the summed slopes and below them the number of rows."""
-        leaf = self.routes(rows).look_up(np.arange(self.n_nodes))
-        return np.array([np.bincount(leaf, amounts, self.n_nodes) for amounts in (*slopes, None)])
+        routes = self.routes(rows)
+        paths = routes.paths.astype(np.intp)
+        by_path = (np.bincount(paths, amounts, len(routes.ends)) for amounts in (*slopes, None))
+        return np.array([np.bincount(routes.ends, sums, self.n_nodes) for sums in by_path])
 
 
 def best_splits(settings: TreeSettings, columns: np.ndarray, n_numeric: int, histograms: np.ndarray) -> np.ndarray:
