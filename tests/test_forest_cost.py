@@ -1,11 +1,15 @@
-"""A level of a tree passes over its rows once for every two columns."""
+"""A level of a tree passes over its rows once for every two columns, and a forest bins its rows once."""
+
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from evenlend.training.binning import TreeColumns
+from evenlend.training.families import ENSEMBLE
 from evenlend.training.gradients import PackedSlopes
 from evenlend.training.saplings import BinnedRows, Sapling
+from tests.training_support import random_folds
 
 
 @pytest.mark.parametrize("n_columns, n_passes", [(1, 1), (5, 3), (6, 3)])
@@ -22,3 +26,15 @@ def test_two_columns_share_a_pass_and_keep_their_own_sums(monkeypatch, n_columns
     monkeypatch.setattr(np, "bincount", lambda *args: passes.append(len(args[0])) or bincount(*args))
     np.testing.assert_array_equal(tree.level_histograms(rows, PackedSlopes.of(slopes)), expected)
     assert passes == [2_000] * n_passes
+
+
+def test_rows_are_binned_once_for_all_levels(spark):
+    folds, prepared = random_folds(spark, n_rows=600, n_folds=2, n_tasks=2), spark.sparkContext.accumulator(0)
+
+    def count(chunk):
+        prepared.add(len(chunk.label))
+        return chunk
+
+    counted = replace(folds, rows=folds.rows.viewed(count))
+    ENSEMBLE.train(counted, *(ENSEMBLE.fit_of(counted, {"n_trees": 2, "max_depth": 3}, part=part) for part in (0, 1)))
+    assert prepared.value == 600
