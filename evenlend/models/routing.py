@@ -27,14 +27,23 @@ def route(answers: np.ndarray, n_records: int, question: np.ndarray, children: n
     Row ``question[node]`` of ``answers`` is the set of records that the node would send to the right, as
     ``np.packbits`` writes it. Trees share their questions, and sets of bits are cheap to intersect.
     """
-    nodes = ends = np.array([root])
-    arrivals, paths = np.full((1, answers.shape[1]), 255, np.uint8), np.zeros(n_records, np.uint16)
-    while len(splits := np.flatnonzero(children[nodes, 0] != nodes)):
+    ends, paths = np.array([root]), np.zeros(n_records, np.uint8)
+    splits, arrivals = ends[children[ends, 0] != ends], np.full((1, answers.shape[1]), 255, np.uint8)
+    while len(splits):
         if len(ends) >= MAX_PATHS:
             ends, paths = np.unique(ends[paths], return_inverse=True)
-        nodes, arrivals = nodes[splits], arrivals[splits]
-        right = arrivals & answers[question[nodes]]
-        paths = 2 * paths + np.unpackbits(np.bitwise_or.reduce(right), count=n_records)
-        nodes, arrivals = children[nodes].T.ravel(), np.concatenate([arrivals ^ right, right])
-        ends = children[ends].ravel()
+        right = answers.take(question[splits], axis=0)
+        right &= arrivals
+        ends = children.take(ends, axis=0).ravel()
+        paths = paths.astype(np.min_scalar_type(len(ends) - 1), copy=False)
+        paths += paths
+        paths += np.unpackbits(np.bitwise_or.reduce(right), count=n_records)
+        below = children.take(splits, axis=0).T
+        goes_on = children[below, 0] != below
+        # Half of a tree's nodes are leaves, and who arrives at those is never asked.
+        if len(splits := below[goes_on]):
+            arrivals ^= right
+            arrivals = np.concatenate([arrivals, right])
+            if len(splits) < len(arrivals):
+                arrivals = arrivals[goes_on.ravel()]
     return Routes(paths, ends)
