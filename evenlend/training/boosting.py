@@ -24,6 +24,9 @@ from evenlend.training.training_set import Fit
 
 SPLITS, LEAVES = 0, 1
 
+# Each member decides so few nodes itself, in less time than it takes to exchange the decisions.
+FEW_NODES = 8
+
 
 class Booster(NamedTuple):
     """A fit, its bins, and by tree and depth the columns to try."""
@@ -155,7 +158,7 @@ def _grow(booster: Booster, member: Member, rows: Sequence[_Rows], tree: Sapling
         columns = np.arange(layout.n_columns) if sums_all else candidates
         sums = _histograms(rows, np.arange(first, end), columns, layout.n_bins, parents)
         by_node, decider = sums.take(candidates, axis=2) if sums_all else sums, partial(decide, candidates)
-        splits = member.decide(by_node, decider)
+        splits = decider(member.total(by_node)) if len(by_node) <= FEW_NODES else member.decide(by_node, decider)
         made = np.flatnonzero(splits[1])
         for each in rows:
             for order, (place, column, cut) in enumerate(zip(made.tolist(), *splits[:, made].tolist())):

@@ -10,9 +10,12 @@ import pytest
 from pyspark import TaskContext
 
 from evenlend.runtime import materialize
-from evenlend.training import teams, trees
+from evenlend.training import boosting, teams, trees
+from evenlend.training.binning import TreeColumns
 from evenlend.training.families import BOOSTED
+from evenlend.training.scans import Chunk
 from evenlend.training.teams import Member, team_slots
+from evenlend.training.training_set import Fit
 from tests.training_support import jobs_started, random_folds
 
 
@@ -88,3 +91,20 @@ def test_a_member_does_not_wait_for_ever(tmp_path, monkeypatch):
     monkeypatch.setattr(teams, "MAX_WAIT_SECONDS", 0.05)
     with pytest.raises(TimeoutError, match="1 of 2 tasks"):
         Member(tmp_path, 0, 2).total(np.zeros(1))
+
+
+def test_members_meet_once_per_level_of_a_shallow_tree(tmp_path):
+    fit, layout = Fit(BOOSTED.settings(), 0, (1.0, 1.0)), TreeColumns([np.arange(1, 8)] * 4, [], 8)
+    booster = boosting.Booster(fit, layout, np.tile(np.arange(4), (1, 3, 1)))
+
+    def take_part(number):
+        random, member = np.random.default_rng(number), Member(tmp_path, number, 2)
+        bins, keys = random.integers(0, 8, (4, 5_000), np.uint8), random.integers(0, 2**62, 5_000)
+        label = (random.random(5_000) < bins.sum(axis=0) / 28).astype(int)
+        share = [Chunk(0, keys, label, np.ones(5_000), bins, np.zeros((1, 5_000)))]
+        return dict(boosting._boost_share([booster], 0, member, share)), member.step
+
+    with ThreadPoolExecutor(2) as pool:
+        (ours, n_meetings), (theirs, _) = pool.map(take_part, range(2))
+    np.testing.assert_equal(ours, theirs)
+    assert np.count_nonzero(ours[0, 0, boosting.SPLITS][1]) == 7 and n_meetings == 3 + 1
