@@ -2,7 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
+
+from evenlend.training import additive
 from evenlend.training.families import ADDITIVE
+from evenlend.training.gradients import split_gain
 from tests.training_support import random_folds
 
 
@@ -16,3 +20,12 @@ def test_rows_are_preprocessed_once_for_all_scans(spark):
     counted = replace(folds, rows=folds.rows.viewed(count))
     ADDITIVE.train(counted, *(ADDITIVE.fit_of(counted, {"max_scans": 3}, part=part) for part in (0, 1)))
     assert prepared.value == 600
+
+
+def test_gains_are_worked_out_only_where_a_piece_may_start(monkeypatch):
+    steps, may_start, tried = np.zeros((3, 60)), np.zeros((3, 61), bool), []
+    steps[0], steps[1], steps[2] = np.repeat([3, -1, 2], [10, 30, 20]), np.repeat([-2, 1], [1, 59]), 4
+    may_start[0, 10:60:10] = may_start[1, 1] = True
+    monkeypatch.setattr(additive, "split_gain", lambda *args: tried.append(args[0][0].size) or split_gain(*args))
+    np.testing.assert_allclose(additive._best_pieces(may_start, 3, np.array([-5 * steps, np.full((3, 60), 5)])), steps)
+    assert tried == [6, 6]
