@@ -16,9 +16,27 @@ class Routes(NamedTuple):
     paths: np.ndarray
     ends: np.ndarray
 
+    @classmethod
+    def at(cls, root: int, n_records: int) -> Routes:
+        return cls(np.zeros(n_records, np.uint8), np.array([root]))
+
+    def turned(self, children: np.ndarray, right: np.ndarray) -> Routes:
+        """The routes one level further down. ``right`` is the packed set of the records that turn to the right."""
+        paths, ends = self
+        if len(ends) >= MAX_PATHS:
+            ends, paths = np.unique(ends[paths], return_inverse=True)
+        paths = paths.astype(np.min_scalar_type(2 * len(ends) - 1))
+        paths += paths
+        paths += np.unpackbits(right, count=len(paths))
+        return Routes(paths, children.take(ends, axis=0).ravel())
+
+    def of(self, places: np.ndarray) -> Routes:
+        """The routes of some of the records."""
+        return Routes(self.paths.take(places, mode="wrap"), self.ends)
+
     def look_up(self, by_node: np.ndarray) -> np.ndarray:
         """For each record, the element of the node that it gets to."""
-        return by_node[self.ends].take(self.paths)
+        return by_node[self.ends].take(self.paths, mode="wrap")
 
 
 def route(answers: np.ndarray, n_records: int, question: np.ndarray, children: np.ndarray, root: int = 0) -> Routes:
@@ -27,17 +45,12 @@ def route(answers: np.ndarray, n_records: int, question: np.ndarray, children: n
     Row ``question[node]`` of ``answers`` is the set of records that the node would send to the right, as
     ``np.packbits`` writes it. Trees share their questions, and sets of bits are cheap to intersect.
     """
-    ends, paths = np.array([root]), np.zeros(n_records, np.uint8)
-    splits, arrivals = ends[children[ends, 0] != ends], np.full((1, answers.shape[1]), 255, np.uint8)
+    routes, arrivals = Routes.at(root, n_records), np.full((1, answers.shape[1]), 255, np.uint8)
+    splits = routes.ends[children[routes.ends, 0] != root]
     while len(splits):
-        if len(ends) >= MAX_PATHS:
-            ends, paths = np.unique(ends[paths], return_inverse=True)
         right = answers.take(question[splits], axis=0)
         right &= arrivals
-        ends = children.take(ends, axis=0).ravel()
-        paths = paths.astype(np.min_scalar_type(len(ends) - 1), copy=False)
-        paths += paths
-        paths += np.unpackbits(np.bitwise_or.reduce(right), count=n_records)
+        routes = routes.turned(children, np.bitwise_or.reduce(right))
         below = children.take(splits, axis=0).T
         goes_on = children[below, 0] != below
         # Half of a tree's nodes are leaves, and who arrives at those is never asked.
@@ -46,4 +59,4 @@ def route(answers: np.ndarray, n_records: int, question: np.ndarray, children: n
             arrivals = np.concatenate([arrivals, right])
             if len(splits) < len(arrivals):
                 arrivals = arrivals[goes_on.ravel()]
-    return Routes(paths, ends)
+    return routes

@@ -6,16 +6,18 @@ histograms. Every split and every leaf is decided on the sums of the whole team.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial, reduce
 from itertools import batched
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
+from evenlend.models.routing import Routes
 from evenlend.operators.resampling import draws
 from evenlend.training.binning import TreeColumns
-from evenlend.training.gradients import PackedSlopes, on_grid
+from evenlend.training.gradients import CURVATURE, PackedSlopes, on_grid
 from evenlend.training.row_cells import RowCells
 from evenlend.training.saplings import Sapling, best_splits, leaf_values_and_covers
 from evenlend.training.scans import Chunk, KeyedArrays, TrainingRows
@@ -27,6 +29,9 @@ SPLITS, LEAVES = 0, 1
 # Each member decides so few nodes itself, in less time than it takes to exchange the decisions.
 FEW_NODES = 8
 
+# A task remembers how its rows answer a split, for as many splits as so many full trees have leaves.
+TREES_REMEMBERED = 4
+
 
 class Booster(NamedTuple):
     """A fit, its bins, and by tree and depth the columns to try."""
@@ -40,6 +45,10 @@ class Booster(NamedTuple):
         """If most columns are tried anyway, all are summed, so that a level's histograms can serve the next."""
         return 2 * self.candidates.shape[2] > self.layout.n_columns
 
+    @property
+    def n_answers(self) -> int:
+        return min(TREES_REMEMBERED * 2 ** self.candidates.shape[1], self.layout.n_columns * self.layout.n_bins)
+
 
 def boost(
     rows: TrainingRows, boosters: Sequence[Booster], team_size: int, trees_per_job: int
@@ -66,65 +75,74 @@ def boost(
     ]
 
 
-class _Node(NamedTuple):
-    """The places of a chunk's rows that are in one node. The first ``n_sampled`` are in the tree's sample."""
-
-    places: np.ndarray
-    n_sampled: int
-
-    @property
-    def sample(self) -> np.ndarray:
-        return self.places[: self.n_sampled]
-
-    def where(self, flags: np.ndarray) -> _Node:
-        (kept,) = flags.nonzero()
-        return _Node(self.places.take(kept, mode="wrap"), kept.searchsorted(self.n_sampled))
-
-
 class _Rows:
-    """A chunk on its way through the trees of one fit. ``nodes`` holds those that are not split, by number."""
+    """A chunk on its way through the trees of one fit. ``arrivals`` has the set of rows in each open node, as bits."""
 
     def __init__(self, booster: Booster, chunk: Chunk, margin: np.ndarray, tree_numbers: range) -> None:
         self.settings, self.layout = booster.fit.settings, booster.layout
-        self.label, self.weights, self.margin = chunk.label.astype(float), booster.fit.row_weights(chunk), margin
-        self.by_column, self.cells = chunk.x, RowCells(chunk.x, self.layout.n_bins) if booster.sums_all else None
+        self.label, self.weights, self.margin = chunk.label.astype(np.int8), booster.fit.row_weights(chunk), margin
+        self.bins, self.cells = chunk.x, RowCells(chunk.x, self.layout.n_bins) if booster.sums_all else None
+        self.answer = lru_cache(booster.n_answers)(partial(_going_right, chunk.x, len(self.layout.edges)))
         self.draws = (own for some in batched(tree_numbers, 4) for own in draws(chunk.key, some[0], len(some)))
 
-    def start_tree(self, in_sample: np.ndarray) -> None:
-        sampled = in_sample.take(next(self.draws))
-        slopes = self.settings.slopes(self.margin, self.label)
-        slopes *= self.weights * sampled
-        self.slopes = on_grid(slopes)
-        self.packed = PackedSlopes.of(self.slopes)
-        places = np.concatenate([np.flatnonzero(sampled), np.flatnonzero(~sampled)])
-        self.nodes = {0: _Node(places, np.count_nonzero(sampled))}
-
-    def split(self, number: int, column: int, cut: int, left: int) -> None:
-        node = self.nodes.pop(number)
-        bins = self.by_column[column].take(node.places, mode="wrap")
-        goes_right = bins >= cut if column < len(self.layout.edges) else bins == cut
-        self.nodes[left], self.nodes[left + 1] = node.where(~goes_right), node.where(goes_right)
-
-    def histograms(self, numbers: Sequence[int], columns: np.ndarray) -> np.ndarray:
-        """The sample's slopes in some nodes, summed by node, kind of slope, column and bin."""
-        samples = [self.nodes[number].sample for number in numbers]
+    def start_tree(self, copies_by_draw: np.ndarray, max_copies: int) -> None:
+        """Draw the tree's sample. Only its rows, which lie in ``places``, get slopes."""
+        copies = copies_by_draw.take(next(self.draws), mode="wrap")
+        (self.places,), self.sampled = copies.astype(bool, copy=False).nonzero(), np.packbits(copies)
+        slopes = self.settings.slopes(self._of_sample(self.margin), self._of_sample(self.label))
+        slopes *= self._of_sample(self.weights)
+        self.slopes = on_grid(slopes, out=slopes)
+        self.sample = PackedSlopes.of(self.slopes, max_copies)
+        if max_copies > 1:
+            self.sample = self.sample.times(copies := self._of_sample(copies).astype(float))
+            self.slopes *= copies
         if self.cells:
-            sums = np.array([self.cells.histograms(places, self.packed.amounts) for places in samples])
-            return self.packed.apart(sums).swapaxes(0, 1)
-        places, node = np.concatenate(samples), np.arange(len(samples)).repeat(list(map(len, samples)))
-        slopes = PackedSlopes(self.packed.amounts.take(places), self.packed.unit)
-        bins = self.by_column[columns].take(places, axis=1)
-        return slopes.node_histograms(node, len(numbers), bins, self.layout.n_bins).transpose(2, 0, 1, 3)
-
-    def leaf_sums(self, n_nodes: int) -> np.ndarray:
-        """By node, the summed slopes of a leaf's sample and below them the number of all its rows."""
-        self.leaf, sizes = np.empty(len(self.margin), np.intp), np.zeros(n_nodes)
-        for number, node in self.nodes.items():
-            self.leaf[node.places], sizes[number] = number, len(node.places)
-        return np.array([*(np.bincount(self.leaf, amounts, n_nodes) for amounts in self.slopes), sizes])
+            self.amounts = np.zeros(len(self.label))
+            self.amounts[self.places] = self.sample.amounts
+        self.routes, self.arrivals = Routes.at(0, len(self.label)), [np.full_like(self.sampled, 255)]
+
+    def split(self, splits: np.ndarray, children: np.ndarray, goes_on: bool) -> None:
+        """Send the rows one level down, by the column and the cut of each open node."""
+        arrivals, self.arrivals, turning = self.arrivals, [], np.zeros_like(self.sampled)
+        for arrived, column, cut in zip(arrivals, *splits.tolist()):
+            if cut:
+                right = arrived & self.answer(column, cut)
+                turning |= right
+                if goes_on:
+                    arrived ^= right
+                    self.arrivals += [arrived, right]
+        self.routes = self.routes.turned(children, turning)
+
+    def candidate_histograms(self, tree: Sapling) -> np.ndarray:
+        """The sample's slopes by open node, kind of slope, candidate column and bin."""
+        bins = np.array([self._of_sample(self.bins[column]) for column in tree.candidates[tree.depth].tolist()])
+        sums = tree.histograms_along(self.routes.of(self.places), bins, self.layout.n_bins, self.sample)
+        return sums.transpose(2, 0, 1, 3)
+
+    def root_histograms(self) -> np.ndarray:
+        return self.sample.apart(self.cells.histograms(None, self.amounts))[None]
+
+    def sibling_histograms(self, first: int, chosen: np.ndarray) -> np.ndarray:
+        """The slopes in all columns, for one of every two open nodes. ``first`` is the number of the first open one."""
+        wanted = reduce(np.bitwise_or, (self.arrivals[place] for place in chosen.tolist())) & self.sampled
+        (places,) = np.unpackbits(wanted).view(bool).nonzero()
+        parent = ((self.routes.ends - first) // 2).take(self.routes.paths.take(places, mode="wrap"), mode="wrap")
+        sums = self.cells.node_histograms(places, parent, len(chosen), self.amounts)
+        return self.sample.apart(sums).swapaxes(0, 1)
+
+    def leaf_sums(self, tree: Sapling) -> np.ndarray:
+        return tree.leaf_sums(self.routes, self.slopes, self.places)
 
     def finish_tree(self, values: np.ndarray) -> None:
-        self.margin += values.take(self.leaf, mode="wrap")
+        if self.settings.learns_from_margin:
+            self.margin += self.routes.look_up(values)
+
+    def _of_sample(self, by_row: np.ndarray) -> np.ndarray:
+        return by_row.take(self.places, mode="wrap")
+
+
+def _going_right(bins: np.ndarray, n_numeric: int, column: int, cut: int) -> np.ndarray:
+    return np.packbits(bins[column] >= cut if column < n_numeric else bins[column] == cut)
 
 
 def _boost_share(boosters: Sequence[Booster], first: int, member: Member, share: Sequence[Chunk]) -> KeyedArrays:
@@ -132,13 +150,14 @@ def _boost_share(boosters: Sequence[Booster], first: int, member: Member, share:
         if not len(booster.candidates):
             continue
         fit, tree_numbers = booster.fit, range(first, first + len(booster.candidates))
-        rows = [_Rows(booster, chunk, chunk.margins[number], tree_numbers) for chunk in share if chunk.part == fit.part]
-        in_sample = fit.settings.copies_by_draw()
+        rows = [_Rows(booster, own, own.margin_of(number), tree_numbers) for own in share if own.part == fit.part]
+        copies_by_draw = fit.settings.copies_by_draw()
+        max_copies = int(copies_by_draw.max())
         for tree_no, candidates in zip(tree_numbers, booster.candidates):
             for each in rows:
-                each.start_tree(in_sample)
+                each.start_tree(copies_by_draw, max_copies)
             tree = _grow(booster, member, rows, Sapling(candidates))
-            sums = sum((each.leaf_sums(tree.n_nodes) for each in rows), start=np.zeros((3, tree.n_nodes)))
+            sums = _added((each.leaf_sums(tree) for each in rows), (3, tree.n_nodes))
             leaves = leaf_values_and_covers(fit.settings, member.total(sums))
             for each in rows:
                 each.finish_tree(leaves[0])
@@ -148,34 +167,48 @@ def _boost_share(boosters: Sequence[Booster], first: int, member: Member, share:
 
 def _grow(booster: Booster, member: Member, rows: Sequence[_Rows], tree: Sapling) -> Sapling:
     """Split level by level, and leave every row in its leaf."""
-    settings, layout, sums_all, parents = booster.fit.settings, booster.layout, booster.sums_all, None
+    settings, n_numeric, parents = booster.fit.settings, len(booster.layout.edges), None
 
     def decide(candidates: np.ndarray, by_node: np.ndarray) -> np.ndarray:
-        return best_splits(settings, candidates, len(layout.edges), np.ascontiguousarray(by_node.transpose(1, 2, 0, 3)))
+        return best_splits(settings, candidates, n_numeric, by_node.transpose(1, 2, 0, 3))
 
     while tree.n_open and not tree.is_grown:
-        candidates, first, end = tree.candidates[tree.depth], tree.splits.shape[1], int(tree.n_nodes)
-        columns = np.arange(layout.n_columns) if sums_all else candidates
-        sums = _histograms(rows, np.arange(first, end), columns, layout.n_bins, parents)
-        by_node, decider = sums.take(candidates, axis=2) if sums_all else sums, partial(decide, candidates)
+        candidates, sums = tree.candidates[tree.depth], _histograms(booster, rows, tree, parents)
+        by_node, decider = sums.take(candidates, axis=2) if booster.sums_all else sums, partial(decide, candidates)
         splits = decider(member.total(by_node)) if len(by_node) <= FEW_NODES else member.decide(by_node, decider)
-        made = np.flatnonzero(splits[1])
-        for each in rows:
-            for order, (place, column, cut) in enumerate(zip(made.tolist(), *splits[:, made].tolist())):
-                each.split(first + place, column, cut, end + 2 * order)
-        tree, parents = tree.deepened(splits), sums[made] if sums_all else None
+        tree, made = tree.deepened(splits), np.flatnonzero(splits[1])
+        if len(made):
+            *_, children = tree.nodes()
+            for each in rows:
+                each.split(splits, children, goes_on=not tree.is_grown)
+        if booster.sums_all and not tree.is_grown:
+            parents = sums[made], splits[:, made]
     return tree
 
 
 def _histograms(
-    rows: Sequence[_Rows], numbers: np.ndarray, columns: np.ndarray, n_bins: int, parents: np.ndarray | None
+    booster: Booster, rows: Sequence[_Rows], tree: Sapling, parents: tuple[np.ndarray, np.ndarray] | None
 ) -> np.ndarray:
-    """A task's sums for a level's nodes. Given their parents', the larger of two siblings is found by subtraction."""
-    sums = np.zeros((len(numbers), 2, len(columns), n_bins))
-    if parents is None or not rows:
-        return sum((each.histograms(numbers.tolist(), columns) for each in rows), start=sums)
-    sizes = np.array([sum(each.nodes[number].n_sampled for each in rows) for number in numbers.tolist()])
-    smaller = np.arange(0, len(numbers), 2) + (sizes[1::2] < sizes[::2])
-    summed = reduce(np.add, (each.histograms(numbers[smaller].tolist(), columns) for each in rows))
-    sums[smaller], sums[smaller ^ 1] = summed, parents - summed
+    """A task's sums for a level's nodes.
+
+    Given the sums and splits of their ``parents``, the heavier of two siblings is found by subtraction.
+    """
+    layout = booster.layout
+    if not booster.sums_all:
+        shape = (tree.n_open, 2, tree.candidates.shape[1], layout.n_bins)
+        return _added((each.candidate_histograms(tree) for each in rows), shape)
+    if parents is None:
+        return _added((each.root_histograms() for each in rows), (1, 2, layout.n_columns, layout.n_bins))
+    both, (columns, cuts) = parents
+    order, past_cut = np.arange(len(both)), np.arange(layout.n_bins) - cuts[:, None]
+    goes_right = np.where(columns[:, None] < len(layout.edges), past_cut >= 0, past_cut == 0)
+    lighter = 2 * order + ((both[order, CURVATURE, columns] * (goes_right - 0.5)).sum(axis=1) < 0)
+    summed = _added((each.sibling_histograms(tree.splits.shape[1], lighter) for each in rows), both.shape)
+    sums = np.empty((2 * len(both), *both.shape[1:]))
+    sums[lighter], sums[lighter ^ 1] = summed, both - summed
     return sums
+
+
+def _added(sums: Iterator[np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The total of some chunks' sums, made in the first of them, or zeros if there are none."""
+    return np.zeros(shape) if (first := next(sums, None)) is None else reduce(iadd, sums, first)

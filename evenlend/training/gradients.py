@@ -20,14 +20,17 @@ TINY = 1e-9
 FINE_STEP = 2.0**-14
 HISTOGRAM_STEP = 2.0**-10
 
+# Two columns are summed in one two-way table only while that stays in the processor's cache.
+MAX_TABLE_CELLS = 2**15
 
-def on_grid(values: np.ndarray, step: float = FINE_STEP) -> np.ndarray:
+
+def on_grid(values: np.ndarray, step: float = FINE_STEP, out: np.ndarray | None = None) -> np.ndarray:
     """The nearest multiples of a power of two.
 
     Sums of such numbers are exact, so they don't depend on how rows are partitioned or in which order tasks end.
     A model that makes discrete choices from them is therefore the same on every run and for every layout.
     """
-    steps = values * (1 / step)
+    steps = np.multiply(values, 1 / step, out=out)
     return np.multiply(np.rint(steps, out=steps), step, out=steps)
 
 
@@ -38,8 +41,11 @@ def log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def log_loss_slopes(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     """The slopes of each row's log loss at its margin."""
-    chance = sigmoid(margin)
-    return np.array([chance - label, chance * (1 - chance)])
+    chance, slopes = sigmoid(margin), np.empty((2, *margin.shape))
+    np.subtract(chance, label, out=slopes[GRADIENT])
+    np.subtract(1, chance, out=slopes[CURVATURE])
+    slopes[CURVATURE] *= chance
+    return slopes
 
 
 class PackedSlopes(NamedTuple):
@@ -56,7 +62,8 @@ class PackedSlopes(NamedTuple):
     def of(cls, slopes: np.ndarray, max_copies: int = 1) -> PackedSlopes:
         gradient, curvature = on_grid(slopes, HISTOGRAM_STEP)
         unit = 2.0 ** int(curvature.sum() * max_copies).bit_length()
-        return cls(gradient * (unit / HISTOGRAM_STEP) + curvature, unit)
+        gradient *= unit / HISTOGRAM_STEP
+        return cls(gradient + curvature, unit)
 
     def times(self, copies: np.ndarray) -> PackedSlopes:
         """The slopes of a sample that holds each row so many times, up to ``max_copies``."""
@@ -72,19 +79,26 @@ class PackedSlopes(NamedTuple):
         Where there are enough rows to pay for a two-way table, one pass over them serves two columns.
         """
         n_cells = n_nodes * n_bins
-        n_pairs = len(bins) // 2 if 2 * len(node) > n_cells * n_bins else 0
-        cells = node.astype(np.min_scalar_type(n_cells * n_bins if n_pairs else n_cells)) * n_bins + bins[n_pairs:]
-        sums = self._sums(cells[n_pairs:], n_cells)
+        n_pairs = len(bins) // 2 if n_cells * n_bins <= min(len(node), MAX_TABLE_CELLS) else 0
+        cells = bins.astype(np.min_scalar_type(n_cells * n_bins if n_pairs else n_cells))
+        cells[n_pairs:] += node.astype(cells.dtype) * n_bins
+        sums, pairs = self._sums(cells[2 * n_pairs :], n_cells), cells[n_pairs : 2 * n_pairs]
         if n_pairs:
-            tables, ones = self._sums(cells[:n_pairs] * n_bins + bins[:n_pairs], n_cells * n_bins), np.ones(n_bins)
+            pairs *= n_bins
+            pairs += cells[:n_pairs]
+            tables, ones = self._sums(pairs, n_cells * n_bins), np.ones(n_bins)
             sides = ones @ tables.reshape(-1, n_bins, n_bins), tables.reshape(-1, n_bins) @ ones
             sums = np.concatenate([*sides, sums], axis=None)
         return self.apart(sums.reshape(len(bins), n_nodes, n_bins))
 
     def apart(self, sums: np.ndarray) -> np.ndarray:
         """The summed slopes that sums of the ``amounts`` stand for."""
-        units = np.floor(sums * (1 / self.unit))
-        return np.array([units * HISTOGRAM_STEP, sums - units * self.unit])
+        units, rest = slopes = np.empty((2, *sums.shape))
+        np.floor(np.multiply(sums, 1 / self.unit, out=rest), out=units)
+        rest -= units
+        rest *= self.unit
+        units *= HISTOGRAM_STEP
+        return slopes
 
     def _sums(self, cells: Iterable[np.ndarray], n_cells: int) -> np.ndarray:
         return np.array([np.bincount(own, self.amounts, n_cells) for own in cells])
@@ -95,11 +109,14 @@ def newton_step(slopes: np.ndarray, penalty: float = 0.0) -> np.ndarray:
     return -slopes[GRADIENT] / (slopes[CURVATURE] + (penalty + TINY))
 
 
-def split_gain(left: np.ndarray, right: np.ndarray, min_curvature: float, penalty: float = 0.0) -> np.ndarray:
-    """The loss saved by giving two sides a step each in place of one for both; 0 if a side is too light."""
+def split_gain(
+    left: np.ndarray, right: np.ndarray, min_curvature: float, penalty: float = 0.0, both: np.ndarray | None = None
+) -> np.ndarray:
+    """The loss saved by giving two sides a step each in place of one for ``both``; 0 if a side is too light."""
 
     def saving(slopes: np.ndarray) -> np.ndarray:
         return slopes[GRADIENT] ** 2 / (slopes[CURVATURE] + (penalty + TINY))
 
     heavy_enough = np.minimum(left[CURVATURE], right[CURVATURE]) >= max(min_curvature, TINY)
-    return np.where(heavy_enough, (saving(left) + saving(right) - saving(left + right)) / 2, 0.0)
+    together = saving(left + right if both is None else both)
+    return np.where(heavy_enough, (saving(left) + saving(right) - together) * 0.5, 0.0)

@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Two-way tables are used only while all of them fit into the processor's cache together.
-MAX_TABLE_CELLS = 2**16
+from evenlend.training.gradients import MAX_TABLE_CELLS
 
-# So many cell numbers are gathered at a time, to stay in that cache too.
-CELLS_PER_PASS = 2**16
+# So few cell numbers are summed in one pass for all tables, because a call for each would cost more than its rows.
+FEW_CELLS = 2**14
 
 
 class RowCells:
-    """For each row, its cell in every column's histogram, or in a two-way table for every two columns."""
+    """For each row, its cell in every column's histogram, and in a two-way table for every two columns."""
 
     def __init__(self, bins: np.ndarray, n_bins: int) -> None:
-        self.n_columns, self.n_bins, n_pairs = len(bins), n_bins, (len(bins) + 1) // 2
-        self.is_paired = n_pairs * n_bins**2 <= MAX_TABLE_CELLS
-        width = n_bins**2 if self.is_paired else n_bins
-        if self.is_paired:
+        self.bins, self.n_bins, self.pairs, n_pairs = bins, n_bins, None, (len(bins) + 1) // 2
+        if n_bins**2 <= MAX_TABLE_CELLS:
             # Of an odd number of columns, the last is paired with the first, whose second histogram is cut off.
-            bins = bins[:n_pairs].astype(np.uint16) * n_bins + bins.take(range(n_pairs, 2 * n_pairs), 0, mode="wrap")
-            pair, first, second = np.indices((n_pairs, n_bins, n_bins), np.int32).reshape(3, -1)
-            self.sides = np.column_stack([pair * n_bins + first, (n_pairs + pair) * n_bins + second])
-        self.n_cells, self.ones = len(bins) * width, np.ones(n_bins)
-        starts = np.arange(0, self.n_cells, width).astype(np.min_scalar_type(self.n_cells - 1))
-        self.cells = np.add(bins.T, starts, order="C")
-
-    def histograms(self, places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """The ``amounts`` of the rows in these places, summed by column and bin."""
-        n_bins = self.n_bins
-        if not self.is_paired:
-            sums = self._tables(places, amounts)
-        elif 4 * len(places) < n_bins**2:
-            # Too few rows to pay for adding up the tables' sides.
-            cells = self.sides.take(self.cells.take(places, axis=0), axis=0)
-            sums = np.bincount(cells.ravel(), amounts[places].repeat(2 * cells.shape[1]), 2 * cells.shape[1] * n_bins)
-        else:
-            tables = self._tables(places, amounts).reshape(-1, n_bins, n_bins)
-            sums = np.concatenate([tables.reshape(-1, n_bins) @ self.ones, self.ones @ tables], axis=None)
-        return sums.reshape(-1, n_bins)[: self.n_columns]
-
-    def _tables(self, places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        def tables(some: np.ndarray) -> np.ndarray:
-            return np.bincount(self.cells.take(some, axis=0).ravel(), amounts.take(some).repeat(per_row), self.n_cells)
-
-        n_rows = CELLS_PER_PASS // (per_row := self.cells.shape[1]) + 1
-        sums = tables(places[:n_rows])
-        for start in range(n_rows, len(places), n_rows):
-            sums += tables(places[start : start + n_rows])
-        return sums
+            seconds = bins.take(range(n_pairs, 2 * n_pairs), 0, mode="wrap")
+            self.pairs = bins[:n_pairs].astype(np.uint16) * n_bins + seconds
+
+    def histograms(self, places: np.ndarray | None, amounts: np.ndarray) -> np.ndarray:
+        """The ``amounts`` of the rows in these places, or else of all rows, summed by column and bin."""
+        return self.node_histograms(places, np.zeros(1, int), 1, amounts)[0]
+
+    def node_histograms(
+        self, places: np.ndarray | None, node: np.ndarray, n_nodes: int, amounts: np.ndarray
+    ) -> np.ndarray:
+        """Like ``histograms``, for each of several nodes. ``node`` tells the node of each place."""
+        n_bins, amounts = self.n_bins, amounts if places is None else amounts.take(places, mode="wrap")
+        # It takes enough rows to pay for adding up the sides of two-way tables.
+        is_paired = n_nodes * n_bins**2 <= min(4 * len(amounts), MAX_TABLE_CELLS)
+        cells, width = (self.pairs, n_bins**2) if is_paired else (self.bins, n_bins)
+        if places is not None:
+            cells = cells.take(places, axis=1, mode="wrap")
+        if n_nodes > 1:
+            cells = cells + node.astype(np.min_scalar_type(n_nodes * width - 1)) * width
+        sums, ones = np.empty((1 + is_paired, len(cells), n_nodes, n_bins)), np.ones(n_bins)
+        for own, tables in _tables(cells, amounts, n_nodes * width):
+            if is_paired:
+                sums[1, own] = ones @ tables.reshape(-1, n_nodes, n_bins, n_bins)
+                tables = tables.reshape(-1, n_bins) @ ones
+            sums[0, own] = tables.reshape(-1, n_nodes, n_bins)
+        return sums.reshape(-1, n_nodes, n_bins)[: len(self.bins)].swapaxes(0, 1)
+
+
+def _tables(cells: np.ndarray, amounts: np.ndarray, n_cells: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Ranges of the rows of ``cells``, each with its sums by row and cell."""
+    if cells.size <= FEW_CELLS:
+        apart = cells + np.arange(len(cells))[:, None] * n_cells
+        yield slice(None), np.bincount(apart.ravel(), np.tile(amounts, len(cells)), len(cells) * n_cells)
+        return
+    for number, own in enumerate(cells):
+        yield slice(number, number + 1), np.bincount(own, amounts, n_cells)

@@ -75,27 +75,32 @@ class Sapling(NamedTuple):
 
     def level_histograms(self, rows: BinnedRows, slopes: PackedSlopes) -> np.ndarray:
         """The slopes summed by candidate column, open node and bin."""
-        routes, bins, n_open = self.routes(rows), rows.bins[self.candidates[self.depth]], int(self.n_open)
-        if len(routes.ends) == n_open:
+        return self.histograms_along(self.routes(rows), rows.bins[self.candidates[self.depth]], rows.n_bins, slopes)
+
+    def histograms_along(self, routes: Routes, bins: np.ndarray, n_bins: int, slopes: PackedSlopes) -> np.ndarray:
+        """The ``level_histograms`` of rows whose routes are known, from their ``bins`` in the candidate columns."""
+        n_open = int(self.n_open)
+        if len(routes.ends) == n_open == 2**self.depth:
             # No path has ended yet, so paths and open nodes are numbered alike.
-            return slopes.node_histograms(routes.paths, n_open, bins, rows.n_bins)
+            return slopes.node_histograms(routes.paths, n_open, bins, n_bins)
         # The nodes that are closed already share one histogram, which is cut off below.
         histogram_no = np.maximum(np.arange(self.n_nodes) - self.splits.shape[1] + 1, 0).astype(np.uint32)
-        return slopes.node_histograms(routes.look_up(histogram_no), n_open + 1, bins, rows.n_bins)[:, :, 1:]
+        return slopes.node_histograms(routes.look_up(histogram_no), n_open + 1, bins, n_bins)[:, :, 1:]
 
-    def leaf_sums(self, rows: BinnedRows, slopes: np.ndarray) -> np.ndarray:
-        """By leaf, the summed slopes and below them the number of rows."""
-        routes = self.routes(rows)
-        paths = routes.paths.astype(np.intp)
-        by_path = (np.bincount(paths, amounts, len(routes.ends)) for amounts in (*slopes, None))
+    def leaf_sums(self, routes: Routes, slopes: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+        """By leaf, the summed slopes of all rows or of those in some ``places``, and below them the number of all."""
+        paths = (routes if places is None else routes.of(places)).paths.astype(np.intp)
+        by_path = [np.bincount(paths, amounts, len(routes.ends)) for amounts in slopes]
+        by_path.append(np.bincount(routes.paths, None, len(routes.ends)))
         return np.array([np.bincount(routes.ends, sums, self.n_nodes) for sums in by_path])
 
 
 def best_splits(settings: TreeSettings, columns: np.ndarray, n_numeric: int, histograms: np.ndarray) -> np.ndarray:
     """From the total of ``level_histograms``, each open node's best column and cut; cut 0 if none gains enough."""
-    upwards = histograms[..., ::-1].cumsum(axis=3)[..., ::-1]
-    right = np.where((columns < n_numeric)[:, None, None], upwards, histograms)
-    gain = split_gain(upwards[..., :1] - right, right, settings.min_leaf_weight, settings.leaf_penalty)
+    right, is_categorical = np.empty(histograms.shape), columns >= n_numeric
+    both = histograms[..., ::-1].cumsum(axis=3, out=right[..., ::-1])[:, :1, :, -1:].repeat(right.shape[3], axis=3)
+    right[:, is_categorical] = histograms[:, is_categorical]
+    gain = split_gain(both - right, right, settings.min_leaf_weight, settings.leaf_penalty, both)
     by_node = gain[..., 1:].swapaxes(0, 1).reshape(histograms.shape[2], -1)
     place, cut = np.divmod(by_node.argmax(axis=1), histograms.shape[3] - 1)
     return np.array([columns[place], cut + 1]) * (by_node.max(axis=1) > settings.min_gain + TINY)

@@ -65,7 +65,7 @@ class _Step(NamedTuple):
     def measure(self, rows: BinnedRows, samples: Iterator[_Sample]) -> KeyedArrays:
         for (tree_no, tree), sample in zip(self.growing.items(), samples):
             if tree.is_grown:
-                yield (self.number, tree_no), tree.leaf_sums(rows, sample.slopes * sample.copies)
+                yield (self.number, tree_no), tree.leaf_sums(tree.routes(rows), sample.slopes * sample.copies)
             elif tree.n_open:
                 yield (self.number, tree_no), tree.level_histograms(rows, sample.packed.times(sample.copies))
 
