@@ -22,6 +22,7 @@ from evenlend.operators.metrics import predict
 from evenlend.operators.ordering import top_ranked
 from evenlend.operators.quantiles import as_series, summarize_series
 from evenlend.operators.significance import P_VALUE_DECIMALS
+from evenlend.settings import DECISION_THRESHOLD
 
 # Later digits of a Shapley value are rounding noise, which must neither make a reason nor break a tie.
 SHAPLEY_DECIMALS = 12
@@ -136,8 +137,16 @@ def reasons(
 
 def decline_reasons(scorer: Scorer, df: DataFrame, key: str, max_reasons: int = 4) -> DataFrame:
     """The ``reasons`` of the rows that a trained model declines, with the values in the units of the raw columns."""
-    declined = scorer.score(df, [key, scorer.preprocessor.vector().alias("x")]).where(predict() == 1)
-    return reasons(declined, [key, "score"], F.col("x"), scorer.model, max_reasons, scorer.preprocessor.in_own_units)
+    model, vectors = scorer.model, df.select(key, scorer.preprocessor.vector().alias("x"))
+
+    def keep_declined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A vector is handed to Python once, and handed back only if it needs reasons."""
+        for chunk in chunks(batches):
+            score = model.score(as_matrix(chunk["x"]))
+            yield chunk.append_column("score", pa.array(score)).filter(score >= DECISION_THRESHOLD)
+
+    declined = vectors.mapInArrow(keep_declined, vectors.schema.toNullable().add("score", "double"))
+    return reasons(declined, [key, "score"], F.col("x"), model, max_reasons, scorer.preprocessor.in_own_units)
 
 
 def explained_scores(scorer: Scorer, df: DataFrame, keep: Sequence[str], max_reasons: int = 4) -> DataFrame:
