@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from evenlend.runtime import materialize
-from evenlend.training import boosting, teams, trees
+from evenlend.training import boosting, scans, teams, trees
 from evenlend.training.binning import TreeColumns
 from evenlend.training.families import BOOSTED
 from evenlend.training.scans import Chunk
@@ -108,3 +108,24 @@ def test_members_meet_once_per_level_of_a_shallow_tree(tmp_path):
         (ours, n_meetings), (theirs, _) = pool.map(take_part, range(2))
     np.testing.assert_equal(ours, theirs)
     assert np.count_nonzero(ours[0, 0, boosting.SPLITS][1]) == 7 and n_meetings == 3 + 1
+
+
+def test_several_teams_share_rows_that_are_binned_once(spark, folds):
+    prepared = spark.sparkContext.accumulator(0)
+
+    def count(chunk):
+        prepared.add(len(chunk.label))
+        return chunk
+
+    counted = replace(folds, rows=folds.rows.viewed(count))
+    BOOSTED.train(counted, *(BOOSTED.fit_of(counted, {"n_trees": 2}, part=part) for part in (0, 0, 1, 1)))
+    assert prepared.value == folds.rows.n_rows
+
+
+def test_a_short_fit_keeps_no_tasks_from_the_long_ones(folds, monkeypatch):
+    for module in (trees, scans):
+        monkeypatch.setattr(module, "team_slots", lambda spark: 8, raising=False)
+    fits = [BOOSTED.fit_of(folds, {"n_trees": n_trees}) for n_trees in (10, 100, 100)]
+    growths = [trees._Growth(number, fit, TreeColumns([np.arange(1, 8)], [], 8), 0) for number, fit in enumerate(fits)]
+    found = trees._line_up(replace(folds.rows, n_rows=400_000, n_tasks=8), growths)
+    assert [(team.size, [each.number for each in team.growths]) for team in found] == [(4, [1, 0]), (4, [2])]
