@@ -1,7 +1,8 @@
 """Boosting many trees in one Spark job, by a team of tasks that each hold a share of the rows.
 
 The rows are binned once, and a task remembers their margins and nodes, so a level costs little more than its
-histograms. Every split and every leaf is decided on the sums of the whole team.
+histograms. Every split and every leaf is decided on the sums of the whole team. A forest grows the same way, except
+that its margins stay 0.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def boost(
     rows: TrainingRows, boosters: Sequence[Booster], team_size: int, trees_per_job: int
 ) -> list[list[tuple[Sapling, np.ndarray]]]:
     """Each booster's trees with their leaves. The rows' ``x`` holds their bins in the layout of their boosters."""
-    n_margins = len(boosters)
+    n_margins = len(boosters) if any(each.fit.settings.learns_from_margin for each in boosters) else 0
 
     def with_margins(chunk: Chunk) -> Chunk:
         return chunk._replace(margins=np.zeros((n_margins, len(chunk.label))))
@@ -89,15 +90,13 @@ class _Rows:
         self.bins, self.cells = chunk.x, RowCells(chunk.x, self.layout.n_bins) if booster.sums_all else None
         self.answer = lru_cache(booster.n_answers)(partial(_going_right, chunk.x, len(self.layout.edges)))
         self.draws = (own for some in batched(tree_numbers, 4) for own in draws(chunk.key, some[0], len(some)))
+        self.fixed_slopes = None
 
     def start_tree(self, copies_by_draw: np.ndarray, max_copies: int) -> None:
         """Draw the tree's sample. Only its rows, which lie in ``places``, get slopes."""
         copies = copies_by_draw.take(next(self.draws), mode="wrap")
         (self.places,), self.sampled = copies.astype(bool, copy=False).nonzero(), np.packbits(copies)
-        slopes = self.settings.slopes(self._of_sample(self.margin), self._of_sample(self.label))
-        slopes *= self._of_sample(self.weights)
-        self.slopes = on_grid(slopes, out=slopes)
-        self.sample = PackedSlopes.of(self.slopes, max_copies)
+        self.slopes, self.sample = self._sample_slopes(max_copies)
         if max_copies > 1:
             self.sample = self.sample.times(copies := self._of_sample(copies).astype(float))
             self.slopes *= copies
@@ -142,8 +141,22 @@ class _Rows:
         if self.settings.learns_from_margin:
             self.margin += self.routes.look_up(values)
 
+    def _sample_slopes(self, max_copies: int) -> tuple[np.ndarray, PackedSlopes]:
+        """The slopes for the leaves and for the histograms. Those of a forest's rows are the same in every tree."""
+
+        def work_out(margin: np.ndarray, label: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, PackedSlopes]:
+            slopes = self.settings.slopes(margin, label)
+            slopes *= weights
+            on_grid(slopes, out=slopes)
+            return slopes, PackedSlopes.of(slopes, max_copies)
+
+        if self.settings.learns_from_margin:
+            return work_out(*map(self._of_sample, (self.margin, self.label, self.weights)))
+        fine, packed = self.fixed_slopes = self.fixed_slopes or work_out(self.margin, self.label, self.weights)
+        return self._of_sample(fine), PackedSlopes(self._of_sample(packed.amounts), packed.unit)
+
     def _of_sample(self, by_row: np.ndarray) -> np.ndarray:
-        return by_row.take(self.places, mode="wrap")
+        return by_row.take(self.places, axis=-1, mode="wrap")
 
 
 def _going_right(bins: np.ndarray, n_numeric: int, column: int, cut: int) -> np.ndarray:

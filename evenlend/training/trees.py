@@ -4,9 +4,9 @@ Trees grow a level per scan, as in PLANET (Panda et al. 2009), and one more scan
 starts only when the one before it is finished. A forest's trees are independent, so many grow at once, and every scan
 serves all fits in training.
 
-Boosting would thus take thousands of Spark jobs. Where the session allows it, teams of tasks that each keep a share of
-the rows in memory grow many trees in one job instead. Sums are exact, so the trees depend neither on that choice nor on
-how the rows are partitioned.
+Boosting would thus take thousands of Spark jobs, and a forest would draw its samples and route its rows anew for every
+level. Where the session allows it, teams of tasks that each keep a share of the rows in memory grow many trees in one
+job instead. Sums are exact, so the trees depend neither on that choice nor on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -172,14 +172,17 @@ def train_trees(training: TrainingSet, fits: Sequence[Fit]) -> list[TreeEnsemble
     for growth in growths:
         alike[growth.fit.settings.learns_from_margin, growth.layout.n_bins].append(growth)
     for (is_boosted, _), group in alike.items():
-        (_boost_in_teams if is_boosted else _grow_forests)(training.rows, group)
+        if teams := _line_up(training.rows, group):
+            _grow_in_teams(_binned(training.rows, group), teams)
+        elif not is_boosted:
+            # The bins are stored once for all scans, in long chunks, since every tree has a cost per chunk.
+            _grow_together(_binned(training.rows, group).packed().stored(), group, is_binned=True)
     _grow_together(training.rows, growths)
     return [growth.model(training.parts[growth.fit.part].preprocessor.features) for growth in growths]
 
 
-def _boost_in_teams(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
-    """Finish the fits if the session has the tasks and the memory for it, and otherwise leave them as they are."""
-    teams, rows = _line_up(rows, growths), _binned(rows, growths)
+def _grow_in_teams(rows: TrainingRows, teams: Sequence[_Team]) -> None:
+    """Finish the teams' fits. The rows are binned once, however many teams there are."""
     if len(teams) > 1:
         rows = rows.packed().stored()
 
@@ -238,11 +241,6 @@ def _binned(rows: TrainingRows, growths: Sequence[_Growth]) -> TrainingRows:
     return rows.of_parts(layouts).viewed(binned)
 
 
-def _grow_forests(rows: TrainingRows, growths: Sequence[_Growth]) -> None:
-    """Bin the rows once for all scans. They are stored in long chunks, since every tree has a cost per chunk."""
-    _grow_together(_binned(rows, growths).packed().stored(), growths, is_binned=True)
-
-
 def _grow_together(rows: TrainingRows, growths: Sequence[_Growth], is_binned: bool = False) -> None:
     while active := [growth for growth in growths if not growth.is_done]:
         if any(len(growth.unstored) >= MAX_UNSTORED_TREES for growth in active):

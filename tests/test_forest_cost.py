@@ -1,15 +1,16 @@
 """A level of a tree passes over its rows once for every two columns, and a forest bins its rows once."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
 
+from evenlend.training import trees
 from evenlend.training.binning import TreeColumns
 from evenlend.training.families import ENSEMBLE
 from evenlend.training.gradients import PackedSlopes
 from evenlend.training.saplings import BinnedRows, Sapling
-from tests.training_support import random_folds
+from tests.training_support import jobs_started, random_folds
 
 
 @pytest.mark.parametrize("n_columns, n_passes", [(1, 1), (5, 3), (6, 3)])
@@ -38,3 +39,30 @@ def test_rows_are_binned_once_for_all_levels(spark):
     counted = replace(folds, rows=folds.rows.viewed(count))
     ENSEMBLE.train(counted, *(ENSEMBLE.fit_of(counted, {"n_trees": 2, "max_depth": 3}, part=part) for part in (0, 1)))
     assert prepared.value == 600
+
+
+@pytest.fixture(scope="module")
+def folds(spark):
+    return random_folds(spark, n_rows=6_000, n_folds=2, n_tasks=2)
+
+
+def test_a_forest_takes_no_job_for_every_level(spark, folds):
+    folds.distributions(0)
+    before = jobs_started(spark)
+    (scorer,) = ENSEMBLE.train(folds, ENSEMBLE.fit_of(folds, {"n_trees": 5, "max_depth": 9}))
+    assert jobs_started(spark) - before < 5 and scorer.model.depth.max() == 9
+
+
+@pytest.mark.parametrize("histogram_bytes", [1, trees.HISTOGRAM_BYTES_PER_TASK])
+def test_teams_grow_the_forests_that_scans_grow(folds, monkeypatch, histogram_bytes):
+    fits = [
+        ENSEMBLE.fit_of(folds, {"n_trees": 2, "max_depth": 4, "min_leaf_weight": 200}, reweighed=True),
+        ENSEMBLE.fit_of(folds, {"n_trees": 3, "max_depth": 1, "row_share": 1.0}, part=1),
+    ]
+    monkeypatch.setattr(trees, "MAX_UNSTORED_TREES", 2)
+    by_teams = ENSEMBLE.train(folds, *fits)
+    monkeypatch.setattr(trees, "ROW_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(trees, "HISTOGRAM_BYTES_PER_TASK", histogram_bytes)
+    monkeypatch.delattr(trees, "boost")
+    for ours, theirs in zip(by_teams, ENSEMBLE.train(folds, *fits), strict=True):
+        np.testing.assert_equal(asdict(ours.model), asdict(theirs.model))
