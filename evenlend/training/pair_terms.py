@@ -38,7 +38,8 @@ def add_pair_terms(training: TrainingSet, fit: Fit, singles: AdditiveModel, n_pa
         return PairedModel(singles, ())
 
     def in_pair_cells(chunk: Chunk) -> Chunk:
-        return chunk._replace(x=np.array([chunk.x[a] * SIDE + chunk.x[b] for a, b in chosen]))
+        by_pair = [chunk.x[a] * SIDE + chunk.x[b] for a, b in chosen]
+        return chunk._replace(x=np.array(by_pair, np.min_scalar_type(SIDE**2)))
 
     cells = rows.viewed(binned).viewed(in_pair_cells)
     ((shift, tables),) = boost_tables(cells, [fit], [(len(chosen), SIDE**2)], [_best_quadrants])

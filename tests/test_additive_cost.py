@@ -1,13 +1,17 @@
 """The additive trainer prepares a row once, however many scans it takes."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
+import pytest
 
 from evenlend.training import additive
 from evenlend.training.families import ADDITIVE
-from evenlend.training.gradients import split_gain
-from tests.training_support import random_folds
+from evenlend.training.gradients import log_loss, split_gain
+from evenlend.training.joint_cells import JointCells
+from evenlend.training.scans import Chunk
+from evenlend.training.training_set import Fit
+from tests.training_support import jobs_started, random_folds
 
 
 def test_rows_are_preprocessed_once_for_all_scans(spark):
@@ -29,3 +33,45 @@ def test_gains_are_worked_out_only_where_a_piece_may_start(monkeypatch):
     monkeypatch.setattr(additive, "split_gain", lambda *args: tried.append(args[0][0].size) or split_gain(*args))
     np.testing.assert_allclose(additive._best_pieces(may_start, 3, np.array([-5 * steps, np.full((3, 60), 5)])), steps)
     assert tried == [6, 6]
+
+
+def test_flags_share_one_pass_over_the_rows(monkeypatch):
+    random, passes, bincount = np.random.default_rng(0), [], np.bincount
+    flags, keys = random.integers(0, 2, (10, 5_000), np.uint8), random.integers(0, 2**62, 5_000)
+    chunk = Chunk(0, keys, flags[0], np.ones(5_000), flags, np.zeros((0, 5_000)))
+    monkeypatch.setattr(np, "bincount", lambda *args: passes.append(len(args[0])) or bincount(*args))
+    list(additive._measure([Fit(ADDITIVE.settings(), 0, (1.0, 1.0))], {(0, 0): np.zeros((10, 2))}, chunk))
+    assert passes.count(5_000) == 1
+
+
+@pytest.mark.parametrize("sizes", [[1] * 70, [2] * 8, [2] * 25, [300, 2, 11, 1, 11, 7, 70_000, 2]])
+def test_bundled_terms_keep_their_own_effects_and_sums(sizes):
+    random, margin = np.random.default_rng(0), np.ones(900)
+    cells, amounts = random.integers(0, np.c_[sizes], (len(sizes), 900)), random.integers(-9, 9, 900) / 4
+    joint, tables = JointCells(cells), random.integers(-9, 9, (len(sizes), max(sizes))) / 4
+    joint.add_look_ups(tables, margin)
+    np.testing.assert_array_equal(margin, 1 + np.take_along_axis(tables, cells, axis=1).sum(axis=0))
+    expected = [np.bincount(own, amounts, max(sizes)) for own in cells]
+    np.testing.assert_array_equal(joint.histograms(amounts, max(sizes)), expected)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_loss_is_right_for_margins_of_any_size(label):
+    margin = np.array([-1e300, -800, -30, -1e-9, 0, 0.5, 30, 800, 1e300])
+    np.testing.assert_allclose(log_loss(margin, label), np.logaddexp(0, margin) - label * margin, rtol=1e-14)
+
+
+def test_a_team_needs_no_job_for_every_scan_and_finds_the_same_steps(spark, monkeypatch):
+    folds = random_folds(spark, n_rows=3_000, n_folds=2, n_tasks=3)
+    fits = [
+        ADDITIVE.fit_of(folds, {"max_scans": 6, "n_bags": 1}, reweighed=True),
+        ADDITIVE.fit_of(folds, {"max_scans": 3, "max_bins": 16}, part=1),
+    ]
+    folds.distributions(0)
+    before = jobs_started(spark)
+    by_team = ADDITIVE.train(folds, *fits)
+    assert jobs_started(spark) - before < 8
+    monkeypatch.setattr(additive, "ROW_BYTES_PER_TASK", 1)
+    monkeypatch.delattr(additive, "_scan_share")
+    for ours, theirs in zip(by_team, ADDITIVE.train(folds, *fits), strict=True):
+        np.testing.assert_equal(asdict(ours.model), asdict(theirs.model))
