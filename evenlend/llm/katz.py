@@ -17,7 +17,6 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +37,11 @@ from evenlend.llm.katz_tables import (
     SHARDS,
     Directory,
     Entries,
-    clustered,
     good_turing_discounts,
     in_log_units,
     merged,
     normalised_shard,
+    numbered,
     read_shard,
     totals_and_weights,
 )
@@ -192,12 +191,12 @@ def _counted_grams(texts: DataFrame, vocabulary: Vocabulary, directory: Director
     codebook, lower = vocabulary.codebook, lower_table.directory
 
     def count(texts: pa.Array) -> pa.Table:
-        *grams, counts = clustered(*merged(histories(codebook.get().encode(texts), directory.order)))
+        *grams, counts = merged(histories(codebook.get().encode(texts), directory.order))
         return deal(lower.shards_of(grams[1:], spread_by=grams[0]), [*grams, counts])
 
     def add_up(parcels: pa.Table, shard: pa.Table) -> pa.Table:
         *grams, counts = gather(parcels["parcel"], directory.order + 1)
-        *grams, counts = clustered(*merged(grams, counts))
+        *grams, counts = merged(grams, counts)
         suffixes = read_shard(lower.order, shard)[0].find(gram_keys(grams[1:]), lower.hot_grams)
         return deal(directory.shards_of(grams), [*grams, counts, *suffixes])
 
@@ -206,14 +205,14 @@ def _counted_grams(texts: DataFrame, vocabulary: Vocabulary, directory: Director
 
 def _with_statistics(parcels: DataFrame, directory: Directory, lower: Directory) -> Directory:
     """Settle what no shard can know alone: the discounts, and the denominators and weights of the hot contexts."""
-    hot_contexts, n_classes = directory.hot_contexts.keys, len(directory.discounts) + 1
-    shape = (len(hot_contexts) + 1, n_classes)
+    hot_contexts, n_classes = directory.hot_contexts.lookup, len(directory.discounts) + 1
+    shape = (len(hot_contexts.keys) + 1, n_classes)
 
     def tally(some: pa.Array) -> pa.Table:
         """By hot context, with row 0 for all others, and by count, with one class for all high counts."""
         *grams, counts, lower_counts, lower_totals = gather(some, directory.order + 3)
         count_class = np.minimum(counts, n_classes - 1).view(np.int64)
-        cells = (hot_contexts.get_indexer(context_keys(grams)) + 1) * n_classes + count_class
+        cells = (hot_contexts.places(context_keys(grams)) + 1) * n_classes + count_class
         amounts = (np.ones(len(cells)), counts, lower.probabilities(lower_counts, lower_totals))
         used = np.flatnonzero(np.bincount(cells))
         return pa.table([used, *(np.bincount(cells, each)[used] for each in amounts)], ["cell", "n", "count", "mass"])
@@ -225,7 +224,7 @@ def _with_statistics(parcels: DataFrame, directory: Directory, lower: Directory)
 
     discounts = good_turing_discounts(n_seen.sum(axis=0)[:-1])
     hot = totals_and_weights(counts[1:].sum(axis=1), counts[1:, :-1] @ (1 - discounts), lower_mass[1:].sum(axis=1))
-    return directory._replace(discounts=discounts, hot_contexts=Entries.of(hot_contexts, *hot))
+    return directory._replace(discounts=discounts, hot_contexts=Entries.of(hot_contexts.keys, *hot))
 
 
 def _stored_shards(parcels: DataFrame, directory: Directory, lower: Directory, hot_count: int) -> DataFrame:
@@ -243,13 +242,13 @@ def _back_off(directory: Directory, lower: Directory | None, parcels: pa.Table,
     known_grams, known_contexts = read_shard(directory.order, shard)
     contexts = context_keys(grams)
     counts, totals = known_grams.find(extended(contexts, grams[-1]), directory.hot_grams)
-    seen, logs = counts > 0, np.empty(len(doc), np.int64)
+    seen, unseen, logs = np.flatnonzero(counts > 0), np.flatnonzero(counts == 0), np.empty(len(doc), np.int64)
     logs[seen] = in_log_units(directory.probabilities(counts[seen], totals[seen]))
-    _, logs[~seen] = known_contexts.find(contexts[~seen], directory.hot_contexts)
+    _, logs[unseen] = known_contexts.find(contexts[unseen], directory.hot_contexts)
 
     docs, costs = _sums_by_document(doc, -logs)
     settled = deal(addresses_of(mix(docs), directory.n_shards), [docs, costs])
-    doc, _, *suffixes = (column[~seen] for column in (doc, *grams))
+    doc, *suffixes = (column[unseen] for column in (doc, *grams[1:]))
     still_open = deal(lower.shards_of(suffixes, spread_by=doc), [doc, *suffixes]) if lower else settled[:0]
     is_open = np.repeat([False, True], [len(settled), len(still_open)])
     return pa.concat_tables([settled, still_open]).append_column("is_open", pa.array(is_open))
@@ -261,7 +260,7 @@ def _add_costs(parcels: pa.Table) -> pa.Table:
 
 
 def _sums_by_document(doc: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places, docs = pd.factorize(doc)
+    places, docs = numbered(doc)
     sums = np.zeros(len(docs), np.int64)
     np.add.at(sums, places, amounts)
     return docs, sums

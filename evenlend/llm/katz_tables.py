@@ -8,13 +8,16 @@ task gets them in the order's ``Directory``. N-grams are columns of word codes,
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from evenlend.llm.key_index import KeyIndex
 from evenlend.llm.parcels import addresses_of, gather, pack
+from evenlend.llm.ragged import run_offsets
 from evenlend.llm.words import context_keys, extended, gram_keys
 
 Grams = Sequence[np.ndarray]
@@ -52,27 +55,70 @@ def in_log_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / LOG_UNIT).astype(np.int64)
 
 
-def merged(grams: Grams, counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams and their summed counts."""
+def merged(grams: Grams, counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct n-grams, in an order that compresses well, and then their summed counts.
+
+    Most n-grams fit whole into their sort key, so one sort of plain numbers both counts and clusters them. Those with
+    a wider code are told apart by their hash.
+    """
+    is_wide = reduce(np.logical_or, (column >= 2 ** _key_bits(len(grams)) for column in grams))
+    parts = (
+        merge([column[rows] for column in grams], None if counts is None else counts[rows].view(np.int64))
+        for merge, rows in ((_merged_by_sorting, ~is_wide), (_merged_by_hash, np.flatnonzero(is_wide)))
+    )
+    return [np.concatenate(both) for both in zip(*parts)]
+
+
+def _merged_by_sorting(grams: Grams, counts: np.ndarray | None) -> list[np.ndarray]:
+    keys = _sort_keys(grams)
+    in_order = np.sort(keys)
+    offsets = run_offsets(in_order)
+    distinct, sums = in_order.take(offsets[:-1]), np.diff(offsets)
+    if counts is not None:
+        repeated = np.flatnonzero(counts != 1)
+        np.add.at(sums, np.searchsorted(distinct, keys.take(repeated)), counts.take(repeated) - 1)
+    bits = _key_bits(len(grams))
+    last, *context = (distinct >> bits * place & 2**bits - 1 for place in range(len(grams)))
+    return [*context, last, sums]
+
+
+def _merged_by_hash(grams: Grams, counts: np.ndarray | None) -> list[np.ndarray]:
     places, distinct = pd.factorize(gram_keys(grams))
     rows = np.empty(len(distinct), np.int64)
     rows[places] = np.arange(len(places))
-    return [column[rows] for column in grams], np.bincount(places, counts).astype(np.int64)
+    return clustered([column[rows] for column in grams], np.bincount(places, counts).astype(np.int64))
 
 
 def clustered(grams: Grams, *amounts: np.ndarray) -> list[np.ndarray]:
     """The records sorted by their context's last word and then by the others, as far as that helps compression."""
-    bits, key = 64 // len(grams), np.zeros(len(grams[0]), np.uint64)
+    # Each parcel's records come sorted, and the stable sort only has to merge them.
+    order = np.argsort(_sort_keys(grams), kind="stable")
+    return [column.take(order) for column in (*grams, *amounts)]
+
+
+def _sort_keys(grams: Grams) -> np.ndarray:
+    bits, keys = _key_bits(len(grams)), np.zeros(len(grams[0]), np.uint64)
     for column in [*grams[-2::-1], grams[-1]]:
-        key = key << bits | np.minimum(column, 2**bits - 1)
-    order = np.argsort(key)
-    return [column[order] for column in (*grams, *amounts)]
+        keys <<= bits
+        keys |= np.minimum(column, 2**bits - 1)
+    return keys
+
+
+def _key_bits(order: int) -> int:
+    return 64 // order
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``pd.factorize``, for keys that mostly come in runs. Only the first of a run is looked up."""
+    offsets = run_offsets(keys)
+    places, distinct = pd.factorize(keys.take(offsets[:-1]))
+    return np.repeat(places, np.diff(offsets)), distinct
 
 
 class Entries(NamedTuple):
     """Two integers for each key: an n-gram's count and denominator, or a context's denominator and log weight."""
 
-    keys: pd.Index
+    lookup: KeyIndex
     values: np.ndarray
 
     @classmethod
@@ -81,24 +127,29 @@ class Entries(NamedTuple):
         values = np.zeros((2, len(keys) + 1), np.int64)
         for row, column in zip(values, columns):
             row[:-1] = column
-        return cls(pd.Index(keys), values)
+        return cls(KeyIndex(keys), values)
 
     @classmethod
     def from_document(cls, document: Mapping[str, list]) -> Entries:
         return cls.of(np.array(document["keys"], np.uint64), *document["values"])
 
+    @property
+    def keys(self) -> np.ndarray:
+        return self.lookup.keys
+
     def to_document(self) -> dict[str, list]:
         return {"keys": self.keys.tolist(), "values": self.values[:, :-1].tolist()}
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        return self.keys.get_indexer(keys) >= 0
+        return self.lookup.places(keys) >= 0
 
     def find(self, keys: np.ndarray, fallback: Entries | None = None) -> np.ndarray:
-        places = self.keys.get_indexer(keys)
+        places = self.lookup.places(keys)
         found = self.values.take(places, axis=1)
         if fallback is not None:
             missing = np.flatnonzero(places < 0)
-            found[:, missing] = fallback.find(keys[missing])
+            elsewhere = missing[fallback.has(keys.take(missing))]
+            found[:, elsewhere] = fallback.find(keys[elsewhere])
         return found
 
 
@@ -144,7 +195,7 @@ def normalised_shard(directory: Directory, lower: Directory, hot_count: int, par
     """A row of ``NEW_SHARDS``, from a shard's counted n-grams and their suffixes' counts and denominators."""
     *grams, counts, lower_counts, lower_totals = gather(parcels["parcel"], directory.order + 3)
     *grams, counts, lower_mass = clustered(grams, counts, lower.probabilities(lower_counts, lower_totals))
-    context_no, contexts = pd.factorize(context_keys(grams))
+    context_no, contexts = numbered(context_keys(grams))
     freed = counts * (1 - directory.kept_share(counts))
     totals, weights = totals_and_weights(*(np.bincount(context_no, each) for each in (counts, freed, lower_mass)))
     is_split = directory.hot_contexts.has(contexts)
@@ -167,5 +218,5 @@ def read_shard(order: int, shard: pa.Table) -> tuple[Entries, Entries]:
     *grams, counts = gather(shard["grams"], order + 1)
     totals, weights = gather(shard["contexts"], 2)
     keys = context_keys(grams)
-    context_no, contexts = pd.factorize(keys)
+    context_no, contexts = numbered(keys)
     return Entries.of(extended(keys, grams[-1]), counts, totals[context_no]), Entries.of(contexts, totals, weights)

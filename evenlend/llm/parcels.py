@@ -8,14 +8,15 @@ address. Records are given and returned as columns of 64-bit integers.
 from __future__ import annotations
 
 import io
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+from evenlend.llm.ragged import run_offsets
+
 PARCELS = "address long, parcel binary"
 
 # The few values of a column that reach this one are written apart, so that they don't widen the others.
@@ -29,48 +30,78 @@ def addresses_of(keys: np.ndarray, n_addresses: int) -> np.ndarray:
 
 def deal(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     """One row of ``PARCELS`` for each address that occurs. Its records keep their order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses = addresses[order]
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    packed = [pack([column[order[a:b]] for column in columns]) for a, b in pairwise([*starts, len(order)])]
-    return pa.table({"address": addresses[starts], "parcel": pa.array(packed, pa.binary())})
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts = run_offsets(narrow.take(order))[:-1]
+    packed = _packed((column.take(order) for column in columns), starts)
+    return pa.table({"address": addresses[order[starts]], "parcel": pa.array(packed, pa.binary())})
 
 
 def gather(parcels: pa.Array | pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
     """The records of all the parcels, as unsigned columns."""
-    decompressor, parts = zstandard.ZstdDecompressor(), [[np.zeros(0, np.uint64)] for _ in range(n_columns)]
-    for parcel in parcels:
-        stream = io.BytesIO(decompressor.decompressobj().decompress(parcel.as_buffer()))
-        for column in parts:
-            values = _read_planes(stream)
-            values[values == _WIDE] = _read_planes(stream)
-            column.append(values)
-    return list(map(np.concatenate, parts))
+    decompressor, columns = zstandard.ZstdDecompressor(), []
+    streams = [io.BytesIO(decompressor.decompressobj().decompress(parcel.as_buffer())) for parcel in parcels]
+    for _ in range(n_columns):
+        narrow, wide = _read_planes(streams), _read_planes(streams)
+        columns.append(narrow.astype(np.uint64))
+        if len(wide):
+            columns[-1][np.flatnonzero(narrow == _WIDE)] = wide
+    return columns
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """A parcel of the given records."""
-    parcel = io.BytesIO()
-    with zstandard.ZstdCompressor(level=1).stream_writer(parcel, closefd=False) as stream:
-        for column in columns:
-            values = column.view(np.uint64)
-            _write_planes(stream, np.minimum(values, _WIDE))
-            _write_planes(stream, values[values >= _WIDE])
-    return parcel.getvalue()
-
-
-def _write_planes(stream: zstandard.ZstdCompressionWriter, values: np.ndarray) -> None:
-    """All lowest bytes come first, then all second ones and so on, because like bytes compress best together."""
-    width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    stream.write((len(values) << 4 | width).to_bytes(5))
-    for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-        stream.write(plane.copy())
-        stream.flush(zstandard.FLUSH_BLOCK)
-
-
-def _read_planes(stream: BinaryIO) -> np.ndarray:
-    n_values, width = divmod(int.from_bytes(stream.read(5)), 16)
-    values = np.zeros(n_values, np.uint64)
-    for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-        plane[:] = np.frombuffer(stream.read(n_values), np.uint8)
+    return _packed(columns, np.zeros(1, np.int64))[0]
+
+
+def _packed(columns: Iterable[np.ndarray], starts: np.ndarray) -> list[bytes]:
+    """A parcel of the records from each start up to the next.
+
+    Parcels get more and smaller as a corpus grows, so all array work is done once for all of them.
+    """
+    sections = []
+    for column in columns:
+        values = column.view(np.uint64)
+        narrow, wide = values.astype(np.uint32), np.flatnonzero(values >= _WIDE)
+        narrow[wide] = _WIDE
+        sections += [_planes(narrow, starts), _planes(values[wide], np.searchsorted(wide, starts))]
+
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    for own in zip(*sections):
+        parcel = io.BytesIO()
+        with compressor.stream_writer(parcel, closefd=False) as stream:
+            for header, planes in own:
+                stream.write(header)
+                for plane in planes:
+                    stream.write(plane)
+                    stream.flush(zstandard.FLUSH_BLOCK)
+        parcels.append(parcel.getvalue())
+    return parcels
+
+
+def _planes(values: np.ndarray, starts: np.ndarray) -> Iterator[tuple[bytes, list[memoryview]]]:
+    """By parcel a header, then all lowest bytes, all second ones and so on, as like bytes compress best together."""
+    ends, largest = np.append(starts, len(values))[1:], np.zeros(len(starts), values.dtype)
+    largest[starts < ends] = np.maximum.reduceat(values, starts[starts < ends])
+    planes = [(values >> 8 * byte).astype(np.uint8).data for byte in range(_width(int(largest.max(initial=0))))]
+    for start, end, width in zip(starts.tolist(), ends.tolist(), map(_width, largest.tolist())):
+        yield ((end - start) << 4 | width).to_bytes(5), [plane[start:end] for plane in planes[:width]]
+
+
+def _width(value: int) -> int:
+    return (value.bit_length() + 7) // 8
+
+
+def _read_planes(streams: Sequence[BinaryIO]) -> np.ndarray:
+    """The next values of every parcel, in the narrowest type that holds them."""
+    shapes = [divmod(int.from_bytes(stream.read(5)), 16) for stream in streams]
+    widest = max((width for _, width in shapes), default=0)
+    values = np.zeros(sum(n for n, _ in shapes), np.min_scalar_type(256**widest - 1))
+    planes = [
+        b"".join([stream.read(n) if byte < width else bytes(n) for stream, (n, width) in zip(streams, shapes)])
+        for byte in range(widest)
+    ]
+    for plane in reversed(planes):
+        values <<= 8
+        values |= np.frombuffer(plane, np.uint8)
     return values

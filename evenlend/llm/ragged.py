@@ -19,6 +19,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_border = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_border[1:-1])
+    return np.flatnonzero(is_border)
+
+
 class Ragged(NamedTuple):
     """Sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``. The offsets run from 0 to the number of values."""
 

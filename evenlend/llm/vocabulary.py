@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenlend.llm.frames import store
+from evenlend.llm.key_index import KeyIndex
 from evenlend.llm.ragged import Ragged
 from evenlend.llm.tasks import Columns, PerWorker, flat_map_texts, slices
 from evenlend.llm.words import BOUNDARY, spaced_words
@@ -34,10 +34,10 @@ class Codebook:
     """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray) -> None:
-        self.words, self.counts = pd.Index(words), counts
+        self.words, self.counts = KeyIndex(words), counts
 
     def codes(self, words: np.ndarray) -> np.ndarray:
-        ranks = self.words.get_indexer(words)
+        ranks = self.words.places(words)
         return np.where(ranks >= 0, ranks.view(np.uint64), words)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -65,7 +65,7 @@ class Vocabulary:
         def settle_frequent(texts: pa.Array) -> tuple[np.ndarray, Columns]:
             """A row of totals for each text, then one for each rare token. A row of totals may join any word."""
             tokens, book = tokens_of(texts), codebook.get()
-            ranks = book.words.get_indexer(tokens.values)
+            ranks = book.words.places(tokens.values)
             rare, counts = tokens.where(ranks < 0), book.counts[ranks]
             totals = (np.ones_like(counts), counts > 0, np.log10(counts + pseudo_count))
             settled = (np.pad(tokens.sums(each * (ranks >= 0)), (0, len(rare.values))) for each in totals)

@@ -5,7 +5,7 @@ Operators compare hashes in place of strings. Two different words or n-grams sha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,9 @@ from evenlend.llm.ragged import Ragged, offsets_of, ranges
 # Stands before the first word of a text and after its last.
 BOUNDARY = 0
 
+# Hashing takes many passes. Over this few rows they stay in the processor's cache.
+_BATCH_ROWS = 2**13
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
@@ -31,6 +34,15 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _in_batches(hash_rows: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """A hash for each row of the columns."""
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _BATCH_ROWS):
+        rows = slice(start, start + _BATCH_ROWS)
+        hashes[rows] = hash_rows(*(column[rows] for column in columns))
+    return hashes
+
+
 class Spans(NamedTuple):
     """Where words lie in the bytes of some texts. Text ``i`` has the spans from ``offsets[i]`` up to the next."""
 
@@ -49,12 +61,18 @@ class Spans(NamedTuple):
         """The hash of every span, made of its blocks of eight bytes and their distances from its end."""
         padded = np.concatenate([self.texts.values, np.zeros(8, np.uint8)])
         windows = np.ndarray(len(self.texts.values), "<u8", padded, strides=(1,))
-        n_blocks = (self.ends - self.starts + 7) >> 3
-        at = np.repeat(self.starts, n_blocks) + 8 * ranges(0, n_blocks)
-        left = (np.repeat(self.ends, n_blocks) - at).view(np.uint64)
-        blocks = windows[at] << (64 - 8 * np.minimum(left, 8))
-        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(blocks + left * _ODD))])
-        return Ragged(np.diff(totals[offsets_of(n_blocks)]), self.offsets)
+
+        def block_hashes(at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            left = (ends - at).view(np.uint64)
+            return mix((windows[at] << (64 - 8 * np.minimum(left, 8))) + left * _ODD)
+
+        hashes = _in_batches(block_hashes, self.starts, self.ends)
+        long = np.flatnonzero(self.ends - self.starts > 8)
+        starts, ends = self.starts[long], self.ends[long]
+        n_more = (ends - starts - 1) >> 3
+        more = _in_batches(block_hashes, np.repeat(starts, n_more) + 8 * ranges(1, n_more), np.repeat(ends, n_more))
+        hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
+        return Ragged(hashes, self.offsets)
 
 
 def _terminated(texts: pa.Array) -> Ragged:
@@ -101,4 +119,4 @@ def context_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 def extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of n-grams that are one word longer."""
-    return mix((keys + 1) * _ODD + words.view(np.uint64))
+    return _in_batches(lambda key, word: mix((key + 1) * _ODD + word), keys, words.view(np.uint64))

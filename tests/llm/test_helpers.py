@@ -1,15 +1,18 @@
 import re
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evenlend.llm.frames import salted_join, store_briefly
-from evenlend.llm.parcels import deal, gather
+from evenlend.llm.key_index import KeyIndex
+from evenlend.llm.parcels import deal, gather, pack
 from evenlend.llm.ragged import Ragged
 from evenlend.llm.tasks import slices
 from evenlend.llm.word_cache import WordCache
@@ -26,6 +29,12 @@ def test_words_share_a_hash_exactly_when_they_are_equal(texts):
     assert len(set(flat)) == len(set(hashes.values)) == len(set(zip(flat, hashes.values)))
 
 
+def test_a_words_hash_is_the_same_anywhere_in_a_long_text():
+    line = "a eightlet nineletts " + "long" * 9 + " word "
+    alone, repeated = (spaced_words(pa.array([line * times])).hashed().values for times in (1, 9_000))
+    assert repeated.tolist() == alone.tolist() * 9_000
+
+
 def test_plain_words_ignore_case_and_punctuation():
     words = plain_words(pa.array(["“Élan”, she said—twice!", "élan SHE said twice"])).hashed()
     assert words.sequence(0).tolist() == words.sequence(1).tolist()
@@ -41,6 +50,25 @@ def test_parcels_keep_their_records(records):
     assert list(returned) == [record[1:] for record in sorted(records, key=lambda record: record[0])]
 
 
+def test_parcels_share_a_compressor_and_are_as_small_as_if_packed_alone():
+    addresses = np.arange(640) % 64
+    values = 1 << addresses.view(np.uint64)
+    with patch.object(zstandard, "ZstdCompressor", wraps=zstandard.ZstdCompressor) as compressors:
+        parcels = deal(addresses, [values])["parcel"].to_pylist()
+    assert parcels == [pack([values[addresses == address]]) for address in range(64)]
+    assert compressors.call_count == 1
+
+
+ALIKE_IN_LOW_BITS = st.builds(lambda high, low: high << 61 | low, st.integers(0, 7), st.integers(0, 3))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(ALIKE_IN_LOW_BITS, unique=True), st.lists(ALIKE_IN_LOW_BITS))
+def test_an_index_tells_keys_with_the_same_low_bits_apart(keys, wanted):
+    places = KeyIndex(np.array(keys, np.uint64)).places(np.array(wanted, np.uint64))
+    assert places.tolist() == [keys.index(key) if key in keys else -1 for key in wanted]
+
+
 def test_slices_are_bounded_and_lose_nothing():
     texts = ["x" * 40, None, "y" * 500, *["z" * 30] * 20]
     found = [own.to_pylist() for (own,) in slices([pa.record_batch({"text": texts})], max_bytes=100)]

@@ -3,14 +3,17 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from evenlend.llm import queries, queries_sql
 from evenlend.llm.katz import KatzModel, fit_katz_model
-from evenlend.llm.katz_tables import good_turing_discounts
+from evenlend.llm.katz_tables import Entries, good_turing_discounts, merged
 from evenlend.llm.parcels import gather
+from evenlend.llm.words import mix
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose
 
 END, UNKNOWN = "", " "
@@ -79,6 +82,32 @@ def test_discounts_by_hand():
     assert good_turing_discounts(np.zeros(4)).tolist() == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("order", [2, 3, 4, 5])
+def test_n_grams_are_counted_exactly_whatever_the_width_of_their_codes(order):
+    draw, limit = np.random.default_rng(order), 2 ** (64 // order)
+    grams = list(draw.choice(np.array([0, 1, limit - 1, limit, 2**64 - 1], np.uint64), (order, 5_000)))
+    counts = draw.integers(1, 4, 5_000)
+    for given, rows in ((None, grams), (counts.view(np.uint64), np.repeat(grams, counts, axis=1))):
+        *distinct, sums = merged(grams, given)
+        assert sorted(zip(zip(*distinct), sums)) == sorted(Counter(zip(*rows)).items())
+
+
+def test_only_n_grams_with_a_rare_word_are_counted_by_hash():
+    codes = np.arange(1_000, dtype=np.uint64)
+    codes[500] = 2**63
+    with patch.object(pd, "factorize", wraps=pd.factorize) as factorize:
+        merged([codes[:-2], codes[1:-1], codes[2:]])
+    assert sum(len(call.args[0]) for call in factorize.call_args_list) == 3
+
+
+def test_most_entries_are_found_without_hashing_their_keys_again():
+    numbers = np.arange(1, 50_001)
+    keys = mix(numbers.view(np.uint64))
+    with patch.object(pd.Index, "get_indexer", autospec=True, side_effect=pd.Index.get_indexer) as look_up:
+        assert Entries.of(keys, numbers).find(keys)[0].tolist() == numbers.tolist()
+    assert sum(len(call.args[1]) for call in look_up.call_args_list) < len(keys) / 4
+
+
 def test_scores_follow_the_formulas_however_the_work_is_cut(spark, finely_sharded):
     in_portions = KatzModel(finely_sharded.vocabulary, finely_sharded.tables, portion_bytes=40_000)
     assert dict(in_portions.score(documents(spark, ROWS)).collect()) == expected_scores(3)
